@@ -13,6 +13,7 @@ from restockery.plans.inputs import PlanningInputs
 from restockery.sinks.append_table import AppendTable
 from restockery.sources import catalog
 from restockery.sources.tables import read_tables
+from restockery.sources.text_files import read_numbered_lines, read_whole_files
 
 
 @dataclass(frozen=True)
@@ -27,6 +28,14 @@ class Deliveries:
         """The deliveries recorded in a data folder."""
         return cls(*read_tables(spark, data_dir, "order_files", "stock_file_lines"))
 
+    @classmethod
+    def from_inbox(cls, spark: SparkSession, inbox: str, day: date | None = None) -> Self:
+        """The files in the ``orders`` and ``stock`` trees of a folder. With a ``day``, no other day's are listed."""
+        folder = f"date={day}" if day else ""
+        return cls(
+            read_whole_files(spark, f"{inbox}/orders", folder), read_numbered_lines(spark, f"{inbox}/stock", folder)
+        )
+
     def between(self, first: date = date.min, last: date = date.max) -> Self:
         """Only the files in the folders of an inclusive range of days, as a range of paths that scans can skip by."""
         path = F.col("file_path")

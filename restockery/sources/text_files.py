@@ -1,40 +1,48 @@
-"""Folder trees of delivered text files, read as tables."""
+"""Folder trees of delivered text files, read as tables. A folder that is not there has no files."""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from restockery.storage import qualified
+from restockery import storage
+from restockery.operators.frames import no_rows
+from restockery.schemas import LONG, TEXT, TIME, schema_of
+
+_FILES = schema_of(file_path=TEXT, modified_at=TIME, content=TEXT, file_size=LONG)
+_LINES = schema_of(file_path=TEXT, line_no=LONG, line_text=TEXT)
 
 
 def _path_below(spark: SparkSession, root: str) -> Column:
     """The path of the file being read, relative to ``root``. Spark reports it as an encoded URI."""
-    depth = len([part for part in qualified(spark, root).split("/") if part])
+    depth = len([part for part in storage.qualified(spark, root).split("/") if part])
     uri = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     return F.regexp_replace(uri, rf"\A(?:[^/]+/+){{{depth}}}", "")
 
 
-def read_whole_files(spark: SparkSession, root: str, folders: str = "*") -> DataFrame:
-    """One row per file: ``file_path`` below ``root``, ``modified_at``, ``content`` and ``file_size``.
+def read_whole_files(spark: SparkSession, root: str, folder: str = "") -> DataFrame:
+    """One row per file in ``root``, or in one ``folder`` of it, with its ``file_path`` relative to ``root``.
 
-    ``folders`` is a pattern for the top-level entries to list. A query that leaves out ``content``
-    opens no file.
+    A query that asks only for ``modified_at`` or ``file_size``, and not for ``content``, opens no file.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{root}/{folders}")
+    if not storage.exists(spark, f"{root}/{folder}"):
+        return no_rows(spark, _FILES)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{root}/{folder}")
     return files.select(
         _path_below(spark, root).alias("file_path"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-        F.col("content").cast("string"),
+        F.col("modificationTime").cast(TIME).alias("modified_at"),
+        F.col("content").cast(TEXT),
         F.col("length").alias("file_size"),
     )
 
 
-def read_numbered_lines(spark: SparkSession, root: str, folders: str = "*", names: str = "*") -> DataFrame:
+def read_numbered_lines(spark: SparkSession, root: str, folder: str = "", names: str = "*") -> DataFrame:
     """One row per line of the files matching ``names``: ``file_path``, ``line_no`` from 1 and ``line_text``.
 
     Long files are read in blocks by many tasks. Lines are numbered within their block and shifted
     by the number of lines in the file's earlier blocks.
     """
-    lines = spark.read.text(f"{root}/{folders}", recursiveFileLookup=True, pathGlobFilter=names).select(
+    if not storage.exists(spark, f"{root}/{folder}"):
+        return no_rows(spark, _LINES)
+    lines = spark.read.text(f"{root}/{folder}", recursiveFileLookup=True, pathGlobFilter=names).select(
         _path_below(spark, root).alias("file_path"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("read_order"),

@@ -6,8 +6,8 @@ from pathlib import Path
 import pytest
 
 from restockery.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.awkward import awkward_tables
+from tests.support import data_folder
 
 
 @pytest.fixture(scope="session")
@@ -42,3 +42,19 @@ def tiny_dir(sample_data):
 @pytest.fixture(scope="session")
 def small_dir(sample_data):
     return str(sample_data / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    return data_folder(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return data_folder(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["small_dir", "awkward_dir"])
+def any_dir(request):
+    """The sample data, and then the made-up tables full of edge cases."""
+    return request.getfixturevalue(request.param)

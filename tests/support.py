@@ -1,14 +1,17 @@
 """Building small data folders, and comparing results."""
 
+import itertools
 import math
 from collections import Counter
 from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 
 from restockery.schemas import INPUT_TABLES
@@ -60,7 +63,8 @@ def add_rows(folder, name, rows):
     table = Path(folder, f"{name}.parquet")
     table.mkdir(parents=True, exist_ok=True)
     records = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
-    pq.write_table(records, table / f"part-{len(list(table.iterdir())):04d}.parquet")
+    pq.write_table(records, table / ".draft")
+    (table / ".draft").rename(table / f"part-{len(list(table.iterdir())):04d}.parquet")
 
 
 def data_folder(folder, **tables):
@@ -76,6 +80,22 @@ def table_rows(data_dir, name):
     return [tuple(row.values()) for row in pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()]
 
 
+def unpack_deliveries(data_dir, inbox):
+    """Write a data folder's deliveries out as real files in ``orders`` and ``stock`` trees."""
+    files = {f"orders/{path}": content for path, _, content in table_rows(data_dir, "order_files")}
+    for path, _, text in sorted(table_rows(data_dir, "stock_file_lines")):
+        files[f"stock/{path}"] = files.get(f"stock/{path}", "") + text + "\n"
+    for path, content in files.items():
+        Path(inbox, path).parent.mkdir(parents=True, exist_ok=True)
+        Path(inbox, path).write_bytes(content.encode())
+    return str(inbox)
+
+
+def data_files(folder):
+    """The Parquet files below a folder, with the time each was written."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet") if path.is_file()}
+
+
 def duck(data_dir):
     """A DuckDB connection that sees a data folder's tables by name."""
     connection = duckdb.connect()
@@ -111,6 +131,26 @@ def settings(spark, **values):
                 spark.conf.set(name, value)
 
 
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopping_at(owner, name, call=1, after=False):
+    """Stop the block just before, or just ``after``, the given call of a function or method."""
+    original, calls = getattr(owner, name), itertools.count(1)
+
+    def interrupted(*args, **kwargs):
+        if next(calls) != call:
+            return original(*args, **kwargs)
+        if after:
+            original(*args, **kwargs)
+        raise Stopped("stopped by the test")
+
+    with mock.patch.object(owner, name, interrupted), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
 def _sorted_rows(table):
     exact = [field.name for field in table.schema if not pa.types.is_floating(field.type)]
     return sorted(table.to_pylist(), key=lambda row: repr([row[name] for name in exact]))
