@@ -1,40 +1,50 @@
 """Filling the result tables for a range of past days."""
 
+from collections.abc import Iterator, Mapping
 from datetime import date, datetime
-from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from restockery.jobs.processing import lake_volumes, process_days, recorded_reports
+from restockery.jobs.processing import Volume, lake_volumes, process_days, unplanned_days
+from restockery.operators.frames import on_days
 from restockery.plans.inputs import PlanningInputs
 from restockery.policy import DEFAULT_POLICY, Policy
 from restockery.sinks.results import Results
 from restockery.storage import scratch_folder
 
 
+def _steps(volumes: Mapping[date, Volume], lines_per_step: int) -> Iterator[dict[date, Volume]]:
+    """The days in order, cut into steps that each end as soon as they reach ``lines_per_step``."""
+    step, lines = {}, 0
+    for day in sorted(volumes):
+        step[day] = volumes[day]
+        lines += volumes[day].lake_lines
+        if lines >= lines_per_step:
+            yield step
+            step, lines = {}, 0
+    if step:
+        yield step
+
+
 def backfill(
     inputs: PlanningInputs,
     results: Results,
     first: date = date.min,
     last: date = date.max,
-    days_per_step: int = 31,
+    lines_per_step: int = 1_000_000_000,
     retry_failed: bool = False,
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Plan and store every day with order lines from ``first`` to ``last``, and return those days' outcomes.
 
-    Each step plans ``days_per_step`` days in one pass and then records their outcomes. A restart
-    goes on after the last finished step. Failed days count as finished unless ``retry_failed`` is
-    set. No files go to suppliers for days that are past.
+    Days are planned together in steps of about ``lines_per_step`` order lines, so small days share
+    one pass and a huge day gets its own. Each step records its outcomes, and a restart goes on from
+    there. Failed days count as finished unless ``retry_failed`` is set. No files go to suppliers.
     """
-    volumes = lake_volumes(inputs.between(first, last))
-    finished = {day for day, report in recorded_reports(results).items() if not (retry_failed and report.outcome.failed)}
-    pending = sorted(day for day, volume in volumes.items() if volume.lake_lines and day not in finished)
-    for days in batched(pending, days_per_step):
-        step = {day: volumes[day] for day in days}
+    volumes = {day: volume for day, volume in lake_volumes(inputs.between(first, last)).items() if volume.lake_lines}
+    for step in _steps(unplanned_days(results, volumes, retry_failed), lines_per_step):
         process_days(inputs, results, step, datetime.now(), issue_files=False, policy=policy)
-    return results.day_outcomes.read().where(F.col("run_date").cast("string").between(str(first), str(last)))
+    return on_days(results.day_outcomes.read(), "run_date", volumes)
 
 
 def backfill_days(spark: SparkSession, data_dir: str, first: date = date.min, last: date = date.max) -> DataFrame:

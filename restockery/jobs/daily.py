@@ -6,7 +6,7 @@ from enum import StrEnum
 
 from pyspark.sql import DataFrame, SparkSession
 
-from restockery.jobs.ingest import land_orders, land_stock
+from restockery.jobs.ingest import land_deliveries
 from restockery.jobs.processing import DayReport, Outcome, Volume, lake_volumes, process_days, report_frame
 from restockery.policy import DEFAULT_POLICY, Policy
 from restockery.sinks.results import Results
@@ -47,9 +47,8 @@ def run_day(
     what is done or replaces it, so a restart loses and doubles nothing. Other days are not touched.
     """
     if mode != Mode.PROCESS_ONLY:
-        todays = (deliveries or Deliveries.load(lake.spark, lake.data_dir)).between(run_date, run_date)
-        land_orders(lake, todays.order_files)
-        land_stock(lake, todays.stock_lines)
+        deliveries = deliveries or Deliveries.load(lake.spark, lake.data_dir)
+        land_deliveries(lake, deliveries.between(run_date, run_date))
 
     inputs = lake.planning_inputs().on_days([run_date])
     volume = lake_volumes(inputs).get(run_date, Volume())

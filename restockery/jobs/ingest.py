@@ -15,11 +15,12 @@ from restockery.functions.aggregates import total
 from restockery.functions.csv_text import is_csv_record
 from restockery.operators.frames import days_in, on_days, with_column_once
 from restockery.schemas import STOCK_RAW
-from restockery.sources.lake import Lake
+from restockery.session import side_by_side
+from restockery.sources.lake import Deliveries, Lake
 from restockery.sources.order_files import explode_records, is_array_layout, parse_records, store_files
 from restockery.sources.stock_files import STOCK_HEADER, parse_stock_lines, snapshot_day
 from restockery.sources.tables import read_table
-from restockery.storage import materialize, scratch_folder
+from restockery.storage import materialize, scratch_folder, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -43,11 +44,12 @@ def _lines_per_store_day(orders: DataFrame, days: list[date]) -> DataFrame:
     return counts.withColumn("order_date", F.col("order_date").try_cast("date"))
 
 
-def _judge_order_files(files: DataFrame, present: DataFrame) -> DataFrame:
+def _assess_order_files(files: DataFrame, present: DataFrame) -> DataFrame:
     """Give each file a status. Those to land keep their ``records``, and rejected ones their content and a reason."""
     content, records = F.col("content"), F.col("records")
     is_new = F.col("lake_lines").isNull()
-    parsed = with_column_once(files.join(present, _STORE_DAY, "left"), "records", F.when(is_new, parse_records(content)))
+    matched = files.join(present, _STORE_DAY, "left")
+    parsed = with_column_once(matched, "records", F.when(is_new, parse_records(content)))
     status = (
         F.when(~is_new, "PRESENT")
         .when(F.exists(records, lambda record: record.isNull()), "REJECTED")
@@ -83,17 +85,20 @@ def land_orders(lake: Lake, order_files: DataFrame) -> DataFrame:
     files = store_files(order_files)
     days = days_in(files, "order_date")
     # Written down before the lake changes: recomputed later, every landed file would look PRESENT.
-    judged = materialize(_judge_order_files(files, _lines_per_store_day(lake.orders(), days)))
+    assessed = materialize(_assess_order_files(files, _lines_per_store_day(lake.orders(), days)))
 
-    rejected = judged.where(F.col("status") == "REJECTED").withColumns(
+    rejected = assessed.where(F.col("status") == "REJECTED").withColumns(
         {"folder_date": F.col("order_date"), "content_hash": F.sha2("content", 256)}
     )
-    lake.rejected_files.append_new(rejected, ["file_path", "content_hash"], days)
-    lines = explode_records(judged, F.col("records"))
-    lake.landed_orders.append(lines)
+    lines = explode_records(assessed, F.col("records"))
+    side_by_side(
+        lake.spark,
+        lambda: lake.landed_orders.append(lines),
+        lambda: lake.rejected_files.append_new(rejected, key=["file_path", "content_hash"]),
+    )
 
     added = lines.groupBy(*_STORE_DAY).agg(F.count("*").alias("line_count"), total("quantity").alias("units"))
-    report = judged.select(*_STORE_DAY, "status").join(added, _STORE_DAY, "left").fillna(0)
+    report = assessed.select(*_STORE_DAY, "status").join(added, _STORE_DAY, "left").fillna(0)
     _verify_landing(report, lake, days)
     lake.publish(lake.landed_orders)
     return report
@@ -118,29 +123,31 @@ def land_stock(lake: Lake, stock_lines: DataFrame) -> DataFrame:
     """Land the sound lines of stock files with the right header, and quarantine all other data lines.
 
     Returns one row per file at a regular path with its status, LANDED or REJECTED, its line counts
-    and its stock totals. Files are few and long, so lines are never grouped by file: each is judged
+    and its stock totals. Files are few and long, so lines are never grouped by file: each is assessed
     where it is read, against the small table of file verdicts.
     """
     files = materialize(_warehouse_files(stock_lines))
-    days = days_in(files, "folder_date")
     reason = (
         F.when(~F.col("header_ok"), "WRONG_HEADER")
         .when(~is_csv_record(F.col("line_text"), len(STOCK_RAW)), "MALFORMED_RECORD")
         .when(~F.col("snapshot_date").eqNullSafe(F.col("folder_date").cast("string")), "WRONG_DATE")
     )
     sound = F.col("reason").isNull()
-    judged = materialize(
+    assessed = materialize(
         parse_stock_lines(stock_lines.join(files, "file_path"))
         .withColumn("reason", reason)
         .withColumn("line_text", F.when(~sound, F.col("line_text")))
     )
 
     origin = ["file_path", "line_no"]
-    lake.quarantined_lines.append_new(judged.where(~sound), origin, days)
-    lake.landed_stock.append_new(judged.where(sound), origin, days)
+    side_by_side(
+        lake.spark,
+        lambda: lake.landed_stock.append_new(assessed.where(sound), origin),
+        lambda: lake.quarantined_lines.append_new(assessed.where(~sound), origin),
+    )
     lake.publish(lake.landed_stock)
 
-    tallies = judged.groupBy("file_path").agg(
+    tallies = assessed.groupBy("file_path").agg(
         F.count_if(sound).alias("landed_rows"),
         F.count_if(~sound).alias("quarantined_rows"),
         total(F.when(sound, F.col("available_stock"))).alias("total_available"),
@@ -150,6 +157,16 @@ def land_stock(lake: Lake, stock_lines: DataFrame) -> DataFrame:
     return files.select("file_path", status.alias("status")).join(tallies, "file_path", "left").fillna(0)
 
 
+def land_deliveries(lake: Lake, deliveries: Deliveries) -> None:
+    """Land order and stock files for a job that goes on from the lake and needs no report."""
+    with scratch_scope():
+        side_by_side(
+            lake.spark,
+            lambda: land_orders(lake, deliveries.order_files),
+            lambda: land_stock(lake, deliveries.stock_lines),
+        )
+
+
 def ingest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land all delivered order files in a scratch lake, and report on each even if the upload fails."""
     lake = Lake(spark, data_dir, scratch_folder(spark, "lake"))

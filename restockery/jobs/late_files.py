@@ -6,8 +6,8 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from restockery.jobs.ingest import land_orders, land_stock
-from restockery.jobs.processing import Volume, judge_days, lake_volumes, record_outcomes, recorded_reports, store_days
+from restockery.jobs.ingest import land_deliveries
+from restockery.jobs.processing import Volume, assess_days, lake_volumes, record_outcomes, store_days, unplanned_days
 from restockery.plans.inputs import PlanningInputs
 from restockery.plans.replenishment import build_plan
 from restockery.policy import DEFAULT_POLICY, Policy
@@ -26,21 +26,8 @@ def restate_days(
     """
     with scratch_scope():
         plan = materialize(build_plan(inputs.on_days(volumes), policy))
-        reports = judge_days(plan, inputs, volumes, require_prices=False)
         store_days(results, plan, volumes, datetime.now())
-    record_outcomes(results, reports)
-
-
-def _outgrown_days(lake: Lake, results: Results, through: date) -> dict[date, Volume]:
-    """The days with landed rows that their stored plan has not seen.
-
-    Comparing volumes, rather than remembering what this run landed, also finds the days of a run
-    that stopped between landing and planning.
-    """
-    landed = [day for day in {*lake.landed_orders.days(), *lake.landed_stock.days()} if day <= through]
-    planned = {day: Volume(report.lake_lines, report.stock_rows) for day, report in recorded_reports(results).items()}
-    volumes = lake_volumes(lake.planning_inputs().on_days(landed))
-    return {day: volume for day, volume in volumes.items() if planned.get(day) != volume}
+        record_outcomes(results, assess_days(plan, inputs, volumes, require_prices=False))
 
 
 def order_changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -48,18 +35,14 @@ def order_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     key = ["order_date", "sku_id"]
     old = before.selectExpr(*key, "supplier_id AS old_supplier", "quantity AS old_quantity")
     new = after.selectExpr(*key, "supplier_id AS new_supplier", "quantity AS new_quantity")
-    kind = F.when(F.col("old_quantity") == 0, "ADDED").when(F.col("new_quantity") == 0, "WITHDRAWN").otherwise("CHANGED")
+    was, now = F.col("old_quantity"), F.col("new_quantity")
+    kind = F.when(was == 0, "ADDED").when(now == 0, "WITHDRAWN").otherwise("CHANGED")
     return (
         old.join(new, key, "full")
         .fillna(0)
-        .where(F.col("old_quantity") != F.col("new_quantity"))
-        .select(
-            *key,
-            F.coalesce("new_supplier", "old_supplier").alias("supplier_id"),
-            "old_quantity",
-            "new_quantity",
-            kind.alias("change_type"),
-        )
+        .where(was != now)
+        .withColumn("supplier_id", F.coalesce("new_supplier", "old_supplier"))
+        .select(*key, "supplier_id", was, now, kind.alias("change_type"))
     )
 
 
@@ -67,12 +50,12 @@ def apply_late_files(
     lake: Lake, results: Results, deliveries: Deliveries, through: date, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """Land the files for days up to ``through``, plan the days that grew again, and return the changed lines."""
-    late = deliveries.between(last=through)
-    land_orders(lake, late.order_files)
-    land_stock(lake, late.stock_lines)
+    land_deliveries(lake, deliveries.between(last=through))
+    inputs = lake.planning_inputs()
+    landed_days = {day for day in lake.landed_orders.days() + lake.landed_stock.days() if day <= through}
+    days = unplanned_days(results, lake_volumes(inputs.on_days(landed_days)))
 
-    days = _outgrown_days(lake, results, through)
     before = results.supplier_orders.read(days)
     if days:
-        restate_days(lake.planning_inputs(), results, days, policy)
+        restate_days(inputs, results, days, policy)
     return order_changes(before, results.supplier_orders.read(days))

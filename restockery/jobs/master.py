@@ -4,17 +4,19 @@ Both jobs read the master from one data folder and write the new one to another.
 leaves the old master as it was, and a finished one gives tables that the next job can read.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from restockery.functions.text import time_literal
-from restockery.operators.frames import conform, stack
+from restockery.operators.frames import conform, skew_join, stack
 from restockery.operators.ranking import running_totals
 from restockery.quality.master import too_long, with_orphan_flag
 from restockery.schemas import INPUT_TABLES, MASTER_TABLES, SUPPLIERS_WITH_CONTACT
+from restockery.session import side_by_side
 from restockery.sources.tables import read_table, read_tables, table_path
 from restockery.storage import materialize, scratch_folder
 
@@ -40,15 +42,15 @@ def _with_verdict(feed: DataFrame, fault: Column, stored: DataFrame, key: Sequen
     holders = claims.groupBy(*key).agg(F.min("feed_id").alias("first_id"), F.bool_or("stored").alias("stored"))
     taken = F.col("stored") | (F.col("feed_id") > F.col("first_id"))
     verdict = F.coalesce(fault, F.when(taken, "DUPLICATE").otherwise("LOADED"))
-    return feed.join(holders, list(key), "left").select(*feed.columns, verdict.alias("verdict"))
+    return skew_join(feed, holders, list(key), "left").select(*feed.columns, verdict.alias("verdict"))
 
 
-def judge_entities(feed: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+def assess_entities(feed: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """A product or supplier feed with each row's ``verdict``: NULL_KEY, TOO_LONG, DUPLICATE or LOADED."""
     return _with_verdict(feed, _key_or_length_fault(feed, key), stored, [key])
 
 
-def judge_links(feed: DataFrame, stored: DataFrame, products: DataFrame, suppliers: DataFrame) -> DataFrame:
+def assess_links(feed: DataFrame, stored: DataFrame, products: DataFrame, suppliers: DataFrame) -> DataFrame:
     """The link feed with each row's ``verdict``: TOO_LONG, ORPHAN, DUPLICATE or LOADED."""
     flagged = with_orphan_flag(feed, products, "sku_id", "no_product")
     flagged = with_orphan_flag(flagged, suppliers, "supplier_id", "no_supplier")
@@ -56,16 +58,16 @@ def judge_links(feed: DataFrame, stored: DataFrame, products: DataFrame, supplie
     return _with_verdict(flagged, fault, stored, ["sku_id", "supplier_id"]).drop("no_product", "no_supplier")
 
 
-def _new_links(judged: DataFrame, stored: DataFrame) -> DataFrame:
+def _new_links(assessed: DataFrame, stored: DataFrame) -> DataFrame:
     """The loaded links, secondary unless stated, numbered on from the highest stored id in order of arrival."""
     highest = stored.agg(F.max("id")).first()[0] or 0
-    numbered = running_totals(judged.where(_LOADED), [], [F.asc("feed_id")], number=F.lit(1))
+    numbered = running_totals(assessed.where(_LOADED), [], [F.asc("feed_id")], number=F.lit(1))
     return numbered.withColumn("id", F.col("number") + highest).fillna({"is_primary": False})
 
 
-def _write_table(output_dir: str, name: str, rows: DataFrame, refused: DataFrame) -> None:
-    refused.write.parquet(table_path(f"{output_dir}/quarantine", name))
-    rows.write.parquet(table_path(output_dir, name))
+def _write_tables(spark: SparkSession, output_dir: str, tables: Mapping[str, DataFrame]) -> None:
+    writes = [partial(rows.write.parquet, table_path(output_dir, name)) for name, rows in tables.items()]
+    side_by_side(spark, *writes)
 
 
 def load_master(
@@ -76,30 +78,30 @@ def load_master(
     Stored rows never change. Links come last, so that they can point to products and suppliers
     loaded just before. Refused rows go to ``quarantine`` in ``output_dir``, by default a scratch folder.
     """
-    output_dir = output_dir or scratch_folder(spark, "master")
     created_at = time_literal(loaded_at or datetime.now())
-    tables = {
-        "products": read_table(spark, data_dir, "products"),
-        "suppliers": read_table(spark, data_dir, "suppliers", SUPPLIERS_WITH_CONTACT),
-        "product_supplier": read_table(spark, data_dir, "product_supplier"),
-    }
-    feeds = {name: read_table(spark, data_dir, f"{name}_feed") for name in tables}
 
-    judged = {}
-    for name, key in (("products", "sku_id"), ("suppliers", "supplier_id")):
-        judged[name] = materialize(judge_entities(feeds[name], tables[name], key))
-        loaded = judged[name].where(_LOADED).withColumn("created_at", created_at)
-        tables[name] = tables[name].unionByName(conform(loaded, tables[name].schema))
-
-    name, links = "product_supplier", tables["product_supplier"]
-    judged[name] = materialize(judge_links(feeds[name], links, tables["products"], tables["suppliers"]))
-    tables[name] = links.unionByName(conform(_new_links(judged[name], links), links.schema))
+    def load_entities(stored: DataFrame, feed_name: str, key: str) -> tuple[DataFrame, DataFrame]:
+        assessed = materialize(assess_entities(read_table(spark, data_dir, feed_name), stored, key))
+        loaded = assessed.where(_LOADED).withColumn("created_at", created_at)
+        return stored.unionByName(conform(loaded, stored.schema)), assessed
+
+    products, links, link_feed = read_tables(spark, data_dir, "products", "product_supplier", "product_supplier_feed")
+    suppliers = read_table(spark, data_dir, "suppliers", SUPPLIERS_WITH_CONTACT)
+    (products, assessed_products), (suppliers, assessed_suppliers) = side_by_side(
+        spark,
+        partial(load_entities, products, "products_feed", "sku_id"),
+        partial(load_entities, suppliers, "suppliers_feed", "supplier_id"),
+    )
+    assessed_links = materialize(assess_links(link_feed, links, products, suppliers))
+    links = links.unionByName(conform(_new_links(assessed_links, links), links.schema))
 
-    for name, rows in tables.items():
-        _write_table(output_dir, name, rows, refused=judged[name].where(f"NOT {_LOADED}"))
+    tables = {"products": products, "suppliers": suppliers, "product_supplier": links}
+    assessed = dict(zip(tables, (assessed_products, assessed_suppliers, assessed_links)))
+    refused = {f"quarantine/{name}": rows.where(f"NOT {_LOADED}") for name, rows in assessed.items()}
+    _write_tables(spark, output_dir or scratch_folder(spark, "master"), tables | refused)
 
     is_loaded_link = (F.col("table_name") == "product_supplier") & F.expr(_LOADED)
-    return stack(rows.withColumn("table_name", F.lit(name)) for name, rows in judged.items()).select(
+    return stack(rows.withColumn("table_name", F.lit(name)) for name, rows in assessed.items()).select(
         "table_name",
         "feed_id",
         "verdict",
@@ -134,12 +136,11 @@ def merge_products(
     default a scratch folder. No product is deleted.
     """
     products, feed = read_tables(spark, data_dir, "products", "products_feed")
-    judged = feed.withColumn("verdict", _key_or_length_fault(feed, "sku_id"))
-    merged = materialize(merge_feed(products, judged.where("verdict IS NULL"), merged_at or datetime.now()))
-    _write_table(
-        output_dir or scratch_folder(spark, "master"),
-        "products",
-        conform(merged, INPUT_TABLES["products"]),
-        refused=judged.where("verdict IS NOT NULL"),
-    )
+    assessed = feed.withColumn("verdict", _key_or_length_fault(feed, "sku_id"))
+    merged = materialize(merge_feed(products, assessed.where("verdict IS NULL"), merged_at or datetime.now()))
+    tables = {
+        "products": conform(merged, INPUT_TABLES["products"]),
+        "quarantine/products": assessed.where("verdict IS NOT NULL"),
+    }
+    _write_tables(spark, output_dir or scratch_folder(spark, "master"), tables)
     return merged.drop("created_at")

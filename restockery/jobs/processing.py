@@ -19,6 +19,7 @@ from restockery.plans.replenishment import build_plan, order_lines
 from restockery.policy import DEFAULT_POLICY, Policy
 from restockery.quality.readiness import daily_volumes
 from restockery.schemas import DAY_OUTCOMES
+from restockery.session import side_by_side
 from restockery.sinks.purchase_orders import issue_purchase_orders
 from restockery.sinks.results import Results, audit_records, order_records
 from restockery.storage import materialize, scratch_scope
@@ -80,6 +81,19 @@ def lake_volumes(inputs: PlanningInputs) -> dict[date, Volume]:
     return {row.business_date: Volume(row.order_lines, row.stock_rows) for row in rows}
 
 
+def unplanned_days(results: Results, volumes: Mapping[date, Volume], retry_failed: bool = False) -> dict[date, Volume]:
+    """The days in ``volumes`` that were never run, or that have gained rows since they last were.
+
+    Comparing volumes also finds the days of a job that stopped between landing and planning.
+    """
+    planned = {
+        day: Volume(report.lake_lines, report.stock_rows)
+        for day, report in recorded_reports(results).items()
+        if not (retry_failed and report.outcome.failed)
+    }
+    return {day: volume for day, volume in volumes.items() if planned.get(day) != volume}
+
+
 def _day_figures(plan: DataFrame) -> dict[date, Row]:
     """One small row for each day with demand."""
     ordered = F.col("order_quantity") > 0
@@ -97,7 +111,7 @@ def _day_figures(plan: DataFrame) -> dict[date, Row]:
     return {row.order_date: row for row in figures.collect()}
 
 
-def _judge_day(day: date, volume: Volume, figures: Row | None, has_products: bool, require_prices: bool) -> DayReport:
+def _assess_day(day: date, volume: Volume, figures: Row | None, has_products: bool, require_prices: bool) -> DayReport:
     if not volume.lake_lines:
         return DayReport(day, Outcome.NO_FILES, *volume)
     if figures is None:
@@ -110,7 +124,7 @@ def _judge_day(day: date, volume: Volume, figures: Row | None, has_products: boo
     return DayReport(day, outcome, *volume, **figures.totals.asDict())
 
 
-def judge_days(
+def assess_days(
     plan: DataFrame, inputs: PlanningInputs, volumes: Mapping[date, Volume], require_prices: bool = True
 ) -> list[DayReport]:
     """The outcome of each day in ``volumes``, decided from its plan before anything is written."""
@@ -119,14 +133,17 @@ def judge_days(
         any(row.sourced_skus for row in figures.values())
         or not primary_sources(inputs.products, inputs.links, inputs.suppliers).isEmpty()
     )
-    return [_judge_day(day, volumes[day], figures.get(day), has_products, require_prices) for day in sorted(volumes)]
+    return [_assess_day(day, volumes[day], figures.get(day), has_products, require_prices) for day in sorted(volumes)]
 
 
 def store_days(results: Results, plan: DataFrame, days: Collection[date], run_at: datetime) -> None:
     """Replace the stored audit and order lines of ``days``, so that lines no longer planned disappear."""
     planned = on_days(plan, "order_date", days)
-    results.demand_calculations.replace(audit_records(planned, run_at), days)
-    results.supplier_orders.replace(order_records(planned, run_at), days)
+    side_by_side(
+        results.spark,
+        lambda: results.demand_calculations.replace(audit_records(planned, run_at), days),
+        lambda: results.supplier_orders.replace(order_records(planned, run_at), days),
+    )
 
 
 def record_outcomes(results: Results, reports: Collection[DayReport]) -> None:
@@ -145,10 +162,11 @@ def process_days(
     """Plan the days in ``volumes`` together, and store those that pass their checks. A failed day stops no other."""
     with scratch_scope():
         plan = materialize(build_plan(inputs.on_days(volumes), policy))
-        reports = judge_days(plan, inputs, volumes)
+        reports = assess_days(plan, inputs, volumes)
         passed = [report.run_date for report in reports if not report.outcome.failed]
         if passed and issue_files:
-            issue_purchase_orders(order_lines(on_days(plan, "order_date", passed)), results.purchase_orders, run_at)
+            lines, earlier = order_lines(on_days(plan, "order_date", passed)), results.supplier_orders.read(passed)
+            issue_purchase_orders(lines, results.purchase_orders, run_at, earlier)
             reports = [replace(report, files_written=2 * report.supplier_count) for report in reports]
         if passed:
             store_days(results, plan, passed, run_at)

@@ -6,7 +6,7 @@ planned AS (
            sum(order_quantity) AS planned_units, bool_or(unit_price IS NULL) AS unpriced
     FROM ${replenishment_orders}
     GROUP BY order_date),
-judged AS (
+assessed AS (
     SELECT *,
            CASE WHEN audited_skus IS NULL THEN 'NO_DEMAND'
                 WHEN NOT EXISTS ${products_with_suppliers} THEN 'NO_PRODUCTS'
@@ -19,4 +19,4 @@ SELECT order_date, outcome,
        if(outcome = 'ORDERED', planned_lines, 0) AS order_lines,
        if(outcome = 'ORDERED', planned_suppliers, 0) AS supplier_count,
        if(outcome = 'ORDERED', planned_units, 0)::BIGINT AS total_units
-FROM judged
+FROM assessed

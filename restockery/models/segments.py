@@ -73,7 +73,8 @@ def segment_stores(orders: DataFrame, products: DataFrame, segments: int = 4, at
     squares = F.zip_with("shares", "mean", lambda share, mean: (share - mean) * (share - mean))
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square))
     # `means` has one row per segment, of at most MAX_CATEGORIES numbers.
-    return assigned.join(F.broadcast(means), "segment").select("store_id", "units", "segment", distance.alias("distance"))
+    with_means = assigned.join(F.broadcast(means), "segment")
+    return with_means.select("store_id", "units", "segment", distance.alias("distance"))
 
 
 def store_segments(spark: SparkSession, data_dir: str) -> DataFrame:

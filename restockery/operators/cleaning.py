@@ -16,6 +16,11 @@ def dated_orders(orders: DataFrame) -> DataFrame:
     return with_real_date(orders, "order_date", F.col("order_date"))
 
 
+def store_lines(orders: DataFrame) -> DataFrame:
+    """The ``dated_orders`` that also name a store and a SKU."""
+    return dated_orders(orders.where("store_id IS NOT NULL AND sku_id IS NOT NULL"))
+
+
 def dated_stock(stock: DataFrame) -> DataFrame:
     """The stock rows that belong to a real day, with that day as ``stock_date``."""
     return with_real_date(stock, "stock_date", F.col("snapshot_date")).drop("snapshot_date")
@@ -49,7 +54,9 @@ def store_day(orders: DataFrame, day: date, store_id: str) -> DataFrame:
     return on_days(orders, "order_date", [day]).where(F.col("store_id") == store_id)
 
 
-def first_rows(rows: DataFrame, count: int, where: Column | str | None = None, columns: Sequence[str] = ()) -> DataFrame:
+def first_rows(
+    rows: DataFrame, count: int, where: Column | str | None = None, columns: Sequence[str] = ()
+) -> DataFrame:
     """The first ``count`` rows in column order, nulls last, so that a preview is the same every time."""
     shown = (rows if where is None else rows.where(where)).select(*(columns or rows.columns))
     return shown.orderBy(*map(F.asc_nulls_last, shown.columns)).limit(count)

@@ -7,6 +7,7 @@ halved in each pass rather than walked link by link, and the number of edges nev
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from restockery.operators.frames import skew_join
 from restockery.storage import materialize
 
 
@@ -16,13 +17,13 @@ def _smallest_neighbours(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move every edge's lower end on to that node's own smallest neighbour."""
-    moved = edges.join(_smallest_neighbours(edges), F.col("low") == F.col("node"), "left")
+    moved = skew_join(edges, _smallest_neighbours(edges), F.col("low") == F.col("node"), "left")
     return moved.select("high", F.coalesce("smallest", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Leave every node one lower neighbour, the smallest, and tie its other lower neighbours to that one."""
-    moved = edges.join(_smallest_neighbours(edges), F.col("high") == F.col("node"))
+    moved = skew_join(edges, _smallest_neighbours(edges), F.col("high") == F.col("node"))
     high = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
     return moved.select(high.alias("high"), F.col("smallest").alias("low")).distinct()
 

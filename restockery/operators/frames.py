@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 
 from restockery.functions.text import real_date
 
+_MORE_THAN_ANY_STAGE = 2**24
+
 
 def from_records(spark: SparkSession, records: Iterable[Mapping], schema: StructType) -> DataFrame:
     """A handful of control rows as a DataFrame whose size the optimizer knows."""
@@ -33,6 +35,16 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def skew_join(rows: DataFrame, summary: DataFrame, on: str | list[str] | Column, how: str = "inner") -> DataFrame:
+    """Join ``rows``, in which one key may be very frequent, to a ``summary`` that was aggregated by that key.
+
+    Adaptive execution splits a hot key over many tasks only when both sides come straight from a
+    shuffle, but the join would reuse the summary's partitioning. A coalesce that merges nothing
+    makes Spark forget that partitioning. A summary that proves small is still broadcast.
+    """
+    return rows.join(summary.coalesce(_MORE_THAN_ANY_STAGE), on, how)
+
+
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """``withColumn`` for a costly value that is filtered on afterwards.
 
@@ -49,10 +61,12 @@ def with_real_date(rows: DataFrame, name: str, text: Column) -> DataFrame:
 
 def on_days(rows: DataFrame, day_column: str, days: Iterable[date]) -> DataFrame:
     """The rows of the given days. The column may be a date or raw text; either way the filter reaches the scan."""
-    kind = rows.schema[day_column].dataType
-    return rows.where(F.col(day_column).isin([F.lit(day.isoformat()).cast(kind) for day in days]))
+    kind = rows.schema[day_column].dataType.simpleString()
+    listed = ", ".join(f"CAST('{day.isoformat()}' AS {kind})" for day in days)
+    return rows.where(f"{day_column} IN ({listed})" if listed else "false")
 
 
 def days_in(rows: DataFrame, day_column: str) -> list[date]:
     """The distinct dates in a column, ascending. The calendar bounds the list, not the data."""
-    return sorted(row[0] for row in rows.select(day_column).dropna().distinct().collect())
+    days = rows.select(day_column).distinct().select(F.col(day_column).cast("date"))
+    return sorted(day for (day,) in days.collect() if day)

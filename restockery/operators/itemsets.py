@@ -9,7 +9,7 @@ that could be frequent.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from restockery.operators.frames import stack
@@ -60,6 +60,11 @@ def _with_item_figure(sets: DataFrame, baskets: _Baskets, figure: str, members:
     return sets
 
 
+def _by_figure(figure: str, members: Sequence[str]) -> list[Column]:
+    """The members as structs that compare by that figure first and by ``item`` second."""
+    return [F.struct(F.col(f"{member}_{figure}").alias(figure), F.col(member).alias("item")) for member in members]
+
+
 def _pairs_within(ordinary: DataFrame) -> DataFrame:
     firsts = ordinary.select("items", F.posexplode("items").alias("position", "a"))
     return firsts.select("items", "a", F.explode(F.slice("items", F.col("position") + 2, F.size("items"))).alias("b"))
@@ -67,7 +72,7 @@ def _pairs_within(ordinary: DataFrame) -> DataFrame:
 
 def _oversized_support(candidates: DataFrame, members: Sequence[str], baskets: _Baskets) -> DataFrame:
     """Count the oversized baskets holding each candidate, looking only in those that hold its rarest member."""
-    rarest = F.least(*[F.struct(F.col(f"{name}_in_oversized").alias("n"), F.col(name).alias("item")) for name in members])
+    rarest = F.least(*_by_figure("in_oversized", members))
     found = candidates.select(*members, rarest["item"].alias("item")).join(baskets.oversized, "item").drop("item")
     for member in members:
         found = found.join(baskets.oversized.withColumnRenamed("item", member), ["basket", member], "left_semi")
@@ -111,8 +116,9 @@ def _candidate_triples(pairs: DataFrame, baskets: _Baskets) -> DataFrame:
     Pairs are followed from the rarer item to the more common one. A best seller is then only ever
     the end of a path, and its many partners are never combined with each other.
     """
-    ends = [F.struct(F.col(f"{name}_baskets").alias("n"), F.col(name).alias("item")) for name in _PAIR]
-    steps = _with_item_figure(pairs, baskets, "baskets", _PAIR).select(F.least(*ends)["item"], F.greatest(*ends)["item"])
+    ends = _by_figure("baskets", _PAIR)
+    rarer, commoner = F.least(*ends)["item"], F.greatest(*ends)["item"]
+    steps = _with_item_figure(pairs, baskets, "baskets", _PAIR).select(rarer, commoner)
     members = F.sort_array(F.array("rare", "middle", "common"))
     return (
         steps.toDF("rare", "middle")

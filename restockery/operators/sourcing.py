@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from restockery.functions.text import non_empty
+from restockery.operators.frames import skew_join
 from restockery.policy import DEFAULT_POLICY, Policy
 from restockery.sources.tables import read_tables
 
@@ -15,9 +16,13 @@ _SOURCING_TABLES = ("products", "product_supplier", "suppliers")
 
 
 def known_links(links: DataFrame, suppliers: DataFrame) -> DataFrame:
-    """The links, primary or not, from a SKU to a supplier that exists, with the supplier's name."""
-    named = suppliers.select("supplier_id", "supplier_name")
-    return links.where(F.col("sku_id").isNotNull()).join(named, "supplier_id")
+    """The links, primary or not, from a SKU to a supplier that exists, with the supplier's name.
+
+    Supplier ids are unique already, but Spark has to be shown that. Otherwise it sizes this join as
+    if every link matched every supplier, and then prefers to broadcast the demand.
+    """
+    named = suppliers.select("supplier_id", "supplier_name").dropDuplicates(["supplier_id"])
+    return skew_join(links.where(F.col("sku_id").isNotNull()), named, "supplier_id")
 
 
 def primary_sources(products: DataFrame, links: DataFrame, suppliers: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from restockery.functions.text import non_empty
 from restockery.operators.cleaning import dated_stock
+from restockery.operators.frames import skew_join
 from restockery.policy import DEFAULT_POLICY, Policy
 from restockery.sources.tables import read_tables
 
@@ -42,7 +43,8 @@ def greatest_count() -> list[Column]:
 
 def warehouse_stock(stock: DataFrame) -> DataFrame:
     """The greatest complete count of each SKU, warehouse and day, with its free stock."""
-    return with_free_stock(complete_counts(stock).groupBy("sku_id", "warehouse_id", "stock_date").agg(*greatest_count()))
+    counts = complete_counts(stock).groupBy("sku_id", "warehouse_id", "stock_date").agg(*greatest_count())
+    return with_free_stock(counts)
 
 
 def last_warehouse_row(stock: DataFrame) -> DataFrame:
@@ -62,7 +64,7 @@ def with_safety_stock(rows: DataFrame, levels: DataFrame, policy: Policy = DEFAU
     """Add ``safety_stock``: the level of each row's SKU and warehouse, or the policy's where there is none."""
     key = ["sku_id", "warehouse_id"]
     level = levels.groupBy(*key).agg(F.max("safety_stock_level").alias("safety_stock"))
-    return rows.join(level, key, "left").fillna({"safety_stock": policy.safety_stock})
+    return skew_join(rows, level, key, "left").fillna({"safety_stock": policy.safety_stock})
 
 
 def stock_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from restockery.functions.text import non_empty
 from restockery.operators.cleaning import dated_orders
+from restockery.operators.frames import skew_join
 from restockery.operators.ranking import running_totals
 from restockery.operators.stock import warehouse_stock
 from restockery.sources.tables import read_tables
@@ -33,7 +34,7 @@ def _whole_shares(orders: DataFrame, stock: DataFrame) -> DataFrame:
         .where(F.col("total_requested") > F.col("supply"))
     )
     claim = "CAST(supply AS DECIMAL(18)) * requested"
-    return requests.join(shortages, _SKU_DAY).selectExpr(
+    return skew_join(requests, shortages.hint("shuffle_hash"), _SKU_DAY).selectExpr(
         *_SKU_DAY,
         "store_id",
         "requested",
@@ -53,9 +54,9 @@ def allocate(orders: DataFrame, stock: DataFrame) -> DataFrame:
     shares = materialize(_whole_shares(orders, stock))
     spare = shares.groupBy(*_SKU_DAY).agg((F.max("supply") - F.sum("whole_units")).alias("spare_units"))
     queue = running_totals(shares, _SKU_DAY, [F.desc("remainder"), F.asc("store_id")], place=F.lit(1))
-    extra_unit = (F.col("place") <= F.col("spare_units")).cast("long")
-    return queue.join(spare, _SKU_DAY).select(
-        "order_date", "sku_id", "store_id", "requested", "supply", (F.col("whole_units") + extra_unit).alias("allocated")
+    allocated = F.col("whole_units") + (F.col("place") <= F.col("spare_units")).cast("long")
+    return skew_join(queue, spare, _SKU_DAY).select(
+        "order_date", "sku_id", "store_id", "requested", "supply", allocated.alias("allocated")
     )
 
 

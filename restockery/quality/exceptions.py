@@ -81,7 +81,7 @@ def find_exceptions(inputs: PlanningInputs, policy: Policy = DEFAULT_POLICY) ->
 def log_exceptions(
     inputs: PlanningInputs, results: Results, days: Collection[date] | None = None, policy: Policy = DEFAULT_POLICY
 ) -> None:
-    """Replace the logged exceptions of ``days``, or of all days. A rerun doubles none, and drops those since resolved."""
+    """Replace the logged exceptions of ``days``, or of all days. A rerun doubles none and drops resolved ones."""
     found = find_exceptions(inputs if days is None else inputs.on_days(days), policy)
     stamped = found.withColumn("created_at", time_literal(datetime.now()))
     results.exceptions.replace(stamped, days)

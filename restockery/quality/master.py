@@ -7,7 +7,7 @@ from operator import and_, or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from restockery.operators.frames import stack
+from restockery.operators.frames import skew_join, stack
 from restockery.schemas import INPUT_TABLES, MASTER_TABLES, MAX_LENGTHS
 from restockery.sources.tables import read_table
 
@@ -30,11 +30,11 @@ def too_long(rows: DataFrame) -> Column:
 def with_orphan_flag(rows: DataFrame, owner: DataFrame, id_column: str, flag: str) -> DataFrame:
     """Add ``flag``: whether the row has an id that ``owner`` lacks. A null id points nowhere and is no orphan."""
     known = owner.select(id_column).distinct().withColumn(flag, F.lit(False))
-    return rows.join(known, id_column, "left").withColumn(flag, F.coalesce(flag, F.col(id_column).isNotNull()))
+    return skew_join(rows, known, id_column, "left").withColumn(flag, F.coalesce(flag, F.col(id_column).isNotNull()))
 
 
 def _table_violations(name: str, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """All rules are judged on one row per key value, so a key repeated without end is counted before any join."""
+    """All rules are assessed on one row per key value, so a key repeated without end is counted before any join."""
     key = MASTER_KEYS[name]
     keys = tables[name].groupBy(*key).agg(F.count("*").alias("held"), F.count_if(too_long(tables[name])).alias("long"))
     held, complete = F.col("held"), reduce(and_, [F.col(column).isNotNull() for column in key])

@@ -46,15 +46,12 @@ def structure_problems(results: Results) -> list[str]:
 
 def reconcile(orders: DataFrame, audit: DataFrame, exceptions: DataFrame) -> DataFrame:
     """Each day's row counts, and the SKUs whose stored quantity is not the audited one. A missing row stands for 0."""
+    ordered = orders.selectExpr("order_date AS business_date", "sku_id", "true AS is_order", "quantity AS ordered")
+    audited = audit.selectExpr(
+        "calculation_date AS business_date", "sku_id", "false AS is_order", "final_order_quantity AS audited"
+    )
     per_sku = (
-        stack(
-            [
-                orders.selectExpr("order_date AS business_date", "sku_id", "true AS is_order", "quantity AS ordered"),
-                audit.selectExpr(
-                    "calculation_date AS business_date", "sku_id", "false AS is_order", "final_order_quantity AS audited"
-                ),
-            ]
-        )
+        stack([ordered, audited])
         .groupBy("sku_id", "business_date")
         .agg(
             F.count_if("is_order").alias("order_rows"),

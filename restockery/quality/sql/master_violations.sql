@@ -9,7 +9,7 @@ master AS (
     FROM (FROM product_supplier UNION ALL BY NAME FROM product_supplier_feed)
     UNION ALL BY NAME
     SELECT 'safety_stock' AS table_name, sku_id || warehouse_id IS NOT NULL AS keyed, * FROM safety_stock),
-judged AS (
+assessed AS (
     SELECT *, [
         if(NOT keyed AND table_name IN ('products', 'suppliers'), 'NULL_KEY', NULL),
         if(keyed AND count(*) OVER (PARTITION BY table_name, sku_id, supplier_id, warehouse_id) > 1,
@@ -22,6 +22,6 @@ judged AS (
     ] AS rules
     FROM master m)
 SELECT table_name, rule_name, sku_id, supplier_id, warehouse_id, count(*) AS row_count
-FROM (SELECT *, unnest(rules) AS rule_name FROM judged)
+FROM (SELECT *, unnest(rules) AS rule_name FROM assessed)
 WHERE rule_name IS NOT NULL
 GROUP BY ALL

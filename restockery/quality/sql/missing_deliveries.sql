@@ -1,7 +1,8 @@
 WITH present AS (SELECT DISTINCT store_id, order_date FROM ${dated_orders} WHERE store_id IS NOT NULL),
 expected AS (
     SELECT store_id, unnest(generate_series(
-        (SELECT min(order_date) FROM present), (SELECT max(order_date) FROM present), INTERVAL 1 DAY))::DATE AS order_date
+        (SELECT min(order_date) FROM present), (SELECT max(order_date) FROM present), INTERVAL 1 DAY
+    ))::DATE AS order_date
     FROM (SELECT DISTINCT store_id FROM present)),
 absent AS (
     SELECT *, order_date - (row_number() OVER (PARTITION BY store_id ORDER BY order_date))::INT AS run

@@ -24,7 +24,7 @@ def find_spikes(orders: DataFrame, norm_days: int = 14, factor: float = 4, min_d
     """Days when demand is at least ``min_demand`` and over ``factor`` times the median of the ``norm_days`` before.
 
     ``largest_line`` tells a keying error, one huge line, from a promotion. The lake's first days have
-    no full norm yet and are not judged.
+    no full norm yet and are not assessed.
     """
     first_day, _ = order_period(orders)
     before = Window.partitionBy("sku_id").orderBy(F.unix_date("order_date")).rangeBetween(-norm_days, -1)
@@ -62,12 +62,13 @@ def smooth_intermittent_demand(orders: DataFrame, weight: float = 0.1) -> DataFr
             (1 - weight) * so_far["smoothed_gap"] + weight * gap,
         )
 
+    history = F.sort_array(F.collect_list(F.struct("order_date", "demand")))
     first, later = F.col("days")[0], F.slice("days", 2, F.size("days"))
     initial = estimate(first, first["demand"], F.datediff(first["order_date"], F.lit(first_day)) + 1)
     return (
         daily_demand(orders)
         .groupBy("sku_id")
-        .agg(F.count("*").alias("demand_days"), F.sort_array(F.collect_list(F.struct("order_date", "demand"))).alias("days"))
+        .agg(F.count("*").alias("demand_days"), history.alias("days"))
         .select("sku_id", "demand_days", F.inline(F.array(F.aggregate(later, initial, update))))
         .withColumn("daily_rate", F.col("smoothed_size") / F.col("smoothed_gap"))
     )

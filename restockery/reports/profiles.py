@@ -13,6 +13,10 @@ from restockery.sources.catalog import shape_of
 from restockery.sources.tables import read_table
 
 
+def _order_metrics() -> list[Column]:
+    return [F.count_distinct("sku_id").alias("distinct_skus"), total("quantity").alias("total_quantity")]
+
+
 def _stock_metrics() -> list[Column]:
     return [
         F.count_distinct("sku_id").alias("distinct_skus"),
@@ -32,7 +36,7 @@ def _metrics(name: str, rows: DataFrame) -> list[Column]:
         case "order_files":
             return [F.count("*").alias("file_count"), total(F.octet_length("content")).alias("total_bytes")]
         case "orders_raw":
-            return [*shape, F.count_distinct("sku_id").alias("distinct_skus"), total("quantity").alias("total_quantity")]
+            return [*shape, *_order_metrics()]
         case "stock_raw":
             return [*shape, *_stock_metrics()]
         case "products":

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from restockery.functions.aggregates import known_value, total, week_start
 from restockery.functions.ordering import line_value
 from restockery.operators.components import connected_components
+from restockery.operators.frames import skew_join
 from restockery.operators.sourcing import known_links
 from restockery.plans.replenishment import replenishment_orders
 from restockery.plans.steps import with_packed_quantity
@@ -74,20 +75,24 @@ def schedule_deliveries(lines: DataFrame) -> DataFrame:
     )
 
 
-def outage_exposure(lines: DataFrame, links: DataFrame, suppliers: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def outage_exposure(
+    lines: DataFrame, links: DataFrame, suppliers: DataFrame, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """Per supplier, the purchase volume that nobody else could deliver, or only more slowly."""
-    bought = ["sku_id", "supplier_id", "lead_time_days"]
-    volumes = lines.groupBy(*bought).agg(F.sum("order_quantity").alias("units"), known_value("total_price").alias("value"))
+    volumes = lines.groupBy("sku_id", "supplier_id", "lead_time_days").agg(
+        F.sum("order_quantity").alias("units"), known_value("total_price").alias("value")
+    )
     offers = (
         known_links(links, suppliers)
         .fillna({"lead_time_days": policy.lead_time_days})
-        .selectExpr("sku_id AS offered_sku", "supplier_id AS other_supplier", "lead_time_days AS other_lead_time")
+        .selectExpr("sku_id", "supplier_id AS offered_by", "lead_time_days AS offered_lead_time")
     )
+    other_lead_time = F.when(F.col("offered_by") != F.col("supplier_id"), F.col("offered_lead_time"))
     sole = F.col("fastest_other").isNull()
     return (
-        volumes.join(offers, F.expr("offered_sku = sku_id AND other_supplier <> supplier_id"), "left")
+        skew_join(offers, volumes.hint("merge"), "sku_id")
         .groupBy(*volumes.columns)
-        .agg(F.min("other_lead_time").alias("fastest_other"))
+        .agg(F.min(other_lead_time).alias("fastest_other"))
         .groupBy("supplier_id")
         .agg(
             F.count("*").alias("ordered_skus"),
@@ -116,7 +121,7 @@ def group_competitors(suppliers: DataFrame, links: DataFrame) -> DataFrame:
         .withColumn("group_id", F.coalesce("component", "supplier_id"))
     )
     groups = members.groupBy("group_id").agg(F.count("*").alias("group_suppliers"), total("count").alias("group_skus"))
-    return members.join(groups, "group_id").select("supplier_id", "group_id", "group_suppliers", "group_skus")
+    return skew_join(members, groups, "group_id").select("supplier_id", "group_id", "group_suppliers", "group_skus")
 
 
 def supplier_spend_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

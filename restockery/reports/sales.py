@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from restockery.functions.aggregates import known_value, total, week_start
 from restockery.functions.ordering import line_value
 from restockery.functions.text import non_empty
-from restockery.operators.cleaning import dated_orders
+from restockery.operators.cleaning import store_lines
 from restockery.operators.itemsets import frequent_sets
 from restockery.operators.ranking import running_totals, top_per_group
 from restockery.schemas import MONEY
@@ -14,15 +14,10 @@ from restockery.sources.tables import read_table, read_tables
 from restockery.storage import materialize
 
 
-def _store_lines(orders: DataFrame) -> DataFrame:
-    """The lines with a real day, a store and a SKU."""
-    return dated_orders(orders.where("store_id IS NOT NULL AND sku_id IS NOT NULL"))
-
-
 def best_sellers(orders: DataFrame, products: DataFrame, count: int = 10) -> DataFrame:
     """Each day's ``count`` products with the highest quantity. Unknown SKUs take no place."""
     sold = (
-        _store_lines(orders)
+        store_lines(orders)
         .groupBy("sku_id", "order_date")
         .agg(F.sum("quantity").alias("total_vendu"))
         .join(products, "sku_id")
@@ -34,7 +29,7 @@ def best_sellers(orders: DataFrame, products: DataFrame, count: int = 10) -> Dat
 def store_best_sellers(orders: DataFrame, count: int = 10) -> DataFrame:
     """The ``count`` SKUs with the highest quantity in each store on each day, known or not."""
     store_day = ["store_id", "order_date"]
-    sold = _store_lines(orders).groupBy(*store_day, "sku_id").agg(total("quantity").alias("total_quantity"))
+    sold = store_lines(orders).groupBy(*store_day, "sku_id").agg(total("quantity").alias("total_quantity"))
     ranked = top_per_group(sold, store_day, [F.desc("total_quantity"), F.asc("sku_id")], count, "sales_rank")
     return ranked.select("order_date", "store_id", "sales_rank", "sku_id", "total_quantity")
 
@@ -48,7 +43,7 @@ def cube_sales(orders: DataFrame, products: DataFrame) -> DataFrame:
     dimensions = {"week_start": "W", "category": "C", "store_id": "S"}
     sums = [F.sum("line_count").alias("line_count"), F.sum("units").alias("units")]
     finest = (
-        _store_lines(orders)
+        store_lines(orders)
         .groupBy("sku_id", "store_id", week_start("order_date").alias("week_start"))
         .agg(F.count("*").alias("line_count"), total("quantity").alias("units"))
         .join(products, "sku_id")
@@ -82,7 +77,7 @@ def classify_by_value(orders: DataFrame, products: DataFrame, a_percent: int = 8
 
 def ordered_together(orders: DataFrame, min_baskets: int = 25) -> DataFrame:
     """The pairs and triples of SKUs that share at least ``min_baskets`` customer orders, with their lift."""
-    bought = _store_lines(orders).where(non_empty("sku_id") & F.col("order_id").isNotNull() & (F.col("quantity") > 0))
+    bought = store_lines(orders).where(non_empty("sku_id") & F.col("order_id").isNotNull() & (F.col("quantity") > 0))
     lines = bought.select(F.struct("order_date", "store_id", "order_id").alias("basket"), F.col("sku_id").alias("item"))
     return frequent_sets(lines, min_baskets).withColumnsRenamed({"a": "sku_a", "b": "sku_b", "c": "sku_c"})
 

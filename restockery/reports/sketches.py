@@ -50,10 +50,10 @@ def store_day_sketches(orders: DataFrame, table: KeyedTable, days: Collection[da
 
 def combine_day_sketches(sketches: DataFrame) -> DataFrame:
     """Lines, distinct orders and distinct SKUs per day, per week and overall, from the summaries alone."""
-    periods = {"DAY": F.col("order_date"), "WEEK": week_start("order_date"), "ALL": F.lit(None).cast("date")}
-    period = F.array(*[F.struct(F.lit(grain).alias("grain"), day.alias("period_start")) for grain, day in periods.items()])
+    starts = {"DAY": F.col("order_date"), "WEEK": week_start("order_date"), "ALL": F.lit(None).cast("date")}
+    periods = [F.struct(F.lit(grain).alias("grain"), day.alias("period_start")) for grain, day in starts.items()]
     return (
-        sketches.select("*", F.inline(period))
+        sketches.select("*", F.inline(F.array(*periods)))
         .groupBy("grain", "period_start")
         .agg(
             F.sum("line_count").alias("line_count"),

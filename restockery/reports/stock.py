@@ -34,6 +34,7 @@ def stock_cover(stock: DataFrame, orders: DataFrame) -> DataFrame:
     """The days that each SKU's free stock would last at the demand of the week ending on the snapshot day.
 
     Counts and demands share one timeline per SKU, so a sliding sum does the work of a range join.
+    Both are already reduced to a row per day and warehouse, and one more shuffle serves sum and window.
     """
     timeline = stack(
         [
@@ -43,7 +44,8 @@ def stock_cover(stock: DataFrame, orders: DataFrame) -> DataFrame:
     )
     week = Window.partitionBy("sku_id").orderBy(F.unix_date("stock_date")).rangeBetween(-6, 0)
     return (
-        timeline.groupBy("sku_id", "stock_date")
+        timeline.repartition("sku_id")
+        .groupBy("sku_id", "stock_date")
         .agg(F.sum("free_stock").alias("free_stock"), F.sum("demand").alias("demand"))
         .withColumn("week_demand", F.coalesce(F.sum("demand").over(week), F.lit(0)))
         .where(F.col("free_stock").isNotNull())
@@ -76,7 +78,9 @@ def find_stockouts(stock: DataFrame) -> DataFrame:
     )
 
 
-def review_safety_stock(inputs: PlanningInputs, service_factor: float = 1.65, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def review_safety_stock(
+    inputs: PlanningInputs, service_factor: float = 1.65, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
     """Each sourced product's recorded safety stock beside ``service_factor`` deviations of its lead time demand.
 
     The default factor covers 95% of lead times. Days without demand count as 0 through the number
@@ -85,11 +89,14 @@ def review_safety_stock(inputs: PlanningInputs, service_factor: float = 1.65, po
     first_day, last_day = order_period(inputs.orders)
     days = (last_day - first_day).days + 1 if first_day else 1
     demand = F.col("demand").cast("decimal(18)")
-    sums = daily_demand(inputs.orders).groupBy("sku_id").agg(F.sum(demand).alias("s1"), F.sum(demand * demand).alias("s2"))
-    moments = sums.select(
-        "sku_id",
-        (F.col("s1").cast("double") / days).alias("mean_demand"),
-        (F.sqrt(days * F.col("s2") - F.col("s1") * F.col("s1")) / days).alias("demand_stddev"),
+    units, squares = F.sum(demand), F.sum(demand * demand)
+    moments = (
+        daily_demand(inputs.orders)
+        .groupBy("sku_id")
+        .agg(
+            (units.cast("double") / days).alias("mean_demand"),
+            (F.sqrt(days * squares - units * units) / days).alias("demand_stddev"),
+        )
     )
     levels = inputs.safety_levels.groupBy("sku_id").agg(F.sum("safety_stock_level").alias("current_level"))
     return (

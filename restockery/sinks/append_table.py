@@ -1,7 +1,7 @@
 """Parquet tables with one folder per day, to which rows are only ever added."""
 
 import secrets
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from restockery import storage
-from restockery.operators.frames import conform, no_rows, on_days
+from restockery.operators.frames import conform, days_in, no_rows, on_days
 
 
 @dataclass(frozen=True)
@@ -57,11 +57,9 @@ class AppendTable:
             .parquet(self.path)
         )
 
-    def lacking(self, rows: DataFrame, key: Sequence[str], days: Collection[date]) -> DataFrame:
-        """Those of ``rows`` whose key is not stored, nulls being equal. Only the rows' ``days`` are searched."""
-        stored = on_days(self.read(), self.day_column, days).select(*key)
-        return rows.join(stored, [rows[name].eqNullSafe(stored[name]) for name in key], "left_anti")
-
-    def append_new(self, rows: DataFrame, key: Sequence[str], days: Collection[date]) -> None:
-        """Add the rows that the table is ``lacking``, which makes a repeat harmless."""
-        self.append(self.lacking(rows, key, days))
+    def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
+        """Add those of ``rows`` whose key is not stored yet, nulls being equal. Only their own days are searched."""
+        if self.days():
+            stored = on_days(self.read(), self.day_column, days_in(rows, self.day_column)).select(*key)
+            rows = rows.join(stored, [rows[name].eqNullSafe(stored[name]) for name in key], "left_anti")
+        self.append(rows)

@@ -61,11 +61,13 @@ class KeyedTable:
         self._replace(rows, self._latest_index()[1] if days is None else {day.isoformat() for day in days})
 
     def upsert(self, rows: DataFrame, delete_when: Column | None = None) -> None:
-        """Insert or overwrite ``rows``, which have distinct keys, and delete the keys of those meeting ``delete_when``.
+        """Insert or overwrite ``rows``, which have distinct keys. Only they are written, however large their days are.
 
-        Only the changes are written, however large their days are.
+        A row that meets ``delete_when``, a condition that is never null, removes its key instead.
         """
         version, index = self._latest_index()
+        if delete_when is not None:
+            rows = rows.where(~delete_when | self._is_stored_day(index))
         for day, write in self._write(rows, version + 1, delete_when).items():
             index[day] = [*index.get(day, []), *write]
         self._publish(version + 1, index)
@@ -88,6 +90,10 @@ class KeyedTable:
         found = storage.child_names(self.spark, self.path, "write=")
         return [f"{self.path}/{name}" for name in found if name not in used]
 
+    def _is_stored_day(self, index: Index) -> Column:
+        """Whether the table has any rows for a row's day; if not, there is nothing to delete."""
+        return F.col(self.day_column).isin(list(index)) if self.day_column else F.lit(bool(index))
+
     def _replace(self, rows: DataFrame, days: Collection[str]) -> None:
         version, index = self._latest_index()
         kept = {day: writes for day, writes in index.items() if day not in days}
@@ -97,7 +103,7 @@ class KeyedTable:
         """Write a new folder, named so that later writes sort after it, and return the index of that folder alone."""
         write = f"{version:010d}-{uuid.uuid4().hex[:12]}"
         folder = self._folder(write, _WHOLE_TABLE)
-        flagged = rows.withColumn("deleted", F.lit(False) if delete_when is None else delete_when.eqNullSafe(True))
+        flagged = rows.withColumn("deleted", F.lit(False) if delete_when is None else delete_when)
         stored = conform(flagged, StructType([*self.schema, *schema_of(deleted=FLAG)]))
         if self.day_column is None:
             stored.write.parquet(folder)
@@ -126,11 +132,10 @@ class KeyedTable:
         return f"{self.path}/write={write}" + (f"/{self.day_column}={day}" if day else "")
 
     def _latest_index(self) -> tuple[int, Index]:
-        names = [name for name in storage.child_names(self.spark, f"{self.path}/_index") if name.endswith(".json")]
-        if not names:
+        name = storage.last_match(self.spark, f"{self.path}/_index/*.json")
+        if name is None:
             return 0, {}
-        index = json.loads(storage.read_text(self.spark, f"{self.path}/_index/{names[-1]}"))
-        return int(names[-1].removesuffix(".json")), index
+        return int(name.removesuffix(".json")), json.loads(storage.read_text(self.spark, f"{self.path}/_index/{name}"))
 
     def _publish(self, version: int, index: Index) -> None:
         storage.publish_text(self.spark, f"{self.path}/_index/{version:010d}.json", json.dumps(index, sort_keys=True))

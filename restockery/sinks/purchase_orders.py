@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from restockery import storage
 from restockery.functions.csv_text import csv_record
 from restockery.functions.text import time_literal
+from restockery.operators.frames import stack
 from restockery.operators.ranking import running_totals
 from restockery.plans.inputs import PlanningInputs
 from restockery.plans.replenishment import ORDER_LINE_COLUMNS, build_plan, order_lines
@@ -46,9 +47,11 @@ _JSON_ITEM = schema_of(
 )
 
 
-def addressed_headers(lines: DataFrame) -> DataFrame:
+def addressed_headers(lines: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
     """The purchase order headers with ``last_sku`` and with ``file_stem``, their files' path less the extension.
 
+    A supplier and day that only the ``earlier`` lines have get a header without items.
+
     A ``/`` in an id becomes ``_``, so ``A/B`` and ``A_B`` claim the same name. The first keeps it,
     and any other gets that name in a subfolder of its own, so that no order overwrites another.
     """
@@ -56,6 +59,9 @@ def addressed_headers(lines: DataFrame) -> DataFrame:
     is_first = F.col("supplier_id") == F.min("supplier_id").over(Window.partitionBy(stem))
     set_apart = F.concat(F.lit("same-name-"), F.md5("supplier_id"), F.lit("/"), stem)
     headers = order_headers(lines, F.max("sku_id").alias("last_sku"))
+    if earlier is not None:
+        withdrawn = earlier.select(*_ORDER).distinct().join(headers, _ORDER, "left_anti")
+        headers = stack([headers, withdrawn.withColumns({"total_items": F.lit(0), "total_value": F.lit(0)})])
     return headers.withColumn("file_stem", F.when(is_first, stem).otherwise(set_apart))
 
 
@@ -77,15 +83,20 @@ def csv_pieces(lines: DataFrame, headers: DataFrame) -> DataFrame:
 def json_pieces(lines: DataFrame, headers: DataFrame, run_at: datetime) -> DataFrame:
     """The text of the JSON orders: one document per file, with the header on line 1 and then an item per line."""
     header = F.struct(*_JSON_HEADER.names, time_literal(run_at).alias("generated_at"))
-    opening = F.regexp_replace(F.to_json(header, _JSON_OPTIONS), r"\}\z", ',"items":[\n')
+    items_start = F.when(F.col("total_items") > 0, ',"items":[\n').otherwise(',"items":[\n]}\n')
+    opening = F.regexp_replace(F.to_json(header, _JSON_OPTIONS), F.lit(r"\}\z"), items_start)
     item = F.to_json(F.struct(*ORDER_LINE_COLUMNS, "calculated_at", "calculation_details"), _JSON_OPTIONS)
     ending = F.when(F.col("sku_id") == F.col("last_sku"), "\n]}\n").otherwise(",\n")
     return _pieces(with_explanation(lines, run_at), headers, ".json", opening, F.concat(item, ending))
 
 
-def issue_purchase_orders(lines: DataFrame, folder: str, run_at: datetime) -> int:
-    """Write both files of every supplier and day in ``lines``, replacing those of the same name. Returns their count."""
-    headers = addressed_headers(lines)
+def issue_purchase_orders(lines: DataFrame, folder: str, run_at: datetime, earlier: DataFrame | None = None) -> int:
+    """Write both files of every supplier and day in ``lines``, over those of the same name, and return their count.
+
+    ``earlier`` are the lines issued for these days before. A supplier who no longer has any gets an
+    order without items, so that no file goes on asking for goods that are not wanted.
+    """
+    headers = addressed_headers(lines, earlier)
     return write_named_files(json_pieces(lines, headers, run_at).unionByName(csv_pieces(lines, headers)), folder)
 
 

@@ -13,5 +13,6 @@ records AS (
 SELECT supplier_id, number::INT AS record_no,
        'supplier_' || replace(supplier_id, '/', '_') || '_2025-12-02.csv' AS file_name,
        array_to_string(
-           [if(regexp_matches(f, '[,"\r\n]'), '"' || replace(f, '"', '""') || '"', f) FOR f IN fields], ',') AS record_text
+           [if(regexp_matches(f, '[,"\r\n]'), '"' || replace(f, '"', '""') || '"', f) FOR f IN fields], ','
+       ) AS record_text
 FROM records

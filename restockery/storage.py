@@ -48,6 +48,13 @@ def child_names(spark: SparkSession, folder: str, prefix: str = "") -> list[str]
     return sorted(name for name in names if name.startswith(prefix))
 
 
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """The name that sorts last among the paths matching a glob, without fetching the other names."""
+    files, location = _resolve(spark, pattern)
+    found = files.globStatus(location)
+    return found[len(found) - 1].getPath().getName() if found else None
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of one small control file."""
     files, location = _resolve(spark, path)
@@ -84,7 +91,7 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new folder under ``spark.checkpoint.dir``. It lasts until its ``scratch_scope`` or the application ends."""
+    """Make a new folder under ``spark.checkpoint.dir``, to last until its ``scratch_scope`` or the JVM ends."""
     folder = f"{_shared_folder(spark)}/restockery-{label}-{uuid.uuid4().hex}"
     files, location = _resolve(spark, folder)
     files.mkdirs(location)

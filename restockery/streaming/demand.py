@@ -51,7 +51,7 @@ def track_demand(orders: DataFrame, table: KeyedTable) -> DataStreamWriter:
 def track_drafts(
     orders: DataFrame, inputs: PlanningInputs, table: KeyedTable, policy: Policy = DEFAULT_POLICY
 ) -> DataStreamWriter:
-    """A job that plans again just the SKUs and days whose demand changed, against the stock and master in ``inputs``."""
+    """A job that replans just the SKUs and days whose demand changed, with the stock and master in ``inputs``."""
 
     def replan(changed: DataFrame) -> None:
         plan = plan_demand(changed, inputs.on_days(days_in(changed, "order_date")), policy)

@@ -10,8 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from restockery.functions.aggregates import total
 from restockery.jobs.ingest import land_orders
-from restockery.operators.cleaning import dated_orders
-from restockery.operators.frames import days_in
+from restockery.operators.cleaning import dated_orders, store_lines
 from restockery.schemas import DATE, INT, TEXT, schema_of
 from restockery.sinks.append_table import AppendTable
 from restockery.sources.lake import Lake
@@ -41,10 +40,9 @@ def drop_copies(orders: DataFrame, table: AppendTable) -> DataStreamWriter:
     """A job that stores each line with a day, store and SKU once. Lines equal in all six columns are copies."""
 
     def store(batch: DataFrame, _batch_id: int) -> None:
-        unseen = table.lacking(batch.distinct(), _DATED_LINES.names, days_in(batch, "order_date"))
-        table.append(unseen.hint("rebalance", "order_date"))
+        table.append_new(batch.distinct(), key=_DATED_LINES.names)
 
-    return dated_orders(orders.where("store_id IS NOT NULL AND sku_id IS NOT NULL")).writeStream.foreachBatch(store)
+    return store_lines(orders).writeStream.foreachBatch(store)
 
 
 def stream_ingest_orders(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

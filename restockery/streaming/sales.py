@@ -1,7 +1,7 @@
 """Live sales per hour of till time and category.
 
 Tills' clocks can be wrong by years, and one such line would push a watermark past all the good
-ones. So a line is judged against its own business day instead, which no other line can affect.
+ones. So a line is assessed against its own business day instead, which no other line can affect.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -53,9 +53,9 @@ def track_shortages(orders: DataFrame, stock: DataFrame, positions: KeyedTable,
     """A job that opens, updates and closes an alert wherever a day's demand exceeds the counted free stock.
 
     A stream-stream join would have to keep every row of both sides for good. Instead the streams
-    are merged and reduced to positions, and the SKUs and days with a changed position are judged anew.
+    are merged and reduced to positions, and the SKUs and days with a changed position are assessed anew.
     """
-    lines = dated_orders(orders.where(non_empty("sku_id"))).selectExpr("sku_id", "order_date AS business_date", "quantity")
+    lines = dated_orders(orders.where(non_empty("sku_id"))).withColumnRenamed("order_date", "business_date")
     counts = complete_counts(stock).withColumnRenamed("stock_date", "business_date")
     merged = (
         stack([lines, counts])
@@ -65,7 +65,7 @@ def track_shortages(orders: DataFrame, stock: DataFrame, positions: KeyedTable,
         .select(*positions.schema.names)
     )
 
-    def judge(changed: DataFrame) -> None:
+    def assess(changed: DataFrame) -> None:
         positions.upsert(changed)
         balances = (
             positions.read(days_in(changed, "business_date"))
@@ -77,7 +77,7 @@ def track_shortages(orders: DataFrame, stock: DataFrame, positions: KeyedTable,
         )
         alerts.upsert(balances, delete_when=F.expr("demand <= 0 OR shortfall <= 0"))
 
-    return on_each_update(merged, judge)
+    return on_each_update(merged, assess)
 
 
 def stream_latest_stock(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

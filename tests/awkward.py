@@ -15,7 +15,7 @@ SKUS = ["A", "a", "A ", "B", "C", "D", "E,1", 'F"1', "", "\uff21", "\U0001f34e"]
 SUPPLIERS = ["V1", "V2", "V/3", "V_3", "V 4+%20é", "v1", ""]
 WAREHOUSES = ["W1", "W2", "W3", "W10", ""]
 STORES = ["ST0000", "S1", "S2", "S3", "s1", ""]
-NAMES = [None, "", " padded ", 'say "hi", twice', "two\nlines", "cr\r\nlf", "lone\rcr", "back\\slash\\", "Crème 🍮", "#1"]
+NAMES = [None, "", " padded ", '"hi", twice', "two\nlines", "cr\r\nlf", "lone\rcr", "back\\slash\\", "Crème 🍮", "#1"]
 CATEGORIES = [None, "", "Pantry", "pantry", "Drinks"]
 
 # Deliberately broken JSON, made up for the tests.
@@ -41,7 +41,8 @@ BAD_JSON = [
     '"key": "value"',
 ]
 OTHER_JSON = ["null", "true", "-0.5e+3", '"text"', '"{\\"sku_id\\": \\"A\\"}"', '""']
-QUANTITIES = [1, 2, -3, 0, "4", "-5", "007", "+3", " 3", "3\n", "3.0", 2.5, 3.0, "deux", "", None, True, [1], INT_MAX + 1]
+QUANTITIES = [1, 2, -3, 0, "4", "-5", "007", "+3", " 3", "3\n", "3.0", 2.5, 3.0, "deux", "", None, True, [1], 2**31]
+STRAY_NAMES = ["orders.json.tmp", "old/orders.json", "orders.json\n"]
 
 # Deliberately broken CSV, made up for the tests; {} stands for the file's day.
 STOCK_LINES = [
@@ -147,7 +148,7 @@ def _order_files(rng):
         order_file(broken[0], DAYS[0], "S1"),
         order_file(sound[0], DAYS[0], "S2"),
         *[order_file(sound[0], day) for day in ("2025-11-31", "2025-12-3", "")],
-        *[order_file(sound[3], "2025-12-03", name=name) for name in ("orders.json.tmp", "old/orders.json", "orders.json\n")],
+        *[order_file(sound[3], "2025-12-03", name=name) for name in STRAY_NAMES],
         order_file(sound[3], "2025-12-03", store=""),
         *[(path, 0, sound[3]) for path in ("orders.json", "date=2025-12-03", "old/store_id=S1/orders.json")],
     ]
@@ -177,12 +178,13 @@ def _master(rng):
         return link(sku, supplier_id, rng.choice([None, -2, 0, 1, 3, 21]), rng.choice([True, True, False, None]))
 
     products = [*map(any_product, [*SKUS, "UNSOLD", "UNSOURCED"]), product("UNPRICED", None)]
+    linkable, addresses = [*SUPPLIERS, "ZZ", None], [None, "a@example.org"]
     new_skus, new_suppliers = ["N1", "N2", "🍎" * 50, "x" * 51, None], ["NV", "NV ", "🍎" * 20, "x" * 21, None]
     return {
         "products": products,
         "suppliers": [supplier(name, rng.choice(NAMES)) for name in [*SUPPLIERS, "IDLE"]],
         "product_supplier": [
-            *[any_link(sku, name) for sku in [*SKUS[3:], "GONE", None] for name in rng.sample([*SUPPLIERS, "ZZ", None], 3)],
+            *[any_link(sku, name) for sku in [*SKUS[3:], "GONE", None] for name in rng.sample(linkable, 3)],
             *map(link, ["A", "a", "A ", "UNPRICED", "UNSOLD"], ["V/3", "V_3", "V 4+%20é", "V1", "V2"]),
         ],
         "safety_stock": [
@@ -197,7 +199,7 @@ def _master(rng):
             *products[5:9],
         ],
         "suppliers_feed": [
-            (rng.choice(SUPPLIERS[:2] + new_suppliers), rng.choice([*NAMES, "x" * 256]), rng.choice([None, "a@example.org"]))
+            (rng.choice(SUPPLIERS[:2] + new_suppliers), rng.choice([*NAMES, "x" * 256]), rng.choice(addresses))
             for _ in range(25)
         ],
         "product_supplier_feed": [

@@ -21,6 +21,11 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(home / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.ui.retainedExecutions": "10",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.driver.memory": "4g",
+            # Thousands of tiny jobs gain nothing from the optimizing compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         },
     )
     session.sparkContext.setLogLevel("OFF")
@@ -29,19 +34,9 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample_data():
-    """The folder that holds the sample data sets sf0.001, sf0.01 and sf0.1."""
-    return Path(os.environ["TEST_DATA_DIR"])
-
-
-@pytest.fixture(scope="session")
-def tiny_dir(sample_data):
-    return str(sample_data / "sf0.001")
-
-
-@pytest.fixture(scope="session")
-def small_dir(sample_data):
-    return str(sample_data / "sf0.01")
+def small_dir():
+    """Six weeks of sample data from thirty stores."""
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
 @pytest.fixture(scope="session")

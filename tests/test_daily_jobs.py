@@ -38,7 +38,9 @@ from tests.support import (
 
 MON, TUE, WED = date(2025, 12, 1), date(2025, 12, 2), date(2025, 12, 3)
 SIXTY = '{"sku_id": "A", "quantity": 60}'
-STORED_LINES = "SELECT supplier_id, order_date, sku_id, order_id, order_quantity AS quantity FROM ${replenishment_orders}"
+STORED_LINES = """
+    SELECT supplier_id, order_date, sku_id, order_id, order_quantity AS quantity FROM ${replenishment_orders}
+"""
 
 
 @pytest.fixture
@@ -55,6 +57,10 @@ def stored_lines(results):
     return results.supplier_orders.read().drop("status", "generated_at")
 
 
+def stored_audit(results):
+    return results.demand_calculations.read().drop("calculated_at")
+
+
 def quantities(results):
     return rows_of(results.supplier_orders.read(), "order_date", "quantity")
 
@@ -65,7 +71,7 @@ def test_a_full_day_equals_the_plan_over_the_grown_lake(spark, any_dir, tmp_path
     grown = data_folder(tmp_path / "grown", **brute_force.grown_lake(any_dir, str(WED), str(WED)))
     assert_matches_sql(stored_lines(results), expand(f"{STORED_LINES} WHERE order_date = '{WED}'"), grown)
     audit = f"FROM ({definition('demand_calculations')}) WHERE calculation_date = '{WED}'"
-    assert_matches_sql(results.demand_calculations.read().drop("calculated_at"), audit, grown)
+    assert_matches_sql(stored_audit(results), audit, grown)
     figures = f"""
         SELECT (SELECT count(*) FROM orders_raw WHERE order_date = '{WED}'),
                (SELECT count(*) FROM stock_raw WHERE snapshot_date = '{WED}'), (SELECT count(*) {audit}),
@@ -123,16 +129,26 @@ def test_a_restarted_day_doubles_nothing_and_spares_other_days(lake_of, results)
     assert len(list(Path(results.purchase_orders).iterdir())) == 4
 
 
+def test_a_rerun_voids_the_files_of_a_withdrawn_order(lake_of, results):
+    lake = lake_of(orders_raw=[line("A", 60)], **sourced("A"))
+    run_day(lake, results, TUE, Mode.PROCESS_ONLY)
+    add_rows(lake.data_dir, "orders_raw", [line("A", -30)])
+    assert run_day(lake, results, TUE, Mode.PROCESS_ONLY).outcome == Outcome.NO_ORDERS and not quantities(results)
+    document = json.loads(Path(results.purchase_orders, f"supplier_V1_{TUE}.json").read_bytes())
+    assert (document["total_items"], document["total_value"], document["items"]) == (0, 0, [])
+    assert len(Path(results.purchase_orders, f"supplier_V1_{TUE}.csv").read_bytes().splitlines()) == 1
+
+
 def test_a_stopped_backfill_resumes_without_redoing_days(lake_of, results):
     days = [date(2025, 12, number) for number in range(1, 6)]
     lines = [line("A", -1 if day == TUE else 40 + day.day, str(day)) for day in days]
     inputs = lake_of(orders_raw=lines, **sourced("A")).planning_inputs()
     with stopping_at(backfill_module, "process_days", call=2):
-        backfill(inputs, results, days_per_step=2)
+        backfill(inputs, results, lines_per_step=2)
     finished = results.supplier_orders.read().inputFiles()
     assert recorded_reports(results).keys() == {MON, TUE}
 
-    outcomes = backfill(inputs, results, last=days[3], days_per_step=2)
+    outcomes = backfill(inputs, results, last=days[3], lines_per_step=2)
     assert rows_of(outcomes, "outcome") == bag(("NO_DEMAND",), *[("ORDERED",)] * 3)
     assert quantities(results) == bag((MON, 1), (WED, 3), (days[3], 4))
     assert results.supplier_orders.read([MON]).inputFiles() == finished
@@ -159,7 +175,7 @@ def test_late_files_bring_the_stored_plan_up_to_date(spark, any_dir, tmp_path, r
 
     grown = data_folder(tmp_path / "grown", **brute_force.grown_lake(any_dir, last=str(TUE)))
     assert_matches_sql(stored_lines(results), expand(STORED_LINES), grown)
-    assert_matches_sql(results.demand_calculations.read().drop("calculated_at"), definition("demand_calculations"), grown)
+    assert_matches_sql(stored_audit(results), definition("demand_calculations"), grown)
     before, after = (
         {(day, sku, name): units for name, day, sku, _, units in duck(folder).sql(expand(STORED_LINES)).fetchall()}
         for folder in (any_dir, grown)
@@ -196,8 +212,8 @@ def test_exceptions_are_logged_once_and_go_when_resolved(lake_of, results):
     log_exceptions(lake.planning_inputs(), results)
     add_rows(lake.data_dir, "products", [product("B")])
     log_exceptions(lake.planning_inputs(), results, [TUE])
-    logged = results.exceptions.read().where("created_at IS NOT NULL")
-    assert rows_of(logged, "exception_date", "exception_type") == bag((MON, "UNKNOWN_SKU"), (TUE, "NO_PRIMARY_SUPPLIER"))
+    logged = rows_of(results.exceptions.read().where("created_at IS NOT NULL"), "exception_date", "exception_type")
+    assert logged == bag((MON, "UNKNOWN_SKU"), (TUE, "NO_PRIMARY_SUPPLIER"))
 
 
 def test_checks_find_a_lost_order_line(lake_of, results):

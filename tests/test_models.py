@@ -1,4 +1,4 @@
-"""The learned models, judged on held-out data."""
+"""The learned models, assessed on held-out data."""
 
 from datetime import date, timedelta
 
@@ -35,15 +35,17 @@ def test_every_product_gets_a_finite_forecast(spark, any_dir):
 
 def test_forecast_beats_last_week_without_seeing_the_future(spark, small_dir, tmp_path):
     week = demand_forecast(spark, small_dir, model_dir=str(tmp_path / "model"))
-    errors = week.selectExpr("sum(abs(forecast_demand - actual_demand))", "sum(abs(naive_demand - actual_demand))").first()
-    assert errors[0] <= 0.8 * errors[1]
+    errors = [f"sum(abs({name} - actual_demand))" for name in ("forecast_demand", "naive_demand")]
+    model_error, naive_error = week.selectExpr(*errors).first()
+    assert model_error <= 0.8 * naive_error
 
     past = [row for row in table_rows(small_dir, "orders_raw") if (row[4] or "") < "2025-11-26"]
     blind = data_folder(tmp_path / "blind", orders_raw=past, products=table_rows(small_dir, "products"))
     assert rows_of(demand_forecast(spark, blind), *FORECASTS) == rows_of(week, *FORECASTS)
 
     saved = DemandModel.load(spark, str(tmp_path / "model"))
-    assert rows_of(saved.predict(read_table(spark, small_dir, "products"), date(2025, 11, 26))) == rows_of(week, *FORECASTS)
+    again = saved.predict(read_table(spark, small_dir, "products"), date(2025, 11, 26))
+    assert rows_of(again) == rows_of(week, *FORECASTS)
 
 
 def test_forecast_learns_the_week_and_ignores_a_bulk_order(spark, tmp_path):

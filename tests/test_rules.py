@@ -15,7 +15,20 @@ from restockery.plans.replenishment import audit_rows, build_plan, order_lines,
 from restockery.plans.stock_rules import all_warehouses, last_known, one_warehouse
 from restockery.plans.transfers import warehouse_transfers
 from restockery.policy import Policy
-from tests.support import bag, count, data_folder, duck, level, line, link, product, rows_of, settings, sourced, supplier
+from tests.support import (
+    bag,
+    count,
+    data_folder,
+    duck,
+    level,
+    line,
+    link,
+    product,
+    rows_of,
+    settings,
+    sourced,
+    supplier,
+)
 
 
 class Case(NamedTuple):
@@ -109,7 +122,8 @@ def test_audit_keeps_unsourced_demand_and_can_be_cut_to_the_most_demanded(spark,
 
 def test_a_repeated_safety_level_does_not_double_the_order(spark, tmp_path):
     tables = {"orders_raw": [line()], "stock_raw": [count()], "safety_stock": [level(units=4), level(units=6)]}
-    assert rows_of(replenishment_orders(spark, data_folder(tmp_path, **tables, **sourced("A"))), "net_demand") == bag((7,))
+    lines = replenishment_orders(spark, data_folder(tmp_path, **tables, **sourced("A")))
+    assert rows_of(lines, "net_demand") == bag((7,))
 
 
 def test_lines_have_distinct_ids_and_do_not_depend_on_the_execution_plan(spark, small_dir):

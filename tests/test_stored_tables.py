@@ -85,8 +85,8 @@ def test_a_control_file_is_never_overwritten(spark, tmp_path):
 
 def test_only_new_keys_are_appended(spark, tmp_path, frame):
     lake = AppendTable(spark, str(tmp_path / "lake"), SCHEMA, "day")
-    lake.append_new(frame((MON, "A", 1), (MON, None, 2)), ["day", "sku"], [MON])
-    lake.append_new(frame((MON, "A", 8), (MON, None, 8), (TUE, "A", 3)), ["day", "sku"], [MON, TUE])
+    lake.append_new(frame((MON, "A", 1), (MON, None, 2)), ["day", "sku"])
+    lake.append_new(frame((MON, "A", 8), (MON, None, 8), (TUE, "A", 3)), ["day", "sku"])
     assert rows_of(lake.read()) == bag((MON, "A", 1), (MON, None, 2), (TUE, "A", 3))
     assert lake.days() == [MON, TUE]
 
