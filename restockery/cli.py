@@ -14,6 +14,7 @@ from restockery.jobs.daily import DayFailed, Mode, run_day
 from restockery.jobs.ingest import NothingLanded, land_stock, upload_orders
 from restockery.jobs.late_files import apply_late_files
 from restockery.jobs.master import load_master, merge_products
+from restockery.quality.deliveries import count_files, shifted_lines
 from restockery.quality.exceptions import log_exceptions
 from restockery.quality.outputs import BrokenResults, check_results
 from restockery.reports.profiles import profile_lake
@@ -21,6 +22,7 @@ from restockery.session import build_session
 from restockery.sinks.results import Results
 from restockery.sources.catalog import describe_schema, register_raw_tables
 from restockery.sources.lake import Deliveries, Lake
+from restockery.sources.order_files import parse_order_files
 
 _ROWS_SHOWN = 400
 
@@ -64,6 +66,14 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(upload_orders(lake, deliveries.order_files).groupBy("order_date", "status").count())
 
 
+def _check_files(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Inspect the waiting files without landing them: sizes, broken JSON and shifted stock columns."""
+    deliveries = _deliveries(spark, args)
+    _show(count_files(deliveries.order_files).where("grain <> 'STORE'").drop("store_id"))
+    _show(parse_order_files(deliveries.order_files).where("is_corrupt").groupBy("order_date", "store_id").count())
+    _show(shifted_lines(deliveries.stock_lines).groupBy("file_path").count())
+
+
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fill the result tables for a range of days, going on where an earlier backfill stopped."""
     inputs = Lake(spark, args.data, args.lake).planning_inputs()
@@ -125,6 +135,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add("daily", _daily, "data", "lake", "results", "inbox", "date", "mode")
     add("ingest", _ingest, "data", "lake", "inbox")
+    add("check-files", _check_files, "data", "inbox")
     add("backfill", _backfill, "data", "lake", "results", "first", "last", "retry-failed")
     add("late-files", _late_files, "data", "lake", "results", "inbox", "through")
     add("exceptions", _exceptions, "data", "lake", "results", "date")

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DATE_PATTERN = r"(?!0000)\d{4}-\d{2}-\d{2}"
-TIME_PATTERN = DATE_PATTERN + r"[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?"
+TIME_PATTERN = DATE_PATTERN + r"[T ]\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?"
 
 
 def matches(text: Column, pattern: str) -> Column:

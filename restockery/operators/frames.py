@@ -70,3 +70,9 @@ def days_in(rows: DataFrame, day_column: str) -> list[date]:
     """The distinct dates in a column, ascending. The calendar bounds the list, not the data."""
     days = rows.select(day_column).distinct().select(F.col(day_column).cast("date"))
     return sorted(day for (day,) in days.collect() if day)
+
+
+def period_of(rows: DataFrame, day_column: str) -> tuple[date, date] | tuple[None, None]:
+    """The earliest and latest real date in a column of raw text."""
+    day = real_date(F.col(day_column))
+    return tuple(rows.select(day_column).distinct().agg(F.min(day), F.max(day)).first())

@@ -30,16 +30,25 @@ class _Baskets:
     count: int
 
 
-def _gather(lines: DataFrame, min_baskets: int, max_lines: int) -> _Baskets:
-    # Sizes are counted by hash. A collision only sends a basket the oversized way, which is exact too.
+def _basket_rows(lines: DataFrame, max_lines: int) -> DataFrame:
+    """One row of ``items`` per ordinary basket, and one per item of an oversized one, which keeps its ``basket``.
+
+    Sizes are counted by hash. A collision only sends a basket the oversized way, which is exact too.
+    """
     hashed = lines.withColumn("hash", F.xxhash64("basket"))
     long_ones = materialize(hashed.groupBy("hash").count().where(F.col("count") > max_lines))
-    rows = materialize(
+    lone_item = F.when(F.col("count").isNotNull(), F.col("item"))
+    # Gathering sorts by the group key, which is much faster when that starts with a number.
+    return (
         hashed.join(long_ones, "hash", "left")
-        .groupBy("hash", "basket", F.when(F.col("count").isNotNull(), F.col("item")).alias("lone_item"))
+        .groupBy(F.hash("basket"), "basket", lone_item.alias("lone_item"))
         .agg(F.sort_array(F.collect_set("item")).alias("items"))
         .select(F.when(F.col("lone_item").isNotNull(), F.col("basket")).alias("basket"), "items")
     )
+
+
+def _gather(lines: DataFrame, min_baskets: int, max_lines: int) -> _Baskets:
+    rows = materialize(_basket_rows(lines, max_lines))
     is_ordinary = F.col("basket").isNull()
     ordinary_count, oversized_count = rows.agg(F.count_if(is_ordinary), F.count_distinct("basket")).first()
     members = rows.select("basket", F.explode("items").alias("item"))

@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from restockery.functions.aggregates import total
 from restockery.functions.json_text import is_json
 from restockery.functions.text import real_date
-from restockery.operators.cleaning import dated_orders
-from restockery.operators.demand import order_period
-from restockery.operators.frames import stack
-from restockery.schemas import STOCK_RAW
+from restockery.operators.frames import conform, days_in, on_days, period_of, stack, with_real_date
+from restockery.schemas import ORDERS_RAW, STOCK_RAW
+from restockery.sources.order_files import parse_order_files, store_files
 from restockery.sources.stock_files import text_fields
 from restockery.sources.tables import read_table, read_tables
 
@@ -43,22 +42,23 @@ def _folder_value(pattern: str) -> Column:
 
 
 def count_files(files: DataFrame) -> DataFrame:
-    """Files and bytes per date and store folder, per date and overall, from ``file_path`` and ``file_size``."""
+    """Files and bytes per date and store folder, per date and overall. A ``file_size`` spares reading the content."""
+    size = F.col("file_size") if "file_size" in files.columns else F.octet_length("content")
     stores = files.groupBy(
         _folder_value(r"\Adate=([^/]*)/").alias("folder_date"),
         _folder_value(r"\A[^/]*/store_id=([^/]*)/").alias("store_id"),
-    ).agg(F.count("*").alias("file_count"), F.sum("file_size").alias("total_bytes"))
+    ).agg(F.count("*").alias("file_count"), F.sum(size).alias("total_bytes"))
     sums = [total(name).alias(name) for name in ("file_count", "total_bytes")]
     # Not a rollup, which would leave out the overall row when nothing at all was delivered.
     grains = {"STORE": stores, "DAY": stores.groupBy("folder_date").agg(*sums), "ALL": stores.agg(*sums)}
     return stack(rows.select(F.lit(grain).alias("grain"), "*") for grain, rows in grains.items())
 
 
-def delivery_gaps(orders: DataFrame) -> DataFrame:
-    """Each store's runs of days without any line, within the period that all stores together cover."""
-    from_stores = orders.where(F.col("store_id").isNotNull())
-    first_day, last_day = (F.lit(day).cast("date") for day in order_period(from_stores))
-    day, calendar = F.col("order_date"), Window.partitionBy("store_id").orderBy("order_date")
+def delivery_gaps(rows: DataFrame, sender: str, day_column: str) -> DataFrame:
+    """Each ``sender``'s runs of days without any row, within the period that all senders together cover."""
+    sent = rows.select(sender, day_column).where(F.col(sender).isNotNull())
+    first_day, last_day = (F.lit(day).cast("date") for day in period_of(sent, day_column))
+    day, calendar = F.col("day"), Window.partitionBy(sender).orderBy("day")
 
     def run(first: Column, last: Column) -> Column:
         return F.struct(first.alias("first_date"), last.alias("last_date"))
@@ -66,9 +66,9 @@ def delivery_gaps(orders: DataFrame) -> DataFrame:
     before_first_delivery = F.when(F.lag(day).over(calendar).isNull(), run(first_day, day - 1))
     until_next_delivery = run(day + 1, F.coalesce(F.lead(day).over(calendar) - 1, last_day))
     return (
-        dated_orders(from_stores.select("store_id", "order_date").distinct())
-        .select("store_id", F.array(before_first_delivery, until_next_delivery).alias("runs"))
-        .select("store_id", F.inline("runs"))
+        with_real_date(sent.distinct(), "day", F.col(day_column))
+        .select(sender, F.array(before_first_delivery, until_next_delivery).alias("runs"))
+        .select(sender, F.inline("runs"))
         .where("first_date <= last_date")
         .withColumn("missing_days", F.datediff("last_date", "first_date") + 1)
     )
@@ -86,6 +86,29 @@ def with_files_waiting(gaps: DataFrame, order_files: DataFrame) -> DataFrame:
     return gaps.join(waiting, in_gap, "left").groupBy(*gaps.columns).agg(counted)
 
 
+def compare_redeliveries(order_files: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per day and store with readable lines in both a file and the lake, the lines that only one of them has.
+
+    Repeats count: a line sent twice and stored once is once ``only_in_file``.
+    """
+    sent = conform(parse_order_files(order_files).where("NOT is_corrupt"), ORDERS_RAW)
+    held = on_days(orders, "order_date", days_in(store_files(order_files), "order_date"))
+    surplus = F.col("in_file") - F.col("in_lake")
+    return (
+        stack([sent.withColumn("sent", F.lit(True)), held.withColumn("sent", F.lit(False))])
+        .groupBy(*ORDERS_RAW.names)
+        .agg(F.count_if("sent").alias("in_file"), F.count_if(~F.col("sent")).alias("in_lake"))
+        .groupBy(F.col("order_date").cast("date").alias("order_date"), "store_id")
+        .agg(
+            F.sum("in_file").alias("file_lines"),
+            F.sum("in_lake").alias("lake_lines"),
+            total(F.when(surplus > 0, surplus)).alias("only_in_file"),
+            total(F.when(surplus < 0, -surplus)).alias("only_in_lake"),
+        )
+        .where("file_lines > 0 AND lake_lines > 0")
+    )
+
+
 def malformed_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the delivered files against the one-value-per-line layout, and point to each one's first bad line."""
     return check_json_lines(read_table(spark, data_dir, "order_files"))
@@ -98,10 +121,20 @@ def misaligned_stock(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many order files and bytes were delivered per date and store, strays included."""
-    return count_files(read_table(spark, data_dir, "order_files").withColumn("file_size", F.octet_length("content")))
+    return count_files(read_table(spark, data_dir, "order_files"))
 
 
 def missing_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of days on which a store's orders never reached the lake, and whether late files are waiting."""
     orders, order_files = read_tables(spark, data_dir, "orders_raw", "order_files")
-    return with_files_waiting(delivery_gaps(orders), order_files)
+    return with_files_waiting(delivery_gaps(orders, "store_id", "order_date"), order_files)
+
+
+def missing_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of days without a warehouse's snapshot, on which the plan used other or assumed stock."""
+    return delivery_gaps(read_table(spark, data_dir, "stock_raw"), "warehouse_id", "snapshot_date")
+
+
+def redelivered_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How second exports, which landing skips, differ from what the lake already holds for their day and store."""
+    return compare_redeliveries(*read_tables(spark, data_dir, "order_files", "orders_raw"))

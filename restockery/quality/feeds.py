@@ -1,4 +1,4 @@
-"""How far each store's order feed can be trusted."""
+"""How far the stores' order feeds can be trusted."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,6 +47,26 @@ def score_stores(orders: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def match_unknown_skus(orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Each ordered SKU that is no product, with the one product it equals apart from case and outer spaces, if any."""
+    spelling = F.upper(F.trim("sku_id")).alias("spelling")
+    candidates = products.groupBy(spelling).agg(F.when(F.count("*") == 1, F.max("sku_id")).alias("likely_sku"))
+    return (
+        orders.where(F.col("sku_id").isNotNull())
+        .groupBy("sku_id")
+        .agg(F.count("*").alias("line_count"), total("quantity").alias("units"))
+        .join(products, "sku_id", "left_anti")
+        .select("*", spelling)
+        .join(candidates, "spelling", "left")
+        .drop("spelling")
+    )
+
+
 def store_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every store's feed for the kinds of line that distort demand."""
     return score_stores(*read_tables(spark, data_dir, "orders_raw", "products"))
+
+
+def unknown_skus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The demand that is never replenished because its SKU is unknown, and which product was probably meant."""
+    return match_unknown_skus(*read_tables(spark, data_dir, "orders_raw", "products"))

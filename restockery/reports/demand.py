@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from restockery.functions.aggregates import median_with_zeros
-from restockery.operators.demand import daily_demand, order_period
+from restockery.operators.demand import daily_demand
+from restockery.operators.frames import period_of
 from restockery.operators.ranking import top_per_group
 from restockery.sources.tables import read_table
 
@@ -26,7 +27,7 @@ def find_spikes(orders: DataFrame, norm_days: int = 14, factor: float = 4, min_d
     ``largest_line`` tells a keying error, one huge line, from a promotion. The lake's first days have
     no full norm yet and are not assessed.
     """
-    first_day, _ = order_period(orders)
+    first_day, _ = period_of(orders, "order_date")
     before = Window.partitionBy("sku_id").orderBy(F.unix_date("order_date")).rangeBetween(-norm_days, -1)
     has_norm = F.datediff("order_date", F.lit(first_day)) >= norm_days
     return (
@@ -45,7 +46,7 @@ def smooth_intermittent_demand(orders: DataFrame, weight: float = 0.1) -> DataFr
     ``weight`` is the share given to each new demand day. A plain moving average would decay towards
     zero between the orders of a slow seller.
     """
-    first_day, _ = order_period(orders)
+    first_day, _ = period_of(orders, "order_date")
 
     def estimate(day: Column, size: Column, gap: Column) -> Column:
         return F.struct(

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from restockery.functions.ordering import line_value
 from restockery.operators.cleaning import dated_stock
-from restockery.operators.demand import daily_demand, order_period
-from restockery.operators.frames import stack
+from restockery.operators.demand import daily_demand
+from restockery.operators.frames import period_of, stack
 from restockery.operators.sourcing import ordering_terms
 from restockery.operators.stock import warehouse_stock
 from restockery.plans.inputs import PlanningInputs
@@ -78,6 +79,27 @@ def find_stockouts(stock: DataFrame) -> DataFrame:
     )
 
 
+def find_idle_stock(stock: DataFrame, orders: DataFrame, products: DataFrame, idle_days: int = 14) -> DataFrame:
+    """The free stock in each shelf's latest count, where the SKU had no demand in the ``idle_days`` before or since.
+
+    ``last_demand_date`` is null for a SKU that was never demanded, and ``stock_value`` without a price.
+    """
+    latest = (
+        warehouse_stock(stock)
+        .groupBy("sku_id", "warehouse_id")
+        .agg(F.max("stock_date").alias("stock_date"), F.max_by("free_stock", "stock_date").alias("free_stock"))
+        .where(F.col("free_stock") > 0)
+    )
+    last_demands = daily_demand(orders).groupBy("sku_id").agg(F.max("order_date").alias("last_demand_date"))
+    return (
+        latest.join(last_demands, "sku_id", "left")
+        .where(F.col("last_demand_date").isNull() | (F.datediff("stock_date", "last_demand_date") >= idle_days))
+        .join(products, "sku_id", "left")
+        .withColumn("stock_value", line_value(F.col("unit_price"), F.col("free_stock")))
+        .select("warehouse_id", "sku_id", "stock_date", "free_stock", "last_demand_date", "stock_value")
+    )
+
+
 def review_safety_stock(
     inputs: PlanningInputs, service_factor: float = 1.65, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
@@ -86,7 +108,7 @@ def review_safety_stock(
     The default factor covers 95% of lead times. Days without demand count as 0 through the number
     of days alone, and the sums are exact decimals, so a steady demand has a deviation of exactly 0.
     """
-    first_day, last_day = order_period(inputs.orders)
+    first_day, last_day = period_of(inputs.orders, "order_date")
     days = (last_day - first_day).days + 1 if first_day else 1
     demand = F.col("demand").cast("decimal(18)")
     units, squares = F.sum(demand), F.sum(demand * demand)
@@ -125,6 +147,11 @@ def stockout_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_stockouts(read_table(spark, data_dir, "stock_raw"))
 
 
+def idle_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stock that nobody has asked for in two weeks, and the money tied up in it."""
+    return find_idle_stock(*read_tables(spark, data_dir, "stock_raw", "orders_raw", "products"))
+
+
 def safety_stock_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recorded safety stock against the level that demand variability and lead time call for."""
     return review_safety_stock(PlanningInputs.load(spark, data_dir))

@@ -7,6 +7,7 @@ from restockery import storage
 from restockery.operators.frames import no_rows
 from restockery.schemas import LONG, TEXT, TIME, schema_of
 
+_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 _FILES = schema_of(file_path=TEXT, modified_at=TIME, content=TEXT, file_size=LONG)
 _LINES = schema_of(file_path=TEXT, line_no=LONG, line_text=TEXT)
 
@@ -18,6 +19,15 @@ def _path_below(spark: SparkSession, root: str) -> Column:
     return F.regexp_replace(uri, rf"\A(?:[^/]+/+){{{depth}}}", "")
 
 
+def _as_file_rows(binary_files: DataFrame, root: str) -> DataFrame:
+    return binary_files.select(
+        _path_below(binary_files.sparkSession, root).alias("file_path"),
+        F.col("modificationTime").cast(TIME).alias("modified_at"),
+        F.col("content").cast(TEXT),
+        F.col("length").alias("file_size"),
+    )
+
+
 def read_whole_files(spark: SparkSession, root: str, folder: str = "") -> DataFrame:
     """One row per file in ``root``, or in one ``folder`` of it, with its ``file_path`` relative to ``root``.
 
@@ -25,13 +35,12 @@ def read_whole_files(spark: SparkSession, root: str, folder: str = "") -> DataFr
     """
     if not storage.exists(spark, f"{root}/{folder}"):
         return no_rows(spark, _FILES)
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{root}/{folder}")
-    return files.select(
-        _path_below(spark, root).alias("file_path"),
-        F.col("modificationTime").cast(TIME).alias("modified_at"),
-        F.col("content").cast(TEXT),
-        F.col("length").alias("file_size"),
-    )
+    return _as_file_rows(spark.read.load(f"{root}/{folder}", "binaryFile", recursiveFileLookup=True), root)
+
+
+def stream_whole_files(spark: SparkSession, root: str) -> DataFrame:
+    """``read_whole_files`` as a stream. Each path is read once, so senders must move finished files into place."""
+    return _as_file_rows(spark.readStream.load(root, "binaryFile", _BINARY_FILES, recursiveFileLookup=True), root)
 
 
 def read_numbered_lines(spark: SparkSession, root: str, folder: str = "", names: str = "*") -> DataFrame:

@@ -48,3 +48,18 @@ def test_backfill_then_late_files(places, capsys):
     assert "ORDERED" in capsys.readouterr().out
     assert main(["late-files", *places["lake"], *places["results"], *places["inbox"], "--through", DAY]) == 0
     assert "ADDED" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(
+    ("job", "destination", "shown"),
+    [
+        ("check-files", None, "stock_W1.csv"),
+        ("profile", None, "distinct_skus"),
+        ("ingest", "--lake", "REJECTED"),
+        ("load-master", "--output", "ORPHAN"),
+        ("merge-products", "--output", "INSERTED"),
+    ],
+)
+def test_the_other_jobs_show_a_summary(spark, awkward_dir, tmp_path, capsys, job, destination, shown):
+    assert main([job, "--data", awkward_dir, *([destination, str(tmp_path)] if destination else [])]) == 0
+    assert shown in capsys.readouterr().out

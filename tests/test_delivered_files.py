@@ -2,11 +2,18 @@
 
 import json
 import random
+from collections import Counter, defaultdict
 from pathlib import Path
 
 import pytest
 
-from restockery.quality.deliveries import count_files, landing_inventory, malformed_json_lines, misaligned_stock
+from restockery.quality.deliveries import (
+    count_files,
+    landing_inventory,
+    malformed_json_lines,
+    misaligned_stock,
+    redelivered_orders,
+)
 from restockery.sources.order_files import read_order_tree, scan_orders_json, scan_orders_json_array
 from restockery.sources.stock_files import read_stock_tree, scan_stock_csv
 from restockery.sources.text_files import read_numbered_lines, read_whole_files
@@ -79,6 +86,17 @@ def test_shifted_stock_lines_are_found(spark, any_dir):
     assert shifted and rows_of(misaligned_stock(spark, any_dir)) == bag(*shifted)
 
 
+def test_second_exports_are_compared_with_the_lake(spark, any_dir):
+    lake, expected = defaultdict(Counter), []
+    for *fields, day, store in table_rows(any_dir, "orders_raw"):
+        lake[day, store][tuple(fields)] += 1
+    for day, store, _, records in brute_force.order_files(any_dir):
+        sent, held = Counter(filter(None, records)), lake[str(day), store]
+        if sent and held:
+            expected.append((day, store, sent.total(), held.total(), (sent - held).total(), (held - sent).total()))
+    assert expected and rows_of(redelivered_orders(spark, any_dir)) == bag(*expected)
+
+
 def test_folder_trees_give_the_same_rows_as_the_tables(spark, small_dir, tmp_path):
     inbox = unpack_deliveries(small_dir, tmp_path / "in box+%")
     assert rows_of(read_order_tree(spark, f"{inbox}/orders")) == expected_order_lines(small_dir, {True, False})

@@ -2,7 +2,7 @@
 
 import shutil
 from datetime import date
-from pathlib import Path
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from restockery import storage
 from restockery.operators.frames import from_records
 from restockery.schemas import DATE, LONG, TEXT, schema_of
+from restockery.session import side_by_side
 from restockery.sinks.append_table import AppendTable
 from restockery.sinks.keyed_table import KeyedTable
 from tests.support import Stopped, bag, data_files, rows_of, stopping_at
@@ -100,12 +101,14 @@ def test_leftovers_of_a_killed_append_are_not_published(spark, tmp_path, frame):
 
 
 def test_scratch_folders_lie_in_the_shared_folder_and_end_with_their_scope(spark):
-    kept = Path(storage.scratch_folder(spark, "kept"))
+    new_folder = partial(storage.scratch_folder, spark, "test")
+    kept = new_folder()
     with pytest.raises(Stopped), storage.scratch_scope():
-        scoped = Path(storage.scratch_folder(spark, "scoped"))
-        assert scoped.parent == kept.parent == Path(spark.conf.get("spark.checkpoint.dir")) and scoped.exists()
+        scoped = [new_folder(), *side_by_side(spark, new_folder, new_folder)]
+        assert all(storage.exists(spark, folder) for folder in scoped)
         raise Stopped
-    assert kept.exists() and not scoped.exists()
+    assert kept.startswith(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
+    assert storage.exists(spark, kept) and not any(storage.exists(spark, folder) for folder in scoped)
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():

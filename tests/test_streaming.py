@@ -10,19 +10,32 @@ from restockery.sinks.append_table import AppendTable
 from restockery.sinks.keyed_table import KeyedTable
 from restockery.sources.lake import Lake
 from restockery.sources.tables import stream_table
+from restockery.sources.text_files import stream_whole_files
 from restockery.streaming.demand import demand_table, stream_daily_demand, stream_replenishment, track_demand
-from restockery.streaming.orders import stream_dedup_orders, stream_ingest_orders
-from restockery.streaming.runner import start
+from restockery.streaming.orders import land_arriving_files, stream_dedup_orders, stream_ingest_orders
+from restockery.streaming.runner import catch_up, start
 from restockery.streaming.sales import stream_hourly_sales
 from restockery.streaming.stock import stream_latest_stock, stream_shortage_alerts
 from tests import brute_force
 from tests.awkward import awkward_tables
-from tests.support import add_rows, assert_matches_sql, bag, count, data_folder, line, rows_of, sourced, stopping_at
+from tests.support import (
+    add_rows,
+    assert_matches_sql,
+    bag,
+    count,
+    data_folder,
+    line,
+    order_file,
+    rows_of,
+    sourced,
+    stopping_at,
+    unpack_deliveries,
+)
 
 UPSERT = (KeyedTable, "upsert")
 
 
-def run_in_shuffled_parts(spark, tmp_path, query, streamed, last_write, call=1):
+def run_in_shuffled_parts(spark, tmp_path, query, streamed, last_write):
     """Feed the streamed tables in three parts. The second batch is written, but stopped before Spark commits it."""
     tables, folder, work_dir = awkward_tables(seed=1), str(tmp_path / "data"), str(tmp_path / "work")
     arriving = {name: random.Random(2).sample(tables[name], len(tables.pop(name))) for name in streamed}
@@ -34,7 +47,7 @@ def run_in_shuffled_parts(spark, tmp_path, query, streamed, last_write, call=1):
         return query(spark, folder, work_dir)
 
     deliver(0)
-    with stopping_at(*last_write, call=call, after=True):
+    with stopping_at(*last_write, after=True):
         deliver(1)
     return deliver(2), folder
 
@@ -72,6 +85,15 @@ def test_arriving_files_land_exactly_once(spark, tmp_path):
     assert rejected.count() == sum(status == "REJECTED" for _, _, status, _ in files)
 
 
+def test_real_files_are_landed_from_a_watched_folder(spark, tmp_path):
+    lake = Lake(spark, data_folder(tmp_path / "data"), str(tmp_path / "lake"))
+    for store in ("S1", "S 2"):
+        delivered = data_folder(tmp_path / store, order_files=[order_file('{"quantity": 3}', store=store)])
+        arrivals = stream_whole_files(spark, f"{unpack_deliveries(delivered, tmp_path / 'inbox')}/orders")
+        catch_up(spark, land_arriving_files(arrivals, lake), str(tmp_path / "checkpoint"))
+    assert rows_of(lake.orders(), "store_id", "quantity") == bag(("S1", 3), ("S 2", 3))
+
+
 def test_a_draft_is_withdrawn_and_comes_back(spark, tmp_path):
     folder = data_folder(tmp_path / "data", **sourced("A"))
     for quantity, drafts in ((60, bag((20,))), (-70, bag()), (55, bag((5,)))):
