@@ -1,6 +1,7 @@
 """The risk that a warehouse with free stock of a SKU today has none tomorrow."""
 
 import json
+import math
 from dataclasses import asdict, dataclass
 from datetime import date
 from typing import Self
@@ -56,14 +57,14 @@ class RiskModel:
     def fit(cls, cases: DataFrame) -> Self:
         """Learn from the rows of ``stock_features`` whose outcome is known.
 
-        One featureless case of each outcome is added as a prior, so that a history without any
-        stock-out, or without any case, still gives a finite model.
+        A history that lacks either outcome says nothing about the features, and gives every shelf
+        the same smoothed risk.
         """
-        prior = cases.sparkSession.range(2, numPartitions=1).select(
-            F.col("id").cast("double").alias("label"), *[F.lit(0.0).alias(name) for name in FEATURES]
-        )
         known = cases.dropna(subset="ran_out").select(F.col("ran_out").cast("double").alias("label"), *FEATURES)
-        vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(known.unionByName(prior))
+        ran_out, held = known.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
+        if not (ran_out and held):
+            return cls(math.log((ran_out + 1) / (held + 1)), {})
+        vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(known)
         fitted = LogisticRegression(regParam=1e-4, maxIter=30, tol=1e-5).fit(vectors)
         return cls(fitted.intercept, dict(zip(FEATURES, map(float, fitted.coefficients))))
 

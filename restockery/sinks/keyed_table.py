@@ -68,8 +68,8 @@ class KeyedTable:
         version, index = self._latest_index()
         if delete_when is not None:
             rows = rows.where(~delete_when | self._is_stored_day(index))
-        for day, write in self._write(rows, version + 1, delete_when).items():
-            index[day] = [*index.get(day, []), *write]
+        for day, added in self._write(rows, version + 1, delete_when).items():
+            index[day] = index.get(day, []) + added
         self._publish(version + 1, index)
 
         crowded = {day: writes for day, writes in index.items() if len(writes) > self.max_writes}
@@ -84,11 +84,15 @@ class KeyedTable:
         return [reader.parquet(folder).drop("write", "deleted").schema for folder in samples.values()]
 
     def unused_folders(self) -> list[str]:
-        """Folders of superseded or unfinished writes, for the operator to expire once no reader needs them."""
-        _, index = self._latest_index()
-        used = {f"write={write}" for writes in index.values() for write in writes}
-        found = storage.child_names(self.spark, self.path, "write=")
-        return [f"{self.path}/{name}" for name in found if name not in used]
+        """Folders of superseded or abandoned writes, for the operator to expire once no reader needs them.
+
+        A write that may still be under way is not among them.
+        """
+        version, index = self._latest_index()
+        used = {write for writes in index.values() for write in writes}
+        found = [name.removeprefix("write=") for name in storage.child_names(self.spark, self.path, "write=")]
+        unused = [write for write in found if write not in used and int(write.partition("-")[0]) <= version]
+        return [self._folder(write, _WHOLE_TABLE) for write in unused]
 
     def _is_stored_day(self, index: Index) -> Column:
         """Whether the table has any rows for a row's day; if not, there is nothing to delete."""

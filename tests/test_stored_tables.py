@@ -71,7 +71,7 @@ def test_a_stopped_upsert_is_invisible_and_can_be_repeated(table, frame):
     table.upsert(frame((MON, "A", 1), (MON, "B", 2)))
     with stopping_at(storage, "publish_text"):
         table.upsert(frame((MON, "A", 7)))
-    assert rows_of(table.read()) == bag((MON, "A", 1), (MON, "B", 2))
+    assert rows_of(table.read()) == bag((MON, "A", 1), (MON, "B", 2)) and not table.unused_folders()
     table.upsert(frame((MON, "A", 7)))
     assert rows_of(table.read()) == bag((MON, "A", 7), (MON, "B", 2))
     assert len(table.unused_folders()) == 1
