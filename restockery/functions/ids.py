@@ -9,6 +9,5 @@ def stable_uuid(*key: str) -> Column:
 
     Each part is preceded by its length, so that no two keys run together into the same text.
     """
-    parts = [F.col(name).cast("string") for name in key]
-    digest = F.md5(F.concat(*[F.concat(F.length(part).cast("string"), F.lit(":"), part) for part in parts]))
+    digest = F.md5(F.expr(" || ".join(f"length(STRING({name})) || ':' || STRING({name})" for name in key)))
     return F.regexp_replace(digest, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "$1-$2-3$3-8$4-$5")

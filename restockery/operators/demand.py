@@ -18,12 +18,12 @@ def daily_totals(orders: DataFrame) -> DataFrame:
     """One row per non-null SKU and real day. Returns net off, so ``demand`` may be zero or negative."""
     return (
         dated_orders(orders)
-        .where(F.col("sku_id").isNotNull())
+        .where("sku_id IS NOT NULL")
         .groupBy("sku_id", "order_date")
         .agg(
             total("quantity").alias("demand"),
             F.count("*").alias("line_count"),
-            F.count_if(F.col("quantity").isNull()).alias("lines_without_quantity"),
+            F.expr("count_if(quantity IS NULL)").alias("lines_without_quantity"),
             F.max("quantity").alias("largest_line"),
         )
     )

@@ -24,7 +24,7 @@ def complete_counts(stock: DataFrame) -> DataFrame:
 
 def with_free_stock(counts: DataFrame) -> DataFrame:
     """Add ``free_stock``: what is left after reservations, negative where more is promised than held."""
-    return counts.withColumn("free_stock", F.col("available_stock").cast("long") - F.col("reserved_stock"))
+    return counts.withColumn("free_stock", F.expr("CAST(available_stock AS BIGINT) - reserved_stock"))
 
 
 def greatest_count() -> list[Column]:

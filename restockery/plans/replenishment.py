@@ -8,7 +8,7 @@ The day is part of every key, so one query plan serves a single day and years of
 exceptions are projections of it, and Spark prunes whatever a projection does not use.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from restockery.functions.ids import stable_uuid
@@ -44,19 +44,19 @@ def _with_fallback_stock(rows: DataFrame, policy: Policy) -> DataFrame:
 
     The audit does not look at reservations, so it keeps a count that lacks only those.
     """
-    unusable_for_audit = F.col("available_stock").isNull()
-    unusable = unusable_for_audit | F.col("reserved_stock").isNull()
-    figures = {
-        "available_stock": (unusable, policy.fallback_available, "available_stock"),
-        "reserved_stock": (unusable, policy.fallback_reserved, "reserved_stock"),
-        "safety_stock": (unusable, policy.safety_stock, "safety_stock"),
-        "audit_available": (unusable_for_audit, policy.fallback_available, "available_stock"),
-        "audit_safety": (unusable_for_audit, policy.safety_stock, "safety_stock"),
-    }
-    return rows.withColumn("stock_defaulted", unusable).withColumns(
+    unusable = "available_stock IS NULL OR reserved_stock IS NULL"
+
+    def counted(name: str, fallback: int, unless: str = unusable) -> Column:
+        return F.expr(f"CAST(IF({unless}, {fallback:d}, {name}) AS BIGINT)")
+
+    return rows.withColumns(
         {
-            name: F.when(missing, fallback).otherwise(F.col(counted)).cast("long")
-            for name, (missing, fallback, counted) in figures.items()
+            "stock_defaulted": F.expr(unusable),
+            "available_stock": counted("available_stock", policy.fallback_available),
+            "reserved_stock": counted("reserved_stock", policy.fallback_reserved),
+            "safety_stock": counted("safety_stock", policy.safety_stock),
+            "audit_available": counted("available_stock", policy.fallback_available, "available_stock IS NULL"),
+            "audit_safety": counted("safety_stock", policy.safety_stock, "available_stock IS NULL"),
         }
     )
 
@@ -69,7 +69,7 @@ def plan_demand(
     No row is dropped: ``order_quantity`` is 0 without a supplier, without demand or without a need.
     """
     terms = ordering_terms(inputs.products, inputs.links, inputs.suppliers, policy)
-    orderable = F.col("supplier_id").isNotNull() & (F.col("demand") > 0)
+    orderable = F.expr("supplier_id IS NOT NULL AND demand > 0")
     quantity = quantity_to_order(F.col("net_demand"), F.col("pack_size"), F.col("min_order_quantity"))
     return (
         stock_rule(demand, inputs, policy)
@@ -86,18 +86,18 @@ def build_plan(
     inputs: PlanningInputs, policy: Policy = DEFAULT_POLICY, stock_rule: StockRule = one_warehouse
 ) -> DataFrame:
     """The plan for every SKU and day whose order lines sum to more than zero."""
-    demand = daily_totals(inputs.orders).where(F.col("demand") > 0).select("sku_id", "order_date", "demand")
+    demand = daily_totals(inputs.orders).where("demand > 0").select("sku_id", "order_date", "demand")
     return plan_demand(demand, inputs, policy, stock_rule)
 
 
 def sourced(plan: DataFrame) -> DataFrame:
     """The plan's rows for products that have a supplier, and so get a decision."""
-    return plan.where(F.col("supplier_id").isNotNull())
+    return plan.where("supplier_id IS NOT NULL")
 
 
 def to_buy(plan: DataFrame) -> DataFrame:
     """The plan's rows that lead to a purchase."""
-    return sourced(plan).where((F.col("demand") > 0) & (F.col("net_demand") > 0))
+    return sourced(plan).where("demand > 0 AND net_demand > 0")
 
 
 def order_lines(plan: DataFrame) -> DataFrame:
