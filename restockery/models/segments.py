@@ -47,9 +47,11 @@ def _fit(profiles: DataFrame, segments: int, attempts: int) -> KMeansModel:
     """The first fit that fills every segment and removes half of the spread, or else the best of the attempts."""
     stats = profiles.agg(Summarizer.metrics("variance", "count").summary(F.col("features"))).first()[0]
     spread = stats.variance.toArray().sum() * (stats["count"] - 1)
+    # The block solver fails when there are fewer distinct profiles than segments.
+    k_means = KMeans(k=segments, initSteps=segments, maxIter=100, tol=1e-9, solver="row")
     fits = []
     for seed in range(attempts):
-        model = KMeans(k=segments, seed=seed, initSteps=segments, maxIter=100, tol=1e-9).fit(profiles)
+        model = k_means.setSeed(seed).fit(profiles)
         filled, cost = sum(size > 0 for size in model.summary.clusterSizes), model.summary.trainingCost
         if cost < 1e-20 or (filled == segments and cost <= spread / 2):
             return model

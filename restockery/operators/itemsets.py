@@ -112,6 +112,7 @@ def _added_up(members: Sequence[str], *counts: DataFrame) -> DataFrame:
 
 
 def _frequent_pairs(baskets: _Baskets, min_baskets: int) -> DataFrame:
+    """Rare items are not taken out first: under a fixed threshold they hold too few lines to pay for that join."""
     counts = _pairs_within(baskets.ordinary).groupBy(*_PAIR).count()
     if baskets.oversized is not None:
         counts = materialize(counts)

@@ -104,3 +104,9 @@ def test_one_segment_per_distinct_profile_when_there_are_few(spark, tmp_path, st
     rows = store_segments(spark, folder).collect()
     assert len(rows) == len(stores) and {row.segment for row in rows} == set(range(segments))
     assert all(row.distance == pytest.approx(0) for row in rows)
+
+
+def test_fewer_stores_than_segments_that_all_sell_every_category(spark, tmp_path):
+    lines = [line(sku, 9 if sku == store else 1, store=store) for store in "ABC" for sku in "ABCD"]
+    folder = data_folder(tmp_path, orders_raw=lines, products=[product(sku, category=sku) for sku in "ABCD"])
+    assert sorted(row.segment for row in store_segments(spark, folder).collect()) == [0, 1, 2]
