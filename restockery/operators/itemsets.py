@@ -18,6 +18,7 @@ from restockery.storage import materialize
 _PAIR = ["a", "b"]
 _TRIPLE = ["a", "b", "c"]
 _BLOCKS = 16
+_MAX_BROADCAST_HASHES = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -37,11 +38,14 @@ def _basket_rows(lines: DataFrame, max_lines: int) -> DataFrame:
     """
     hashed = lines.withColumn("hash", F.xxhash64("basket"))
     long_ones = materialize(hashed.groupBy("hash").count().where(F.col("count") > max_lines))
+    if long_ones.count() <= _MAX_BROADCAST_HASHES:
+        marked = hashed.join(F.broadcast(long_ones), "hash", "left")
+    else:
+        marked = hashed.distinct().join(long_ones, "hash", "left")
     lone_item = F.when(F.col("count").isNotNull(), F.col("item"))
     # Gathering sorts by the group key, which is much faster when that starts with a number.
     return (
-        hashed.join(long_ones, "hash", "left")
-        .groupBy(F.hash("basket"), "basket", lone_item.alias("lone_item"))
+        marked.groupBy(F.hash("basket"), "basket", lone_item.alias("lone_item"))
         .agg(F.sort_array(F.collect_set("item")).alias("items"))
         .select(F.when(F.col("lone_item").isNotNull(), F.col("basket")).alias("basket"), "items")
     )

@@ -45,8 +45,9 @@ def test_components_of_chains_hubs_and_random_links(spark):
     assert rows_of(found) == bag(*[(node, smallest) for node, smallest in label.items() if node != smallest])
 
 
-@pytest.mark.parametrize("max_lines", [0, 6, 1000])
-def test_frequent_sets_are_exact_however_baskets_are_split(spark, max_lines):
+@pytest.mark.parametrize(("max_lines", "max_broadcast"), [(0, 999), (6, 999), (6, 0), (1000, 999)])
+def test_frequent_sets_are_exact_however_baskets_are_split(spark, monkeypatch, max_lines, max_broadcast):
+    monkeypatch.setattr("restockery.operators.itemsets._MAX_BROADCAST_HASHES", max_broadcast)
     rng, items = random.Random(4), [f"I{number:02d}" for number in range(40)]
     weights = [1 / (rank + 1) for rank in rng.sample(range(40), 40)]
     sizes = [rng.choice([1, 2, 3, 4, 5, 6] * 5 + [15, 60]) for _ in range(250)]
