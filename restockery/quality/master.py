@@ -34,7 +34,7 @@ def with_orphan_flag(rows: DataFrame, owner: DataFrame, id_column: str, flag: st
 
 
 def _table_violations(name: str, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """All rules are assessed on one row per key value, so a key repeated without end is counted before any join."""
+    """Rows are counted per key value first, so a key repeated without end is one row in every join."""
     key = MASTER_KEYS[name]
     keys = tables[name].groupBy(*key).agg(F.count("*").alias("held"), F.count_if(too_long(tables[name])).alias("long"))
     held, complete = F.col("held"), reduce(and_, [F.col(column).isNotNull() for column in key])

@@ -40,6 +40,8 @@ def write_named_files(pieces: DataFrame, folder: str) -> int:
             written += 1
         yield pa.record_batch({"written": pa.array([written], pa.int64())})
 
-    in_order = pieces.repartition("file_path").sortWithinPartitions("file_path", "position")
+    # The cost is per file and not per byte, so small partitions must not be merged into a few tasks.
+    writers = pieces.sparkSession.sparkContext.defaultParallelism
+    in_order = pieces.repartition(writers, "file_path").sortWithinPartitions("file_path", "position")
     counts = in_order.select("file_path", F.col("text").cast("binary")).mapInArrow(write, "written long")
     return counts.agg(total("written")).first()[0]

@@ -50,7 +50,7 @@ _JSON_ITEM = schema_of(
 def addressed_headers(lines: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
     """The purchase order headers with ``last_sku`` and with ``file_stem``, their files' path less the extension.
 
-    A supplier and day that only the ``earlier`` lines have get a header without items.
+    An order that is among the ``earlier`` lines but has none left gets a header without items.
 
     A ``/`` in an id becomes ``_``, so ``A/B`` and ``A_B`` claim the same name. The first keeps it,
     and any other gets that name in a subfolder of its own, so that no order overwrites another.

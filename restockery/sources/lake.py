@@ -12,7 +12,7 @@ from restockery import schemas
 from restockery.plans.inputs import PlanningInputs
 from restockery.sinks.append_table import AppendTable
 from restockery.sources import catalog
-from restockery.sources.tables import read_tables
+from restockery.sources.tables import read_table, read_tables
 from restockery.sources.text_files import read_numbered_lines, read_whole_files
 
 
@@ -68,8 +68,7 @@ class Lake:
 
     def planning_inputs(self) -> PlanningInputs:
         """The lake as it is now, with the master data."""
-        master = read_tables(self.spark, self.data_dir, *schemas.MASTER_TABLES)
-        return PlanningInputs(self.orders(), self.stock(), *master)
+        return replace(PlanningInputs.load(self.spark, self.data_dir), orders=self.orders(), stock=self.stock())
 
     def publish(self, table: AppendTable) -> None:
         """Make a landed table and all its days visible in the catalog as ``<schema_name>.<folder name>``."""
@@ -80,5 +79,5 @@ class Lake:
         catalog.sync_day_partitions(self.spark, name)
 
     def _with_history(self, landed: AppendTable, name: str) -> DataFrame:
-        (history,) = read_tables(self.spark, self.data_dir, name)
+        history = read_table(self.spark, self.data_dir, name)
         return history.unionByName(landed.read().select(*history.columns))
