@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from restockery.definitions import definition, expand
+from restockery.definitions import definition
 from restockery.jobs import backfill as backfill_module
 from restockery.jobs import late_files, processing
 from restockery.jobs.backfill import backfill
@@ -38,9 +38,7 @@ from tests.support import (
 
 MON, TUE, WED = date(2025, 12, 1), date(2025, 12, 2), date(2025, 12, 3)
 SIXTY = '{"sku_id": "A", "quantity": 60}'
-STORED_LINES = """
-    SELECT supplier_id, order_date, sku_id, order_id, order_quantity AS quantity FROM ${replenishment_orders}
-"""
+STORED_LINES = definition("stored_order_lines")
 
 
 @pytest.fixture
@@ -69,17 +67,12 @@ def test_a_full_day_equals_the_plan_over_the_grown_lake(spark, any_dir, tmp_path
     report = run_day(Lake(spark, any_dir, str(tmp_path / "lake")), results, WED)
 
     grown = data_folder(tmp_path / "grown", **brute_force.grown_lake(any_dir, str(WED), str(WED)))
-    assert_matches_sql(stored_lines(results), expand(f"{STORED_LINES} WHERE order_date = '{WED}'"), grown)
+    assert_matches_sql(stored_lines(results), f"FROM ({STORED_LINES}) WHERE order_date = '{WED}'", grown)
     audit = f"FROM ({definition('demand_calculations')}) WHERE calculation_date = '{WED}'"
     assert_matches_sql(stored_audit(results), audit, grown)
-    figures = f"""
-        SELECT (SELECT count(*) FROM orders_raw WHERE order_date = '{WED}'),
-               (SELECT count(*) FROM stock_raw WHERE snapshot_date = '{WED}'), (SELECT count(*) {audit}),
-               count(*), count(DISTINCT supplier_id), sum(order_quantity), sum(total_price)
-        FROM ({definition("replenishment_orders")}) WHERE order_date = '{WED}'
-    """
+    totals = {row[0]: row[1:] for row in duck(grown).sql(definition("ordered_day_totals")).fetchall()}
     files = list(Path(results.purchase_orders).rglob("supplier_*"))
-    assert astuple(report) == (WED, Outcome.ORDERED, *duck(grown).sql(figures).fetchall()[0], len(files))
+    assert astuple(report) == (WED, Outcome.ORDERED, *totals[WED], len(files))
 
     items = [item for path in files if path.suffix == ".json" for item in json.loads(path.read_bytes())["items"]]
     sent = bag(*[(item["order_id"], item["order_quantity"]) for item in items])
@@ -174,10 +167,10 @@ def test_late_files_bring_the_stored_plan_up_to_date(spark, any_dir, tmp_path, r
     changes = apply_late_files(lake, results, Deliveries.load(spark, any_dir), through=TUE)
 
     grown = data_folder(tmp_path / "grown", **brute_force.grown_lake(any_dir, last=str(TUE)))
-    assert_matches_sql(stored_lines(results), expand(STORED_LINES), grown)
+    assert_matches_sql(stored_lines(results), STORED_LINES, grown)
     assert_matches_sql(stored_audit(results), definition("demand_calculations"), grown)
     before, after = (
-        {(day, sku, name): units for name, day, sku, _, units in duck(folder).sql(expand(STORED_LINES)).fetchall()}
+        {(day, sku, name): units for name, day, sku, _, units in duck(folder).sql(STORED_LINES).fetchall()}
         for folder in (any_dir, grown)
     )
     differences = [(key, before.get(key, 0), after.get(key, 0)) for key in before | after]

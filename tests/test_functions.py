@@ -1,4 +1,4 @@
-"""The column expressions, value by value."""
+"""The column expressions, value by value. The malformed values are made up for the tests."""
 
 import csv
 import io

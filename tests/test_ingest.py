@@ -62,6 +62,7 @@ def test_a_restarted_upload_lands_and_rejects_nothing_twice(spark, tmp_path):
 
 def test_stock_is_landed_and_quarantined_once(spark, tmp_path):
     good = f"{DAY},W1,A,5,1"
+    # The broken lines are made up for the test.
     lines = [
         *stock_file(STOCK_HEADER, good, good, f"{DAY},W1,A,5", "2025-01-01,W1,A,5,1", f'{DAY},W1,"A,5,1'),
         *stock_file("sku_id,available_stock", good, warehouse="W2"),

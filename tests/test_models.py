@@ -5,31 +5,19 @@ from datetime import date, timedelta
 import numpy as np
 import pytest
 
-from restockery.definitions import expand
+from restockery.definitions import definition
 from restockery.models.forecast import DemandModel, demand_forecast
 from restockery.models.segments import store_segments
 from restockery.models.stockouts import RiskModel, stock_features, stockout_risk
 from restockery.sources.tables import read_table
 from tests.support import assert_matches_sql, count, data_folder, duck, line, product, rows_of, table_rows
 
-TEST_WEEK = expand("""
-    WITH demands AS ${daily_demand}
-    SELECT p.sku_id, forecast_date, coalesce(now.demand, 0) AS actual_demand, coalesce(ago.demand, 0) AS naive_demand
-    FROM (SELECT sku_id, DATE '2025-11-26' + unnest(range(7))::INT AS forecast_date FROM products) p
-    LEFT JOIN demands now ON now.sku_id = p.sku_id AND now.order_date = forecast_date
-    LEFT JOIN demands ago ON ago.sku_id = p.sku_id AND ago.order_date = forecast_date - 7
-""")
-HELD_OUT_CASES = expand("""
-    SELECT today.stock_date, warehouse_id, sku_id, today.free_stock, tomorrow.free_stock <= 0 AS ran_out
-    FROM ${warehouse_stock} today JOIN ${warehouse_stock} tomorrow USING (warehouse_id, sku_id)
-    WHERE tomorrow.stock_date = today.stock_date + 1 AND today.free_stock > 0 AND today.stock_date >= '2025-11-25'
-""")
 FORECASTS = ("sku_id", "forecast_date", "forecast_demand")
 
 
 def test_every_product_gets_a_finite_forecast(spark, any_dir):
     week = demand_forecast(spark, any_dir)
-    assert_matches_sql(week.drop("forecast_demand"), TEST_WEEK, any_dir)
+    assert_matches_sql(week.drop("forecast_demand"), definition("held_out_demand"), any_dir)
     assert all(0 <= row.forecast_demand < np.inf for row in week.collect())
 
 
@@ -58,7 +46,7 @@ def test_forecast_learns_the_week_and_ignores_a_bulk_order(spark, tmp_path):
 
 def test_every_held_out_case_gets_a_probability(spark, any_dir):
     scored = stockout_risk(spark, any_dir)
-    assert_matches_sql(scored.drop("risk"), HELD_OUT_CASES, any_dir)
+    assert_matches_sql(scored.drop("risk"), definition("held_out_stock_cases"), any_dir)
     assert all(0 <= row.risk <= 1 for row in scored.collect())
 
 
@@ -81,10 +69,7 @@ def test_risk_without_any_history_is_even(spark, tmp_path):
 
 
 def test_segments_are_tight_and_every_store_is_in_its_nearest(spark, small_dir):
-    mix = """
-        SELECT store_id, category, sum(quantity)::BIGINT AS units FROM orders_raw JOIN products USING (sku_id)
-        WHERE store_id IS NOT NULL AND quantity > 0 AND category IS NOT NULL GROUP BY ALL
-    """
+    mix = definition("store_category_units")
     units = duck(small_dir).sql(mix).df().pivot(index="store_id", columns="category", values="units").fillna(0)
     shares = units.div(units.sum(axis=1), axis=0)
     found = store_segments(spark, small_dir).toArrow().to_pandas().set_index("store_id").sort_index()

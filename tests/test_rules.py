@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 import pytest
 
-from restockery.definitions import expand
+from restockery.definitions import definition
 from restockery.plans.inputs import PlanningInputs
 from restockery.plans.open_orders import replenishment_net_of_open_orders
 from restockery.plans.replenishment import audit_rows, build_plan, order_lines, replenishment_orders
@@ -134,10 +134,7 @@ def test_lines_have_distinct_ids_and_do_not_depend_on_the_execution_plan(spark,
 
 
 def test_open_orders_match_a_day_by_day_simulation(spark, any_dir):
-    needs = expand("""
-        SELECT order_date, sku_id, o.supplier_id, net_demand, o.pack_size, min_order_quantity, o.lead_time_days
-        FROM ${replenishment_orders} o JOIN ${ordering_terms} USING (sku_id) ORDER BY order_date
-    """)
+    needs = definition("needs_with_terms")
     placed, expected = defaultdict(list), []
     for day, sku, supplier_id, need, pack, minimum, lead_time in duck(any_dir).sql(needs).fetchall():
         on_order = sum(units for due, units in placed[sku] if due > day)

@@ -5,20 +5,14 @@ from datetime import date
 
 import pytest
 
-from restockery.definitions import expand
+from restockery.definitions import definition
 from restockery.reports import sketches
 from restockery.sources.tables import read_table
 from tests.support import bag, data_folder, duck, line, rows_of
 
 
 def test_distinct_counts_are_within_five_percent(spark, any_dir):
-    exact = expand("""
-        SELECT ['DAY', 'WEEK', NULL, 'ALL'][grouping(week, order_date) + 1], coalesce(order_date, week), count(*),
-               count(DISTINCT (order_date, store_id, order_id)), count(DISTINCT sku_id)
-        FROM (SELECT *, date_trunc('week', order_date)::DATE AS week FROM ${dated_orders})
-        WHERE order_id IS NOT NULL AND store_id IS NOT NULL AND sku_id IS NOT NULL
-        GROUP BY ROLLUP (week, order_date)
-    """)
+    exact = definition("exact_distinct_profile")
     expected = {row[:2]: row[2:] for row in duck(any_dir).sql(exact).fetchall()}
     found = {row[:2]: row[2:] for row in sketches.approx_distinct_profile(spark, any_dir).collect()}
     assert found.keys() == expected.keys()
@@ -36,8 +30,7 @@ def test_a_day_is_added_to_the_summaries_without_the_others(spark, tmp_path):
 
 
 def test_quantiles_are_observed_values_near_their_rank(spark, any_dir):
-    exact = expand("SELECT category, list(demand) FROM ${daily_demand} JOIN products USING (sku_id) GROUP BY ALL")
-    observed = {category: sorted(values) for category, values in duck(any_dir).sql(exact).fetchall()}
+    observed = dict(duck(any_dir).sql(definition("category_daily_demands")).fetchall())
     rows = sketches.approx_demand_quantiles(spark, any_dir).collect()
     assert Counter(row.category for row in rows) == Counter(observed.keys())
     for row in rows:
@@ -49,9 +42,8 @@ def test_quantiles_are_observed_values_near_their_rank(spark, any_dir):
 
 
 def test_heavy_skus_are_the_true_leaders(spark, any_dir):
-    exact = "SELECT date_trunc('week', order_date)::DATE, sku_id, count(*) FROM ${dated_orders} WHERE sku_id <> ''"
     weeks = defaultdict(dict)
-    for week, sku, lines in duck(any_dir).sql(expand(exact + " GROUP BY ALL")).fetchall():
+    for week, sku, lines in duck(any_dir).sql(definition("weekly_sku_lines")).fetchall():
         weeks[week][sku] = lines
     expected = [
         (week, rank, sku, lines[sku], sum(lines.values()))

@@ -5,7 +5,7 @@ from datetime import date
 
 import pytest
 
-from restockery.definitions import definition, expand
+from restockery.definitions import definition
 from restockery.sinks.append_table import AppendTable
 from restockery.sinks.keyed_table import KeyedTable
 from restockery.sources.lake import Lake
@@ -70,11 +70,7 @@ def test_order_batching_and_restarts_do_not_matter(spark, tmp_path, query, strea
 def test_every_line_is_counted_by_the_hour_or_set_aside(spark, tmp_path):
     result, folder = run_in_shuffled_parts(spark, tmp_path, stream_hourly_sales, ["orders_raw"], UPSERT)
     assert_matches_sql(result, definition("stream_hourly_sales"), folder)
-    untimely = expand("""
-        SELECT * EXCLUDE (business_day, till_time) FROM ${typed_orders}
-        WHERE (business_day - till_time::DATE BETWEEN 0 AND 3) IS NOT TRUE
-    """)
-    assert_matches_sql(spark.read.parquet(f"{tmp_path}/work/untimely_lines"), untimely, folder)
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/work/untimely_lines"), definition("untimely_lines"), folder)
 
 
 def test_arriving_files_land_exactly_once(spark, tmp_path):
