@@ -60,7 +60,7 @@ class DemandModel:
     def save(self, folder: str) -> None:
         """Write the model to a new folder. The factors come last, so a half-written model does not load."""
         self.levels.write.parquet(f"{folder}/levels")
-        storage.publish_text(self.levels.sparkSession, f"{folder}/weekdays.json", json.dumps(self.weekday_factors))
+        storage.publish_file(self.levels.sparkSession, f"{folder}/weekdays.json", json.dumps(self.weekday_factors))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:

@@ -70,7 +70,7 @@ class RiskModel:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the model into a folder that holds none yet."""
-        storage.publish_text(spark, f"{folder}/risk_model.json", json.dumps(asdict(self)))
+        storage.publish_file(spark, f"{folder}/risk_model.json", json.dumps(asdict(self)))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:

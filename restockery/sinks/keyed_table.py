@@ -142,4 +142,4 @@ class KeyedTable:
         return int(name.removesuffix(".json")), json.loads(storage.read_text(self.spark, f"{self.path}/_index/{name}"))
 
     def _publish(self, version: int, index: Index) -> None:
-        storage.publish_text(self.spark, f"{self.path}/_index/{version:010d}.json", json.dumps(index, sort_keys=True))
+        storage.publish_file(self.spark, f"{self.path}/_index/{version:010d}.json", json.dumps(index, sort_keys=True))

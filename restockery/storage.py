@@ -65,13 +65,13 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def publish_text(spark: SparkSession, path: str, text: str) -> None:
+def publish_file(spark: SparkSession, path: str, content: str | bytes) -> None:
     """Create one small control file, which appears whole or not at all. Fails if the name is taken."""
     files, location = _resolve(spark, path)
     _, draft = _resolve(spark, f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}")
     stream = files.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content.encode() if isinstance(content, str) else content)
     finally:
         stream.close()
     if files.exists(location) or not files.rename(draft, location):

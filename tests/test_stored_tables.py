@@ -69,7 +69,7 @@ def test_replacing_a_day_withdraws_its_rows_and_removes_no_file(table, frame):
 
 def test_a_stopped_upsert_is_invisible_and_can_be_repeated(table, frame):
     table.upsert(frame((MON, "A", 1), (MON, "B", 2)))
-    with stopping_at(storage, "publish_text"):
+    with stopping_at(storage, "publish_file"):
         table.upsert(frame((MON, "A", 7)))
     assert rows_of(table.read()) == bag((MON, "A", 1), (MON, "B", 2)) and not table.unused_folders()
     table.upsert(frame((MON, "A", 7)))
@@ -78,9 +78,9 @@ def test_a_stopped_upsert_is_invisible_and_can_be_repeated(table, frame):
 
 
 def test_a_control_file_is_never_overwritten(spark, tmp_path):
-    storage.publish_text(spark, f"{tmp_path}/1.json", "première")
+    storage.publish_file(spark, f"{tmp_path}/1.json", "première")
     with pytest.raises(FileExistsError):
-        storage.publish_text(spark, f"{tmp_path}/1.json", "second")
+        storage.publish_file(spark, f"{tmp_path}/1.json", "second")
     assert storage.read_text(spark, f"{tmp_path}/1.json") == "première"
 
 
