@@ -59,6 +59,20 @@ def run_heads(values: np.ndarray) -> np.ndarray:
     return heads
 
 
+def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct hashes in order, each hash's place among them, and a position at which each one stands."""
+    # Sorting values is much faster than sorting indices, so the index rides in the low bits.
+    low_bits = np.uint64(2 ** len(hashes).bit_length() - 1)
+    order = (np.sort(hashes & ~low_bits | np.arange(len(hashes), dtype=np.uint64)) & low_bits).view(np.int64)
+    ordered = hashes[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        order = order[np.argsort(ordered, kind="stable")]
+        ordered = hashes[order]
+    heads, codes = run_heads(ordered), np.empty(len(hashes), np.int64)
+    codes[order] = np.cumsum(heads) - 1
+    return ordered.compress(heads), codes, order.compress(heads)
+
+
 def true_runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where the maximal runs of true values begin, and where they end (exclusive)."""
     edges = np.flatnonzero(np.diff(flags, prepend=False, append=False))

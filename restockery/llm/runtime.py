@@ -4,7 +4,7 @@ import io
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextvars import Context
+from contextvars import Context, copy_context
 from functools import cache
 from pathlib import Path
 
@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from restockery.session import default_settings
-from restockery.storage import materialize, publish_file, qualified, scratch_folder
+from restockery.storage import materialize, publish_file, qualified, scratch_folder, scratch_scope
 
 type Columns = Sequence[pa.Array | np.ndarray | Sequence]
 
@@ -104,6 +104,13 @@ def stored(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def stored_result(step: Callable[..., DataFrame], *arguments) -> DataFrame:
+    """Store the result of ``step``, and remove the scratch tables that it made on the way."""
+    callers_scope = copy_context()
+    with scratch_scope():
+        return callers_scope.run(stored, step(*arguments))
+
+
 def stored_by(rows: DataFrame, key: str) -> DataFrame:
     """``stored`` for large binary rows, bucketed by ``key`` so that grouping by it never shuffles them again."""
     spark, name = rows.sparkSession, f"restockery_scratch_{uuid.uuid4().hex}"
