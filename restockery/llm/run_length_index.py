@@ -5,6 +5,7 @@ Boucher et al., "PHONI: Streamed Matching Statistics with Multi-Genome Reference
 holds a few numbers per run of the transform and per text. Copies of a text only lengthen its runs.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -46,6 +47,15 @@ def _common_extensions(prefixes: np.ndarray, depth: int, width: int, left: np.nd
     return lengths
 
 
+def _run_finder(run_bounds: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """A function from rows to their runs, in constant time: the rank in a bit vector of the run starts."""
+    starts = np.zeros(run_bounds[-1] // 64 * 64 + 64, bool)
+    starts[run_bounds] = True
+    words = np.packbits(starts, bitorder="little").view("<u8")
+    before = bounds_of(np.bitwise_count(words)) - 1
+    return lambda rows: before[word := rows >> 6] + np.bitwise_count(words[word] << (~rows & 63).view(np.uint64))
+
+
 @dataclass(frozen=True)
 class RunLengthIndex:
     """The runs of the transform lie between ``run_bounds``, and LF maps each one's first row to its ``target``.
@@ -76,7 +86,8 @@ class RunLengthIndex:
 
         suffixes = _suffix_array(prefixes, depth)
         texts = np.repeat(np.arange(len(bounds), dtype=np.int32), np.append(np.diff(bounds) + 1, 1))[suffixes]
-        rows = bounds_of(np.append(copies, 1)[texts])
+        # A third copy matches nothing that the second does not.
+        rows = bounds_of(np.append(np.minimum(copies, 2), 1)[texts])
         transform = symbols[suffixes - 1]
         edges = np.append(np.flatnonzero(run_heads(transform)), len(symbols))
 
@@ -98,14 +109,14 @@ class RunLengthIndex:
         is with the suffix in the row above or below. It grows by one while that neighbour is in the same
         run, and at the end of a run it is replaced by the match with the next run's sample.
         """
-        sizes = np.diff(self.text_bounds)
+        sizes, run_of = np.diff(self.text_bounds), _run_finder(self.run_bounds)
         longest_first = np.argsort(-sizes)
         rows, ends = self.end_rows[longest_first], self.text_bounds[1:][longest_first]
         upper = lower = np.zeros(len(rows), np.int32)
         lengths = np.zeros(self.text_bounds[-1], np.int32)
         for step, going in enumerate(len(sizes) - np.cumsum(np.bincount(sizes))[:-1], 1):
             rows = rows[:going]
-            runs = np.searchsorted(self.run_bounds, rows, side="right") - 1
+            runs = run_of(rows)
             offsets = rows - self.run_bounds[runs]
             upper = np.where(offsets == 0, self.above[runs], upper[:going] + 1)
             lower = np.where(rows + 1 == self.run_bounds[runs + 1], self.below[runs], lower[:going] + 1)
