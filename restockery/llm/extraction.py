@@ -20,6 +20,9 @@ from restockery.llm.tables import read_corpus_table, text_of
 # How many times its text a region weighs for being an article, and again for coming with the headline.
 _LANDMARK_WEIGHT = 8
 _MENU_LINK_SHARE = 0.6
+# These elements hold the article, whatever they are called, if they have a headline and this share of the text.
+_WRAPPERS = ("article", "div", "form", "section", "table", "td")
+_WRAPPER_SHARE = 0.2
 
 
 def gaussian_smooth(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -41,12 +44,13 @@ def upper_cluster(values: np.ndarray) -> np.ndarray:
 
 def _furniture(lines: list[Line], elements: list[Element]) -> set[Element]:
     """The elements in or under furniture. A form or a ``sidebar-layout`` around the article itself is none."""
-    text = [0, *accumulate(len(line.text) - line.linked for line in lines)]
+    text = [0, *accumulate((len(line.text) - line.linked) * (line.element.tag != "h1") for line in lines)]
     headlines = [0, *accumulate(line.element.tag == "h1" for line in lines)]
     found = set()
     for element in elements:
         has_headline = headlines[element.end] > headlines[element.first]
-        wraps_page = has_headline and 2 * (text[element.end] - text[element.first]) > text[-1]
+        own_text = text[element.end] - text[element.first]
+        wraps_page = has_headline and element.tag in _WRAPPERS and own_text > _WRAPPER_SHARE * text[-1]
         names_header = element.tag == "header" or "header" in element.classes
         titles_article = names_header and has_headline and element.parent.tag in ("article", "main", "section")
         excused = titles_article or (wraps_page and not names_header)
