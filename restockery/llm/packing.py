@@ -3,9 +3,9 @@
 See Ding et al., "Fewer Truncations Improve Language Modeling", ICML 2024.
 """
 
-import os
 from array import array
 from functools import lru_cache
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -14,53 +14,65 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from restockery.llm.arrays import bounds_of, bytes_of, enumerate_rows
+from restockery.llm.arrays import bounds_of, bytes_of, distinct_hashes, enumerate_rows, hash_strings
 from restockery.llm.runtime import map_groups, map_texts, stored
 from restockery.llm.tables import read_corpus_table, text_of, tokenizer_file
-from restockery.llm.words import coded_words
+from restockery.llm.words import split_words
 
 CAPACITY = 4096
 _PIECE = "doc_id long, piece int, start long, length long"
-_REMEMBERED_BYTES = 2**27
-_BYTES_PER_ENTRY = 120
-_TEXTS_PER_CALL = 1024
+_REMEMBERED_BYTES = 2**26
+_WORDS_PER_CALL = 64
 
 
 class _Encoder:
-    """A tokenizer that gives ids as bytes and remembers those of the words it has met, within a memory limit."""
+    """A tokenizer that remembers, by hash and within a memory limit, the ids of the words it has met."""
 
     def __init__(self, definition: str):
-        # Spark has given the task one core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[str, bytes] = {}
-        self.remembered = 0
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        calls = (texts[first : first + _TEXTS_PER_CALL] for first in range(0, len(texts), _TEXTS_PER_CALL))
-        encode = self.tokenizer.encode_batch_fast
-        return [array("I", found.ids).tobytes() for call in calls for found in encode(call, add_special_tokens=False)]
+        self._forget()
+
+    def _forget(self) -> None:
+        self.hashes, self.rows, self.ids = np.empty(0, np.uint64), np.empty(0, np.int32), pa.array([], pa.large_binary())
+
+    def _encode_words(self, words: list[str]) -> pa.Array:
+        """Each word's ids. A call costs more than a word does, so words go in together and offsets part them again."""
+        ids, offsets, sizes = array("I"), array("q"), []
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            found = self.tokenizer.encode(" ".join(words[first : first + _WORDS_PER_CALL]), add_special_tokens=False)
+            ids.extend(found.ids)
+            offsets.extend(map(itemgetter(0), found.offsets))
+            sizes.append(len(found))
+        word_starts = bounds_of(np.fromiter(map(len, words), np.int64, len(words)) + 1)
+        token_starts = np.asarray(offsets) + np.repeat(word_starts[:-1:_WORDS_PER_CALL], sizes)
+        return _as_binaries(np.asarray(ids), np.searchsorted(token_starts, word_starts))
 
     def whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts as a ragged array."""
-        data, bounds = bytes_of(pa.array(self._encode(texts.to_pylist()), pa.large_binary()))
-        return data.view(np.uint32), bounds // 4
+        ids = [np.uint32(self.tokenizer.encode(text, add_special_tokens=False).ids) for text in texts.to_pylist()]
+        return np.concatenate(ids), bounds_of([len(own) for own in ids])
 
     def by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """``whole`` for a tokenizer that drops white space. Only new words reach the tokenizer."""
-        if self.remembered > _REMEMBERED_BYTES:
-            self.known, self.remembered = {}, 0
-        vocabulary, codes, bounds = coded_words(texts)
-        words = vocabulary.to_numpy(zero_copy_only=False).tolist()
-        ids = list(map(self.known.get, words))
-        new = [place for place, found in enumerate(ids) if found is None]
-        for place, found in zip(new, self._encode([words[place] for place in new])):
-            ids[place] = self.known[words[place]] = found
-            self.remembered += _BYTES_PER_ENTRY + len(found)
-        data, word_bounds = bytes_of(pa.array(ids, pa.large_binary()).take(codes))
-        return data.view(np.uint32), word_bounds[bounds] // 4
+        if self.ids.nbytes > _REMEMBERED_BYTES:
+            self._forget()
+        words, bounds = split_words(texts)
+        hashes, codes, firsts = distinct_hashes(hash_strings(words))
+        places = np.searchsorted(self.hashes, hashes)
+        new = self.hashes.take(places, mode="clip") != hashes if len(self.hashes) else np.ones(len(hashes), bool)
+
+        self.hashes = np.insert(self.hashes, places[new], hashes[new])
+        self.rows = np.insert(self.rows, places[new], len(self.ids) + np.arange(new.sum()))
+        self.ids = pa.concat_arrays([self.ids, self._encode_words(words.take(firsts[new]).to_pylist())])
+        data, word_bounds = bytes_of(self.ids.take(self.rows[places + np.cumsum(new) - new][codes]))
+        return data.view("<u4"), word_bounds[bounds] // 4
+
+
+def _as_binaries(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(4 * bounds), pa.py_buffer(ids.astype("<u4", copy=False))]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
 
 
 @lru_cache(maxsize=1)
@@ -83,12 +95,10 @@ def token_pieces(
     def cut(batch):
         encoder = _worker_encoder(definition.value)
         ids, bounds = (encoder.by_word if by_word else encoder.whole)(batch["text"])
-        ids, sizes = np.insert(ids, bounds[1:], end_id).astype("<u4", copy=False), np.diff(bounds) + 1
+        ids, sizes = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
         row, piece = enumerate_rows(-(-sizes // capacity))
         length = np.minimum(sizes[row] - piece * capacity, capacity)
-        buffers = [None, pa.py_buffer(4 * bounds_of(length)), pa.py_buffer(ids)]
-        contents = pa.Array.from_buffers(pa.large_binary(), len(row), buffers)
-        return batch["doc_id"].take(row), piece, piece * capacity, length, contents
+        return batch["doc_id"].take(row), piece, piece * capacity, length, _as_binaries(ids, bounds_of(length))
 
     texts = documents.select("doc_id", text_of().alias("text"))
     return map_texts(texts, cut, f"{_PIECE}, ids binary", size=2**23).withColumn("ids_crc32", F.crc32("ids"))

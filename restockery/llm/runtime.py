@@ -31,11 +31,21 @@ _LARGE_ROWS = {
     "parquet.block.size": str(8 << 20),
     "parquet.page.size.row.check.min": "1",
 }
+# The workers make and drop arrays of some megabytes all the time. These settings let them reuse that memory,
+# where the defaults have the kernel map and clear fresh huge pages for each array.
+_WORKER_ENVIRONMENT = {
+    "NUMPY_MADVISE_HUGEPAGE": "0",
+    "ARROW_DEFAULT_MEMORY_POOL": "system",
+    "MALLOC_MMAP_THRESHOLD_": str(32 << 20),
+    "MALLOC_TRIM_THRESHOLD_": str(128 << 20),
+}
 
 
 @cache
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable on the executors, whether or not it is installed there."""
+def _prepare_workers(spark: SparkSession) -> None:
+    """Make this library importable on the executors, whether or not it is installed there, and tune their memory."""
+    for name, value in _WORKER_ENVIRONMENT.items():
+        spark.sparkContext.environment.setdefault(name, value)
     package, archive = Path(__file__).parents[1], io.BytesIO()
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as bundle:
         for source in package.rglob("*.py"):
@@ -47,7 +57,7 @@ def ship_library(spark: SparkSession) -> None:
 
 
 def _layout(rows: DataFrame, schema: str) -> pa.Schema:
-    ship_library(rows.sparkSession)
+    _prepare_workers(rows.sparkSession)
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
