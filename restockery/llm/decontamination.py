@@ -89,9 +89,11 @@ def _seeded(texts: DataFrame, spacing: SpacedSeeds, sieve: Broadcast | None = No
         rows, firsts = np.unique(owner, return_index=True)
         seeds = pa.StructArray.from_arrays([hashes, starts - bounds[owner]], ["seed", "place"])
         hashed_texts = [words[bounds[row] : bounds[row + 1]].tobytes() for row in rows]
-        return [batch["key"].take(rows), batch["id"].take(rows), hashed_texts, as_lists(seeds, np.r_[firsts, len(owner)])]
+        seeds_by_text = as_lists(seeds, np.append(firsts, len(owner)))
+        return [batch["key"].take(rows), batch["id"].take(rows), hashed_texts, seeds_by_text]
 
-    return stored(map_texts(texts, seed, "key binary, id long, words binary, seeds array<struct<seed: long, place: long>>"))
+    schema = "key binary, id long, words binary, seeds array<struct<seed: long, place: long>>"
+    return stored(map_texts(texts, seed, schema))
 
 
 def find_overlaps(documents: DataFrame, benchmark: DataFrame, spacing: SpacedSeeds = SpacedSeeds()) -> DataFrame:

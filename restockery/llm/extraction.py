@@ -69,37 +69,47 @@ def _homes(elements: list[Element]) -> dict[Element, Element]:
     return homes
 
 
-def _region(lines: list[Line], elements: list[Element], content: list[int], readable: list[bool]) -> range:
-    """The lines of the element with the most content and of its like siblings, from the headline on."""
-    homes, weights = _homes(elements), Counter()
+def _best_home(lines: list[Line], homes: dict[Element, Element], content: list[int], headlines: list[int]) -> Element:
+    """The element with the most content text, where articles and what comes with a headline count for more."""
+    home_of, weights = [homes[line.element] for line in lines], Counter()
     for place in content:
-        weights[homes[lines[place].element]] += len(lines[place].text) - lines[place].linked
-    headlines = [place for place, line in enumerate(lines) if line.element.tag == "h1" and readable[place]]
+        weights[home_of[place]] += len(lines[place].text) - lines[place].linked
     # Smoothing can drown an article of a line or two, which its markup still gives away.
-    for place in headlines:
-        if (home := homes[lines[place].element]).tag == "article":
-            weights[home] = max(weights.values(), default=0) if home not in weights else weights[home]
-    after = [place for place in content if headlines and place > headlines[-1]]
-    headed = {homes[lines[place].element] for place in headlines + after[:1]}
-    best = max(weights, key=lambda home: weights[home] * _LANDMARK_WEIGHT ** ((home.tag == "article") + (home in headed)))
-
+    for article in (home_of[place] for place in headlines if home_of[place].tag == "article"):
+        weights.setdefault(article, max(weights.values()))
+    after_headlines = [place for place in content if headlines and place > headlines[-1]]
+    headed = {home_of[place] for place in headlines + after_headlines[:1]}
+    landmarks = {home: (home.tag == "article") + (home in headed) for home in weights}
+    return max(weights, key=lambda home: weights[home] * _LANDMARK_WEIGHT ** landmarks[home])
+
+
+def _unwrapped_region(lines: list[Line], at_home: list[bool], content: list[int]) -> tuple[int, int]:
+    """Where nothing but the page holds the content: from its first to its last line, and the prose next to those."""
+    is_prose = [own and line.element.tag in PROSE for own, line in zip(at_home, lines)]
+    own = [place for place in content if is_prose[place]] or [place for place in content if at_home[place]]
+    first, end = own[0], own[-1] + 1
+    while first > 0 and is_prose[first - 1]:
+        first -= 1
+    while end < len(lines) and is_prose[end]:
+        end += 1
+    return first, end
+
+
+def _region(lines: list[Line], elements: list[Element], content: list[int], readable: list[bool]) -> list[int]:
+    """The lines of the element that holds the content and of its like siblings, after their headline."""
+    homes = _homes(elements)
+    headlines = [place for place, line in enumerate(lines) if line.element.tag == "h1" and readable[place]]
+    best = _best_home(lines, homes, content, headlines)
     if best.tag in ("html", "body"):
-        own = [place for place in content if homes[lines[place].element] is best]
-        own = [place for place in own if lines[place].element.tag in PROSE] or own
-        first, end = own[0], own[-1] + 1
-        continues = [line.element.tag in PROSE and homes[line.element] is best for line in lines]
-        while first > 0 and continues[first - 1]:
-            first -= 1
-        while end < len(lines) and continues[end]:
-            end += 1
+        first, end = _unwrapped_region(lines, [homes[line.element] is best for line in lines], content)
     else:
         kind = (best.parent, best.tag, best.classes)
         repeats = best.tag == "section" or (best.classes and best.tag != "article")
         alike = [other for other in elements if (other.parent, other.tag, other.classes) == kind] if repeats else [best]
         first, end = alike[0].first, alike[-1].end
-    if best.parent and best.tag != "article" and not any(first <= place < end for place in headlines):
-        first = max((place for place in headlines if best.parent.first <= place < first), default=first)
-    return range(first, end)
+    has_headline = any(first <= place < end for place in headlines)
+    above = [place for place in headlines if (best.parent or best).first <= place < first and not has_headline]
+    return [*above[-1:], *range(first, end)]
 
 
 def main_text(html: str, sigma: float = 1.0) -> str:

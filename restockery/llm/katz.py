@@ -118,7 +118,8 @@ def _count_parcels(blocks: DataFrame, layout: Layout, order: int, with_counts: b
         for row in (batch.slice(place, 1) for batch in batches for place in range(len(batch))):
             tokens = _Tokens(row, layout)
             keys, codes, _ = tokens.distinct(order)
-            yield shards.parcels(tokens.block.number, layout.shards, keys, *([np.bincount(codes)] if with_counts else []))
+            counts = [np.bincount(codes)] if with_counts else []
+            yield shards.parcels(tokens.block.number, layout.shards, keys, *counts)
 
     return map_batches(blocks, send, shards.PARCELS)
 
@@ -183,7 +184,8 @@ def _backoff_weights(blocks: DataFrame, counts: list[DataFrame], layout: Layout,
         # Both masses come from counts, as subtracting probabilities from one would lose the small ones.
         left_over = (freed + RESERVE) / (total + RESERVE)
         unseen_below = (lower_totals[firsts] - taken + spared + RESERVE) / (lower_totals[firsts] + RESERVE)
-        return [received["shard"][:1], [shards.pack_entries(keys, np.log10(left_over / unseen_below).astype(np.float32))]]
+        weights = np.log10(left_over / unseen_below).astype(np.float32)
+        return [received["shard"][:1], [shards.pack_entries(keys, weights)]]
 
     replies = _labelled([shards.replies_of(table) for table in counts])
     sums = map_cogroups(blocks, replies, "block", sum_owned, shards.PARCELS)
@@ -196,12 +198,15 @@ def _fit(blocks: DataFrame, order: int, most_discounted: int) -> KatzModel:
     hash_bits = min(64, positions.bit_length() + _SPARE_HASH_BITS)
     layout = Layout(order, shards.shard_count(blocks.sparkSession, positions), hash_bits)
     # The longest n-grams go first, so that the largest shuffle meets the fewest stored tables.
-    counts = [stored_by(shards.tally(_count_parcels(blocks, layout, n, True)), "shard") for n in range(order, 0, -1)][::-1]
+    counts = [stored_by(shards.tally(_count_parcels(blocks, layout, n, True)), "shard") for n in range(order, 0, -1)]
+    counts.reverse()
     statistics = _statistics(counts, n_docs, n_words, most_discounted)
     return KatzModel(layout, statistics, counts, _backoff_weights(blocks, counts, layout, statistics))
 
 
-def fit_katz(documents: DataFrame, order: int = 3, most_discounted: int = 5, block_bytes: int = BLOCK_BYTES) -> KatzModel:
+def fit_katz(
+    documents: DataFrame, order: int = 3, most_discounted: int = 5, block_bytes: int = BLOCK_BYTES
+) -> KatzModel:
     """Count all n-grams up to ``order`` of every row, and discount the counts up to ``most_discounted``.
 
     Tokens are the words, with A to Z in lower case, and an end mark. A null text is just that mark, and a
@@ -264,7 +269,8 @@ def score_documents(documents: DataFrame, model: KatzModel, block_bytes: int = B
         counts = tokens.seen[1][places]
         add_one = np.log10((counts + 1.0) / (statistics.tokens + statistics.vocabulary + 1))
         katz = tokens.log_probabilities(layout.order, places, weights)
-        return [tokens.block.doc_ids, np.diff(bounds), *[row_sums(part, bounds) for part in (counts > 0, add_one, katz)]]
+        sums = [row_sums(part, bounds) for part in (counts > 0, add_one, katz)]
+        return [tokens.block.doc_ids, np.diff(bounds), *sums]
 
     blocks = word_blocks(documents, block_bytes)
     counts = [

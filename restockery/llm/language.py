@@ -109,7 +109,7 @@ def estimate_proportions(
     """
     proportions = (allowed / allowed.sum(axis=0)).astype(np.float32)
     fit, active = np.zeros(len(sizes)), np.arange(len(sizes))
-    for step in range(_MOST_STEPS):
+    for _ in range(_MOST_STEPS):
         bounds = bounds_of(sizes)
         mixed = np.einsum("lw,lw->w", np.repeat(proportions[:, active], sizes, axis=1), likelihoods)
         gradient = row_sums(likelihoods / mixed, bounds) * allowed[:, active]
@@ -119,7 +119,8 @@ def estimate_proportions(
         if not going.any():
             break
         if not going.all():
-            likelihoods, sizes, active = likelihoods.compress(np.repeat(going, sizes), axis=1), sizes[going], active[going]
+            likelihoods = likelihoods.compress(np.repeat(going, sizes), axis=1)
+            sizes, active = sizes[going], active[going]
     return proportions, fit
 
 
@@ -166,7 +167,8 @@ def _identify(texts: pa.Array, model: LanguageProfiles, min_gain: float) -> list
     names = pa.array([*model.languages, UNDETERMINED])
     text, language = np.nonzero(proportions.T)
     offsets = bounds_of(np.bincount(text, minlength=len(texts))).astype(np.int32)
-    return [names.take(predicted), score, pa.MapArray.from_arrays(offsets, names.take(language), proportions[language, text])]
+    mixtures = pa.MapArray.from_arrays(offsets, names.take(language), proportions[language, text])
+    return [names.take(predicted), score, mixtures]
 
 
 def identify_languages(

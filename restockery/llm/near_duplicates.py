@@ -39,11 +39,12 @@ def _distinct_texts(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     originals = digests.groupBy("digest").agg(F.min("doc_id").alias("original"))
     chosen = texts.join(originals.withColumnRenamed("original", "doc_id"), ["doc_id", "digest"], "left_semi")
     repeat = F.row_number().over(Window.partitionBy("doc_id", "digest").orderBy("doc_id"))
-    return skew_join(digests, originals, "digest").drop("digest"), chosen.withColumn("repeat", repeat).where("repeat = 1")
+    copies = skew_join(digests, originals, "digest").drop("digest")
+    return copies, chosen.withColumn("repeat", repeat).where("repeat = 1")
 
 
 def _shingles(block: WordBlock, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """A block's distinct shingles; then, as a ragged array by text, their ascending codes and counts, and its bounds."""
+    """A block's distinct shingles; then each text's ascending codes into them and their counts, with the bounds."""
     sizes = np.diff(block.bounds)
     words = np.insert(block.vocabulary[block.codes], np.repeat(block.bounds[1:], np.maximum(size - sizes, 0)), 0)
     bounds = bounds_of(np.maximum(sizes, size))
@@ -207,7 +208,8 @@ def drop_near_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFr
     kept = stored(near_duplicate_classes(documents, threshold).where("kept").select("doc_id"))
     ranking = Window.partitionBy("doc_id").orderBy(F.sha2(text_of(), 256))
     survivors = documents.join(kept, "doc_id", "left_semi").select(documents["*"])
-    return survivors.select(F.struct("*").alias("row"), F.row_number().over(ranking).alias("rank")).where("rank = 1").select("row.*")
+    ranked = survivors.select(F.struct("*").alias("row"), F.row_number().over(ranking).alias("rank"))
+    return ranked.where("rank = 1").select("row.*")
 
 
 def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:

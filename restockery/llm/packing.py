@@ -35,7 +35,8 @@ class _Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.hashes, self.rows, self.ids = np.empty(0, np.uint64), np.empty(0, np.int32), pa.array([], pa.large_binary())
+        self.hashes, self.rows = np.empty(0, np.uint64), np.empty(0, np.int32)
+        self.ids = pa.array([], pa.large_binary())
 
     def _encode_words(self, words: list[str]) -> pa.Array:
         """Each word's ids. A call costs more than a word does, so words go in together and offsets part them again."""

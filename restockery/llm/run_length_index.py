@@ -93,14 +93,16 @@ class RunLengthIndex:
 
         # LF lays the runs end to end in the order of their symbols, and moves their samples one place back.
         order = np.argsort(transform[edges[:-1]], kind="stable")
-        first_samples, last_samples = ((suffixes[ends] - 1)[order] % len(symbols) for ends in (edges[:-1], edges[1:] - 1))
+        first_samples = (suffixes[edges[:-1]] - 1)[order] % len(symbols)
+        last_samples = (suffixes[edges[1:] - 1] - 1)[order] % len(symbols)
         shared = np.pad(_common_extensions(prefixes, depth, width, last_samples[:-1], first_samples[1:]), 1)
         places = np.empty(len(order), np.int64)
         places[order] = np.arange(len(order))
         end_rows = np.empty(len(copies), np.int64)
         end_rows[texts[1 : len(bounds)]] = rows[1 : len(bounds)]
         run_bounds = rows[edges]
-        return cls(run_bounds, bounds_of(np.diff(run_bounds)[order])[places], shared[places], shared[1:][places], end_rows, bounds)
+        targets = bounds_of(np.diff(run_bounds)[order])[places]
+        return cls(run_bounds, targets, shared[places], shared[1:][places], end_rows, bounds)
 
     def matching_statistics(self) -> np.ndarray:
         """For every byte, the length of the longest string from there on that also starts somewhere else.

@@ -68,5 +68,6 @@ def cut_segments(texts: pa.Array, window: int, anchor_length: int) -> list:
     run, part = enumerate_rows(-(-windows // most))
     starts, sizes = firsts[run] + part * most, np.minimum(windows[run] - part * most, most) + window - 1
     change, content = np.searchsorted(changes, starts, side="right") - 1, memoryview(data)
-    digests = [xxhash.xxh3_128_digest(content[start:end]) for start, end in zip(starts.tolist(), (starts + sizes).tolist())]
+    extents = zip(starts.tolist(), (starts + sizes).tolist())
+    digests = [xxhash.xxh3_128_digest(content[start:end]) for start, end in extents]
     return [rows[run], starts - bounds[rows[run]], sizes, anchors[change].view(np.int64), recurs[change], digests]
