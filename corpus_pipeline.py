@@ -39,7 +39,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Cut every occurrence of a repeated passage and recount ``n_chars``. Documents cut down to white space go."""
     cut = remove_repeats(docs, MIN_REPEAT_BYTES, carry=("doc_id", "lang", "source"))
     left = cut.where((F.size("spans") == 0) | F.col("kept_text").rlike(r"\S"))
-    return left.withColumns({"text": F.col("kept_text"), "n_chars": F.length("kept_text").cast("long")}).select(*COLUMNS)
+    rewritten = {"text": F.col("kept_text"), "n_chars": F.length("kept_text").cast("long")}
+    return left.withColumns(rewritten).select(*COLUMNS)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
