@@ -25,8 +25,8 @@ from restockery.operators.frames import skew_join
 
 _VECTORS = "doc_id long, weight double, shared double, buckets array<long>, shingles binary, weights binary"
 _ROUNDING = 1e-9
-_MOST_PIVOTS = 8
-# A further pivot is worth its jobs only while the open pairs outnumber the open members this many times.
+# A further pivot is worth its jobs only while the open pairs outnumber the open members this many times,
+# and the last pivot has halved them.
 _PAIRS_PER_MEMBER = 32
 _MEMBERS_PER_TASK = 256
 
@@ -106,11 +106,17 @@ def _similarities(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
     return map_batches(paired, measure, "doc_id long, other long, similarity double")
 
 
-def _against_pivots(members: DataFrame, vectors: DataFrame) -> DataFrame:
+def _slack(threshold: float) -> Column:
+    """The shared weight that a text has to spare. Two texts can only be linked if theirs adds up to zero or more."""
+    return F.col("shared") - F.col("weight") * (2 * threshold / (1 + threshold) - _ROUNDING)
+
+
+def _against_pivots(members: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
     """Take each bucket's most typical member as the ``other`` for all the rest, and add their ``similarity``."""
-    typical = F.struct(F.col("shared") / F.col("weight"), F.bitwise_not("doc_id"))
-    pivots = members.groupBy("bucket").agg(F.max_by("doc_id", typical).alias("other"))
-    rest = stored(skew_join(members, pivots, "bucket").where("doc_id <> other"))
+    typical, slack = F.struct(F.col("shared") / F.col("weight"), F.bitwise_not("doc_id")), _slack(threshold)
+    pivots = members.groupBy("bucket").agg(F.max_by("doc_id", typical).alias("other"), F.max(slack).alias("most_slack"))
+    rest = skew_join(members, pivots, "bucket").where("doc_id <> other").where(slack + F.col("most_slack") >= 0)
+    rest = stored(rest.drop("most_slack"))
     return stored(rest.join(_similarities(rest, vectors), ["doc_id", "other"]))
 
 
@@ -120,11 +126,7 @@ def _unsettled(measured: DataFrame, components: DataFrame, threshold: float) ->
     Each has its ``component``, and its bucket's ``size``, ``main`` component and number of ``outsiders``.
     """
     labelled = measured.join(components, F.col("doc_id") == F.col("node"), "left").withColumns(
-        {
-            "component": F.coalesce("component", "doc_id"),
-            # The shared weight to spare. Two texts can only be linked if theirs adds up to zero or more.
-            "slack": F.col("shared") - F.col("weight") * (2 * threshold / (1 + threshold) - _ROUNDING),
-        }
+        {"component": F.coalesce("component", "doc_id"), "slack": _slack(threshold)}
     )
     parts = labelled.groupBy("bucket", "component").agg(
         F.count("*").alias("size"),
@@ -169,15 +171,15 @@ def _components(vectors: DataFrame, threshold: float) -> DataFrame:
     def links(measured: DataFrame) -> DataFrame:
         return measured.where(F.col("similarity") >= threshold).select("doc_id", "other")
 
-    members, components = vectors.withColumn("bucket", F.explode("buckets")), None
-    for _ in range(_MOST_PIVOTS):
-        measured = _against_pivots(members.select("bucket", "doc_id", "weight", "shared"), vectors)
+    members, components, open_pairs = vectors.withColumn("bucket", F.explode("buckets")), None, np.inf
+    while True:
+        measured = _against_pivots(members.select("bucket", "doc_id", "weight", "shared"), vectors, threshold)
         components = connected_components(links(measured).union(components) if components else links(measured))
-        members = _unsettled(measured, components, threshold)
-        pairs_per_member = members.agg(F.avg("outsiders")).first()[0]
-        if pairs_per_member is None:
+        members, open_before = _unsettled(measured, components, threshold), open_pairs
+        open_members, open_pairs = members.agg(F.count("*"), F.sum("outsiders")).first()
+        if not open_members:
             return components
-        if pairs_per_member <= _PAIRS_PER_MEMBER:
+        if not _PAIRS_PER_MEMBER * open_members < open_pairs <= open_before / 2:
             break
     further = stored(links(_similarities(_open_pairs(members, threshold), vectors)))
     return components if further.isEmpty() else connected_components(further.union(components))
