@@ -23,6 +23,7 @@ _MENU_LINK_SHARE = 0.6
 # These elements hold the article, whatever they are called, if they have a headline and this share of the text.
 _WRAPPERS = ("article", "div", "form", "section", "table", "td")
 _WRAPPER_SHARE = 0.2
+_ARTICLE_WORDS = ("article", "entry", "post", "story")
 
 
 def gaussian_smooth(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -42,6 +43,10 @@ def upper_cluster(values: np.ndarray) -> np.ndarray:
     return values >= ordered[separation.argmax() + 1]
 
 
+def _names_article(element: Element) -> bool:
+    return element.tag in ("article", "main", "section") or any(word in element.classes for word in _ARTICLE_WORDS)
+
+
 def _furniture(lines: list[Line], elements: list[Element]) -> set[Element]:
     """The elements in or under furniture. A form or a ``sidebar-layout`` around the article itself is none."""
     text = [0, *accumulate((len(line.text) - line.linked) * (line.element.tag != "h1") for line in lines)]
@@ -52,7 +57,7 @@ def _furniture(lines: list[Line], elements: list[Element]) -> set[Element]:
         own_text = text[element.end] - text[element.first]
         wraps_page = has_headline and element.tag in _WRAPPERS and own_text > _WRAPPER_SHARE * text[-1]
         names_header = element.tag == "header" or "header" in element.classes
-        titles_article = names_header and has_headline and element.parent.tag in ("article", "main", "section")
+        titles_article = names_header and has_headline and (_names_article(element) or _names_article(element.parent))
         excused = titles_article or (wraps_page and not names_header)
         if element.parent in found or (element.furniture and not excused):
             found.add(element)
@@ -95,8 +100,15 @@ def _unwrapped_region(lines: list[Line], at_home: list[bool], content: list[int]
     return first, end
 
 
+def _without_bare_edges(lines: list[Line], region: list[int]) -> list[int]:
+    """Where most of a region is set in paragraphs, bare text before the first and after the last is not its own."""
+    prose = [place for place in region if lines[place].element.tag in (*PROSE, "td", "th")]
+    prose_text, all_text = (sum(len(lines[place].text) for place in places) for places in (prose, region))
+    return [place for place in region if prose[0] <= place <= prose[-1]] if 2 * prose_text > all_text else region
+
+
 def _region(lines: list[Line], elements: list[Element], content: list[int], readable: list[bool]) -> list[int]:
-    """The lines of the element that holds the content and of its like siblings, after their headline."""
+    """The readable lines of the element that holds the content and of its like siblings, after their headline."""
     homes = _homes(elements)
     headlines = [place for place, line in enumerate(lines) if line.element.tag == "h1" and readable[place]]
     best = _best_home(lines, homes, content, headlines)
@@ -109,7 +121,8 @@ def _region(lines: list[Line], elements: list[Element], content: list[int], read
         first, end = alike[0].first, alike[-1].end
     has_headline = any(first <= place < end for place in headlines)
     above = [place for place in headlines if (best.parent or best).first <= place < first and not has_headline]
-    return [*above[-1:], *range(first, end)]
+    region = [place for place in range(first, end) if readable[place]]
+    return above[-1:] + (region if best.tag == "article" else _without_bare_edges(lines, region))
 
 
 def main_text(html: str, sigma: float = 1.0) -> str:
@@ -127,7 +140,7 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     # On a log scale the clusters part prose from markup, rather than long paragraphs from short ones.
     dense = upper_cluster(gaussian_smooth(np.log1p(ratios), sigma)) & readable
     content = np.flatnonzero(dense if dense.any() else readable).tolist()
-    return "\n".join(lines[place].text for place in _region(lines, elements, content, readable) if readable[place])
+    return "\n".join(lines[place].text for place in _region(lines, elements, content, readable))
 
 
 def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
