@@ -4,6 +4,8 @@ See Kiveris et al., "Connected Components in MapReduce and Beyond", SoCC 2014. L
 halved in each pass rather than walked link by link, and the number of edges never grows.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,14 +37,15 @@ def _only_stars_left(edges: DataFrame) -> bool:
     return nodes.where("is_high = 1 AND degree > 1").isEmpty()
 
 
-def connected_components(pairs: DataFrame) -> DataFrame:
+def connected_components(pairs: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
     """From two columns of linked nodes, each ``node`` with the smallest node of its ``component``.
 
-    Those smallest nodes have no row themselves, and neither have nodes without a link.
+    Those smallest nodes have no row themselves, and neither have nodes without a link. ``store`` writes down
+    the edges after each pass.
     """
     ends = pairs.columns
     edges = pairs.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    edges = materialize(edges.where("high <> low").distinct())
+    edges = store(edges.where("high <> low").distinct())
     while not _only_stars_left(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = store(_small_star(_large_star(edges)))
     return edges.toDF("node", "component")
