@@ -1,176 +1,101 @@
-"""Exact frequent pairs and triples of items, level by level.
+"""Exact frequent pairs and triples of items, level by level, on rows of numbers. No basket is ever gathered.
 
-An ordinary basket is one row with an array of items, and lists its own pairs; ``max_lines`` bounds
-how many those can be. A basket with more lines, such as a till that never changes its order id, is
-oversized. It stays one row per item, is never gathered, and is only asked whether it holds sets
-that could be frequent.
+Listing the pairs of a basket is quadratic in its size, so each frequent item first sets aside its largest
+baskets, half as many as a frequent set needs. As all items rank the baskets alike, a pair loses at most
+that many by it, and a frequent pair still shows up often in the rest: the prefix filter of Bayardo, Ma and
+Srikant, "Scaling Up All Pairs Similarity Search", WWW 2007. A huge basket, such as a till that never
+changes its order id, is set aside by all its items, and is only asked whether it holds a candidate.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from restockery.operators.frames import stack
+from restockery.operators.frames import skew_join, stack
+from restockery.operators.ranking import running_totals, top_per_group
+from restockery.session import side_by_side
 from restockery.storage import materialize
 
-_PAIR = ["a", "b"]
-_TRIPLE = ["a", "b", "c"]
-_BLOCKS = 16
-_MAX_BROADCAST_HASHES = 2_000_000
-
-
-@dataclass(frozen=True)
-class _Baskets:
-    """``ordinary`` has a sorted array of ``items``; ``oversized`` has ``basket`` and ``item``, if there are any."""
-
-    ordinary: DataFrame
-    oversized: DataFrame | None
-    frequent_items: DataFrame
-    count: int
-
-
-def _basket_rows(lines: DataFrame, max_lines: int) -> DataFrame:
-    """One row of ``items`` per ordinary basket, and one per item of an oversized one, which keeps its ``basket``.
-
-    Sizes are counted by hash. A collision only sends a basket the oversized way, which is exact too.
-    """
-    hashed = lines.withColumn("hash", F.xxhash64("basket"))
-    long_ones = materialize(hashed.groupBy("hash").count().where(F.col("count") > max_lines))
-    if long_ones.count() <= _MAX_BROADCAST_HASHES:
-        marked = hashed.join(F.broadcast(long_ones), "hash", "left")
-    else:
-        marked = hashed.distinct().join(long_ones, "hash", "left")
-    lone_item = F.when(F.col("count").isNotNull(), F.col("item"))
-    # Gathering sorts by the group key, which is much faster when that starts with a number.
-    return (
-        marked.groupBy(F.hash("basket"), "basket", lone_item.alias("lone_item"))
-        .agg(F.sort_array(F.collect_set("item")).alias("items"))
-        .select(F.when(F.col("lone_item").isNotNull(), F.col("basket")).alias("basket"), "items")
+# The members of a set, from the rarest item to the most common.
+_PAIR = ["first", "second"]
+_TRIPLE = [*_PAIR, "third"]
+_ITEMS_PER_TASK = 256
+
+
+def _numbered(lines: DataFrame, min_baskets: int) -> tuple[DataFrame, DataFrame, int]:
+    """Rows of ``basket`` number, its ``size`` and a frequent item's ``rank``; those items; and the basket count."""
+    # Sorting by the basket is much faster when its key starts with a number.
+    members = materialize(lines.select(F.hash("basket").alias("hash"), "basket", "item").distinct())
+    sizes = members.groupBy("hash", "basket").agg(F.count("*").alias("size"))
+    frequent = members.groupBy("item").agg(F.count("*").alias("baskets")).where(F.col("baskets") >= min_baskets)
+    baskets, items = side_by_side(
+        lines.sparkSession,
+        lambda: materialize(sizes.withColumn("number", F.monotonically_increasing_id())),
+        lambda: materialize(running_totals(frequent, [], [F.asc("baskets"), F.asc("item")], rank=F.lit(1))),
     )
-
-
-def _gather(lines: DataFrame, min_baskets: int, max_lines: int) -> _Baskets:
-    rows = materialize(_basket_rows(lines, max_lines))
-    is_ordinary = F.col("basket").isNull()
-    ordinary_count, oversized_count = rows.agg(F.count_if(is_ordinary), F.count_distinct("basket")).first()
-    members = rows.select("basket", F.explode("items").alias("item"))
-    items = members.groupBy("item").agg(F.count("*").alias("baskets"), F.count("basket").alias("in_oversized"))
-    return _Baskets(
-        ordinary=rows.where(is_ordinary).select("items"),
-        oversized=members.where(~is_ordinary) if oversized_count else None,
-        frequent_items=materialize(items.where(F.col("baskets") >= min_baskets)),
-        count=ordinary_count + oversized_count,
+    held = members.join(items, "item").join(baskets.where("size > 1"), ["hash", "basket"])
+    return materialize(held.selectExpr("number AS basket", "size", "rank")), items, baskets.count()
+
+
+def _pairs_within(held: DataFrame) -> DataFrame:
+    """Each ``basket`` with every pair of its items. The pairs of a large basket are listed by several tasks."""
+    salts = F.ceil(F.col("size") / _ITEMS_PER_TASK)
+    firsts = held.select("basket", F.col("rank").alias("first"), F.pmod("rank", salts).alias("salt"))
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    seconds = held.select("basket", F.col("rank").alias("second"), every_salt.alias("salt"))
+    return firsts.join(seconds, ["basket", "salt"]).where("first < second").select("basket", *_PAIR)
+
+
+def _holding(sets: DataFrame, held: DataFrame, member: str) -> DataFrame:
+    """The rows of ``sets`` whose ``basket`` has their ``member``."""
+    return sets.join(held.withColumnRenamed("rank", member), ["basket", member], "left_semi")
+
+
+def _baskets_of_candidate_pairs(held: DataFrame, min_baskets: int) -> DataFrame:
+    """Every ``basket`` of every pair that can be frequent."""
+    spared = min_baskets // 2
+    largest = top_per_group(held, ["rank"], [F.desc("size"), F.asc("basket")], spared, "place")
+    aside = materialize(largest.select("basket", "rank"))
+    rest = held.join(aside, ["basket", "rank"], "left_anti")
+    listed = materialize(_pairs_within(rest))
+    candidates = materialize(listed.groupBy(*_PAIR).count().where(F.col("count") >= min_baskets - spared).drop("count"))
+    return stack(
+        [
+            listed.join(candidates, _PAIR, "left_semi"),
+            _holding(candidates.join(aside.toDF("basket", "first"), "first"), held, "second"),
+            _holding(candidates.join(aside.toDF("basket", "second"), "second"), rest, "first"),
+        ]
     )
 
 
-def _with_item_figure(sets: DataFrame, baskets: _Baskets, figure: str, members: Sequence[str]) -> DataFrame:
-    """Add ``<member>_<figure>`` from the frequent items for each member; null for any other item."""
-    for member in members:
-        figures = baskets.frequent_items.selectExpr(f"item AS {member}", f"{figure} AS {member}_{figure}")
-        sets = sets.join(figures, member, "left")
-    return sets
-
-
-def _by_figure(figure: str, members: Sequence[str]) -> list[Column]:
-    """The members as structs that compare by that figure first and by ``item`` second."""
-    return [F.struct(F.col(f"{member}_{figure}").alias(figure), F.col(member).alias("item")) for member in members]
-
-
-def _pairs_within(ordinary: DataFrame) -> DataFrame:
-    firsts = ordinary.select("items", F.posexplode("items").alias("position", "a"))
-    return firsts.select("items", "a", F.explode(F.slice("items", F.col("position") + 2, F.size("items"))).alias("b"))
-
-
-def _oversized_support(candidates: DataFrame, members: Sequence[str], baskets: _Baskets) -> DataFrame:
-    """Count the oversized baskets holding each candidate, looking only in those that hold its rarest member."""
-    rarest = F.least(*_by_figure("in_oversized", members))
-    found = candidates.select(*members, rarest["item"].alias("item")).join(baskets.oversized, "item").drop("item")
-    for member in members:
-        found = found.join(baskets.oversized.withColumnRenamed("item", member), ["basket", member], "left_semi")
-    return found.groupBy(*members).count()
-
-
-def _oversized_pairs(ordinary_pairs: DataFrame, baskets: _Baskets, min_baskets: int) -> DataFrame:
-    """What the oversized baskets add to the count of every pair that can be frequent.
-
-    A pair with a member in fewer than ``min_baskets`` of them must also occur in an ordinary basket,
-    so it is looked up. Only items that recur in that many have to be matched with each other, and
-    a basket's matches are spread over blocks.
-    """
-    most_to_add = F.least(*[F.coalesce(f"{name}_in_oversized", F.lit(0)) for name in _PAIR])
-    hopeful = _with_item_figure(ordinary_pairs, baskets, "in_oversized", _PAIR).where(
-        most_to_add.between(1, min_baskets - 1) & (F.col("count") + most_to_add >= min_baskets)
-    )
-    recurring_items = baskets.frequent_items.where(F.col("in_oversized") >= min_baskets)
-    recurring = baskets.oversized.join(recurring_items, "item", "left_semi")
-    firsts = recurring.selectExpr("basket", "item AS a", f"pmod(hash(item), {_BLOCKS}) AS block")
-    seconds = recurring.selectExpr("basket", "item AS b", f"explode(sequence(0, {_BLOCKS - 1})) AS block")
-    matched = firsts.join(seconds, ["basket", "block"]).where("a < b").groupBy(*_PAIR).count()
-    return matched.unionByName(_oversized_support(hopeful, _PAIR, baskets))
-
-
-def _added_up(members: Sequence[str], *counts: DataFrame) -> DataFrame:
-    return stack(counts).groupBy(*members).agg(F.sum("count").alias("count"))
-
-
-def _frequent_pairs(baskets: _Baskets, min_baskets: int) -> DataFrame:
-    """Rare items are not taken out first: under a fixed threshold they hold too few lines to pay for that join."""
-    counts = _pairs_within(baskets.ordinary).groupBy(*_PAIR).count()
-    if baskets.oversized is not None:
-        counts = materialize(counts)
-        counts = _added_up(_PAIR, counts, _oversized_pairs(counts, baskets, min_baskets))
-    return counts.where(F.col("count") >= min_baskets)
-
-
-def _candidate_triples(pairs: DataFrame, baskets: _Baskets) -> DataFrame:
-    """The triples whose three pairs are all frequent, as ``rare``, ``middle`` and ``common`` and as a, b and c.
+def _candidate_triples(pairs: DataFrame) -> DataFrame:
+    """The triples whose three pairs are all frequent.
 
     Pairs are followed from the rarer item to the more common one. A best seller is then only ever
     the end of a path, and its many partners are never combined with each other.
     """
-    ends = _by_figure("baskets", _PAIR)
-    rarer, commoner = F.least(*ends)["item"], F.greatest(*ends)["item"]
-    steps = _with_item_figure(pairs, baskets, "baskets", _PAIR).select(rarer, commoner)
-    members = F.sort_array(F.array("rare", "middle", "common"))
-    return (
-        steps.toDF("rare", "middle")
-        .join(steps.toDF("middle", "common"), "middle")
-        .join(steps.toDF("rare", "common"), ["rare", "common"], "left_semi")
-        .withColumns({name: members[position] for position, name in enumerate(_TRIPLE)})
-    )
-
-
-def _frequent_triples(pairs: DataFrame, baskets: _Baskets, min_baskets: int) -> DataFrame:
-    """A candidate is looked for only in the baskets that hold its two rarer members."""
-    candidates = materialize(_candidate_triples(pairs, baskets))
-    holds_rarer_two = F.expr("first = least(rare, middle) AND second = greatest(rare, middle)")
-    counts = (
-        _pairs_within(baskets.ordinary.where(F.size("items") >= 3))
-        .toDF("items", "first", "second")
-        .join(candidates, holds_rarer_two & F.array_contains("items", F.col("common")))
-        .groupBy(*_TRIPLE)
-        .count()
-    )
-    if baskets.oversized is not None:
-        candidates = _with_item_figure(candidates, baskets, "in_oversized", _TRIPLE)
-        counts = _added_up(_TRIPLE, counts, _oversized_support(candidates, _TRIPLE, baskets))
-    return counts.where(F.col("count") >= min_baskets)
+    steps = pairs.select(*_PAIR)
+    paths = steps.join(steps.toDF("second", "third"), "second")
+    return paths.join(steps.toDF("first", "third"), ["first", "third"], "left_semi")
 
 
-def frequent_sets(lines: DataFrame, min_baskets: int, max_lines: int = 512) -> DataFrame:
+def frequent_sets(lines: DataFrame, min_baskets: int) -> DataFrame:
     """The sets of two or three items found together in at least ``min_baskets`` baskets.
 
     ``lines`` has a ``basket`` and an ``item`` and may repeat them. The result has the members ``a``,
     ``b`` and ``c`` in ascending order, ``c`` null for a pair, with ``basket_count`` and ``lift``.
-    ``max_lines`` affects only the speed.
     """
-    baskets = _gather(lines, min_baskets, max_lines)
-    pairs = materialize(_frequent_pairs(baskets, min_baskets))
-    sets = stack([pairs, _frequent_triples(pairs, baskets, min_baskets)])
-    a, b, c = (F.coalesce(F.col(f"{name}_baskets") / baskets.count, F.lit(1.0)) for name in _TRIPLE)
-    lift = F.col("count") / baskets.count / (a * b * c)
-    return _with_item_figure(sets, baskets, "baskets", _TRIPLE).select(
-        *_TRIPLE, F.col("count").alias("basket_count"), lift.alias("lift")
+    held, items, basket_count = _numbered(lines, min_baskets)
+    together = materialize(_baskets_of_candidate_pairs(held, min_baskets))
+    is_frequent = F.col("count") >= min_baskets
+    pairs = materialize(together.groupBy(*_PAIR).count().where(is_frequent))
+    # A triple is looked for only in the baskets that hold its two rarer members.
+    triples = _holding(skew_join(together, _candidate_triples(pairs), _PAIR), held, "third").groupBy(*_TRIPLE).count()
+
+    sets = stack([pairs, triples.where(is_frequent)]).withColumn("rank", F.explode(F.array_compact(F.array(*_TRIPLE))))
+    named = sets.join(items, "rank").groupBy(*_TRIPLE, "count")
+    members, expected_share = F.sort_array(F.collect_list("item")), F.product(F.col("baskets") / basket_count)
+    return named.agg(members.alias("members"), expected_share.alias("expected_share")).select(
+        *[F.get("members", place).alias(name) for place, name in enumerate("abc")],
+        F.col("count").alias("basket_count"),
+        (F.col("count") / basket_count / F.col("expected_share")).alias("lift"),
     )

@@ -9,9 +9,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from restockery.operators import itemsets
 from restockery.operators.components import connected_components
 from restockery.operators.itemsets import frequent_sets
 from restockery.operators.ranking import running_totals
+from restockery.storage import materialize
 from tests.support import bag, rows_of, settings
 
 
@@ -45,9 +47,9 @@ def test_components_of_chains_hubs_and_random_links(spark):
     assert rows_of(found) == bag(*[(node, smallest) for node, smallest in label.items() if node != smallest])
 
 
-@pytest.mark.parametrize(("max_lines", "max_broadcast"), [(0, 999), (6, 999), (6, 0), (1000, 999)])
-def test_frequent_sets_are_exact_however_baskets_are_split(spark, monkeypatch, max_lines, max_broadcast):
-    monkeypatch.setattr("restockery.operators.itemsets._MAX_BROADCAST_HASHES", max_broadcast)
+@pytest.mark.parametrize(("min_baskets", "items_per_task"), [(1, 256), (3, 2), (8, 256)])
+def test_frequent_sets_are_exact_however_baskets_are_split(spark, monkeypatch, min_baskets, items_per_task):
+    monkeypatch.setattr(itemsets, "_ITEMS_PER_TASK", items_per_task)
     rng, items = random.Random(4), [f"I{number:02d}" for number in range(40)]
     weights = [1 / (rank + 1) for rank in rng.sample(range(40), 40)]
     sizes = [rng.choice([1, 2, 3, 4, 5, 6] * 5 + [15, 60]) for _ in range(250)]
@@ -57,11 +59,23 @@ def test_frequent_sets_are_exact_however_baskets_are_split(spark, monkeypatch, m
     for basket, item in lines:
         baskets[basket].add(item)
     counts = Counter(chosen for held in baskets.values() for k in (1, 2, 3) for chosen in combinations(sorted(held), k))
-    expected = {members: count for members, count in counts.items() if len(members) > 1 and count >= 8}
+    expected = {members: count for members, count in counts.items() if len(members) > 1 and count >= min_baskets}
 
-    rows = frequent_sets(spark.createDataFrame(lines, "basket int, item string"), 8, max_lines).collect()
+    rows = frequent_sets(spark.createDataFrame(lines, "basket int, item string"), min_baskets).collect()
     found = {tuple(filter(None, row[:3])): row for row in rows}
     assert len(rows) == len(found) and {members: row.basket_count for members, row in found.items()} == expected
     for members, row in found.items():
         shares = [counts[(item,)] / len(baskets) for item in members]
         assert row.lift == pytest.approx(row.basket_count / len(baskets) / prod(shares))
+
+
+def test_pairs_carry_no_basket_and_a_huge_basket_lists_none(spark, monkeypatch):
+    steps = []
+    monkeypatch.setattr(itemsets, "materialize", lambda rows: steps.append((rows, materialize(rows))) or steps[-1][1])
+    couples = [(basket, 2 * (basket // 3) + side) for basket in range(3000) for side in (0, 1)]
+    lines = spark.createDataFrame(couples + [(-1, item) for item in range(2500)], "basket int, item int")
+    with settings(spark, autoBroadcastJoinThreshold="-1"):
+        found = rows_of(frequent_sets(lines, 4), "a", "b", "c", "basket_count")
+    assert found == bag(*[(item, item + 1, None, 4) for item in range(0, 2000, 2)])
+    assert max(stored.count() for _, stored in steps) <= lines.count()
+    assert not any("collect_" in rows._jdf.queryExecution().toString() for rows, _ in steps)
