@@ -40,12 +40,10 @@ class DemandModel:
     weekday_factors: list[float]
 
     @classmethod
-    def fit(cls, orders: DataFrame, before: date, history_days: int = 28) -> Self:
-        """Learn from the ``history_days`` that end just ``before`` the given day. No other line is read."""
-        window = _days_from(before - timedelta(history_days), history_days)
-        history = storage.materialize(
-            daily_demand(on_days(orders, "order_date", window)).select("sku_id", "order_date", "demand")
-        )
+    def fit(cls, orders: DataFrame, before: date) -> Self:
+        """Learn from all days ``before`` the given one. No later line is read."""
+        earlier = orders.where(F.col("order_date") < before.isoformat())
+        history = storage.materialize(daily_demand(earlier).select("sku_id", "order_date", "demand"))
         trading_days = dict(history.groupBy("order_date").sum("demand").collect())
         typical = [
             median([units for day, units in trading_days.items() if day.weekday() == weekday] or [0])
@@ -69,7 +67,7 @@ class DemandModel:
         return cls(spark.read.schema(schema_of(sku_id=TEXT, level=DOUBLE)).parquet(f"{folder}/levels"), factors)
 
     def predict(self, products: DataFrame, first_day: date, days: int = _WEEK) -> DataFrame:
-        """``forecast_demand`` per product and ``forecast_date``; 0 for a product without recent demand."""
+        """``forecast_demand`` per product and ``forecast_date``; 0 for a product without past demand."""
         forecast = F.coalesce("level", F.lit(0.0)) * _factor_on("forecast_date", self.weekday_factors)
         return (
             products.join(self.levels, "sku_id", "left")

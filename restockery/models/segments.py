@@ -1,18 +1,17 @@
 """Segments of stores with a similar category mix, by k-means."""
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from restockery.operators.frames import no_rows
+from restockery.operators.frames import no_rows, skew_join
+from restockery.operators.ranking import running_totals
 from restockery.schemas import DOUBLE, INT, LONG, TEXT, schema_of
 from restockery.sources.tables import read_tables
 from restockery.storage import materialize
 
-# Each category is a dimension of the model. More than this is not a classification but free text.
-MAX_CATEGORIES = 10_000
 _SEGMENTS = schema_of(store_id=TEXT, units=LONG, segment=INT, distance=DOUBLE)
 
 
@@ -27,20 +26,31 @@ def _category_units(orders: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def _categories(category_units: DataFrame) -> list[str]:
-    found = category_units.select("category").distinct().take(MAX_CATEGORIES + 1)
-    if len(found) > MAX_CATEGORIES:
-        raise ValueError(f"Stores cannot be segmented over more than {MAX_CATEGORIES} categories.")
-    return sorted(row.category for row in found)
-
-
-def _profiles(category_units: DataFrame, categories: list[str]) -> DataFrame:
-    """Each store's ``units`` and their ``shares`` by category, the latter also as the vector ``features``."""
-    stores = category_units.groupBy("store_id").agg(
-        F.sum("units").alias("units"), F.map_from_entries(F.collect_list(F.struct("category", "units"))).alias("mix")
+def _profiles(category_units: DataFrame, dimensions: int) -> DataFrame:
+    """Each store's ``units`` and its ``mix`` of shares by category number, also as the sparse vector ``features``."""
+    numbered = running_totals(category_units.select("category").distinct(), [], [F.asc("category")], number=F.lit(1))
+    parts = F.sort_array(F.collect_list(F.struct((F.col("number") - 1).alias("dimension"), "units")))
+    stores = category_units.join(numbered, "category").groupBy("store_id")
+    stores = stores.agg(F.sum("units").alias("units"), parts.alias("parts"))
+    mix = F.expr("transform(parts, part -> named_struct('dimension', part.dimension, 'share', part.units / units))")
+    # No function makes a sparse vector, but the JSON reader takes one in its stored form.
+    stored_form = f"named_struct('type', 0, 'size', {dimensions:d}, 'indices', mix.dimension, 'values', mix.share)"
+    vector = F.from_json(F.expr(f"to_json(named_struct('vector', {stored_form}))"), schema_of(vector=VectorUDT()))
+    return stores.select("store_id", "units", mix.alias("mix")).withColumn("features", vector["vector"])
+
+
+def _with_distance(assigned: DataFrame) -> DataFrame:
+    """The distance to the segment's mean has a part for the store's own categories and one for those it lacks."""
+    shares = assigned.select("store_id", "units", "segment", F.inline("mix"))
+    sums = shares.groupBy("segment", "dimension").agg(F.sum("share").alias("sum"))
+    means = sums.join(assigned.groupBy("segment").count(), "segment").withColumn("mean", F.expr("sum / count"))
+    extent = F.struct(F.count("*").alias("categories"), F.expr("sum(mean * mean)").alias("squares"))
+    stores = shares.join(means, ["segment", "dimension"]).groupBy("store_id", "units", "segment")
+    stores = stores.agg(F.expr("sum((share - mean) * (share - mean))").alias("own"), extent.alias("held"))
+    lacking = F.expr("IF(held.categories = whole.categories, 0, greatest(whole.squares - held.squares, 0))")
+    return skew_join(stores, means.groupBy("segment").agg(extent.alias("whole")), "segment").select(
+        "store_id", "units", "segment", F.sqrt(F.col("own") + lacking).alias("distance")
     )
-    shares = F.transform(F.lit(categories), lambda name: F.coalesce(F.col("mix")[name], F.lit(0)) / F.col("units"))
-    return stores.select("store_id", "units", shares.alias("shares")).withColumn("features", array_to_vector("shares"))
 
 
 def _fit(profiles: DataFrame, segments: int, attempts: int) -> KMeansModel:
@@ -65,18 +75,12 @@ def segment_stores(orders: DataFrame, products: DataFrame, segments: int = 4, at
     There are fewer segments only if there are fewer different profiles. Every store weighs the same.
     """
     category_units = materialize(_category_units(orders, products))
-    categories = _categories(category_units)
-    if not categories:
+    dimensions = category_units.select("category").distinct().count()
+    if not dimensions:
         return no_rows(orders.sparkSession, _SEGMENTS)
-    profiles = materialize(_profiles(category_units, categories))
+    profiles = materialize(_profiles(category_units, dimensions))
     assigned = _fit(profiles, segments, attempts).transform(profiles).withColumnRenamed("prediction", "segment")
-
-    means = assigned.groupBy("segment").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("mean"))
-    squares = F.zip_with("shares", "mean", lambda share, mean: (share - mean) * (share - mean))
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square))
-    # `means` has one row per segment, of at most MAX_CATEGORIES numbers.
-    with_means = assigned.join(F.broadcast(means), "segment")
-    return with_means.select("store_id", "units", "segment", distance.alias("distance"))
+    return _with_distance(materialize(assigned.drop("features")))
 
 
 def store_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -95,3 +95,22 @@ def test_fewer_stores_than_segments_that_all_sell_every_category(spark, tmp_path
     lines = [line(sku, 9 if sku == store else 1, store=store) for store in "ABC" for sku in "ABCD"]
     folder = data_folder(tmp_path, orders_raw=lines, products=[product(sku, category=sku) for sku in "ABCD"])
     assert sorted(row.segment for row in store_segments(spark, folder).collect()) == [0, 1, 2]
+
+
+def test_segments_have_no_limit_on_categories(spark, tmp_path):
+    skus = [f"K{number}" for number in range(10_001)]
+    ranges = {"even": skus[::2], "even twin": skus[2::2], "X": ["K1"], "Y": ["K3"], "Z": ["K5"], "all": skus}
+    lines = [line(sku, store=store) for store, sold in ranges.items() for sku in sold]
+    folder = data_folder(tmp_path, orders_raw=lines, products=[product(sku, category=sku) for sku in skus])
+    found = {row.store_id: row for row in store_segments(spark, folder).collect()}
+    wide = ["even", "even twin", "all"]
+    assert len({row.segment for row in found.values()}) == 4 and len({found[store].segment for store in wide}) == 1
+    shares = np.array([np.isin(skus, ranges[store]) / len(ranges[store]) for store in wide])
+    expected = np.linalg.norm(shares - shares.mean(axis=0), axis=1)
+    assert [found[store].distance for store in wide] == pytest.approx(expected)
+
+
+def test_forecast_learns_from_history_of_any_age(spark, tmp_path):
+    lines = [line("A", 12, str(date(2025, 3, 1) + timedelta(day))) for day in range(7)]
+    week = demand_forecast(spark, data_folder(tmp_path, orders_raw=lines, products=[product("A")]))
+    assert [row.forecast_demand for row in week.collect()] == [12] * 7
