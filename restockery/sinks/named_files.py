@@ -7,6 +7,7 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,30 +19,39 @@ from restockery.functions.aggregates import total
 def write_named_files(pieces: DataFrame, folder: str) -> int:
     """Write the ``text`` of each ``file_path``'s rows, in ``position`` order, below ``folder``. Returns the file count.
 
-    Executors stream the sorted pieces into the files, so no file is ever held in memory. A file is
-    written under a hidden name and then moved into place: a retried task or a rerun replaces it
-    whole, and nobody picks up half of one.
+    All tasks share the sorting and join their rows into chunks of at most one Arrow batch, so a very
+    long file leaves its own task nothing but to write those chunks in turn. A file is written under a
+    hidden name and then moved into place: a retried task or a rerun replaces it whole, and nobody picks
+    up half of one.
     """
     root_uri = re.sub(r"\As3[an]:", "s3:", storage.as_uri(pieces.sparkSession, folder))
 
-    # Defined in here so that it travels with the task, and executors need not have this package installed.
+    # Both are defined in here so that they travel with the task, and executors need not have this package installed.
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bounds = pa.concat_arrays([pa.array([0], pa.int32()), pc.run_end_encode(batch["file_path"]).run_ends])
+            texts = pc.binary_join(pa.ListArray.from_arrays(bounds, batch["text"]), pa.scalar(b"", batch["text"].type))
+            yield batch.take(bounds[:-1]).set_column(2, "text", texts)
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = FileSystem.from_uri(root_uri)
-        rows = (row for batch in batches for row in zip(batch["file_path"].to_pylist(), batch["text"].to_pylist()))
+        chunks = (chunk for batch in batches for chunk in zip(batch["file_path"].to_pylist(), batch["text"]))
         written = 0
-        for file_path, texts in groupby(rows, key=itemgetter(0)):
+        for file_path, texts in groupby(chunks, key=itemgetter(0)):
             parent = f"{root}/{file_path}".rpartition("/")[0]
             draft = f"{parent}/.draft-{uuid.uuid4().hex}"
             files.create_dir(parent)
-            with files.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
+            with files.open_output_stream(draft, compression=None) as stream:
                 for _, text in texts:
-                    stream.write(text)
+                    stream.write(text.as_buffer())
             files.move(draft, f"{root}/{file_path}")
             written += 1
         yield pa.record_batch({"written": pa.array([written], pa.int64())})
 
+    place = ["file_path", "position"]
+    rows = pieces.select(*place, F.col("text").cast("binary"))
+    joined = rows.repartitionByRange(*place).sortWithinPartitions(*place).mapInArrow(join, rows.schema)
     # The cost is per file and not per byte, so small partitions must not be merged into a few tasks.
     writers = pieces.sparkSession.sparkContext.defaultParallelism
-    in_order = pieces.repartition(writers, "file_path").sortWithinPartitions("file_path", "position")
-    counts = in_order.select("file_path", F.col("text").cast("binary")).mapInArrow(write, "written long")
+    counts = joined.repartition(writers, "file_path").sortWithinPartitions(*place).mapInArrow(write, "written long")
     return counts.agg(total("written")).first()[0]

@@ -12,7 +12,6 @@ from restockery import storage
 from restockery.functions.csv_text import csv_record
 from restockery.functions.text import time_literal
 from restockery.operators.frames import stack
-from restockery.operators.ranking import running_totals
 from restockery.plans.inputs import PlanningInputs
 from restockery.plans.replenishment import ORDER_LINE_COLUMNS, build_plan, order_lines
 from restockery.plans.steps import with_explanation
@@ -50,7 +49,7 @@ _JSON_ITEM = schema_of(
 def addressed_headers(lines: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
     """The purchase order headers with ``last_sku`` and with ``file_stem``, their files' path less the extension.
 
-    An order that is among the ``earlier`` lines but has none left gets a header without items.
+    An order that is among the ``earlier`` ones but has no line left gets a header without items.
 
     A ``/`` in an id becomes ``_``, so ``A/B`` and ``A_B`` claim the same name. The first keeps it,
     and any other gets that name in a subfolder of its own, so that no order overwrites another.
@@ -93,7 +92,7 @@ def json_pieces(lines: DataFrame, headers: DataFrame, run_at: datetime) -> DataF
 def issue_purchase_orders(lines: DataFrame, folder: str, run_at: datetime, earlier: DataFrame | None = None) -> int:
     """Write both files of every supplier and day in ``lines``, over those of the same name, and return their count.
 
-    ``earlier`` are the lines issued for these days before. A supplier who no longer has any gets an
+    ``earlier`` are the days and suppliers issued before. One that no longer has any line gets an
     order without items, so that no file goes on asking for goods that are not wanted.
     """
     headers = addressed_headers(lines, earlier)
@@ -145,11 +144,11 @@ def write_supplier_csv(
 ) -> DataFrame:
     """Write a day's CSV purchase orders, by default to a scratch folder, and return the records written."""
     lines = _lines_of_day(spark, data_dir, run_date)
-    records = running_totals(csv_pieces(lines, addressed_headers(lines)), _ORDER, [F.asc("position")], number=F.lit(1))
+    records = csv_pieces(lines, addressed_headers(lines))
     write_named_files(records, folder or storage.scratch_folder(spark, "csv-orders"))
     return records.select(
         "supplier_id",
-        F.col("number").cast("int").alias("record_no"),
+        F.row_number().over(Window.partitionBy("file_path").orderBy("position")).alias("record_no"),
         F.substring_index("file_path", "/", -1).alias("file_name"),
         F.left("text", F.length("text") - 2).alias("record_text"),
     )

@@ -6,8 +6,9 @@ from datetime import datetime
 from decimal import Decimal
 
 from restockery.plans.replenishment import replenishment_orders
+from restockery.sinks.named_files import write_named_files
 from restockery.sinks.purchase_orders import issue_purchase_orders, write_supplier_csv, write_supplier_json
-from tests.support import count, data_folder, line, link, product, sourced, supplier
+from tests.support import count, data_folder, line, link, product, settings, sourced, supplier
 
 RUN_AT = datetime(2025, 12, 3, 1, 2, 3, 4)
 
@@ -77,3 +78,13 @@ def test_no_lines_no_files(spark, empty_dir, tmp_path):
     assert write_supplier_json(spark, empty_dir, folder=str(tmp_path)).isEmpty()
     assert write_supplier_csv(spark, empty_dir, folder=str(tmp_path)).isEmpty()
     assert not list(tmp_path.iterdir())
+
+
+def test_a_very_long_file_is_joined_by_many_tasks_and_stays_in_order(spark, tmp_path):
+    pieces = spark.range(60_000, numPartitions=5).selectExpr(
+        "if(id % 3 = 0, concat('small', id % 20), 'long') AS file_path", "-id AS position", "concat(id, 'é') AS text"
+    )
+    with settings(spark, adaptive__coalescePartitions__enabled="false", execution__arrow__maxRecordsPerBatch="700"):
+        assert write_named_files(pieces, str(tmp_path)) == 21
+    expected = "".join(f"{number}é" for number in range(59_999, 0, -1) if number % 3)
+    assert (tmp_path / "long").read_text("utf-8") == expected
