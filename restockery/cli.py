@@ -1,37 +1,41 @@
 """Command line for the batch jobs. The exit status is 1 when a job or a check fails, so a scheduler can react."""
 
 import argparse
+import csv
 import json
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from restockery.jobs.backfill import backfill
-from restockery.jobs.daily import DayFailed, Mode, run_day
+from restockery.jobs.daily import DayFailed, Mode, load_and_run_day, run_day
 from restockery.jobs.ingest import NothingLanded, land_stock, upload_orders
 from restockery.jobs.late_files import apply_late_files
 from restockery.jobs.master import load_master, merge_products
+from restockery.jobs.receiving import Receiving, receive_goods
 from restockery.quality.deliveries import count_files, shifted_lines
 from restockery.quality.exceptions import log_exceptions
 from restockery.quality.outputs import BrokenResults, check_results
 from restockery.reports.profiles import profile_lake
 from restockery.session import build_session
 from restockery.sinks.results import Results
-from restockery.sources.catalog import describe_schema, register_raw_tables
+from restockery.sources.catalog import describe_schema
 from restockery.sources.lake import Deliveries, Lake
+from restockery.sources.master import MasterCsv, MasterSource, MasterTables
+from restockery.sources.master_jdbc import MasterDatabase
 from restockery.sources.order_files import parse_order_files
-
-_ROWS_SHOWN = 400
+from restockery.sources.raw_tables import register_raw_tables
 
 _OPTIONS = {
     "data": dict(required=True, help="folder of the input tables"),
     "lake": dict(required=True, help="folder that deliveries are landed in"),
     "results": dict(required=True, help="folder of the result tables and purchase orders"),
     "inbox": dict(help="folder with orders/ and stock/ trees of delivered files (default: the tables in --data)"),
-    "output": dict(required=True, help="new folder for the master tables"),
+    "output": dict(required=True, help="folder for the new master tables"),
+    "master": dict(help="master data: a folder of tables, csv:FOLDER or a jdbc: URL (default: the tables in --data)"),
     "raw": dict(required=True, help="folder with orders/, stock/ and master/"),
     "schema": dict(default="purchasing", help="catalog schema (default: %(default)s)"),
     "date": dict(type=date.fromisoformat, help="business day (default: today)"),
@@ -44,7 +48,20 @@ _OPTIONS = {
 
 
 def _show(rows: DataFrame) -> None:
-    rows.orderBy(*rows.columns).show(_ROWS_SHOWN, truncate=False)
+    """Print every row of a report as CSV, fetching one partition at a time."""
+    writer = csv.writer(sys.stdout, lineterminator="\n")
+    writer.writerow(rows.columns)
+    writer.writerows(rows.orderBy(*rows.columns).toLocalIterator())
+
+
+def _master(place: str) -> MasterSource:
+    if place.startswith("jdbc:"):
+        return MasterDatabase(place)
+    return MasterCsv(place.removeprefix("csv:")) if place.startswith("csv:") else MasterTables(place)
+
+
+def _lake(spark: SparkSession, args: argparse.Namespace) -> Lake:
+    return Lake(spark, args.data, args.lake, master=_master(args.master or args.data))
 
 
 def _deliveries(spark: SparkSession, args: argparse.Namespace) -> Deliveries:
@@ -55,7 +72,7 @@ def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land a day's files, plan it, issue the purchase orders and store the results."""
     day = args.date or date.today()
     deliveries = Deliveries.from_inbox(spark, args.inbox, day) if args.inbox else None
-    report = run_day(Lake(spark, args.data, args.lake), Results(spark, args.results), day, args.mode, deliveries)
+    report = run_day(_lake(spark, args), Results(spark, args.results), day, args.mode, deliveries)
     print(json.dumps(asdict(report), default=str))
 
 
@@ -76,13 +93,13 @@ def _check_files(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fill the result tables for a range of days, going on where an earlier backfill stopped."""
-    inputs = Lake(spark, args.data, args.lake).planning_inputs()
+    inputs = _lake(spark, args).planning_inputs()
     _show(backfill(inputs, Results(spark, args.results), args.first, args.last, retry_failed=args.retry_failed))
 
 
 def _late_files(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land late files and correct the stored results of their days."""
-    lake, through = Lake(spark, args.data, args.lake), args.through or date.today() - timedelta(1)
+    lake, through = _lake(spark, args), args.through or date.today() - timedelta(1)
     changes = apply_late_files(lake, Results(spark, args.results), _deliveries(spark, args), through)
     _show(changes.groupBy("order_date", "change_type").count())
 
@@ -90,7 +107,7 @@ def _late_files(spark: SparkSession, args: argparse.Namespace) -> None:
 def _exceptions(spark: SparkSession, args: argparse.Namespace) -> None:
     """Log a day's planning problems."""
     days, results = [args.date or date.today()], Results(spark, args.results)
-    log_exceptions(Lake(spark, args.data, args.lake).planning_inputs(), results, days)
+    log_exceptions(_lake(spark, args).planning_inputs(days), results, days)
     _show(results.exceptions.read(days).groupBy("severity", "exception_type").count())
 
 
@@ -105,7 +122,27 @@ def _check_results(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _load_master(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append the product, supplier and link feeds to the master tables."""
-    _show(load_master(spark, args.data, args.output).groupBy("table_name", "verdict").count())
+    verdicts = load_master(spark, args.data, args.output, source=_master(args.master or args.data))
+    _show(verdicts.groupBy("table_name", "verdict").count())
+
+
+def _load_and_plan(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load the master feeds, then process a day from the master so stored."""
+    lake, results = _lake(spark, args), Results(spark, args.results)
+    report = load_and_run_day(lake, results, args.output, args.date or date.today(), datetime.now())
+    print(json.dumps(asdict(report), default=str))
+
+
+def _receive(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Post the goods receipts up to a day against the purchase lines."""
+    _show(receive_goods(spark, args.data, args.date or date.today(), args.results).groupBy("status", "overdue").count())
+    _show(Receiving(spark, args.results).quarantine.read().groupBy("reason").count())
+
+
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Make the order, audit and exception tables readable by name in SQL."""
+    Results(spark, args.results).publish(args.schema)
+    _show(describe_schema(spark, args.schema).drop("probe_count"))
 
 
 def _merge_products(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -133,14 +170,17 @@ def _parser() -> argparse.ArgumentParser:
         for option in options:
             job.add_argument(f"--{option}", **_OPTIONS[option])
 
-    add("daily", _daily, "data", "lake", "results", "inbox", "date", "mode")
+    add("daily", _daily, "data", "master", "lake", "results", "inbox", "date", "mode")
     add("ingest", _ingest, "data", "lake", "inbox")
     add("check-files", _check_files, "data", "inbox")
-    add("backfill", _backfill, "data", "lake", "results", "first", "last", "retry-failed")
-    add("late-files", _late_files, "data", "lake", "results", "inbox", "through")
-    add("exceptions", _exceptions, "data", "lake", "results", "date")
+    add("backfill", _backfill, "data", "master", "lake", "results", "first", "last", "retry-failed")
+    add("late-files", _late_files, "data", "master", "lake", "results", "inbox", "through")
+    add("exceptions", _exceptions, "data", "master", "lake", "results", "date")
     add("check-results", _check_results, "results")
-    add("load-master", _load_master, "data", "output")
+    add("publish", _publish, "results", "schema")
+    add("receive", _receive, "data", "results", "date")
+    add("load-master", _load_master, "data", "master", "output")
+    add("load-and-plan", _load_and_plan, "data", "master", "output", "lake", "results", "date")
     add("merge-products", _merge_products, "data", "output")
     add("register-tables", _register_tables, "raw", "schema")
     add("profile", _profile, "data")
@@ -152,7 +192,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     try:
         args.run(build_session(), args)
-    except (DayFailed, NothingLanded, BrokenResults, FileNotFoundError) as failure:
+    except (DayFailed, NothingLanded, BrokenResults, FileExistsError, FileNotFoundError) as failure:
         print(failure, file=sys.stderr)
         return 1
     return 0

@@ -5,7 +5,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from restockery.jobs.processing import Volume, lake_volumes, process_days, unplanned_days
+from restockery.jobs.processing import Failures, Volume, lake_volumes, process_days, unplanned_days
 from restockery.operators.frames import on_days
 from restockery.plans.inputs import PlanningInputs
 from restockery.policy import DEFAULT_POLICY, Policy
@@ -39,11 +39,12 @@ def backfill(
 
     Days are planned together in steps of about ``lines_per_step`` order lines, so small days share
     one pass and a huge day gets its own. Each step records its outcomes, and a restart goes on from
-    there. Failed days count as finished unless ``retry_failed`` is set. No files go to suppliers.
+    there. Failed days count as finished unless ``retry_failed`` is set, and lose whatever an earlier
+    run had stored. Suppliers get files only for days that they have had files for.
     """
     volumes = {day: volume for day, volume in lake_volumes(inputs.between(first, last)).items() if volume.lake_lines}
     for step in _steps(unplanned_days(results, volumes, retry_failed), lines_per_step):
-        process_days(inputs, results, step, datetime.now(), issue_files=False, policy=policy)
+        process_days(inputs, results, step, datetime.now(), Failures.EMPTY, policy=policy)
     return on_days(results.day_outcomes.read(), "run_date", volumes)
 
 

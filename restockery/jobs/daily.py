@@ -5,12 +5,17 @@ from datetime import date, datetime
 from enum import StrEnum
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from restockery.functions.text import time_literal
 from restockery.jobs.ingest import land_deliveries
-from restockery.jobs.processing import DayReport, Outcome, Volume, lake_volumes, process_days, report_frame
+from restockery.jobs.master import load_master
+from restockery.jobs.processing import DayReport, Failures, Outcome, Volume, lake_volumes, process_days, report_frame
+from restockery.plans.replenishment import build_plan, order_lines
 from restockery.policy import DEFAULT_POLICY, Policy
 from restockery.sinks.results import Results
 from restockery.sources.lake import Deliveries, Lake
+from restockery.sources.master import MasterSource, MasterTables
 from restockery.storage import scratch_folder
 
 log = logging.getLogger(__name__)
@@ -50,18 +55,30 @@ def run_day(
         deliveries = deliveries or Deliveries.load(lake.spark, lake.data_dir)
         land_deliveries(lake, deliveries.between(run_date, run_date))
 
-    inputs = lake.planning_inputs().on_days([run_date])
+    inputs = lake.planning_inputs([run_date])
     volume = lake_volumes(inputs).get(run_date, Volume())
     if mode == Mode.UPLOAD_ONLY:
         report = DayReport(run_date, Outcome.UPLOADED if volume.lake_lines else Outcome.NO_FILES, *volume)
     else:
-        run_at = run_at or datetime.now()
-        (report,) = process_days(inputs, results, {run_date: volume}, run_at, issue_files=True, policy=policy)
+        volumes, run_at = {run_date: volume}, run_at or datetime.now()
+        (report,) = process_days(inputs, results, volumes, run_at, Failures.KEEP, issue_files=True, policy=policy)
     if report.outcome.failed:
         raise DayFailed(report)
     return report
 
 
+def load_and_run_day(
+    lake: Lake, results: Results, master_dir: str, run_date: date, run_at: datetime, policy: Policy = DEFAULT_POLICY
+) -> DayReport:
+    """Append the waiting feeds to the lake's master, store that in ``master_dir``, and process the day from there.
+
+    Raises ``DayFailed`` like ``run_day``. The lake's own master is only read, so a rerun loads nothing twice.
+    """
+    load_master(lake.spark, lake.data_dir, master_dir, run_at, lake.master)
+    loaded = Lake(lake.spark, lake.data_dir, lake.root, lake.schema_name, MasterTables(master_dir))
+    return run_day(loaded, results, run_date, Mode.PROCESS_ONLY, run_at=run_at, policy=policy)
+
+
 def _rehearse(spark: SparkSession, data_dir: str, run_date: date, mode: Mode) -> tuple[DayReport, Results]:
     """Run a day against a scratch lake and scratch results, and hand back the report even if the day fails."""
     root = scratch_folder(spark, "daily")
@@ -89,3 +106,24 @@ def process_day(spark: SparkSession, data_dir: str, run_date: date = date(2025,
     )
     audit = results.demand_calculations.read([run_date]).drop("calculated_at")
     return audit.join(lines, ["calculation_date", "sku_id"], "left")
+
+
+def plan_from_master_source(
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = date(2025, 12, 2),
+    run_at: datetime = datetime(2025, 12, 3, 1),
+    source: MasterSource | None = None,
+    work_dir: str | None = None,
+) -> DataFrame:
+    """``load_and_run_day`` in ``work_dir``, by default a scratch folder: the planned lines, even if the day fails."""
+    root = work_dir or scratch_folder(spark, "daily")
+    lake, results = Lake(spark, data_dir, f"{root}/lake", master=source), Results(spark, f"{root}/results")
+    try:
+        report = load_and_run_day(lake, results, f"{root}/master", run_date, run_at)
+    except DayFailed as failure:
+        log.error("%s", failure)
+        report = failure.report
+    inputs = Lake(spark, data_dir, lake.root, master=MasterTables(f"{root}/master")).planning_inputs([run_date])
+    stamps = {"calculated_at": time_literal(run_at), "outcome": F.lit(report.outcome.value)}
+    return order_lines(build_plan(inputs)).withColumns(stamps)

@@ -2,19 +2,20 @@
 
 The lake itself says what has been landed; there is no ledger that a stop could leave out of step.
 An order file lands whole, inside one data file, and is skipped once its day and store are present.
-A stock line lands with its file and line number, and is skipped once those are present.
+A stock file is a snapshot: sent again, it takes the place of what it said before.
 """
 
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from restockery.functions.aggregates import total
 from restockery.functions.csv_text import is_csv_record
-from restockery.operators.frames import days_in, on_days, with_column_once
-from restockery.schemas import STOCK_RAW
+from restockery.functions.text import plain_int
+from restockery.operators.frames import conform, days_in, on_days, with_column_once
+from restockery.schemas import LANDED_STOCK, STOCK_RAW
 from restockery.session import side_by_side
 from restockery.sources.lake import Deliveries, Lake
 from restockery.sources.order_files import explode_records, is_array_layout, parse_records, store_files
@@ -39,8 +40,8 @@ class NothingLanded(RuntimeError):
         self.report = report
 
 
-def _lines_per_store_day(orders: DataFrame, days: list[date]) -> DataFrame:
-    counts = on_days(orders, "order_date", days).groupBy(*_STORE_DAY).agg(F.count("*").alias("lake_lines"))
+def _lines_per_store_day(orders: DataFrame) -> DataFrame:
+    counts = orders.groupBy(*_STORE_DAY).agg(F.count("*").alias("lake_lines"))
     return counts.withColumn("order_date", F.col("order_date").try_cast("date"))
 
 
@@ -56,20 +57,24 @@ def _assess_order_files(files: DataFrame, present: DataFrame) -> DataFrame:
         .when(F.size(records) == 0, "EMPTY")
         .otherwise("LANDED")
     )
-    rejected = F.col("status") == "REJECTED"
+    rejected, landed = F.col("status") == "REJECTED", F.col("status") == "LANDED"
+    zero = F.lit(0).cast("long")
+    units = F.aggregate(records, zero, lambda units, record: units + F.coalesce(plain_int(record["quantity"]), zero))
     reason = F.when(is_array_layout(content), "BROKEN_ARRAY").otherwise("BROKEN_LINE")
     return parsed.withColumn("status", status).select(
         *_STORE_DAY,
         "file_path",
         "status",
-        F.when(F.col("status") == "LANDED", records).alias("records"),
+        F.when(landed, F.size(records)).otherwise(zero).alias("line_count"),
+        F.when(landed, units).otherwise(zero).alias("units"),
+        F.when(landed, records).alias("records"),
         F.when(rejected, reason).alias("reason"),
         F.when(rejected, content).alias("content"),
     )
 
 
 def _verify_landing(report: DataFrame, lake: Lake, days: list[date]) -> None:
-    stored = _lines_per_store_day(lake.landed_orders.read(), days)
+    stored = _lines_per_store_day(lake.landed_orders.read(days))
     landed = report.where(F.col("status") == "LANDED").join(stored, _STORE_DAY, "left")
     wrong = landed.where(~F.col("line_count").eqNullSafe(F.col("lake_lines"))).count()
     if wrong:
@@ -85,7 +90,7 @@ def land_orders(lake: Lake, order_files: DataFrame) -> DataFrame:
     files = store_files(order_files)
     days = days_in(files, "order_date")
     # Written down before the lake changes: recomputed later, every landed file would look PRESENT.
-    assessed = materialize(_assess_order_files(files, _lines_per_store_day(lake.orders(), days)))
+    assessed = materialize(_assess_order_files(files, _lines_per_store_day(lake.orders(days))))
 
     rejected = assessed.where(F.col("status") == "REJECTED").withColumns(
         {"folder_date": F.col("order_date"), "content_hash": F.sha2("content", 256)}
@@ -97,10 +102,9 @@ def land_orders(lake: Lake, order_files: DataFrame) -> DataFrame:
         lambda: lake.rejected_files.append_new(rejected, key=["file_path", "content_hash"]),
     )
 
-    added = lines.groupBy(*_STORE_DAY).agg(F.count("*").alias("line_count"), total("quantity").alias("units"))
-    report = assessed.select(*_STORE_DAY, "status").join(added, _STORE_DAY, "left").fillna(0)
+    report = assessed.select(*_STORE_DAY, "status", "line_count", "units")
     _verify_landing(report, lake, days)
-    lake.publish(lake.landed_orders)
+    lake.publish_orders(days)
     return report
 
 
@@ -119,12 +123,38 @@ def _warehouse_files(stock_lines: DataFrame) -> DataFrame:
     return with_column_once(files, "folder_date", snapshot_day(F.col("file_path"))).dropna(subset="folder_date")
 
 
+def _stock_totals(lands: Column) -> list[Column]:
+    return [
+        F.count_if(lands).alias("landed_rows"),
+        total(F.when(lands, F.col("available_stock"))).alias("total_available"),
+        total(F.when(lands, F.col("reserved_stock"))).alias("total_reserved"),
+    ]
+
+
+def _store_snapshots(lake: Lake, accepted: DataFrame, rows: DataFrame, days: list[date]) -> None:
+    """Make ``rows`` all that the lake holds of the ``accepted`` files. A day on which nothing differs is left alone."""
+    stored = lake.landed_stock.read(days)
+    if lake.landed_stock.stamps().keys() & days:
+        earlier = conform(stored.join(accepted, "file_path", "left_semi"), LANDED_STOCK)
+        days = days_in(rows.union(earlier).groupBy(*rows.columns).count().where("count = 1"), "snapshot_date")
+    if days:
+        current = stored.join(accepted, "file_path", "left_anti").unionByName(rows)
+        lake.landed_stock.replace(on_days(current, "snapshot_date", days), days)
+
+
+def _verify_snapshots(report: DataFrame, lake: Lake, days: list[date]) -> None:
+    stored = lake.landed_stock.read(days).groupBy("file_path").agg(*_stock_totals(F.lit(True)))
+    if wrong := report.where("landed_rows > 0").join(stored, stored.columns, "left_anti").count():
+        raise LandingError(f"{wrong} files in {lake.landed_stock.path} differ from those delivered.")
+
+
 def land_stock(lake: Lake, stock_lines: DataFrame) -> DataFrame:
     """Land the sound lines of stock files with the right header, and quarantine all other data lines.
 
     Returns one row per file at a regular path with its status, LANDED or REJECTED, its line counts
     and its stock totals. Files are few and long, so lines are never grouped by file: each is assessed
-    where it is read, against the small table of file verdicts.
+    where it is read, against the small table of file verdicts. A corrected file replaces the rows of
+    the earlier one at its path, unless it is rejected.
     """
     files = materialize(_warehouse_files(stock_lines))
     reason = (
@@ -139,22 +169,21 @@ def land_stock(lake: Lake, stock_lines: DataFrame) -> DataFrame:
         .withColumn("line_text", F.when(~sound, F.col("line_text")))
     )
 
-    origin = ["file_path", "line_no"]
+    accepted = files.where("header_ok")
+    days = days_in(accepted, "folder_date")
     side_by_side(
         lake.spark,
-        lambda: lake.landed_stock.append_new(assessed.where(sound), origin),
-        lambda: lake.quarantined_lines.append_new(assessed.where(~sound), origin),
+        lambda: _store_snapshots(lake, accepted, conform(assessed.where(sound), LANDED_STOCK), days),
+        lambda: lake.quarantined_lines.append_new(assessed.where(~sound), ["file_path", "line_no", "line_text"]),
     )
-    lake.publish(lake.landed_stock)
 
-    tallies = assessed.groupBy("file_path").agg(
-        F.count_if(sound).alias("landed_rows"),
-        F.count_if(~sound).alias("quarantined_rows"),
-        total(F.when(sound, F.col("available_stock"))).alias("total_available"),
-        total(F.when(sound, F.col("reserved_stock"))).alias("total_reserved"),
-    )
+    landed_rows, *sums = _stock_totals(sound)
+    tallies = assessed.groupBy("file_path").agg(landed_rows, F.count_if(~sound).alias("quarantined_rows"), *sums)
     status = F.when(F.col("header_ok"), "LANDED").otherwise("REJECTED")
-    return files.select("file_path", status.alias("status")).join(tallies, "file_path", "left").fillna(0)
+    report = files.select("file_path", status.alias("status")).join(tallies, "file_path", "left").fillna(0)
+    _verify_snapshots(report, lake, days)
+    lake.publish_stock()
+    return report
 
 
 def land_deliveries(lake: Lake, deliveries: Deliveries) -> None:

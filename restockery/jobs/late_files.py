@@ -7,13 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from restockery.jobs.ingest import land_deliveries
-from restockery.jobs.processing import Volume, assess_days, lake_volumes, record_outcomes, store_days, unplanned_days
+from restockery.jobs.processing import Failures, Volume, lake_volumes, process_days, unplanned_days
 from restockery.plans.inputs import PlanningInputs
-from restockery.plans.replenishment import build_plan
 from restockery.policy import DEFAULT_POLICY, Policy
 from restockery.sinks.results import Results
 from restockery.sources.lake import Deliveries, Lake
-from restockery.storage import materialize, scratch_scope
 
 
 def restate_days(
@@ -21,13 +19,10 @@ def restate_days(
 ) -> None:
     """Make the stored orders and audit of the days in ``volumes`` equal to a fresh plan.
 
-    Nothing is sent to suppliers, so nothing holds a day back: unpriced lines are stored, and a day
-    whose demand has gone is emptied.
+    Nothing holds a day back: unpriced lines are stored and a day whose demand has gone is emptied,
+    though both are recorded as the failures they are. Files that suppliers already have are corrected.
     """
-    with scratch_scope():
-        plan = materialize(build_plan(inputs.on_days(volumes), policy))
-        store_days(results, plan, volumes, datetime.now())
-        record_outcomes(results, assess_days(plan, inputs, volumes, require_prices=False))
+    process_days(inputs, results, volumes, datetime.now(), Failures.STORE, policy=policy)
 
 
 def order_changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -49,13 +44,26 @@ def order_changes(before: DataFrame, after: DataFrame) -> DataFrame:
 def apply_late_files(
     lake: Lake, results: Results, deliveries: Deliveries, through: date, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Land the files for days up to ``through``, plan the days that grew again, and return the changed lines."""
-    land_deliveries(lake, deliveries.between(last=through))
-    inputs = lake.planning_inputs()
-    landed_days = {day for day in lake.landed_orders.days() + lake.landed_stock.days() if day <= through}
-    days = unplanned_days(results, lake_volumes(inputs.on_days(landed_days)))
+    """Land the files for days up to ``through``, plan the days that changed again, and return the changed lines.
+
+    Only the days of these files are read. They are noted before anything lands, together with the state of
+    their stock, so that a run after a stop takes them up even if it is given other files.
+    """
+    late = deliveries.between(last=through)
+    (version, unfinished), stamps = results.late_days.latest(), lake.landed_stock.stamps()
+    noted = {day.isoformat(): stamps.get(day) for day in late.days()} | unfinished
+    results.late_days.write(version + 1, noted)
+    land_deliveries(lake, late)
+
+    # A corrected stock file may leave the number of rows as it was.
+    touched, stamps = [date.fromisoformat(day) for day in noted], lake.landed_stock.stamps()
+    recounted = [day for day in touched if stamps.get(day) != noted[day.isoformat()]]
+    landed = {*lake.landed_orders.days(touched), *(stamps.keys() & touched), *recounted}
+    volumes = lake_volumes(lake.planning_inputs(landed))
+    days = unplanned_days(results, volumes) | {day: volumes.get(day, Volume()) for day in recounted}
 
     before = results.supplier_orders.read(days)
     if days:
-        restate_days(inputs, results, days, policy)
+        restate_days(lake.planning_inputs(days), results, days, policy)
+    results.late_days.write(version + 2, {})
     return order_changes(before, results.supplier_orders.read(days))

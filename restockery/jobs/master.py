@@ -1,9 +1,10 @@
 """Loading feeds into the master tables, under the constraints that a database would enforce.
 
-Both jobs read the master from one data folder and write the new one to another. A stopped job thus
-leaves the old master as it was, and a finished one gives tables that the next job can read.
+Both jobs read the master from one place and write the new one to another folder. They prepare all tables
+there under a hidden name and move them into place last, so either job can be stopped and run again.
 """
 
+import uuid
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import partial
@@ -11,12 +12,14 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from restockery import storage
 from restockery.functions.text import time_literal
-from restockery.operators.frames import conform, skew_join, stack
+from restockery.operators.frames import conform, no_rows, skew_join, stack
 from restockery.operators.ranking import running_totals
 from restockery.quality.master import too_long, with_orphan_flag
-from restockery.schemas import INPUT_TABLES, MASTER_TABLES, SUPPLIERS_WITH_CONTACT
+from restockery.schemas import INPUT_TABLES, MASTER_TABLES, STORED_MASTER
 from restockery.session import side_by_side
+from restockery.sources.master import MasterSource, MasterTables
 from restockery.sources.tables import read_table, read_tables, table_path
 from restockery.storage import materialize, scratch_folder
 
@@ -66,18 +69,47 @@ def _new_links(assessed: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def _write_tables(spark: SparkSession, output_dir: str, tables: Mapping[str, DataFrame]) -> None:
-    writes = [partial(rows.write.parquet, table_path(output_dir, name)) for name, rows in tables.items()]
-    side_by_side(spark, *writes)
+    """Write all tables, then put them in place. What an earlier run had put there is kept in ``_superseded``."""
+    run = f"{datetime.now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    staged, superseded = f"{output_dir}/_staged/{run}", f"{output_dir}/_superseded/{run}"
+    side_by_side(spark, *[partial(rows.write.parquet, table_path(staged, name)) for name, rows in tables.items()])
+    for name in tables:
+        if storage.exists(spark, table_path(output_dir, name)):
+            storage.move(spark, table_path(output_dir, name), table_path(superseded, name))
+        storage.move(spark, table_path(staged, name), table_path(output_dir, name))
+
+
+def _output_folder(spark: SparkSession, source: MasterSource, output_dir: str | None) -> str:
+    """The folder to write to. A rerun has to start from the same master, so it cannot be the source's own."""
+    if output_dir and isinstance(source, MasterTables):
+        if storage.qualified(spark, source.folder) == storage.qualified(spark, output_dir):
+            raise FileExistsError(f"The new master needs another folder than the one it is read from: {output_dir}")
+    return output_dir or scratch_folder(spark, "master")
+
+
+def _as_stored(spark: SparkSession, source: MasterSource, table: str) -> DataFrame:
+    """A table with all stored columns. Rows from a source without surrogate ids are numbered."""
+    rows, schema = source.read(spark, table), STORED_MASTER[table]
+    if "id" in schema.names and "id" not in rows.columns:
+        rows = running_totals(rows, [], [F.asc(name) for name in rows.columns], id=F.lit(1))
+    return stack([no_rows(spark, schema), rows])
 
 
 def load_master(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, loaded_at: datetime | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    loaded_at: datetime | None = None,
+    source: MasterSource | None = None,
 ) -> DataFrame:
-    """Append the three feeds to their tables, and return every feed row's verdict.
+    """Append the three feeds in ``data_dir`` to the master there or in ``source``, and return every row's verdict.
 
     Stored rows never change. Links come last, so that they can point to products and suppliers
-    loaded just before. Refused rows go to ``quarantine`` in ``output_dir``, by default a scratch folder.
+    loaded just before. ``output_dir``, by default a scratch folder, gets all four tables, ready for
+    ``MasterTables``, and the refused rows in ``quarantine``.
     """
+    source = source or MasterTables(data_dir)
+    output_dir = _output_folder(spark, source, output_dir)
     created_at = time_literal(loaded_at or datetime.now())
 
     def load_entities(stored: DataFrame, feed_name: str, key: str) -> tuple[DataFrame, DataFrame]:
@@ -85,8 +117,8 @@ def load_master(
         loaded = assessed.where(_LOADED).withColumn("created_at", created_at)
         return stored.unionByName(conform(loaded, stored.schema)), assessed
 
-    products, links, link_feed = read_tables(spark, data_dir, "products", "product_supplier", "product_supplier_feed")
-    suppliers = read_table(spark, data_dir, "suppliers", SUPPLIERS_WITH_CONTACT)
+    products, suppliers, links, levels = (_as_stored(spark, source, table) for table in MASTER_TABLES)
+    link_feed = read_table(spark, data_dir, "product_supplier_feed")
     (products, assessed_products), (suppliers, assessed_suppliers) = side_by_side(
         spark,
         partial(load_entities, products, "products_feed", "sku_id"),
@@ -98,7 +130,7 @@ def load_master(
     tables = {"products": products, "suppliers": suppliers, "product_supplier": links}
     assessed = dict(zip(tables, (assessed_products, assessed_suppliers, assessed_links)))
     refused = {f"quarantine/{name}": rows.where(f"NOT {_LOADED}") for name, rows in assessed.items()}
-    _write_tables(spark, output_dir or scratch_folder(spark, "master"), tables | refused)
+    _write_tables(spark, output_dir, tables | refused | {"safety_stock": levels})
 
     is_loaded_link = (F.col("table_name") == "product_supplier") & F.expr(_LOADED)
     return stack(rows.withColumn("table_name", F.lit(name)) for name, rows in assessed.items()).select(
@@ -142,5 +174,5 @@ def merge_products(
         "products": conform(merged, INPUT_TABLES["products"]),
         "quarantine/products": assessed.where("verdict IS NOT NULL"),
     }
-    _write_tables(spark, output_dir or scratch_folder(spark, "master"), tables)
+    _write_tables(spark, _output_folder(spark, MasterTables(data_dir), output_dir), tables)
     return merged.drop("created_at")

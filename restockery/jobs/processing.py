@@ -4,7 +4,7 @@ from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, replace
 from datetime import date, datetime
 from decimal import Decimal
-from enum import StrEnum
+from enum import Enum, StrEnum, auto
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -26,7 +26,7 @@ from restockery.storage import materialize, scratch_scope
 
 
 class Outcome(StrEnum):
-    """How a day's run ended. The first four are failures, which store no results."""
+    """How a day's run ended. The first four are failures."""
 
     NO_FILES = "NO_FILES"
     NO_DEMAND = "NO_DEMAND"
@@ -41,6 +41,14 @@ class Outcome(StrEnum):
         return self not in (Outcome.NO_ORDERS, Outcome.ORDERED, Outcome.UPLOADED)
 
 
+class Failures(Enum):
+    """What a failed day does to its results: leave them as they are, remove them, or store its plan even so."""
+
+    KEEP = auto()
+    EMPTY = auto()
+    STORE = auto()
+
+
 class Volume(NamedTuple):
     """How many rows the lake holds for a day."""
 
@@ -111,21 +119,23 @@ def _day_figures(plan: DataFrame) -> dict[date, Row]:
     return {row.order_date: row for row in figures.collect()}
 
 
-def _assess_day(day: date, volume: Volume, figures: Row | None, has_products: bool, require_prices: bool) -> DayReport:
+def _assess_day(day: date, volume: Volume, figures: Row | None, has_products: bool, failures: Failures) -> DayReport:
     if not volume.lake_lines:
         return DayReport(day, Outcome.NO_FILES, *volume)
     if figures is None:
         return DayReport(day, Outcome.NO_DEMAND, *volume)
     if not has_products:
-        return DayReport(day, Outcome.NO_PRODUCTS, *volume)
-    if require_prices and figures.unpriced_lines:
-        return DayReport(day, Outcome.MISSING_PRICE, *volume)
-    outcome = Outcome.ORDERED if figures.totals.order_lines else Outcome.NO_ORDERS
-    return DayReport(day, outcome, *volume, **figures.totals.asDict())
+        outcome = Outcome.NO_PRODUCTS
+    elif figures.unpriced_lines:
+        outcome = Outcome.MISSING_PRICE
+    else:
+        outcome = Outcome.ORDERED if figures.totals.order_lines else Outcome.NO_ORDERS
+    is_stored = not outcome.failed or failures == Failures.STORE
+    return DayReport(day, outcome, *volume, **(figures.totals.asDict() if is_stored else {}))
 
 
 def assess_days(
-    plan: DataFrame, inputs: PlanningInputs, volumes: Mapping[date, Volume], require_prices: bool = True
+    plan: DataFrame, inputs: PlanningInputs, volumes: Mapping[date, Volume], failures: Failures
 ) -> list[DayReport]:
     """The outcome of each day in ``volumes``, decided from its plan before anything is written."""
     figures = _day_figures(plan)
@@ -133,19 +143,42 @@ def assess_days(
         any(row.sourced_skus for row in figures.values())
         or not primary_sources(inputs.products, inputs.links, inputs.suppliers).isEmpty()
     )
-    return [_assess_day(day, volumes[day], figures.get(day), has_products, require_prices) for day in sorted(volumes)]
+    return [_assess_day(day, volumes[day], figures.get(day), has_products, failures) for day in sorted(volumes)]
 
 
-def store_days(results: Results, plan: DataFrame, days: Collection[date], run_at: datetime) -> None:
-    """Replace the stored audit and order lines of ``days``, so that lines no longer planned disappear."""
-    planned = on_days(plan, "order_date", days)
+def _issue_days(results: Results, plan: DataFrame, days: Collection[date], run_at: datetime) -> None:
+    """Write the purchase orders of ``days``, and void those of suppliers who were sent one and have no line now.
+
+    The suppliers are recorded before their files are written, so that no file ever exists unknown.
+    """
+    lines, earlier = order_lines(on_days(plan, "order_date", days)), results.issued_orders.read(days)
+    results.issued_orders.upsert(lines.select("order_date", "supplier_id").distinct())
+    issue_purchase_orders(lines, results.purchase_orders, run_at, earlier)
+
+
+def _restate(
+    results: Results, plan: DataFrame, days: Collection[date], issued: Collection[date], run_at: datetime
+) -> None:
+    """Make ``plan`` all that the tables hold for ``days``, and all that the files of the ``issued`` days ask for."""
     side_by_side(
         results.spark,
-        lambda: results.demand_calculations.replace(audit_records(planned, run_at), days),
-        lambda: results.supplier_orders.replace(order_records(planned, run_at), days),
+        lambda: results.demand_calculations.replace(audit_records(plan, run_at), days),
+        lambda: results.supplier_orders.replace(order_records(plan, run_at), days),
+        *([lambda: _issue_days(results, plan, issued, run_at)] if issued else []),
     )
 
 
+def _with_results_left(results: Results, reports: list[DayReport]) -> list[DayReport]:
+    """The reports, with each failed day counting what an earlier run has left stored for it."""
+    before = recorded_reports(results) if any(report.outcome.failed for report in reports) else {}
+    return [
+        replace(before[new.run_date], outcome=new.outcome, lake_lines=new.lake_lines, stock_rows=new.stock_rows)
+        if new.outcome.failed and new.run_date in before
+        else new
+        for new in reports
+    ]
+
+
 def record_outcomes(results: Results, reports: Collection[DayReport]) -> None:
     """Mark days as finished. This is the last write of a run, so a stopped run is simply done again."""
     results.day_outcomes.upsert(report_frame(results.spark, reports).coalesce(1))
@@ -156,19 +189,24 @@ def process_days(
     results: Results,
     volumes: Mapping[date, Volume],
     run_at: datetime,
-    issue_files: bool,
+    failures: Failures,
+    issue_files: bool = False,
     policy: Policy = DEFAULT_POLICY,
 ) -> list[DayReport]:
-    """Plan the days in ``volumes`` together, and store those that pass their checks. A failed day stops no other."""
+    """Plan the days in ``volumes`` together and replace their results. A failed day stops no other.
+
+    Tables and files always change together: a day whose suppliers have had files gets them anew even
+    without ``issue_files``.
+    """
     with scratch_scope():
         plan = materialize(build_plan(inputs.on_days(volumes), policy))
-        reports = assess_days(plan, inputs, volumes)
-        passed = [report.run_date for report in reports if not report.outcome.failed]
-        if passed and issue_files:
-            lines, earlier = order_lines(on_days(plan, "order_date", passed)), results.supplier_orders.read(passed)
-            issue_purchase_orders(lines, results.purchase_orders, run_at, earlier)
-            reports = [replace(report, files_written=2 * report.supplier_count) for report in reports]
-        if passed:
-            store_days(results, plan, passed, run_at)
-    record_outcomes(results, reports)
+        reports = assess_days(plan, inputs, volumes, failures)
+        passed = {report.run_date for report in reports if not report.outcome.failed}
+        restated = passed if failures == Failures.KEEP else set(volumes)
+        issued = restated if issue_files else restated & results.issued_orders.stamps().keys()
+        if restated:
+            stored = plan if failures == Failures.STORE else on_days(plan, "order_date", passed)
+            _restate(results, stored, restated, issued, run_at)
+    reports = [replace(day, files_written=2 * day.supplier_count * (day.run_date in issued)) for day in reports]
+    record_outcomes(results, _with_results_left(results, reports) if failures == Failures.KEEP else reports)
     return reports

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from restockery.functions.text import real_date, real_time
 from restockery.operators.frames import on_days, with_real_date
-from restockery.sources.tables import read_table
+from restockery.sources.tables import Period, read_table
 
 
 def dated_orders(orders: DataFrame) -> DataFrame:
@@ -80,7 +80,16 @@ def orders_slice(
 
 
 def preview(
-    spark: SparkSession, data_dir: str, table: str = "orders_raw", count: int = 5, where: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    table: str = "orders_raw",
+    count: int = 5,
+    where: str | None = None,
+    day: date | None = date(2025, 12, 2),
+    store_id: str | None = "ST0000",
 ) -> DataFrame:
-    """A first look at an input table, optionally filtered."""
-    return first_rows(read_table(spark, data_dir, table), count, where)
+    """A first look at an input table, optionally filtered. Only ``day`` and ``store_id`` are read where it has them."""
+    rows = read_table(spark, data_dir, table, period=day and Period(day, day))
+    if store_id is not None and "store_id" in rows.columns:
+        rows = rows.where(F.col("store_id") == store_id)
+    return first_rows(rows, count, where)

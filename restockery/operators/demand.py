@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from restockery.functions.aggregates import total
 from restockery.functions.text import non_empty
 from restockery.operators.cleaning import dated_orders
-from restockery.sources.tables import read_table
+from restockery.sources.tables import Period, read_table
 
 
 def daily_totals(orders: DataFrame) -> DataFrame:
@@ -34,10 +34,10 @@ def daily_demand(orders: DataFrame) -> DataFrame:
     return daily_totals(orders).where(non_empty("sku_id") & (F.col("demand") > 0))
 
 
-def aggregated_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+def aggregated_demand(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
     """Each day's ordered quantity per SKU over all stores. ``order_count`` counts lines, not orders."""
     return (
-        daily_totals(read_table(spark, data_dir, "orders_raw"))
+        daily_totals(read_table(spark, data_dir, "orders_raw", period=period))
         .where(F.col("demand") > 0)
         .selectExpr("order_date", "sku_id", "demand AS total_demand", "line_count AS order_count")
     )

@@ -11,7 +11,7 @@ from restockery.functions.text import non_empty
 from restockery.operators.cleaning import dated_stock
 from restockery.operators.frames import skew_join
 from restockery.policy import DEFAULT_POLICY, Policy
-from restockery.sources.tables import read_tables
+from restockery.sources.tables import Period, read_tables
 
 _INT_MIN = -(2**31)
 
@@ -67,17 +67,17 @@ def with_safety_stock(rows: DataFrame, levels: DataFrame, policy: Policy = DEFAU
     return skew_join(rows, level, key, "left").fillna({"safety_stock": policy.safety_stock})
 
 
-def stock_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def stock_snapshot(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
     """Every day's stock rows with their safety levels, before warehouses are reduced to one row."""
-    stock, levels = read_tables(spark, data_dir, "stock_raw", "safety_stock")
+    stock, levels = read_tables(spark, data_dir, "stock_raw", "safety_stock", period=period)
     return with_safety_stock(dated_stock(stock).where(F.col("sku_id").isNotNull()), levels).select(
         "stock_date", "sku_id", "warehouse_id", "available_stock", "reserved_stock", "safety_stock"
     )
 
 
-def last_row_per_sku(spark: SparkSession, data_dir: str) -> DataFrame:
+def last_row_per_sku(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
     """The one warehouse row per day and SKU that the standard plan uses, with its safety level."""
-    stock, levels = read_tables(spark, data_dir, "stock_raw", "safety_stock")
+    stock, levels = read_tables(spark, data_dir, "stock_raw", "safety_stock", period=period)
     return with_safety_stock(last_warehouse_row(stock), levels).select(
         "stock_date", "sku_id", "warehouse_id", "available_stock", "reserved_stock", "safety_stock", "candidate_rows"
     )

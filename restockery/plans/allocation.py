@@ -8,7 +8,7 @@ from restockery.operators.cleaning import dated_orders
 from restockery.operators.frames import skew_join
 from restockery.operators.ranking import running_totals
 from restockery.operators.stock import warehouse_stock
-from restockery.sources.tables import read_tables
+from restockery.sources.tables import Period, read_tables
 from restockery.storage import materialize
 
 _SKU_DAY = ["sku_id", "order_date"]
@@ -60,6 +60,6 @@ def allocate(orders: DataFrame, stock: DataFrame) -> DataFrame:
     )
 
 
-def store_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_allocation(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
     """Each store's share of the SKUs whose demand exceeded the free stock, for every day in the lake."""
-    return allocate(*read_tables(spark, data_dir, "orders_raw", "stock_raw"))
+    return allocate(*read_tables(spark, data_dir, "orders_raw", "stock_raw", period=period))

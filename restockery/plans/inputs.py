@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from restockery.operators.frames import on_days
-from restockery.sources.tables import read_tables
+from restockery.sources.tables import Period, read_tables
 
 PLANNING_TABLES = ("orders_raw", "stock_raw", "products", "suppliers", "product_supplier", "safety_stock")
 
@@ -26,9 +26,9 @@ class PlanningInputs:
     safety_levels: DataFrame
 
     @classmethod
-    def load(cls, spark: SparkSession, data_dir: str) -> Self:
-        """The inputs as found in a data folder."""
-        return cls(*read_tables(spark, data_dir, *PLANNING_TABLES))
+    def load(cls, spark: SparkSession, data_dir: str, period: Period | None = None) -> Self:
+        """The inputs as found in a data folder, for all days or for one ``period``."""
+        return cls(*read_tables(spark, data_dir, *PLANNING_TABLES, period=period))
 
     def on_days(self, days: Collection[date]) -> Self:
         """The inputs with only those days' orders and stock, so that other partitions are not read."""

@@ -21,6 +21,7 @@ from restockery.operators.stock import with_free_stock
 from restockery.plans.inputs import PlanningInputs
 from restockery.plans.stock_rules import StockRule, all_warehouses, last_known, one_warehouse
 from restockery.policy import DEFAULT_POLICY, Policy
+from restockery.sources.tables import Period
 
 _NETTING = ("available_stock", "reserved_stock", "safety_stock", "net_demand", "order_quantity")
 ORDER_LINE_COLUMNS = (
@@ -125,15 +126,15 @@ def audit_rows(plan: DataFrame, top: int | None = None) -> DataFrame:
     return top_per_group(audit, ["calculation_date"], most_demanded, top, "position").drop("position")
 
 
-def replenishment_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def replenishment_orders(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
     """Priced purchase order lines for every day in the lake."""
-    return order_lines(build_plan(PlanningInputs.load(spark, data_dir)))
+    return order_lines(build_plan(PlanningInputs.load(spark, data_dir, period)))
 
 
-def reorder_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def reorder_decisions(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
     """Every evaluated SKU and day with its operands, worked calculation and verdict, covered ones too."""
     operands = F.col("demand"), F.col("safety_stock"), F.col("free_stock")
-    return sourced(build_plan(PlanningInputs.load(spark, data_dir))).select(
+    return sourced(build_plan(PlanningInputs.load(spark, data_dir, period))).select(
         "order_date",
         "sku_id",
         "demand",
@@ -146,14 +147,14 @@ def reorder_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def demand_calculations(spark: SparkSession, data_dir: str) -> DataFrame:
+def demand_calculations(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
     """The audit of every day in the lake: demand, stock, net demand and the quantity finally ordered."""
-    return audit_rows(build_plan(PlanningInputs.load(spark, data_dir)))
+    return audit_rows(build_plan(PlanningInputs.load(spark, data_dir, period)))
 
 
-def replenishment_pooled_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+def replenishment_pooled_stock(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
     """Purchase lines planned against the stock of all warehouses together."""
-    plan = build_plan(PlanningInputs.load(spark, data_dir), stock_rule=all_warehouses)
+    plan = build_plan(PlanningInputs.load(spark, data_dir, period), stock_rule=all_warehouses)
     return to_buy(plan).select(
         "order_date", "sku_id", "supplier_id", "demand", "warehouse_count", *_NETTING, "total_price"
     )

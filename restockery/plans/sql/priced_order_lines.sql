@@ -1,2 +1 @@
-SELECT order_date, sku_id, order_id, supplier_id, order_quantity, unit_price, total_price, lead_time_days
-FROM ${replenishment_orders}
+SELECT *, TIMESTAMP '2025-12-03 01:00:00' AS calculated_at FROM ${replenishment_orders}

@@ -67,11 +67,9 @@ def minimum_order(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def priced_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Step 6: the commercial side of each line: its id, supplier, price and lead time."""
-    return order_lines(_plan(spark, data_dir)).select(
-        *_KEY, "order_id", "supplier_id", "order_quantity", "unit_price", "total_price", "lead_time_days"
-    )
+def priced_order_lines(spark: SparkSession, data_dir: str, run_at: datetime = datetime(2025, 12, 3, 1)) -> DataFrame:
+    """Step 6: the whole line as the supplier gets it, with its id, price and lead time, stamped with ``run_at``."""
+    return with_explanation(order_lines(_plan(spark, data_dir)), run_at).drop("calculation_details")
 
 
 def calculation_details(spark: SparkSession, data_dir: str) -> DataFrame:

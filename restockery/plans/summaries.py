@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from restockery.functions.aggregates import complete_value
 from restockery.plans.inputs import PlanningInputs
 from restockery.plans.replenishment import build_plan, replenishment_orders, sourced
+from restockery.sources.tables import Period
 
 
 def order_headers(lines: DataFrame, *more: Column) -> DataFrame:
@@ -50,16 +51,16 @@ def summarize_days(plan: DataFrame) -> DataFrame:
     )
 
 
-def supplier_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def supplier_documents(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
     """Each day's purchase order lines nested under their supplier, with header totals."""
-    return nest_by_supplier(replenishment_orders(spark, data_dir))
+    return nest_by_supplier(replenishment_orders(spark, data_dir, period))
 
 
-def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_summary(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
     """The closing report of every day in the lake. The value is null on a day with an unpriced line."""
-    return summarize_days(build_plan(PlanningInputs.load(spark, data_dir)))
+    return summarize_days(build_plan(PlanningInputs.load(spark, data_dir, period)))
 
 
-def decision_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def decision_counts(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
     """How many SKUs need an order on each day, and how many have enough stock."""
-    return run_summary(spark, data_dir).selectExpr("order_date", "order_lines AS skus_to_order", "covered_skus")
+    return run_summary(spark, data_dir, period).selectExpr("order_date", "order_lines AS skus_to_order", "covered_skus")

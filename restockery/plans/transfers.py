@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from restockery.operators.stock import warehouse_stock, with_safety_stock
 from restockery.policy import DEFAULT_POLICY, Policy
-from restockery.sources.tables import read_tables
+from restockery.sources.tables import Period, read_tables
 
 
 def propose_transfers(stock: DataFrame, levels: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -45,6 +45,6 @@ def propose_transfers(stock: DataFrame, levels: DataFrame, policy: Policy = DEFA
     )
 
 
-def warehouse_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_transfers(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
     """The moves between warehouses proposed for every snapshot day."""
-    return propose_transfers(*read_tables(spark, data_dir, "stock_raw", "safety_stock"))
+    return propose_transfers(*read_tables(spark, data_dir, "stock_raw", "safety_stock", period=period))

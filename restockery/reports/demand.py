@@ -11,7 +11,7 @@ from restockery.functions.aggregates import median_with_zeros
 from restockery.operators.demand import daily_demand
 from restockery.operators.frames import period_of
 from restockery.operators.ranking import top_per_group
-from restockery.sources.tables import read_table
+from restockery.sources.tables import Period, read_table
 
 
 def most_demanded(orders: DataFrame, count: int = 200) -> DataFrame:
@@ -75,9 +75,9 @@ def smooth_intermittent_demand(orders: DataFrame, weight: float = 0.1) -> DataFr
     )
 
 
-def top_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_demand(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
     """Each day's 200 most demanded SKUs: the short list for auditing."""
-    return most_demanded(read_table(spark, data_dir, "orders_raw"))
+    return most_demanded(read_table(spark, data_dir, "orders_raw", period=period))
 
 
 def demand_spikes(spark: SparkSession, data_dir: str) -> DataFrame:

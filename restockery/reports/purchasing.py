@@ -11,7 +11,7 @@ from restockery.operators.sourcing import known_links
 from restockery.plans.replenishment import replenishment_orders
 from restockery.plans.steps import with_packed_quantity
 from restockery.policy import DEFAULT_POLICY, Policy
-from restockery.sources.tables import read_tables
+from restockery.sources.tables import Period, read_tables
 from restockery.storage import materialize
 
 
@@ -124,14 +124,14 @@ def group_competitors(suppliers: DataFrame, links: DataFrame) -> DataFrame:
     return skew_join(members, groups, "group_id").select("supplier_id", "group_id", "group_suppliers", "group_skus")
 
 
-def supplier_spend_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def supplier_spend_rollup(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
     """Planned spend per supplier and week, with supplier subtotals and a grand total."""
-    return roll_up_spend(replenishment_orders(spark, data_dir))
+    return roll_up_spend(replenishment_orders(spark, data_dir, period))
 
 
-def rounding_excess(spark: SparkSession, data_dir: str) -> DataFrame:
+def rounding_excess(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
     """How much pack sizes and minimum quantities add to each SKU's purchases beyond the need."""
-    return excess_per_sku(replenishment_orders(spark, data_dir))
+    return excess_per_sku(replenishment_orders(spark, data_dir, period))
 
 
 def delivery_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,10 +139,10 @@ def delivery_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     return schedule_deliveries(replenishment_orders(spark, data_dir))
 
 
-def supplier_outage_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+def supplier_outage_exposure(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
     """How hard each supplier would be to replace."""
     links, suppliers = read_tables(spark, data_dir, "product_supplier", "suppliers")
-    return outage_exposure(replenishment_orders(spark, data_dir), links, suppliers)
+    return outage_exposure(replenishment_orders(spark, data_dir, period), links, suppliers)
 
 
 def supplier_groups(spark: SparkSession, data_dir: str) -> DataFrame:

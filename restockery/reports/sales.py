@@ -10,7 +10,7 @@ from restockery.operators.cleaning import store_lines
 from restockery.operators.itemsets import frequent_sets
 from restockery.operators.ranking import running_totals, top_per_group
 from restockery.schemas import MONEY
-from restockery.sources.tables import read_table, read_tables
+from restockery.sources.tables import Period, read_table, read_tables
 from restockery.storage import materialize
 
 
@@ -82,26 +82,26 @@ def ordered_together(orders: DataFrame, min_baskets: int = 25) -> DataFrame:
     return frequent_sets(lines, min_baskets).withColumnsRenamed({"a": "sku_a", "b": "sku_b", "c": "sku_c"})
 
 
-def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_products(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
     """Each day's ten best-selling products, with names."""
-    return best_sellers(*read_tables(spark, data_dir, "orders_raw", "products"))
+    return best_sellers(*read_tables(spark, data_dir, "orders_raw", "products", period=period))
 
 
-def top_skus_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_skus_by_store(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
     """The ten most ordered SKUs of every store on every day."""
-    return store_best_sellers(read_table(spark, data_dir, "orders_raw"))
+    return store_best_sellers(read_table(spark, data_dir, "orders_raw", period=period))
 
 
-def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_cube(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
     """Ordered units and their value by every combination of week, category and store."""
-    return cube_sales(*read_tables(spark, data_dir, "orders_raw", "products"))
+    return cube_sales(*read_tables(spark, data_dir, "orders_raw", "products", period=period))
 
 
-def abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+def abc_classes(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
     """All sold products in classes A, B and C by value, to show where purchasing effort pays."""
-    return classify_by_value(*read_tables(spark, data_dir, "orders_raw", "products"))
+    return classify_by_value(*read_tables(spark, data_dir, "orders_raw", "products", period=period))
 
 
-def frequent_sku_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequent_sku_sets(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
     """The SKUs that customers often order together, and that are best stocked together."""
-    return ordered_together(read_table(spark, data_dir, "orders_raw"))
+    return ordered_together(read_table(spark, data_dir, "orders_raw", period=period))

@@ -3,26 +3,27 @@
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from restockery.functions.aggregates import week_start
 from restockery.functions.text import non_empty
 from restockery.operators.cleaning import dated_orders
 from restockery.operators.demand import daily_demand
-from restockery.operators.frames import days_in, on_days
+from restockery.operators.frames import on_days
 from restockery.operators.ranking import top_per_group
 from restockery.schemas import BYTES, DATE, LONG, schema_of
 from restockery.sinks.keyed_table import KeyedTable
-from restockery.sources.tables import read_table, read_tables
+from restockery.sources.tables import Period, read_table, read_tables
 from restockery.storage import materialize, scratch_folder
 
 # 2**14 registers: at most 16 KB per sketch, with a standard error of 0.8%.
 _HLL_BITS = 14
 # A quantile's position is off by at most one in this many observations.
 _QUANTILE_ACCURACY = 10_000
-# Fills a table of 2**16 slots, whose counts are off by at most 0.0054% of all lines.
-_SKUS_TRACKED = 49_152
+# Each sketch fills a table of 2**11 slots. Over 64 sketches, counts are off by at most about 0.003% of all lines.
+_SKUS_TRACKED = 1536
+_SKETCHES_PER_WEEK = 64
 
 
 def day_sketch_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -80,21 +81,24 @@ def demand_quantiles(orders: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def heavy_skus(orders: DataFrame, count: int = 50, tracked: int = _SKUS_TRACKED) -> DataFrame:
-    """Each week's ``count`` SKUs with the most lines, from a frequent-items sketch of ``tracked`` counters.
+    """Each week's ``count`` SKUs with the most lines, from one pass and a summary of fixed size.
 
-    The sketch reports only SKUs that stand out from its error. A week in which fewer than ``count``
-    do is counted exactly instead, so that the list is always full.
+    The SKUs are dealt by hash over at least ``count`` frequent-items sketches of ``tracked`` counters. A
+    sketch reports only SKUs that stand out from its error. If none does, it names one that it has seen,
+    with one line, which is right within that error too. So the list is full even in a flat week.
     """
     lines = dated_orders(orders.where(non_empty("sku_id"))).withColumn("week_start", week_start("order_date"))
     # More than `count` are asked for, so that ties at the cut are settled by SKU and not by chance.
     sketch = F.call_function("approx_top_k", F.col("sku_id"), F.lit(2 * count), F.lit(tracked))
-    weeks = materialize(lines.groupBy("week_start").agg(F.count("*").alias("week_lines"), sketch.alias("heavy")))
-
-    is_full = F.size("heavy") >= count
-    counts = weeks.where(is_full).select("week_start", "week_lines", F.inline("heavy").alias("sku_id", "count"))
-    if flat_weeks := days_in(weeks.where(~is_full), "week_start"):
-        exact = on_days(lines, "week_start", flat_weeks).groupBy("week_start", "sku_id").count()
-        counts = counts.unionByName(exact.join(weeks.drop("heavy"), "week_start"))
+    seen_once = F.array(F.struct(F.min("sku_id").alias("item"), F.lit(1).cast("long").alias("count")))
+    sketches = materialize(
+        lines.groupBy("week_start", F.pmod(F.hash("sku_id"), F.lit(max(count, _SKETCHES_PER_WEEK))).alias("part")).agg(
+            F.count("*").alias("lines"), F.when(F.size(sketch) > 0, sketch).otherwise(seen_once).alias("heavy")
+        )
+    )
+    counts = sketches.withColumn("week_lines", F.sum("lines").over(Window.partitionBy("week_start"))).select(
+        "week_start", "week_lines", F.inline("heavy").alias("sku_id", "count")
+    )
     ranked = top_per_group(counts, ["week_start"], [F.desc("count"), F.asc("sku_id")], count, "sku_rank")
     return ranked.selectExpr("week_start", "sku_rank", "sku_id", "count AS approx_lines", "week_lines")
 
@@ -106,11 +110,11 @@ def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return combine_day_sketches(table.read())
 
 
-def approx_demand_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_demand_quantiles(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
     """Typical and peak daily demand per category, as a guide for stock levels."""
-    return demand_quantiles(*read_tables(spark, data_dir, "orders_raw", "products"))
+    return demand_quantiles(*read_tables(spark, data_dir, "orders_raw", "products", period=period))
 
 
-def approx_heavy_skus(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_heavy_skus(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
     """Each week's fifty fastest movers by number of order lines."""
-    return heavy_skus(read_table(spark, data_dir, "orders_raw"))
+    return heavy_skus(read_table(spark, data_dir, "orders_raw", period=period))

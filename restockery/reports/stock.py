@@ -1,17 +1,19 @@
 """How much stock there is, how long it lasts, when it ran out and how much should be kept."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from restockery.functions.ordering import line_value
-from restockery.operators.cleaning import dated_stock
+from restockery.operators.cleaning import dated_orders, dated_stock
 from restockery.operators.demand import daily_demand
 from restockery.operators.frames import period_of, stack
 from restockery.operators.sourcing import ordering_terms
 from restockery.operators.stock import warehouse_stock
 from restockery.plans.inputs import PlanningInputs
 from restockery.policy import DEFAULT_POLICY, Policy
-from restockery.sources.tables import read_table, read_tables
+from restockery.sources.tables import Period, read_table, read_tables
 
 
 def category_stock(stock: DataFrame, products: DataFrame) -> DataFrame:
@@ -79,21 +81,27 @@ def find_stockouts(stock: DataFrame) -> DataFrame:
     )
 
 
-def find_idle_stock(stock: DataFrame, orders: DataFrame, products: DataFrame, idle_days: int = 14) -> DataFrame:
-    """The free stock in each shelf's latest count, where the SKU had no demand in the ``idle_days`` before or since.
+def find_idle_stock(
+    stock: DataFrame, orders: DataFrame, products: DataFrame, idle_days: int = 14, as_of: date | None = None
+) -> DataFrame:
+    """The free stock in each shelf's latest count, where nobody ordered the SKU in the ``idle_days`` up to ``as_of``.
 
-    ``last_demand_date`` is null for a SKU that was never demanded, and ``stock_value`` without a price.
+    ``as_of`` defaults to the last day with order lines, and later rows are ignored. Any line with a
+    positive quantity is an order, whatever was returned that day.
+    ``last_demand_date`` is null for a SKU that was never ordered, and ``stock_value`` without a price.
     """
+    as_of = as_of or period_of(orders, "order_date")[1] or date.max
     latest = (
-        warehouse_stock(stock)
+        warehouse_stock(stock.where(F.col("snapshot_date") <= as_of.isoformat()))
         .groupBy("sku_id", "warehouse_id")
         .agg(F.max("stock_date").alias("stock_date"), F.max_by("free_stock", "stock_date").alias("free_stock"))
         .where(F.col("free_stock") > 0)
     )
-    last_demands = daily_demand(orders).groupBy("sku_id").agg(F.max("order_date").alias("last_demand_date"))
+    ordered = dated_orders(orders.where((F.col("quantity") > 0) & (F.col("order_date") <= as_of.isoformat())))
+    last_demands = ordered.groupBy("sku_id").agg(F.max("order_date").alias("last_demand_date"))
     return (
         latest.join(last_demands, "sku_id", "left")
-        .where(F.col("last_demand_date").isNull() | (F.datediff("stock_date", "last_demand_date") >= idle_days))
+        .where(F.col("last_demand_date").isNull() | (F.datediff(F.lit(as_of), "last_demand_date") >= idle_days))
         .join(products, "sku_id", "left")
         .withColumn("stock_value", line_value(F.col("unit_price"), F.col("free_stock")))
         .select("warehouse_id", "sku_id", "stock_date", "free_stock", "last_demand_date", "stock_value")
@@ -132,9 +140,9 @@ def review_safety_stock(
     )
 
 
-def stock_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def stock_by_category(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
     """Each day's stock per product category, most available first."""
-    return category_stock(*read_tables(spark, data_dir, "stock_raw", "products"))
+    return category_stock(*read_tables(spark, data_dir, "stock_raw", "products", period=period))
 
 
 def days_of_cover(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,9 +155,9 @@ def stockout_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_stockouts(read_table(spark, data_dir, "stock_raw"))
 
 
-def idle_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+def idle_stock(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """The stock that nobody has asked for in two weeks, and the money tied up in it."""
-    return find_idle_stock(*read_tables(spark, data_dir, "stock_raw", "orders_raw", "products"))
+    return find_idle_stock(*read_tables(spark, data_dir, "stock_raw", "orders_raw", "products"), as_of=as_of)
 
 
 def safety_stock_review(spark: SparkSession, data_dir: str) -> DataFrame:

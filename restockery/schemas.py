@@ -25,10 +25,13 @@ _PRODUCT = dict(sku_id=TEXT, product_name=TEXT, category=TEXT, unit_price=PRICE,
 _SUPPLIER = dict(supplier_id=TEXT, supplier_name=TEXT)
 _LINK = dict(sku_id=TEXT, supplier_id=TEXT, lead_time_days=INT, is_primary=FLAG)
 _SAFETY_LEVEL = dict(sku_id=TEXT, warehouse_id=TEXT, safety_stock_level=INT)
+_PURCHASE = dict(supplier_id=TEXT, sku_id=TEXT, order_date=TEXT)
+_RECEIPT = dict(receipt_id=LONG, **_PURCHASE, received_date=TEXT, warehouse_id=TEXT, quantity=INT)
 
 # The lake keeps dates and times as the text that was delivered.
 ORDERS_RAW = schema_of(**_ORDER_LINE, order_date=TEXT, store_id=TEXT)
 STOCK_RAW = schema_of(**_STOCK_ROW)
+DAY_COLUMNS = {"orders_raw": "order_date", "stock_raw": "snapshot_date"}
 
 INPUT_TABLES = {
     "orders_raw": ORDERS_RAW,
@@ -42,6 +45,8 @@ INPUT_TABLES = {
     "products_feed": schema_of(feed_id=LONG, **_PRODUCT),
     "suppliers_feed": schema_of(feed_id=LONG, **_SUPPLIER, contact_email=TEXT),
     "product_supplier_feed": schema_of(feed_id=LONG, **_LINK),
+    "purchase_lines": schema_of(line_id=LONG, **_PURCHASE, quantity=INT, lead_time_days=INT),
+    "goods_receipts": schema_of(**_RECEIPT),
 }
 
 # Master tables as they are exchanged, without surrogate ids and load times.
@@ -52,8 +57,10 @@ MASTER_TABLES = {
     "safety_stock": schema_of(**_SAFETY_LEVEL),
 }
 
-# The contact address is optional: supplier tables written before the first feed load do not have it.
-SUPPLIERS_WITH_CONTACT = schema_of(**_SUPPLIER, contact_email=TEXT, created_at=TIME)
+# Master tables as they are stored. Supplier tables written before the first feed load have no contact address.
+STORED_MASTER = {name: INPUT_TABLES[name] for name in MASTER_TABLES} | {
+    "suppliers": schema_of(**_SUPPLIER, contact_email=TEXT, created_at=TIME)
+}
 
 # Longest text, in code points, that each master data column may hold.
 MAX_LENGTHS = {
@@ -109,3 +116,18 @@ DAY_OUTCOMES = schema_of(
     total_value=MONEY,
     files_written=LONG,
 )
+ISSUED_ORDERS = schema_of(order_date=DATE, supplier_id=TEXT)
+
+LINE_STATES = schema_of(
+    supplier_id=TEXT,
+    order_date=DATE,
+    sku_id=TEXT,
+    ordered_quantity=LONG,
+    lead_time_days=INT,
+    received_quantity=LONG,
+    open_quantity=LONG,
+    closed_date=DATE,
+    status=TEXT,
+    overdue=FLAG,
+)
+QUARANTINED_RECEIPTS = schema_of(**_RECEIPT, reason=TEXT)

@@ -1,15 +1,16 @@
 """Parquet tables with one folder per day, to which rows are only ever added."""
 
 import secrets
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from restockery import storage
-from restockery.operators.frames import conform, days_in, no_rows, on_days
+from restockery.operators.frames import conform, no_rows
 
 
 @dataclass(frozen=True)
@@ -30,16 +31,23 @@ class AppendTable:
         """Make the table's folder unless it exists."""
         storage.make_folder(self.spark, self.path)
 
-    def days(self) -> list[date]:
-        """The days that have a folder."""
+    def days(self, among: Collection[date] | None = None) -> list[date]:
+        """The days that have a folder. With ``among``, only those are looked for and the table is not listed."""
+        if among is not None:
+            return [day for day in among if storage.exists(self.spark, self.folder(day))]
         folders = storage.child_names(self.spark, self.path, f"{self.day_column}=")
         return [date.fromisoformat(name.partition("=")[2]) for name in folders]
 
-    def read(self) -> DataFrame:
-        """The rows stored so far; none before the first write."""
-        if not storage.exists(self.spark, self.path):
+    def folder(self, day: date) -> str:
+        """Where a day's rows are."""
+        return f"{self.path}/{self.day_column}={day}"
+
+    def read(self, days: Collection[date] | None = None) -> DataFrame:
+        """The rows stored so far, of all days or only of ``days``; none before the first write."""
+        if not (folders := [self.folder(day) for day in self.days(days)]):
             return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*folders).select(*self.schema.names)
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` without a shuffle. What one task holds of a day goes into one file, and so arrives together.
@@ -58,8 +66,16 @@ class AppendTable:
         )
 
     def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Add those of ``rows`` whose key is not stored yet, nulls being equal. Only their own days are searched."""
-        if self.days():
-            stored = on_days(self.read(), self.day_column, days_in(rows, self.day_column)).select(*key)
+        """Add those of ``rows`` whose key, which includes ``cluster_by``, is not stored yet. Nulls are equal.
+
+        Only their own days are searched, and there only their range of each ``cluster_by`` column.
+        ``rows`` are read twice.
+        """
+        if storage.exists(self.spark, self.path):
+            ranges = [F.array(F.min(name), F.max(name)) for name in self.cluster_by]
+            days, *bounds = rows.agg(F.collect_set(F.col(self.day_column).cast("date")), *ranges).first()
+            stored = self.read(days)
+            for name, (low, high) in zip(self.cluster_by, bounds):
+                stored = stored.where(F.col(name).between(low, high) | F.col(name).isNull())
             rows = rows.join(stored, [rows[name].eqNullSafe(stored[name]) for name in key], "left_anti")
         self.append(rows)

@@ -7,13 +7,13 @@ file names that folder:
     <table>/write=<id>/<day column>=2025-12-02/part-....parquet
     <table>/_index/0000000007.json      {"2025-12-02": ["<id>", ...], ...}
 
-Readers therefore see a change whole or not at all, and nothing stored is ever removed.
+Readers therefore see a change whole or not at all, and nothing stored is ever removed. For SQL, a
+table can be given a name in the catalog, whose day partitions then point at the current folders.
 """
 
-import json
 import uuid
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,8 +23,10 @@ from pyspark.sql.types import StructType
 from restockery import storage
 from restockery.operators.frames import conform, no_rows
 from restockery.schemas import FLAG, TEXT, schema_of
+from restockery.sources import catalog
 
 _WHOLE_TABLE = ""
+_PATH_PROPERTY, _VERSION_PROPERTY = "restockery.path", "restockery.version"
 
 Index = dict[str, list[str]]
 
@@ -49,6 +51,10 @@ class KeyedTable:
         """Whether anything, even an empty result, was ever stored."""
         return self._latest_index()[0] > 0
 
+    def stamps(self) -> dict[date, str]:
+        """For each day with rows, a text that changes whenever that day is written."""
+        return {date.fromisoformat(day): writes[-1] for day, writes in self._latest_index()[1].items()}
+
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The current rows, of all days or only of ``days``. Later changes do not affect the DataFrame."""
         _, index = self._latest_index()
@@ -68,13 +74,27 @@ class KeyedTable:
         version, index = self._latest_index()
         if delete_when is not None:
             rows = rows.where(~delete_when | self._is_stored_day(index))
-        for day, added in self._write(rows, version + 1, delete_when).items():
+        written = self._write(rows, version + 1, delete_when)
+        for day, added in written.items():
             index[day] = index.get(day, []) + added
-        self._publish(version + 1, index)
+        # A partition in the catalog is one folder, which shows every row in it.
+        most_writes = 0 if self._catalog_name() else self.max_writes
+        crowded = {day: index[day] for day in written if len(index[day]) > most_writes}
+        self._commit(version + 1, self._compacted(index, crowded, version + 1))
+
+    def publish_as(self, name: str) -> None:
+        """Make the current rows readable in SQL as the table ``name``, partitioned by day; safe to repeat.
 
-        crowded = {day: writes for day, writes in index.items() if len(writes) > self.max_writes}
-        if crowded:
-            self._replace(self._current_rows(crowded), crowded)
+        The table remembers its name, so every later write shows there too, whichever job makes it.
+        """
+        if self._catalog_name() != name:
+            version, index = self._latest_index()
+            if mixed := {day: writes for day, writes in index.items() if len(writes) > 1}:
+                self._commit(version + 1, self._compacted(index, mixed, version + 1))
+        self._show_in_catalog(name)
+        version, note = self._names.latest()
+        if note.get("name") != name:
+            self._names.write(version + 1, {"name": name})
 
     def stored_schemas(self) -> list[StructType]:
         """The columns that the files of each current write really have, whatever is declared."""
@@ -101,7 +121,12 @@ class KeyedTable:
     def _replace(self, rows: DataFrame, days: Collection[str]) -> None:
         version, index = self._latest_index()
         kept = {day: writes for day, writes in index.items() if day not in days}
-        self._publish(version + 1, kept | self._write(rows, version + 1))
+        self._commit(version + 1, kept | self._write(rows, version + 1))
+
+    def _compacted(self, index: Index, days: Index, version: int) -> Index:
+        """``index`` with the current rows of ``days`` written anew, into one folder each."""
+        kept = {day: writes for day, writes in index.items() if day not in days}
+        return kept | self._write(self._current_rows(days), version) if days else index
 
     def _write(self, rows: DataFrame, version: int, delete_when: Column | None = None) -> Index:
         """Write a new folder, named so that later writes sort after it, and return the index of that folder alone."""
@@ -135,11 +160,35 @@ class KeyedTable:
     def _folder(self, write: str, day: str) -> str:
         return f"{self.path}/write={write}" + (f"/{self.day_column}={day}" if day else "")
 
-    def _latest_index(self) -> tuple[int, Index]:
-        name = storage.last_match(self.spark, f"{self.path}/_index/*.json")
-        if name is None:
-            return 0, {}
-        return int(name.removesuffix(".json")), json.loads(storage.read_text(self.spark, f"{self.path}/_index/{name}"))
+    @property
+    def _indexes(self) -> storage.VersionedNote:
+        return storage.VersionedNote(self.spark, f"{self.path}/_index")
 
-    def _publish(self, version: int, index: Index) -> None:
-        storage.publish_file(self.spark, f"{self.path}/_index/{version:010d}.json", json.dumps(index, sort_keys=True))
+    @property
+    def _names(self) -> storage.VersionedNote:
+        return storage.VersionedNote(self.spark, f"{self.path}/_name")
+
+    def _latest_index(self) -> tuple[int, Index]:
+        return self._indexes.latest()
+
+    def _catalog_name(self) -> str | None:
+        return self._names.latest()[1].get("name")
+
+    def _commit(self, version: int, index: Index) -> None:
+        self._indexes.write(version, index)
+        if (name := self._catalog_name()) and self.spark.catalog.tableExists(name):
+            self._show_in_catalog(name)
+
+    def _show_in_catalog(self, name: str) -> None:
+        """Repoint the days changed since the version that the catalog shows. After a stop this is simply done again."""
+        path = storage.qualified(self.spark, self.path)
+        marks = {_PATH_PROPERTY: path}
+        catalog.declare_table(self.spark, name, self.schema, path, partitions=[self.day_column], properties=marks)
+        properties = catalog.table_properties(self.spark, name)
+        if properties.get(_PATH_PROPERTY) != path:
+            raise FileExistsError(f"The catalog already has another table called {name}.")
+        (version, index), shown = self._latest_index(), self._indexes.read(int(properties.get(_VERSION_PROPERTY, 0)))
+        folders = {(day,): replace(self, path=path)._folder(write, day) for day, (write,) in index.items()}
+        moved = [(day,) for day in index if index[day] != shown.get(day)]
+        catalog.set_partitions(self.spark, name, [self.day_column], folders, moved)
+        catalog.set_properties(self.spark, name, {_VERSION_PROPERTY: str(version)})

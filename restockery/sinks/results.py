@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from restockery import schemas
 from restockery.functions.text import time_literal
+from restockery.operators.frames import stack
 from restockery.plans.replenishment import audit_rows, order_lines
 from restockery.sinks.keyed_table import KeyedTable
+from restockery.sources.catalog import ensure_schema
+from restockery.storage import VersionedNote
 
 
 class Results:
@@ -16,6 +19,7 @@ class Results:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
+        self.root = root
         self.purchase_orders = f"{root}/purchase_orders"
         self.supplier_orders = KeyedTable(
             spark,
@@ -39,6 +43,18 @@ class Results:
             day_column="exception_date",
         )
         self.day_outcomes = KeyedTable(spark, f"{root}/day_outcomes", schemas.DAY_OUTCOMES, key=("run_date",))
+        # Who has ever been sent files for a day, whatever the stored lines say now.
+        self.issued_orders = KeyedTable(
+            spark, f"{root}/issued_orders", schemas.ISSUED_ORDERS, ("order_date", "supplier_id"), "order_date"
+        )
+        # The days that late files are being applied to.
+        self.late_days = VersionedNote(spark, f"{root}/_late_days")
+
+    def publish(self, schema_name: str = "purchasing") -> None:
+        """Make the order, audit and exception tables readable by name in SQL. Later runs show there by themselves."""
+        ensure_schema(self.spark, schema_name, f"{self.root}/_catalog")
+        for name in ("supplier_orders", "demand_calculations", "exceptions"):
+            getattr(self, name).publish_as(f"{schema_name}.{name}")
 
 
 def order_records(plan: DataFrame, run_at: datetime) -> DataFrame:
@@ -50,3 +66,21 @@ def order_records(plan: DataFrame, run_at: datetime) -> DataFrame:
 def audit_records(plan: DataFrame, run_at: datetime) -> DataFrame:
     """A plan's audit as rows of ``demand_calculations``."""
     return audit_rows(plan).withColumn("calculated_at", time_literal(run_at))
+
+
+def published_overview(spark: SparkSession, schema_name: str) -> DataFrame:
+    """Each day and SKU in any published result table, with its order line, its audit and its exception types."""
+    orders, audit, exceptions = (
+        spark.table(f"{schema_name}.{name}").withColumnRenamed(day_column, "business_date")
+        for name, day_column in [
+            ("supplier_orders", "order_date"),
+            ("demand_calculations", "calculation_date"),
+            ("exceptions", "exception_date"),
+        ]
+    )
+    key = ["business_date", "sku_id"]
+    types = F.array_join(F.sort_array(F.collect_list("exception_type")), ",").alias("exception_types")
+    values = ["supplier_id", "quantity", "status", "total_demand", "final_order_quantity"]
+    # A SKU has one line and one audit row a day, so a single shuffle does the work of two outer joins.
+    rows = stack([orders, audit, exceptions.select(*key, "exception_type")]).groupBy(*key)
+    return rows.agg(*[F.max(name).alias(name) for name in values], types).replace("", None, "exception_types")

@@ -1,61 +1,40 @@
-"""Making files usable by name in SQL: external tables, cleaning views and day partitions."""
+"""Working with the catalog: schemas, external tables, views and partitions. No data file is ever touched."""
 
-import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
+from itertools import batched
+from urllib.parse import unquote
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from restockery import storage
-from restockery.functions.text import DATE_PATTERN, TIME_PATTERN
 from restockery.operators.cleaning import first_rows
 from restockery.operators.frames import stack
-from restockery.schemas import MASTER_TABLES, ORDERS_RAW, STOCK_RAW
-from restockery.sources.master_csv import CSV_OPTIONS
-
-log = logging.getLogger(__name__)
-
-# Name: place under the raw files' root, format and schema.
-RAW_TABLES = {
-    "orders_raw": ("orders", "json", ORDERS_RAW),
-    "stock_raw": ("stock", "csv", STOCK_RAW),
-    **{name: (f"master/{name}.csv", "csv", schema) for name, schema in MASTER_TABLES.items()},
-}
-
-# The stored counterparts of `clean_orders` and `clean_stock`.
-_VIEWS = {
-    "orders_clean": r"""
-        SELECT order_id, store_id, sku_id, quantity,
-               IF(order_timestamp RLIKE r'\A{time}\z', TRY_CAST(order_timestamp AS TIMESTAMP_NTZ), NULL)
-                   AS order_timestamp,
-               IF(order_date RLIKE r'\A{date}\z', TRY_CAST(order_date AS DATE), NULL) AS order_date
-        FROM {schema}.orders_raw
-        WHERE order_date IS NOT NULL AND store_id IS NOT NULL AND sku_id IS NOT NULL
-    """,
-    "stock_clean": r"""
-        SELECT warehouse_id, sku_id, available_stock, reserved_stock,
-               IF(snapshot_date RLIKE r'\A{date}\z', TRY_CAST(snapshot_date AS DATE), NULL) AS stock_date
-        FROM {schema}.stock_raw
-        WHERE snapshot_date IS NOT NULL AND sku_id IS NOT NULL
-    """,
-}
-
-
-def _identifier(name: str) -> str:
+
+_PARTITIONS_PER_STATEMENT = 500
+
+Partition = tuple[str, ...]
+
+
+def identifier(name: str) -> str:
+    """A dotted name, quoted for SQL."""
     return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
 
 
-def _literal(text: str) -> str:
+def literal(text: str) -> str:
+    """A text, quoted for SQL."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _settings(values: Mapping[str, str]) -> str:
+    return "(" + ", ".join(f"{literal(key)} = {literal(value)}" for key, value in values.items()) + ")"
+
+
 def ensure_schema(spark: SparkSession, name: str, location: str | None = None) -> None:
     """Create a catalog schema unless it exists."""
-    place = f"LOCATION {_literal(storage.qualified(spark, location))}" if location else ""
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_identifier(name)} {place}")
+    place = f"LOCATION {literal(storage.qualified(spark, location))}" if location else ""
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {identifier(name)} {place}")
 
 
 def declare_table(
@@ -65,29 +44,75 @@ def declare_table(
     location: str,
     source: str = "parquet",
     options: Mapping[str, str] | None = None,
-    day_column: str | None = None,
+    partitions: Sequence[str] = (),
+    properties: Mapping[str, str] | None = None,
 ) -> None:
-    """Declare an external table unless it exists. One with day folders is empty until ``sync_day_partitions``."""
-    settings = ", ".join(f"{_literal(key)} {_literal(value)}" for key, value in (options or {}).items())
+    """Declare an external table unless it exists. One with ``partitions`` is empty until those are added."""
     clauses = [
-        f"CREATE TABLE IF NOT EXISTS {_identifier(table)} ({schema.toDDL()}) USING {source}",
-        f"OPTIONS ({settings})" if settings else "",
-        f"PARTITIONED BY ({_identifier(day_column)})" if day_column else "",
-        f"LOCATION {_literal(storage.qualified(spark, location))}",
+        f"CREATE TABLE IF NOT EXISTS {identifier(table)} ({schema.toDDL()}) USING {source}",
+        f"OPTIONS {_settings(options)}" if options else "",
+        f"PARTITIONED BY ({', '.join(map(identifier, partitions))})" if partitions else "",
+        f"LOCATION {literal(storage.qualified(spark, location))}",
+        f"TBLPROPERTIES {_settings(properties)}" if properties else "",
     ]
     spark.sql(" ".join(clauses))
 
 
+def declare_view(spark: SparkSession, view: str, query: str) -> None:
+    """Create or replace a stored view."""
+    spark.sql(f"CREATE OR REPLACE VIEW {identifier(view)} AS {query}")
+
+
+def table_properties(spark: SparkSession, table: str) -> dict[str, str]:
+    """The properties that the catalog keeps for a table."""
+    return dict(spark.sql(f"SHOW TBLPROPERTIES {identifier(table)}").collect())
+
+
+def set_properties(spark: SparkSession, table: str, properties: Mapping[str, str]) -> None:
+    """Add or change properties of a table."""
+    spark.sql(f"ALTER TABLE {identifier(table)} SET TBLPROPERTIES {_settings(properties)}")
+
+
+def set_partitions(
+    spark: SparkSession,
+    table: str,
+    columns: Sequence[str],
+    folders: Mapping[Partition, str],
+    moved: Collection[Partition] = (),
+    within: Collection[str] | None = None,
+) -> None:
+    """Make ``folders`` the partitions of an external table, or only those whose first value is ``within``.
+
+    A partition that is already listed keeps its place, unless it is among ``moved``.
+    """
+
+    def named(partition: Partition) -> str:
+        values = ", ".join(f"{identifier(name)} = {literal(value)}" for name, value in zip(columns, partition))
+        return f"PARTITION ({values})"
+
+    shown = spark.sql(f"SHOW PARTITIONS {identifier(table)}").collect()
+    listed = {tuple(unquote(part.partition("=")[2]) for part in text.split("/")) for (text,) in shown}
+    gone = [partition for partition in listed - folders.keys() if within is None or partition[0] in within]
+    alter = f"ALTER TABLE {identifier(table)}"
+    for some in batched(folders.keys() - listed, _PARTITIONS_PER_STATEMENT):
+        spark.sql(f"{alter} ADD {' '.join(f'{named(new)} LOCATION {literal(folders[new])}' for new in some)}")
+    for partition in listed.intersection(moved):
+        spark.sql(f"{alter} {named(partition)} SET LOCATION {literal(folders[partition])}")
+    for some in batched(gone, _PARTITIONS_PER_STATEMENT):
+        spark.sql(f"{alter} DROP {', '.join(map(named, some))}")
+    spark.catalog.refreshTable(identifier(table))
+
+
 def sync_day_partitions(spark: SparkSession, table: str) -> None:
     """Add a partition for every new day folder and drop those whose folder is gone. No data file is touched."""
-    spark.sql(f"MSCK REPAIR TABLE {_identifier(table)} SYNC PARTITIONS")
+    spark.sql(f"MSCK REPAIR TABLE {identifier(table)} SYNC PARTITIONS")
 
 
 def partition_counts(spark: SparkSession, table: str) -> DataFrame:
     """Each day partition that the catalog lists for a table, with the rows that a query finds in it."""
     rows = spark.table(table)
     day_column = rows.columns[-1]
-    listed = spark.sql(f"SHOW PARTITIONS {_identifier(table)}").select(
+    listed = spark.sql(f"SHOW PARTITIONS {identifier(table)}").select(
         F.substring_index("partition", "=", -1).alias(day_column)
     )
     return listed.join(rows.groupBy(day_column).count(), day_column, "left").select(
@@ -97,29 +122,6 @@ def partition_counts(spark: SparkSession, table: str) -> DataFrame:
     )
 
 
-def register_raw_tables(spark: SparkSession, root: str, schema_name: str = "purchasing") -> str:
-    """Declare the six raw file tables under ``root`` and the two cleaning views; safe to repeat.
-
-    Returns the schema used, which is ``default`` if the one asked for cannot be created.
-    """
-    products = f"{root}/{RAW_TABLES['products'][0]}"
-    if not storage.exists(spark, products):
-        raise FileNotFoundError(f"The product master is missing, so nothing was registered: {products}")
-    try:
-        ensure_schema(spark, schema_name, f"{root}/_catalog")
-    except (PySparkException, Py4JJavaError) as refusal:
-        log.warning("Using the default schema, since %s cannot be created: %s", schema_name, refusal)
-        schema_name = "default"
-
-    for name, (place, source, schema) in RAW_TABLES.items():
-        options = {"recursiveFileLookup": "true", **(CSV_OPTIONS if source == "csv" else {})}
-        declare_table(spark, f"{schema_name}.{name}", schema, f"{root}/{place}", source, options)
-    for name, query in _VIEWS.items():
-        body = query.format(schema=_identifier(schema_name), date=DATE_PATTERN, time=TIME_PATTERN)
-        spark.sql(f"CREATE OR REPLACE VIEW {_identifier(schema_name)}.{name} AS {body}")
-    return schema_name
-
-
 def shape_of(rows: DataFrame, probe: Column | None = None) -> DataFrame:
     """One row with the row count, the columns, and the count of rows meeting ``probe``, from a single scan."""
     return rows.agg(

@@ -1,6 +1,7 @@
 """The lake that deliveries are landed in, and the deliveries waiting at its door."""
 
 import hashlib
+from collections.abc import Collection
 from dataclasses import dataclass, replace
 from datetime import date
 from typing import Self
@@ -8,10 +9,15 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from restockery import schemas
+from restockery import schemas, storage
+from restockery.operators.frames import days_in, on_days
 from restockery.plans.inputs import PlanningInputs
 from restockery.sinks.append_table import AppendTable
+from restockery.sinks.keyed_table import KeyedTable
 from restockery.sources import catalog
+from restockery.sources.master import MasterSource, MasterTables
+from restockery.sources.order_files import store_files
+from restockery.sources.stock_files import snapshot_day
 from restockery.sources.tables import read_table, read_tables
 from restockery.sources.text_files import read_numbered_lines, read_whole_files
 
@@ -42,42 +48,72 @@ class Deliveries:
         wanted = (path >= f"date={first}/") & ((path < f"date={last}/") | path.startswith(f"date={last}/"))
         return replace(self, order_files=self.order_files.where(wanted), stock_lines=self.stock_lines.where(wanted))
 
+    def days(self) -> list[date]:
+        """The days that have a file at a regular path."""
+        stock_days = self.stock_lines.select("file_path").distinct().select(snapshot_day(F.col("file_path")))
+        return days_in(store_files(self.order_files).select("order_date").union(stock_days), "order_date")
 
-class Lake:
-    """The history and master data in ``data_dir``, which are only read, plus all that was landed under ``root``."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, root: str, schema_name: str | None = None):
+class Lake:
+    """The history in ``data_dir``, which is only read, plus all that was landed under ``root``.
+
+    The master data comes from ``master``, by default the tables in ``data_dir``.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        root: str,
+        schema_name: str | None = None,
+        master: MasterSource | None = None,
+    ):
         self.spark = spark
         self.data_dir = data_dir
         self.root = root
         self.schema_name = schema_name or f"lake_{hashlib.sha256(root.encode()).hexdigest()[:12]}"
+        self.master = master or MasterTables(data_dir)
         self.landed_orders = AppendTable(spark, f"{root}/landed_orders", schemas.ORDERS_RAW, "order_date", ["store_id"])
-        self.landed_stock = AppendTable(spark, f"{root}/landed_stock", schemas.LANDED_STOCK, "snapshot_date")
+        self.landed_stock = KeyedTable(
+            spark, f"{root}/landed_stock", schemas.LANDED_STOCK, ("file_path", "line_no"), "snapshot_date"
+        )
         self.rejected_files = AppendTable(spark, f"{root}/rejected_files", schemas.REJECTED_ORDER_FILES, "folder_date")
         self.quarantined_lines = AppendTable(
             spark, f"{root}/quarantined_lines", schemas.QUARANTINED_STOCK_LINES, "folder_date"
         )
 
-    def orders(self) -> DataFrame:
-        """All order lines that the lake holds now."""
-        return self._with_history(self.landed_orders, "orders_raw")
-
-    def stock(self) -> DataFrame:
-        """All stock rows that the lake holds now."""
-        return self._with_history(self.landed_stock, "stock_raw")
-
-    def planning_inputs(self) -> PlanningInputs:
-        """The lake as it is now, with the master data."""
-        return replace(PlanningInputs.load(self.spark, self.data_dir), orders=self.orders(), stock=self.stock())
-
-    def publish(self, table: AppendTable) -> None:
-        """Make a landed table and all its days visible in the catalog as ``<schema_name>.<folder name>``."""
-        name = f"{self.schema_name}.{table.path.rpartition('/')[2]}"
-        table.create()
+    def orders(self, days: Collection[date] | None = None) -> DataFrame:
+        """The order lines that the lake holds now. With ``days``, no other landed day is even listed."""
+        return self._with_history(self.landed_orders.read(days), "orders_raw", days)
+
+    def stock(self, days: Collection[date] | None = None) -> DataFrame:
+        """The stock rows that the lake holds now, of all days or only of ``days``."""
+        return self._with_history(self.landed_stock.read(days), "stock_raw", days)
+
+    def planning_inputs(self, days: Collection[date] | None = None) -> PlanningInputs:
+        """The lake as it is now, or only its ``days``, with the master data."""
+        master = [self.master.read(self.spark, table) for table in schemas.MASTER_TABLES]
+        return PlanningInputs(self.orders(days), self.stock(days), *master)
+
+    def publish_orders(self, days: Collection[date]) -> None:
+        """Make ``days`` visible in the catalog's ``<schema_name>.landed_orders``; all days if that table is new."""
+        table, name = self.landed_orders, self._catalog_name("landed_orders")
+        if not self.spark.catalog.tableExists(name):
+            table.create()
+            catalog.declare_table(self.spark, name, table.schema, table.path, partitions=[table.day_column])
+            days = None
+        folders = {(str(day),): storage.qualified(self.spark, table.folder(day)) for day in table.days(days)}
+        catalog.set_partitions(self.spark, name, [table.day_column], folders, within=())
+
+    def publish_stock(self) -> None:
+        """Make the landed stock visible in the catalog as ``<schema_name>.landed_stock``."""
+        self.landed_stock.publish_as(self._catalog_name("landed_stock"))
+
+    def _catalog_name(self, table: str) -> str:
         catalog.ensure_schema(self.spark, self.schema_name, f"{self.root}/_catalog")
-        catalog.declare_table(self.spark, name, table.schema, table.path, day_column=table.day_column)
-        catalog.sync_day_partitions(self.spark, name)
+        return f"{self.schema_name}.{table}"
 
-    def _with_history(self, landed: AppendTable, name: str) -> DataFrame:
+    def _with_history(self, landed: DataFrame, name: str, days: Collection[date] | None) -> DataFrame:
         history = read_table(self.spark, self.data_dir, name)
-        return history.unionByName(landed.read().select(*history.columns))
+        history = history if days is None else on_days(history, schemas.DAY_COLUMNS[name], days)
+        return history.unionByName(landed.select(*history.columns))

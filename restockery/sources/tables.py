@@ -1,9 +1,20 @@
 """Input tables in a data folder, each a Parquet file or folder called ``<table>.parquet``."""
 
+from datetime import date
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from restockery.schemas import INPUT_TABLES
+from restockery.schemas import DAY_COLUMNS, INPUT_TABLES
+
+
+class Period(NamedTuple):
+    """An inclusive range of business days."""
+
+    first: date = date.min
+    last: date = date.max
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -11,14 +22,22 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, schema: StructType | None = None) -> DataFrame:
-    """One input table, with its declared schema unless another is given."""
-    return spark.read.schema(schema or INPUT_TABLES[name]).parquet(table_path(data_dir, name))
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, schema: StructType | None = None, period: Period | None = None
+) -> DataFrame:
+    """One input table, with its declared schema unless another is given.
+
+    A ``period`` limits order lines and stock rows by their raw day, a filter that reaches the files.
+    """
+    rows = spark.read.schema(schema or INPUT_TABLES[name]).parquet(table_path(data_dir, name))
+    if period and name in DAY_COLUMNS:
+        return rows.where(F.col(DAY_COLUMNS[name]).between(*map(date.isoformat, period)))
+    return rows
 
 
-def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+def read_tables(spark: SparkSession, data_dir: str, *names: str, period: Period | None = None) -> list[DataFrame]:
     """Several input tables, in the order named."""
-    return [read_table(spark, data_dir, name) for name in names]
+    return [read_table(spark, data_dir, name, period=period) for name in names]
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:

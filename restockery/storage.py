@@ -1,10 +1,12 @@
 """Paths on the cluster's shared storage, and intermediate tables written there to cut lineage."""
 
+import json
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,11 +50,12 @@ def child_names(spark: SparkSession, folder: str, prefix: str = "") -> list[str]
     return sorted(name for name in names if name.startswith(prefix))
 
 
-def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The name that sorts last among the paths matching a glob, without fetching the other names."""
-    files, location = _resolve(spark, pattern)
-    found = files.globStatus(location)
-    return found[len(found) - 1].getPath().getName() if found else None
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Give a file or folder a path that is not taken yet, in the same file system."""
+    (files, location), (_, destination) = _resolve(spark, path), _resolve(spark, target)
+    files.mkdirs(destination.getParent())
+    if files.exists(destination) or not files.rename(location, destination):
+        raise OSError(f"Could not move {path} to {target}")
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -79,6 +82,39 @@ def publish_file(spark: SparkSession, path: str, content: str | bytes) -> None:
         raise FileExistsError(path)
 
 
+@dataclass(frozen=True)
+class VersionedNote:
+    """A small JSON object that changes by adding the next numbered file to a folder. Version 0 is empty."""
+
+    spark: SparkSession
+    folder: str
+
+    def latest_version(self) -> int:
+        """Found by doubling and halving, so that a long history is never listed."""
+        found, missing = 0, 1
+        while exists(self.spark, self._path(missing)):
+            found, missing = missing, 2 * missing
+        while missing - found > 1:
+            middle = (found + missing) // 2
+            found, missing = (middle, missing) if exists(self.spark, self._path(middle)) else (found, middle)
+        return found
+
+    def read(self, version: int) -> dict:
+        """The content of one version."""
+        return json.loads(read_text(self.spark, self._path(version))) if version else {}
+
+    def latest(self) -> tuple[int, dict]:
+        """The latest version and its content."""
+        return (version := self.latest_version()), self.read(version)
+
+    def write(self, version: int, content: dict) -> None:
+        """Add the version after the latest. Fails if another writer was faster."""
+        publish_file(self.spark, self._path(version), json.dumps(content, sort_keys=True))
+
+    def _path(self, version: int) -> str:
+        return f"{self.folder}/{version:010d}.json"
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

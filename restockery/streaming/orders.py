@@ -33,14 +33,18 @@ def land_arriving_files(order_files: DataFrame, lake: Lake) -> DataStreamWriter:
 
 def distinct_lines_table(spark: SparkSession, path: str) -> AppendTable:
     """The order lines with all copies removed."""
-    return AppendTable(spark, path, _DATED_LINES, "order_date", ["store_id"])
+    return AppendTable(spark, path, _DATED_LINES, "order_date", ["store_id", "order_timestamp"])
 
 
 def drop_copies(orders: DataFrame, table: AppendTable) -> DataStreamWriter:
     """A job that stores each line with a day, store and SKU once. Lines equal in all six columns are copies."""
 
     def store(batch: DataFrame, _batch_id: int) -> None:
-        table.append_new(batch.distinct(), key=_DATED_LINES.names)
+        lines = batch.distinct().persist()
+        try:
+            table.append_new(lines, key=_DATED_LINES.names)
+        finally:
+            lines.unpersist()
 
     return store_lines(orders).writeStream.foreachBatch(store)
 

@@ -5,7 +5,7 @@ import random
 from datetime import date, timedelta
 
 from restockery.sources.stock_files import STOCK_HEADER
-from tests.support import count, level, line, link, order_file, product, stock_file, supplier
+from tests.support import count, level, line, link, order_file, product, purchase, receipt, stock_file, supplier
 
 INT_MAX = 2**31 - 1
 DAYS = [str(date(2025, 12, 2) - timedelta(back)) for back in (*range(12), 14, 15, 16, 20, 31, 32, 33)]
@@ -209,6 +209,22 @@ def _master(rng):
     }
 
 
+def _purchasing(rng):
+    def key():
+        return map(rng.choice, ([*SKUS[:4], "", None], DAYS[:9] * 2 + BAD_DAYS, ["V1", "V9", "", None]))
+
+    quantities, days = [None, -1, 0, 1, 2, 5, 5, 20], [*DAYS[:9] * 3, "2025-12-03", *BAD_DAYS]
+    purchases = [
+        purchase(sku, rng.choice(quantities), day, name, rng.choice([None, -1, 0, 2, 5, INT_MAX]))
+        for sku, day, name in (key() for _ in range(700))
+    ]
+    receipts = [
+        (number, *receipt(sku, rng.choice([*quantities, INT_MAX]), rng.choice(days), day, name))
+        for number, (sku, day, name) in enumerate(key() for _ in range(2000))
+    ]
+    return {"purchase_lines": purchases, "goods_receipts": receipts + receipts[:500]}
+
+
 def awkward_tables(seed=0):
     """Rows for every input table."""
     rng = random.Random(seed)
@@ -219,4 +235,5 @@ def awkward_tables(seed=0):
         "stock_raw": _stock(rng),
         "order_files": _order_files(rng),
         "stock_file_lines": _stock_files(),
+        **_purchasing(rng),
     }

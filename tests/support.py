@@ -43,6 +43,14 @@ def level(sku="A", units=10, warehouse="W1"):
     return (sku, warehouse, units, None)
 
 
+def purchase(sku="A", quantity=10, day="2025-11-20", supplier_id="V1", lead_time=3):
+    return (supplier_id, sku, day, quantity, lead_time)
+
+
+def receipt(sku="A", quantity=10, received="2025-11-23", ordered="2025-11-20", supplier_id="V1", warehouse="W1"):
+    return (supplier_id, sku, ordered, received, warehouse, quantity)
+
+
 def order_file(content, day=DAY, store="S1", name="orders.json"):
     return (f"date={day}/store_id={store}/{name}", 0, content)
 
@@ -81,13 +89,14 @@ def table_rows(data_dir, name):
 
 
 def unpack_deliveries(data_dir, inbox):
-    """Write a data folder's deliveries out as real files in ``orders`` and ``stock`` trees."""
+    """Write a data folder's deliveries out as real files in ``orders`` and ``stock`` trees. Folders win a clash."""
     files = {f"orders/{path}": content for path, _, content in table_rows(data_dir, "order_files")}
     for path, _, text in sorted(table_rows(data_dir, "stock_file_lines")):
         files[f"stock/{path}"] = files.get(f"stock/{path}", "") + text + "\n"
-    for path, content in files.items():
+    for path, content in sorted(files.items(), reverse=True):
         Path(inbox, path).parent.mkdir(parents=True, exist_ok=True)
-        Path(inbox, path).write_bytes(content.encode())
+        if not Path(inbox, path).is_dir():
+            Path(inbox, path).write_bytes(content.encode())
     return str(inbox)
 
 

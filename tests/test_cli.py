@@ -1,6 +1,7 @@
 """The command line: real files in, exit status out."""
 
 import json
+from datetime import date, timedelta
 
 import pytest
 
@@ -36,6 +37,8 @@ def test_a_day_from_the_inbox_to_checked_results(places, capsys):
     assert "exceptions: the table is missing" in capsys.readouterr().err
     assert main(["exceptions", *everything]) == 0
     assert main(["check-results", *places["results"]]) == 0
+    assert main(["publish", *places["results"], "--schema", "from_command_line"]) == 0
+    assert "supplier_orders,TABLE,1," in capsys.readouterr().out
 
 
 def test_a_day_without_files_fails(places, capsys):
@@ -56,6 +59,7 @@ def test_backfill_then_late_files(places, capsys):
         ("check-files", None, "stock_W1.csv"),
         ("profile", None, "distinct_skus"),
         ("ingest", "--lake", "REJECTED"),
+        ("receive", "--results", "NO_PURCHASE_LINE"),
         ("load-master", "--output", "ORPHAN"),
         ("merge-products", "--output", "INSERTED"),
     ],
@@ -63,3 +67,11 @@ def test_backfill_then_late_files(places, capsys):
 def test_the_other_jobs_show_a_summary(spark, awkward_dir, tmp_path, capsys, job, destination, shown):
     assert main([job, "--data", awkward_dir, *([destination, str(tmp_path)] if destination else [])]) == 0
     assert shown in capsys.readouterr().out
+
+
+def test_a_long_report_is_printed_whole(spark, tmp_path, capsys):
+    days = [str(date(2024, 1, 1) + timedelta(number)) for number in range(450)]
+    folder = data_folder(tmp_path, order_files=[order_file("[]", day) for day in days])
+    assert main(["check-files", "--data", folder]) == 0
+    printed = capsys.readouterr().out
+    assert all(day in printed for day in days)

@@ -19,6 +19,7 @@ from restockery.quality.outputs import BrokenResults, check_results, structure_p
 from restockery.schemas import DATE, INT, TEXT, schema_of
 from restockery.sinks.results import Results
 from restockery.sources.lake import Deliveries, Lake
+from restockery.sources.stock_files import STOCK_HEADER
 from tests import brute_force
 from tests.support import (
     add_rows,
@@ -33,6 +34,7 @@ from tests.support import (
     product,
     rows_of,
     sourced,
+    stock_file,
     stopping_at,
 )
 
@@ -199,6 +201,66 @@ def test_late_returns_withdraw_a_line_even_across_a_stop(spark, lake_of, results
     assert data_files(tmp_path) == files
 
 
+def units_on_file(results):
+    document = json.loads(Path(results.purchase_orders, f"supplier_V1_{TUE}.json").read_bytes())
+    records = Path(results.purchase_orders, f"supplier_V1_{TUE}.csv").read_text().splitlines()[1:]
+    assert [int(record.split(",")[6]) for record in records] == [item["order_quantity"] for item in document["items"]]
+    return [item["order_quantity"] for item in document["items"]]
+
+
+def test_a_late_return_voids_the_order_that_the_daily_run_sent(spark, lake_of, results):
+    late = order_file('{"sku_id": "A", "quantity": -30}', store="S2")
+    lake = lake_of(orders_raw=[line("A", 60)], order_files=[late], **sourced("A"))
+    run_day(lake, results, TUE, Mode.PROCESS_ONLY)
+    assert units_on_file(results) == [20]
+    with stopping_at(processing, "issue_purchase_orders"):
+        apply_late_files(lake, results, Deliveries.load(spark, lake.data_dir), TUE)
+    assert run_day(lake, results, TUE, Mode.PROCESS_ONLY).outcome == Outcome.NO_ORDERS
+    assert units_on_file(results) == [] and not quantities(results)
+
+
+def test_a_recounted_stock_file_corrects_tables_and_files(spark, lake_of, results, tmp_path):
+    first_count = stock_file(STOCK_HEADER, f"{TUE},W1,A,40,0")
+    lake = lake_of(orders_raw=[line("A", 60)], stock_file_lines=first_count, **sourced("A"))
+    assert run_day(lake, results, TUE).total_units == 30
+    recount = data_folder(tmp_path / "recount", stock_file_lines=stock_file(STOCK_HEADER, f"{TUE},W1,A,4,0"))
+    with stopping_at(late_files, "restate_days"):
+        apply_late_files(lake, results, Deliveries.load(spark, recount), TUE)
+    changes = apply_late_files(lake, results, Deliveries.load(spark, data_folder(tmp_path / "nothing")), TUE)
+    assert rows_of(changes) == bag((TUE, "A", "V1", 30, 66, "CHANGED")) and units_on_file(results) == [66]
+
+
+def test_a_backfill_empties_a_day_that_fails_now_and_the_daily_run_does_not(lake_of, results):
+    lake = lake_of(orders_raw=[line("A", 60, str(MON)), line("A", 60)], **sourced("A"))
+    run_day(lake, results, TUE, Mode.PROCESS_ONLY)
+    backfill(lake.planning_inputs(), results)
+    add_rows(lake.data_dir, "orders_raw", [line("A", -60, str(MON)), line("A", -60)])
+    with pytest.raises(DayFailed):
+        run_day(lake, results, MON, Mode.PROCESS_ONLY)
+    outcomes = rows_of(backfill(lake.planning_inputs(), results), "run_date", "outcome", "audit_rows", "total_units")
+    assert outcomes == bag((MON, "NO_DEMAND", 1, 20), (TUE, "NO_DEMAND", 0, 0))
+    assert quantities(results) == bag((MON, 20)) and stored_audit(results).count() == 1 and units_on_file(results) == []
+
+
+def test_a_late_file_leaves_an_unpriced_day_failed(spark, lake_of, results):
+    tables = sourced("A") | {"products": [product("A", price=None)]}
+    lake = lake_of(orders_raw=[line("A", 60)], order_files=[order_file(SIXTY, store="S2")], **tables)
+    backfill(lake.planning_inputs(), results)
+    apply_late_files(lake, results, Deliveries.load(spark, lake.data_dir), TUE)
+    report = recorded_reports(results)[TUE]
+    assert (report.outcome, report.total_units) == (Outcome.MISSING_PRICE, 80) and quantities(results) == bag((TUE, 80))
+
+
+def test_a_late_file_reads_no_other_day(spark, lake_of, results):
+    lake = lake_of(order_files=[order_file(SIXTY, str(MON)), order_file(SIXTY)], **sourced("A"))
+    run_day(lake, results, MON, Mode.UPLOAD_ONLY)
+    # Monday's landed file is broken on purpose, so that reading it would fail.
+    for path in data_files(lake.landed_orders.path):
+        path.write_text("not Parquet")
+    changes = apply_late_files(lake, results, Deliveries.load(spark, lake.data_dir).between(TUE), TUE)
+    assert rows_of(changes) == bag((TUE, "A", "V1", 0, 20, "ADDED"))
+
+
 def test_exceptions_are_logged_once_and_go_when_resolved(lake_of, results):
     lake = lake_of(orders_raw=[line("B"), line("B", day=str(MON))])
     log_exceptions(lake.planning_inputs(), results)

@@ -1,5 +1,7 @@
 """Landing delivered files in the lake."""
 
+from pathlib import Path
+
 import pytest
 
 from restockery.jobs.ingest import LandingError, NothingLanded, land_orders, land_stock, upload_orders
@@ -8,7 +10,7 @@ from restockery.sinks.append_table import AppendTable
 from restockery.sources.lake import Deliveries, Lake
 from restockery.sources.stock_files import STOCK_HEADER
 from tests import brute_force
-from tests.support import DAY, bag, data_folder, order_file, rows_of, stock_file, stopping_at
+from tests.support import DAY, bag, data_files, data_folder, order_file, rows_of, stock_file, stopping_at
 
 # Deliberately broken files, made up for the tests.
 TORN_LINES, CUT_ARRAY = '{"sku_id": "A"}\n{"sku_id": ', '[{"sku_id": "A"},'
@@ -51,7 +53,7 @@ def test_stock_lands_as_the_rules_say(spark, any_dir, tmp_path):
 def test_a_restarted_upload_lands_and_rejects_nothing_twice(spark, tmp_path):
     files = [order_file(GOOD), order_file(TORN_LINES, store="S2"), order_file(CUT_ARRAY, store="S3")]
     lake, deliveries = lake_with(spark, tmp_path, order_files=files)
-    with stopping_at(Lake, "publish"):
+    with stopping_at(Lake, "publish_orders"):
         upload_orders(lake, deliveries.order_files)
     report = upload_orders(lake, deliveries.order_files)
     assert rows_of(report, "store_id", "status") == bag(("S1", "PRESENT"), ("S2", "REJECTED"), ("S3", "REJECTED"))
@@ -89,3 +91,33 @@ def test_lines_lost_on_the_way_are_noticed(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(AppendTable, "append", lambda table, rows: append(table, rows.limit(1)))
     with pytest.raises(LandingError):
         land_orders(lake, deliveries.order_files)
+
+
+def test_a_corrected_stock_file_replaces_what_it_said_before(spark, tmp_path):
+    lake, other_warehouse = lake_with(spark, tmp_path)[0], stock_file(STOCK_HEADER, f"{DAY},W2,A,1,0", warehouse="W2")
+
+    def send(*counts, also=()):
+        lines = stock_file(STOCK_HEADER, *[f"{DAY},W1,{sku},{units},0" for sku, units in counts])
+        sent = spark.createDataFrame([*lines, *also], "file_path string, line_no long, line_text string")
+        report = land_stock(lake, sent).where("file_path LIKE '%W1%'").first()
+        assert (report.landed_rows, report.total_available) == (len(counts), sum(units for _, units in counts))
+        for stored in (lake.stock(), spark.table(f"{lake.schema_name}.landed_stock")):
+            assert rows_of(stored, "sku_id", "available_stock") == bag(*counts, ("A", 1))
+
+    send(("A", 5), ("B", 7), also=other_warehouse)
+    send(("NEW", 100), ("A", 5), ("B", 7), ("B", 7))
+    send(("A", 4))
+    files = data_files(lake.landed_stock.path)
+    send(("A", 4))
+    assert data_files(lake.landed_stock.path) == files
+
+
+def test_landing_a_day_looks_at_no_other(spark, tmp_path):
+    lake, deliveries = lake_with(spark, tmp_path, order_files=[order_file(GOOD), order_file(GOOD, store="S2")])
+    land_orders(lake, deliveries.order_files.where("file_path LIKE '%S1%'"))
+    # A made-up broken folder, which fails any job that lists the whole table.
+    broken = Path(lake.landed_orders.path, "order_date=2020-01-01", "level=2")
+    broken.mkdir(parents=True)
+    (broken / "part.parquet").write_text("not Parquet")
+    assert rows_of(land_orders(lake, deliveries.order_files), "status") == bag(("PRESENT",), ("LANDED",))
+    assert spark.table(f"{lake.schema_name}.landed_orders").count() == 4

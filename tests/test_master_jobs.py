@@ -1,9 +1,36 @@
-"""What loading and merging the feeds leaves on storage."""
+"""What loading and merging the feeds leaves on storage, and planning from any master."""
 
-from datetime import datetime
+import uuid
+from datetime import date, datetime
 
+import pytest
+
+from restockery import storage
+from restockery.definitions import definition
+from restockery.jobs.daily import Mode, plan_from_master_source, run_day
 from restockery.jobs.master import load_master, merge_products
-from tests.support import add_rows, bag, data_folder, link, product, rows_of, supplier, table_rows
+from restockery.schemas import MASTER_TABLES
+from restockery.sinks.results import Results
+from restockery.sources.lake import Lake
+from restockery.sources.master import MasterCsv, MasterTables
+from restockery.sources.master_csv import write_master_csv
+from restockery.sources.master_jdbc import MasterDatabase
+from tests.support import (
+    add_rows,
+    assert_matches_sql,
+    bag,
+    count,
+    data_folder,
+    level,
+    line,
+    link,
+    product,
+    rows_of,
+    sourced,
+    stopping_at,
+    supplier,
+    table_rows,
+)
 
 EARLIER, NOW = datetime(2024, 1, 1), datetime(2025, 12, 3, 4, 5)
 
@@ -47,3 +74,70 @@ def test_merging_keeps_creation_times_and_can_be_repeated(spark, tmp_path):
     add_rows(once, "products_feed", feed)
     assert rows_of(merge_products(spark, once, twice), "change_type") == bag(*[("UNCHANGED",)] * 2)
     assert bag(*table_rows(twice, "products")) == merged
+
+
+@pytest.mark.parametrize("job", [load_master, merge_products])
+def test_a_stopped_job_restarts_into_the_same_folder(spark, tmp_path, job):
+    folder = data_folder(tmp_path / "data", products=[product("A")], products_feed=[product("B")[:-1]])
+    out = str(tmp_path / "out")
+    with stopping_at(storage, "move", call=2):
+        job(spark, folder, out, NOW)
+    job(spark, folder, out, NOW)
+    assert bag(*table_rows(out, "products")) == bag(product("A"), (*product("B")[:-1], NOW))
+    with pytest.raises(FileExistsError):
+        job(spark, folder, folder)
+
+
+def master_in(kind, spark, folder, tmp_path):
+    # The database lives in this JVM's memory; it has no server and no port.
+    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    url = f"jdbc:derby:memory:test_{uuid.uuid4().hex};create=true"
+    for table, schema in MASTER_TABLES.items():
+        rows = MasterTables(folder).read(spark, table).select(*schema.names)
+        if kind == "csv":
+            write_master_csv(rows, str(tmp_path / "csv"), table)
+        if kind == "database":
+            rows.toDF(*map(str.upper, rows.columns)).write.jdbc(url, table)
+    sources = {"tables": MasterTables(folder), "csv": MasterCsv(str(tmp_path / "csv")), "database": MasterDatabase(url)}
+    return sources[kind]
+
+
+@pytest.mark.parametrize("kind", ["tables", "csv", "database"])
+def test_every_master_source_gives_the_same_day(spark, tmp_path, kind):
+    tables = data_folder(tmp_path / "master", safety_stock=[level("A", 3)], **sourced("A"))
+    master = master_in(kind, spark, tables, tmp_path)
+    facts = data_folder(
+        tmp_path / "facts",
+        orders_raw=[line("A", 9), line("NEW", 60)],
+        stock_raw=[count("A", 5)],
+        products_feed=[product("NEW", "2.00", pack=6)[:-1], product("A", "9.99")[:-1]],
+        product_supplier_feed=[link("NEW")],
+    )
+    lake, results = Lake(spark, facts, str(tmp_path / "lake"), master=master), Results(spark, str(tmp_path / "results"))
+    report = run_day(lake, results, date(2025, 12, 2), Mode.PROCESS_ONLY)
+    assert (report.audit_rows, report.order_lines, report.total_units, report.total_value) == (2, 1, 7, 7)
+
+    planned = plan_from_master_source(spark, facts, run_at=NOW, source=master)
+    shown = rows_of(planned, "sku_id", "order_quantity", "total_price", "calculated_at", "outcome")
+    assert shown == bag(("A", 7, 7, NOW, "ORDERED"), ("NEW", 24, 48, NOW, "ORDERED"))
+
+
+def test_planning_again_in_the_same_place_loads_nothing_twice(spark, awkward_dir, tmp_path):
+    first = rows_of(plan_from_master_source(spark, awkward_dir, work_dir=str(tmp_path)))
+    links = bag(*table_rows(tmp_path / "master", "product_supplier"))
+    again = plan_from_master_source(spark, awkward_dir, work_dir=str(tmp_path))
+    assert rows_of(again) == first and bag(*table_rows(tmp_path / "master", "product_supplier")) == links
+
+    tables = {name: table_rows(tmp_path / "master", name) for name in MASTER_TABLES}
+    tables["suppliers"] = [supplier(*row[:2]) for row in tables["suppliers"]]
+    tables |= {name: table_rows(awkward_dir, name) for name in ("orders_raw", "stock_raw")}
+    loaded = data_folder(tmp_path / "loaded", **tables)
+    assert_matches_sql(again.drop("calculated_at", "outcome"), definition("replenishment_orders"), loaded)
+
+
+def test_a_loaded_product_without_a_price_fails_the_day_but_is_shown(spark, tmp_path):
+    feeds = {"products_feed": [product("B", None)[:-1]], "product_supplier_feed": [link("B")]}
+    folder = data_folder(tmp_path / "data", orders_raw=[line("B", 60)], **sourced("A"), **feeds)
+    planned = plan_from_master_source(spark, folder, work_dir=str(tmp_path))
+    assert rows_of(planned, "order_quantity", "outcome") == bag((20, "MISSING_PRICE"))
+    assert [path.name for path in (tmp_path / "results").iterdir()] == ["day_outcomes"]

@@ -12,6 +12,7 @@ from restockery.schemas import MASTER_TABLES, ORDERS_RAW, STOCK_RAW
 from restockery.sources import catalog
 from restockery.sources.master_csv import read_master_csv, write_master_csv
 from restockery.sources.master_jdbc import MasterDatabase, sourced_sales
+from restockery.sources.raw_tables import register_raw_tables
 from restockery.sources.tables import read_table
 from tests.awkward import NAMES
 from tests.support import bag, data_folder, line, link, product, rows_of, supplier, table_rows
@@ -95,34 +96,34 @@ def raw_root(spark, awkward_dir, tmp_path_factory):
 
 
 def test_registered_views_equal_the_cleaning_functions(spark, raw_root):
-    schema = catalog.register_raw_tables(spark, raw_root, fresh_name())
+    schema = register_raw_tables(spark, raw_root, fresh_name())
     for name, clean in (("orders", clean_orders), ("stock", clean_stock)):
         view = spark.sql(f"SELECT * FROM {schema}.{name}_clean")
         assert rows_of(view) == rows_of(clean(spark.table(f"{schema}.{name}_raw"))) != bag()
 
 
 def test_registering_twice_changes_nothing(spark, raw_root):
-    schema = catalog.register_raw_tables(spark, raw_root, fresh_name())
+    schema = register_raw_tables(spark, raw_root, fresh_name())
     listed = rows_of(catalog.describe_schema(spark, schema))
     assert sorted(row[1] for row in listed) == ["TABLE"] * 6 + ["VIEW"] * 2
-    assert rows_of(catalog.describe_schema(spark, catalog.register_raw_tables(spark, raw_root, schema))) == listed
+    assert rows_of(catalog.describe_schema(spark, register_raw_tables(spark, raw_root, schema))) == listed
 
 
 def test_preview_filters_and_orders(spark, raw_root):
-    schema = catalog.register_raw_tables(spark, raw_root, fresh_name())
+    schema = register_raw_tables(spark, raw_root, fresh_name())
     shown = catalog.preview_table(spark, f"{schema}.products", 2, "sku_id > 'A '", ["sku_id"])
     assert [row.sku_id for row in shown.collect()] == ["B", "C"]
 
 
 def test_registration_falls_back_to_the_default_schema(spark, raw_root):
-    assert catalog.register_raw_tables(spark, raw_root, "not a valid name") == "default"
+    assert register_raw_tables(spark, raw_root, "not a valid name") == "default"
     assert spark.catalog.tableExists("default.orders_clean")
 
 
 def test_registration_stops_without_the_product_master(spark, tmp_path):
     schema = fresh_name()
     with pytest.raises(FileNotFoundError):
-        catalog.register_raw_tables(spark, str(tmp_path), schema)
+        register_raw_tables(spark, str(tmp_path), schema)
     assert not spark.catalog.databaseExists(schema)
 
 
@@ -131,7 +132,7 @@ def test_partitions_follow_the_folders(spark, tmp_path):
     orders, folder = read_table(spark, data_folder(tmp_path, orders_raw=lines), "orders_raw"), tmp_path / "by_day"
     orders.write.partitionBy("order_date").parquet(str(folder))
     table = f"default.{fresh_name()}"
-    catalog.declare_table(spark, table, ORDERS_RAW, str(folder), day_column="order_date")
+    catalog.declare_table(spark, table, ORDERS_RAW, str(folder), partitions=["order_date"])
 
     def synced():
         files = {path: path.stat().st_mtime_ns for path in folder.rglob("*.parquet")}

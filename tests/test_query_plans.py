@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from restockery.definitions import definition
-from restockery.operators.cleaning import orders_clean, orders_slice, store_day
+from restockery.operators.cleaning import orders_clean, orders_slice, preview, store_day
 from restockery.operators.frames import skew_join
 from restockery.plans.inputs import PlanningInputs
 from restockery.plans.replenishment import build_plan, replenishment_orders
@@ -16,6 +16,7 @@ from restockery.reports.sales import top_products, top_skus_by_store
 from restockery.sources.lake import Lake
 from restockery.sources.order_files import scan_orders_json, scan_orders_json_array
 from restockery.sources.stock_files import scan_stock_csv
+from restockery.sources.tables import Period
 from restockery.streaming.sales import stream_hourly_sales
 from tests.support import assert_matches_sql, data_folder, line, settings
 
@@ -53,6 +54,15 @@ def test_a_single_day_is_pushed_down_to_both_fact_tables(spark, small_dir):
     assert "EqualTo(store_id,ST0000)" in scan_of(final_plan(orders_slice(spark, small_dir)), "orders_raw")
 
 
+def test_a_period_and_a_preview_reach_the_scan(spark, awkward_dir):
+    plan = final_plan(replenishment_orders(spark, awkward_dir, Period(first=TUE)))
+    assert "GreaterThanOrEqual(order_date,2025-12-02)" in scan_of(plan, "orders_raw")
+    assert "GreaterThanOrEqual(snapshot_date,2025-12-02)" in scan_of(plan, "stock_raw")
+    assert "LessThanOrEqual(order_date,2025-12-02)" in final_plan(top_products(spark, awkward_dir, Period(last=TUE)))
+    scan = scan_of(final_plan(preview(spark, awkward_dir)), "orders_raw")
+    assert "GreaterThanOrEqual(order_date,2025-12-02)" in scan and "EqualTo(store_id,ST0000)" in scan
+
+
 def test_a_look_up_prunes_the_landed_days(spark, tmp_path):
     lake = Lake(spark, data_folder(tmp_path / "data", orders_raw=[line()]), str(tmp_path / "lake"))
     lake.landed_orders.append(lake.orders())

@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from restockery.definitions import definition
 from restockery.reports import sketches
@@ -55,9 +56,19 @@ def test_heavy_skus_are_the_true_leaders(spark, any_dir):
 
 
 def test_an_overflowing_sketch_still_fills_every_week(spark, tmp_path):
-    tail = [line(f"T{number:03d}", day=day) for number in range(490) for day in ("2025-11-24", "2025-12-01")]
+    tail = [line(f"T{number:04d}", day=day) for number in range(4900) for day in ("2025-11-24", "2025-12-01")]
     leaders = [line(sku, day="2025-12-01") for sku in "A" * 300 + "B" * 200 + "C" * 100]
     orders = read_table(spark, data_folder(tmp_path, orders_raw=tail + leaders), "orders_raw")
-    rows = sorted(sketches.heavy_skus(orders, count=3, tracked=48).collect())
-    assert [row.sku_id for row in rows] == ["T000", "T001", "T002", "A", "B", "C"]
-    assert [row.approx_lines for row in rows] == pytest.approx([1, 1, 1, 300, 200, 100], abs=1090 * 3.5 / 64)
+    ranked = sketches.heavy_skus(orders, count=3, tracked=6)
+    rows = sorted(ranked.collect())
+    assert [row.sku_id[0] for row in rows] == list("TTTABC") and len({row.sku_id for row in rows}) == 6
+    assert [row.approx_lines for row in rows] == pytest.approx([1, 1, 1, 300, 200, 100], abs=5500 * 3.5 / (64 * 8))
+    assert not any("orders_raw" in path for path in ranked.inputFiles())
+
+
+def test_a_week_in_which_no_sku_stands_out_is_filled_from_those_seen(spark, tmp_path):
+    # Seven SKUs with a line each are one too many for a sketch of six counters, which then holds none.
+    skus = spark.range(2000).selectExpr("concat('T', id) AS sku").groupBy(F.pmod(F.hash("sku"), F.lit(64)))
+    flat = [line(sku) for _, chosen in skus.agg(F.collect_list("sku")).collect() for sku in chosen[:7]]
+    orders = read_table(spark, data_folder(tmp_path, orders_raw=flat), "orders_raw")
+    assert rows_of(sketches.heavy_skus(orders, 3, 6), "approx_lines", "week_lines") == bag(*[(1, 448)] * 3)

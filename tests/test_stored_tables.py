@@ -1,6 +1,7 @@
 """Result and lake tables, and scratch storage, under reruns and stopped writes."""
 
 import shutil
+import uuid
 from datetime import date
 from functools import partial
 from types import SimpleNamespace
@@ -14,6 +15,7 @@ from restockery.schemas import DATE, LONG, TEXT, schema_of
 from restockery.session import side_by_side
 from restockery.sinks.append_table import AppendTable
 from restockery.sinks.keyed_table import KeyedTable
+from restockery.sources import catalog
 from tests.support import Stopped, bag, data_files, rows_of, stopping_at
 
 SCHEMA = schema_of(day=DATE, sku=TEXT, units=LONG)
@@ -77,6 +79,51 @@ def test_a_stopped_upsert_is_invisible_and_can_be_repeated(table, frame):
     assert len(table.unused_folders()) == 1
 
 
+def test_adding_new_rows_searches_only_their_days_and_their_range(spark, tmp_path, frame, monkeypatch):
+    table, appended = AppendTable(spark, str(tmp_path), SCHEMA, "day", ["sku"]), []
+    table.append(frame((MON, "A", 1), (TUE, "A", 2), (TUE, "M", 3), (TUE, None, 4)))
+    monkeypatch.setattr(AppendTable, "append", lambda _, rows: appended.append(rows))
+    table.append_new(frame((TUE, "M", 3), (TUE, "N", 5), (TUE, None, 4)), SCHEMA.names)
+    (rows,) = appended
+    assert rows_of(rows) == bag((TUE, "N", 5)) and all(str(TUE) in path for path in rows.inputFiles())
+    assert "GreaterThanOrEqual(sku,M)" in rows._jdf.queryExecution().toString()
+
+
+def test_a_published_table_shows_only_current_rows_whoever_writes(spark, table, frame):
+    def shown():
+        return rows_of(spark.sql(f"SELECT day, sku, units FROM {name}"))
+
+    name = f"default.published_{uuid.uuid4().hex}"
+    table.upsert(frame((MON, "A", 1), (MON, "B", 2), (TUE, "A", 3)))
+    table.upsert(frame((MON, "A", 4)))
+    table.publish_as(name)
+    table.publish_as(name)
+    assert shown() == bag((MON, "A", 4), (MON, "B", 2), (TUE, "A", 3))
+
+    another_job = KeyedTable(spark, table.path, SCHEMA, table.key, "day")
+    another_job.upsert(frame((MON, "A", 5), (MON, "B", 0)), F.col("units") == 0)
+    assert shown() == bag((MON, "A", 5), (TUE, "A", 3))
+    with stopping_at(catalog, "set_partitions"):
+        another_job.replace(frame((MON, "C", 6)), [MON])
+    another_job.replace(frame(), [TUE])
+    assert shown() == rows_of(table.read()) == bag((MON, "C", 6))
+
+
+def test_publishing_never_takes_over_another_table(spark, table, tmp_path):
+    name = f"default.taken_{uuid.uuid4().hex}"
+    catalog.declare_table(spark, name, SCHEMA, str(tmp_path / "other"), partitions=["day"])
+    with pytest.raises(FileExistsError):
+        table.publish_as(name)
+
+
+def test_the_latest_version_of_a_note_is_found(spark, tmp_path):
+    note = storage.VersionedNote(spark, str(tmp_path))
+    assert note.latest() == (0, {})
+    for version in range(1, 12):
+        note.write(version, {"number": version})
+        assert note.latest() == (version, {"number": version})
+
+
 def test_a_control_file_is_never_overwritten(spark, tmp_path):
     storage.publish_file(spark, f"{tmp_path}/1.json", "première")
     with pytest.raises(FileExistsError):
