@@ -4,43 +4,38 @@
 2. Every shingle is weighted by its count in the text times ``1 + ln((1 + texts) / (1 + texts that have it))``.
 3. A text with too much weight in shingles of its own cannot reach the threshold with any other, and is done.
 4. The others are sketched by consistent weighted sampling, and the bands of the sketches are buckets.
-5. Members of a bucket are verified by exact weighted Jaccard: first against one pivot, which settles a
-   group of copies in linear work, then pair by pair where that left a link possible and unknown.
+5. Members of a bucket are verified by exact weighted Jaccard, and the links joined into classes (``linking``).
 """
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from restockery.llm import shards
 from restockery.llm.arrays import bounds_of, distinct_hashes, row_of, row_sums, run_heads
 from restockery.llm.blocks import WordBlock, block_totals, word_blocks
+from restockery.llm.linking import ROUNDING, VECTORS, Linker
 from restockery.llm.runtime import map_batches, map_cogroups, stored, stored_result
-from restockery.llm.tables import read_corpus_table, text_of
-from restockery.llm.weighted_sampling import band_keys, common_weight, weighted_minhash
+from restockery.llm.tables import read_corpus_table
+from restockery.llm.weighted_sampling import band_keys, weighted_minhash
 from restockery.llm.words import window_hashes, words_left
-from restockery.operators.components import connected_components
 from restockery.operators.frames import skew_join
 
-_VECTORS = "doc_id long, weight double, shared double, buckets array<long>, shingles binary, weights binary"
-_ROUNDING = 1e-9
-# A further pivot is worth its jobs only while the open pairs outnumber the open members this many times,
-# and the last pivot has halved them.
-_PAIRS_PER_MEMBER = 32
-_MEMBERS_PER_TASK = 256
 
+def _one_row_each(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """For each of ``ids``, one of the rows that have it: the first by the hash of the text."""
+    rows = documents.select("doc_id", F.struct("*").alias("row")).join(ids.toDF("doc_id"), "doc_id", "left_semi")
+    rank = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("row.text")))
+    return rows.withColumn("rank", rank).where("rank = 1").select("row.*")
 
-def _distinct_texts(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each ``doc_id`` with its ``original``, the smallest id that has the same text; and the originals' texts."""
-    texts = documents.where(F.col("doc_id").isNotNull()).select("doc_id", text_of().alias("text"))
-    texts = texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
-    digests = stored(texts.groupBy("doc_id").agg(F.min("digest").alias("digest")))
+
+def _originals(documents: DataFrame) -> DataFrame:
+    """Each ``doc_id`` with its ``original``, the smallest id that has the same text."""
+    digest = F.min_by(F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)), F.xxhash64("text"))
+    digests = stored(documents.where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(digest.alias("digest")))
     originals = digests.groupBy("digest").agg(F.min("doc_id").alias("original"))
-    chosen = texts.join(originals.withColumnRenamed("original", "doc_id"), ["doc_id", "digest"], "left_semi")
-    repeat = F.row_number().over(Window.partitionBy("doc_id", "digest").orderBy("doc_id"))
-    copies = skew_join(digests, originals, "digest").drop("digest")
-    return copies, chosen.withColumn("repeat", repeat).where("repeat = 1")
+    return skew_join(digests, originals, "digest").drop("digest")
 
 
 def _shingles(block: WordBlock, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -75,7 +70,7 @@ def _sketch(texts: DataFrame, threshold: float, shingle_words: int, bands: int,
         weights = (counts * (1 + np.log((1 + n_texts) / (1 + holders)))).astype(np.float32)
         weight, shared = (row_sums(part.astype(float), bounds) for part in (weights, weights * (holders > 1)))
         sketched = []
-        for text in np.flatnonzero(shared >= (threshold - _ROUNDING) * weight):
+        for text in np.flatnonzero(shared >= (threshold - ROUNDING) * weight):
             own = slice(bounds[text], bounds[text + 1])
             vector = shingles[codes[own]], weights[own]
             buckets = band_keys(weighted_minhash(*vector, bands * rows), bands)
@@ -84,105 +79,7 @@ def _sketch(texts: DataFrame, threshold: float, shingle_words: int, bands: int,
         return [list(column) for column in zip(*sketched)]
 
     frequencies = stored(shards.replies_of(shards.tally(map_batches(blocks, count, shards.PARCELS))))
-    return map_cogroups(blocks, frequencies, "block", sketch, _VECTORS)
-
-
-def _similarities(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
-    """The exact weighted Jaccard ``similarity`` of each distinct pair of ``doc_id`` and ``other``."""
-
-    def measure(batches):
-        for batch in batches:
-            common = np.empty(len(batch))
-            for place, payloads in enumerate(zip(*batch.select(range(3, 7)).columns)):
-                arrays = map(np.frombuffer, (part.as_buffer() for part in payloads), [np.uint64, np.float32] * 2)
-                common[place] = common_weight(*arrays)
-            yield [batch["doc_id"], batch["other"], common / (batch["both"].to_numpy() - common)]
-
-    own = vectors.select("doc_id", "weight", "shingles", "weights")
-    others = own.toDF("other", "other_weight", "other_shingles", "other_weights")
-    paired = pairs.select("doc_id", "other").distinct().join(others, "other").join(own, "doc_id")
-    both = (F.col("weight") + F.col("other_weight")).alias("both")
-    paired = paired.select("doc_id", "other", both, "shingles", "weights", "other_shingles", "other_weights")
-    return map_batches(paired, measure, "doc_id long, other long, similarity double")
-
-
-def _slack(threshold: float) -> Column:
-    """The shared weight that a text has to spare. Two texts can only be linked if theirs adds up to zero or more."""
-    return F.col("shared") - F.col("weight") * (2 * threshold / (1 + threshold) - _ROUNDING)
-
-
-def _against_pivots(members: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
-    """Take each bucket's most typical member as the ``other`` for all the rest, and add their ``similarity``."""
-    typical, slack = F.struct(F.col("shared") / F.col("weight"), F.bitwise_not("doc_id")), _slack(threshold)
-    pivots = members.groupBy("bucket").agg(F.max_by("doc_id", typical).alias("other"), F.max(slack).alias("most_slack"))
-    rest = skew_join(members, pivots, "bucket").where("doc_id <> other").where(slack + F.col("most_slack") >= 0)
-    rest = stored(rest.drop("most_slack"))
-    return stored(rest.join(_similarities(rest, vectors), ["doc_id", "other"]))
-
-
-def _unsettled(measured: DataFrame, components: DataFrame, threshold: float) -> DataFrame:
-    """The members that might still be linked to another component of their bucket.
-
-    Each has its ``component``, and its bucket's ``size``, ``main`` component and number of ``outsiders``.
-    """
-    labelled = measured.join(components, F.col("doc_id") == F.col("node"), "left").withColumns(
-        {"component": F.coalesce("component", "doc_id"), "slack": _slack(threshold)}
-    )
-    parts = labelled.groupBy("bucket", "component").agg(
-        F.count("*").alias("size"),
-        F.max("slack").alias("slack"),
-        F.max(F.when(F.col("similarity") < threshold, F.col("similarity"))).alias("nearest_miss"),
-    )
-    buckets = parts.groupBy("bucket").agg(
-        F.max_by("component", F.struct("size", "component")).alias("main"),
-        F.sum("size").alias("size"),
-        (F.sum("size") - F.max("size")).alias("outsiders"),
-        F.max("slack").alias("most_slack"),
-        F.max("nearest_miss").alias("nearest_miss"),
-    )
-    # One minus the similarity is a metric, so a text close to the pivot is far from all that are far from it.
-    within_reach = F.col("similarity") - F.col("nearest_miss") <= 1 - threshold + _ROUNDING
-    open_members = skew_join(labelled, buckets.where("outsiders > 0"), "bucket")
-    return stored(open_members.where(within_reach & (F.col("slack") + F.col("most_slack") >= 0)))
-
-
-def _open_pairs(members: DataFrame, threshold: float) -> DataFrame:
-    """Pair outsiders with the members of other components that no bound rules out. Large buckets are salted."""
-    salts = F.ceil(F.col("size") / _MEMBERS_PER_TASK)
-    outsiders = members.where("component <> main").withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    partners = members.withColumn("salt", F.pmod(F.xxhash64("doc_id"), salts))
-
-    def sides(name: str) -> tuple[Column, Column]:
-        return F.col(f"outsider.{name}"), F.col(f"partner.{name}")
-
-    ids, components, weights, to_pivot = map(sides, ["doc_id", "component", "weight", "similarity"])
-    possible = (
-        ((components[1] == F.col("partner.main")) | (components[0] < components[1]))
-        & (F.abs(to_pivot[0] - to_pivot[1]) <= 1 - threshold + _ROUNDING)
-        & (F.least(*sides("shared")) >= (weights[0] + weights[1]) * (threshold / (1 + threshold) - _ROUNDING))
-    )
-    paired = outsiders.alias("outsider").join(partners.alias("partner"), ["bucket", "salt"]).where(possible)
-    return paired.select(F.greatest(*ids).alias("doc_id"), F.least(*ids).alias("other"))
-
-
-def _components(vectors: DataFrame, threshold: float) -> DataFrame:
-    """The components of all links between texts that share a bucket, as ``node`` and ``component``."""
-
-    def links(measured: DataFrame) -> DataFrame:
-        return measured.where(F.col("similarity") >= threshold).select("doc_id", "other")
-
-    members, components, open_pairs = vectors.withColumn("bucket", F.explode("buckets")), None, np.inf
-    while True:
-        measured = _against_pivots(members.select("bucket", "doc_id", "weight", "shared"), vectors, threshold)
-        components = connected_components(links(measured).union(components) if components else links(measured))
-        members, open_before = _unsettled(measured, components, threshold), open_pairs
-        open_members, open_pairs = members.agg(F.count("*"), F.sum("outsiders")).first()
-        if not open_members:
-            return components
-        if not _PAIRS_PER_MEMBER * open_members < open_pairs <= open_before / 2:
-            break
-    further = stored(links(_similarities(_open_pairs(members, threshold), vectors)))
-    return components if further.isEmpty() else connected_components(further.union(components))
+    return map_cogroups(blocks, frequencies, "block", sketch, VECTORS)
 
 
 def near_duplicate_classes(
@@ -195,11 +92,12 @@ def near_duplicate_classes(
     million. Words are compared with A to Z in lower case.
 
     A text shorter than a shingle is one shingle, so null, empty and blank texts form one class. Rows
-    without an id are left out, and rows that share an id count once, by the text whose SHA-256 is
+    without an id are left out, and rows that share an id count once, by the text whose hash is
     smallest. Other columns are ignored.
     """
-    copies, texts = _distinct_texts(documents)
-    components = _components(stored_result(_sketch, texts, threshold, shingle_words, bands, rows), threshold)
+    copies = stored_result(_originals, documents)
+    texts = _one_row_each(documents.select("doc_id", "text"), copies.where("doc_id = original").select("original"))
+    components = Linker(stored_result(_sketch, texts, threshold, shingle_words, bands, rows), threshold).components()
     class_id = F.coalesce("component", "original")
     classed = copies.join(components, F.col("original") == F.col("node"), "left")
     return classed.select("doc_id", class_id.alias("class_id"), (class_id == F.col("doc_id")).alias("kept"))
@@ -207,11 +105,8 @@ def near_duplicate_classes(
 
 def drop_near_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     """One row of each class, with all its columns: the one whose text stands for the smallest id."""
-    kept = stored(near_duplicate_classes(documents, threshold).where("kept").select("doc_id"))
-    ranking = Window.partitionBy("doc_id").orderBy(F.sha2(text_of(), 256))
-    survivors = documents.join(kept, "doc_id", "left_semi").select(documents["*"])
-    ranked = survivors.select(F.struct("*").alias("row"), F.row_number().over(ranking).alias("rank"))
-    return ranked.where("rank = 1").select("row.*")
+    classes = stored_result(near_duplicate_classes, documents, threshold)
+    return _one_row_each(documents, classes.where("kept").select("doc_id"))
 
 
 def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
