@@ -40,7 +40,7 @@ def test_any_two_substitutions_are_tolerated_and_three_are_not(spark):
 
 def test_texts_of_few_words_match_brute_force(spark):
     rng = random.Random(4)
-    texts, items = ([rng.choices("abc", k=rng.randint(11, 40)) for _ in range(count)] for count in (40, 6))
+    texts, items = ([rng.choices("ab", k=rng.randint(11, 40)) for _ in range(count)] for count in (40, 6))
     benchmark = table(spark, "benchmark", list(enumerate(map(" ".join, items))))
     found = {row[1:3] for row in find_overlaps(documents(spark, map(" ".join, texts)), benchmark).collect()}
     expected = {(doc, key) for doc, text in enumerate(texts) for key, item in enumerate(items) if overlap(text, item)}
