@@ -85,7 +85,7 @@ class KeyedTable:
     def publish_as(self, name: str) -> None:
         """Make the current rows readable in SQL as the table ``name``, partitioned by day; safe to repeat.
 
-        The table remembers its name, so every later write shows there too, whichever job makes it.
+        The table remembers its latest name, so every later write shows there too, whichever job makes it.
         """
         if self._catalog_name() != name:
             version, index = self._latest_index()

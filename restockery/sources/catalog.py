@@ -93,6 +93,8 @@ def set_partitions(
     shown = spark.sql(f"SHOW PARTITIONS {identifier(table)}").collect()
     listed = {tuple(unquote(part.partition("=")[2]) for part in text.split("/")) for (text,) in shown}
     gone = [partition for partition in listed - folders.keys() if within is None or partition[0] in within]
+    if gone and spark.catalog.getTable(identifier(table)).tableType != "EXTERNAL":
+        raise ValueError(f"{table} is a managed table, so dropping a partition would delete its files.")
     alter = f"ALTER TABLE {identifier(table)}"
     for some in batched(folders.keys() - listed, _PARTITIONS_PER_STATEMENT):
         spark.sql(f"{alter} ADD {' '.join(f'{named(new)} LOCATION {literal(folders[new])}' for new in some)}")
