@@ -47,7 +47,7 @@ def word_blocks(documents: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFra
     """One row for about every ``block_bytes`` of text, stored so that grouping by ``block`` needs no shuffle."""
     texts = documents.select("doc_id", text_of().alias("text"))
     blocks = map_texts(texts, _encode, "doc_ids array<long>, n_docs long, n_words long, words binary", block_bytes)
-    return stored_by(blocks.withColumn("block", F.monotonically_increasing_id()), "block")
+    return stored_by("block", blocks.withColumn("block", F.monotonically_increasing_id()))
 
 
 def block_totals(blocks: DataFrame) -> tuple[int, int]:

@@ -12,8 +12,8 @@ sharded tables that grow with the corpus, and only a few totals reach the applic
 """
 
 from collections.abc import Iterator
-from contextvars import copy_context
 from dataclasses import dataclass
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +27,6 @@ from restockery.llm.blocks import BLOCK_BYTES, WordBlock, block_totals, word_blo
 from restockery.llm.runtime import map_batches, map_cogroups, map_groups, stored, stored_by
 from restockery.llm.tables import fold_of, read_corpus_table
 from restockery.operators.frames import stack
-from restockery.storage import scratch_scope
 
 # Good-Turing leaves large counts alone. This much of a count keeps room for unseen words even so.
 RESERVE = 0.01
@@ -36,7 +35,10 @@ RESERVE = 0.01
 _SPARE_HASH_BITS = 24
 # No word holds white space, so these two cannot be mistaken for one.
 _START_AND_END = hash_strings(pa.array([" ", "\n"]))
+# Replies about counts are labelled with their order, and those about weights with this.
 _WEIGHTS = 0
+# The sums behind the weights are the largest shuffle, so they travel for one share of the shards at a time.
+_WAVES = 2
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -69,12 +71,16 @@ class Statistics:
 
 @dataclass(frozen=True)
 class KatzModel:
-    """``counts[n - 1]`` is the table of n-gram counts, and ``weights`` that of all contexts' log10 backoff weights."""
+    """``counts[n - 1]`` is the table of n-gram counts, and ``weights`` that of all contexts' log10 backoff weights.
+
+    ``training`` holds the word blocks that were counted.
+    """
 
     layout: Layout
     statistics: Statistics
     counts: list[DataFrame]
     weights: DataFrame
+    training: DataFrame
 
 
 class _Tokens:
@@ -113,6 +119,59 @@ class _Tokens:
         return self.layout.shorten(self.hashes(order - 1)[places - 1])
 
 
+class _CountedTokens(_Tokens):
+    """Tokens with ``seen[n]``, the training count of the n-gram that ends at each position.
+
+    For a training block, ``owned[n]`` has a position for each n-gram, from two words on, that this block owns.
+    """
+
+    def __init__(self, row: pa.Table, replies: pa.Table, layout: Layout, statistics: Statistics):
+        super().__init__(row, layout)
+        self.statistics, self.seen, self.owned = statistics, [np.broadcast_to(statistics.tokens, len(self.codes))], {}
+        for order in range(1, layout.order + 1):
+            (totals, *ownership), (_, codes, ends) = _replies_about(replies, order), self.distinct(order)
+            self.seen.append(totals[codes])
+            if ownership and order > 1:
+                self.owned[order] = ends.compress(*ownership)
+
+    def context_terms(self, order: int, wave: int) -> list[np.ndarray]:
+        """For each owned n-gram whose context is in ``wave``: that context, and the terms of its weight.
+
+        These are its count, what that withholds, the same two without its first word, and that context's total.
+        """
+        ends = np.sort(self.owned[order])
+        contexts = self.contexts(order, ends)
+        wanted = self.predicted[ends] & (shards.shard_of(contexts, self.layout.shards) % _WAVES == wave)
+        ends, terms = ends.compress(wanted), [contexts.compress(wanted)]
+        for length in (order, order - 1):
+            counts = self.seen[length][ends]
+            terms += [counts, self.statistics.withheld_from(length, counts)]
+        return [*terms, self.seen[order - 2][ends - 1]]
+
+    @cached_property
+    def weighted(self) -> np.ndarray:
+        """The contexts that were seen, but not with the word that follows here. Unseen ones have weight one."""
+        contexts = []
+        for order in range(2, self.layout.order + 1):
+            new = np.flatnonzero(self.predicted & (self.seen[order] == 0))
+            contexts.append(self.contexts(order, new.compress(self.seen[order - 1][new - 1] > 0)))
+        return distinct_hashes(np.concatenate(contexts))[0]
+
+    def log_probabilities(self, order: int, places: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """Katz's recursion for the tokens at ``places``, given the log weights of the contexts in ``weighted``."""
+        if order == 0:
+            return np.full(len(places), np.log10(self.statistics.unknown_probability))
+        count, context = self.seen[order][places], self.seen[order - 1][places - 1]
+        found, known = np.empty(len(places)), count > 0
+        kept = count[known] - self.statistics.withheld_from(order, count[known])
+        found[known] = np.log10(kept / (context[known] + RESERVE))
+        found[~known] = self.log_probabilities(order - 1, places[~known], weights)
+        if order > 1:
+            backs_off = ~known & (context > 0)
+            found[backs_off] += weights[np.searchsorted(self.weighted, self.contexts(order, places[backs_off]))]
+        return found
+
+
 def _count_parcels(blocks: DataFrame, layout: Layout, order: int, with_counts: bool) -> DataFrame:
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for row in (batch.slice(place, 1) for batch in batches for place in range(len(batch))):
@@ -159,23 +218,13 @@ def _statistics(counts: list[DataFrame], n_docs: int, n_words: int, most_discoun
 def _backoff_weights(blocks: DataFrame, counts: list[DataFrame], layout: Layout, statistics: Statistics) -> DataFrame:
     """Every block sums, by context, the n-grams that it owns; the shards finish those sums into weights."""
 
-    def sum_owned(row: pa.Table, replies: pa.Table) -> list:
-        tokens, parts = _Tokens(row, layout), []
-        seen = [np.broadcast_to(statistics.tokens, len(tokens.codes))]
-        for order in range(1, layout.order + 1):
-            (totals, owned), (_, codes, ends) = _replies_about(replies, order), tokens.distinct(order)
-            seen.append(totals[codes])
-            if order > 1:
-                ends = np.sort(ends[owned])
-                ends = ends[tokens.predicted[ends]]
-                parts.append([tokens.contexts(order, ends), seen[-1][ends], seen[-2][ends], seen[-3][ends - 1]])
-                parts[-1] += [statistics.withheld_from(order - lower, parts[-1][1 + lower]) for lower in (0, 1)]
-        del seen, codes
-        contexts, *columns = (np.concatenate([part.pop(0) for part in parts]) for _ in range(6))
+    def sum_owned(wave: int, row: pa.Table, replies: pa.Table) -> list:
+        tokens = _CountedTokens(row, replies, layout, statistics)
+        by_order = [tokens.context_terms(order, wave) for order in tokens.owned]
+        contexts, *terms, lower_totals = map(np.concatenate, zip(*by_order))
         keys, codes, firsts = distinct_hashes(contexts)
-        total, taken = (np.bincount(codes, column).astype(np.int64) for column in columns[:2])
-        freed, spared = (np.bincount(codes, column).astype(np.float32) for column in columns[3:])
-        return shards.parcels(tokens.block.number, layout.shards, keys, total, freed, taken, spared, columns[2][firsts])
+        sums = [np.bincount(codes, term).astype(kind) for term, kind in zip(terms, [np.int64, np.float32] * 2)]
+        return shards.parcels(tokens.block.number, layout.shards, keys, *sums, lower_totals[firsts])
 
     def finish(received: pa.Table) -> list:
         (contexts, *sums, lower_totals), _ = shards.open_parcels(received)
@@ -188,20 +237,8 @@ def _backoff_weights(blocks: DataFrame, counts: list[DataFrame], layout: Layout,
         return [received["shard"][:1], [shards.pack_entries(keys, weights)]]
 
     replies = _labelled([shards.replies_of(table) for table in counts])
-    sums = map_cogroups(blocks, replies, "block", sum_owned, shards.PARCELS)
-    return stored_by(map_groups(sums, "shard", finish, "shard long, entries binary"), "shard")
-
-
-def _fit(blocks: DataFrame, order: int, most_discounted: int) -> KatzModel:
-    n_docs, n_words = block_totals(blocks)
-    positions = n_words + 2 * n_docs
-    hash_bits = min(64, positions.bit_length() + _SPARE_HASH_BITS)
-    layout = Layout(order, shards.shard_count(blocks.sparkSession, positions), hash_bits)
-    # The longest n-grams go first, so that the largest shuffle meets the fewest stored tables.
-    counts = [stored_by(shards.tally(_count_parcels(blocks, layout, n, True)), "shard") for n in range(order, 0, -1)]
-    counts.reverse()
-    statistics = _statistics(counts, n_docs, n_words, most_discounted)
-    return KatzModel(layout, statistics, counts, _backoff_weights(blocks, counts, layout, statistics))
+    sums = [map_cogroups(blocks, replies, "block", partial(sum_owned, wave), shards.PARCELS) for wave in range(_WAVES)]
+    return stored_by("shard", *[map_groups(wave, "shard", finish, "shard long, entries binary") for wave in sums])
 
 
 def fit_katz(
@@ -214,40 +251,26 @@ def fit_katz(
     """
     if order < 2 or not 0 < most_discounted < shards.SPECTRUM_LIMIT - 1:
         raise ValueError(f"The order must be 2 or more, and most_discounted from 1 to {shards.SPECTRUM_LIMIT - 2}.")
-    callers_scope = copy_context()
-    with scratch_scope():
-        # The blocks go when the model is done; the model's tables belong to the caller's scope.
-        return callers_scope.run(_fit, word_blocks(documents, block_bytes), order, most_discounted)
-
-
-class _CountedTokens(_Tokens):
-    """Tokens with ``seen[n]``, the training count of the n-gram that ends at each position."""
-
-    def __init__(self, row: pa.Table, replies: pa.Table, layout: Layout, statistics: Statistics):
-        super().__init__(row, layout)
-        self.statistics, orders = statistics, range(1, layout.order + 1)
-        self.seen = [np.broadcast_to(statistics.tokens, len(self.codes))]
-        self.seen += [_replies_about(replies, order)[0][self.distinct(order)[1]] for order in orders]
-        contexts = [self.contexts(order, self._backing_off(order)) for order in orders[1:]]
-        self.weighted = distinct_hashes(np.concatenate(contexts))[0]
+    blocks = word_blocks(documents, block_bytes)
+    n_docs, n_words = block_totals(blocks)
+    positions = n_words + 2 * n_docs
+    hash_bits = min(64, positions.bit_length() + _SPARE_HASH_BITS)
+    layout = Layout(order, shards.shard_count(blocks.sparkSession, positions), hash_bits)
+    # The longest n-grams go first, so that their shuffle meets the fewest stored tables.
+    counts = [stored_by("shard", shards.tally(_count_parcels(blocks, layout, n, True))) for n in range(order, 0, -1)]
+    counts.reverse()
+    statistics = _statistics(counts, n_docs, n_words, most_discounted)
+    return KatzModel(layout, statistics, counts, _backoff_weights(blocks, counts, layout, statistics), blocks)
 
-    def _backing_off(self, order: int) -> np.ndarray:
-        """The positions whose n-gram is new although its context is not. An unseen context has weight one."""
-        return np.flatnonzero(self.predicted & (self.seen[order] == 0) & (np.roll(self.seen[order - 1], 1) > 0))
 
-    def log_probabilities(self, order: int, places: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """Katz's recursion for the tokens at ``places``, given the log weights of the contexts in ``weighted``."""
-        if order == 0:
-            return np.full(len(places), np.log10(self.statistics.unknown_probability))
-        count, context = self.seen[order][places], self.seen[order - 1][places - 1]
-        found, known = np.empty(len(places)), count > 0
-        kept = count[known] - self.statistics.withheld_from(order, count[known])
-        found[known] = np.log10(kept / (context[known] + RESERVE))
-        found[~known] = self.log_probabilities(order - 1, places[~known], weights)
-        if order > 1:
-            backs_off = ~known & (context > 0)
-            found[backs_off] += weights[np.searchsorted(self.weighted, self.contexts(order, places[backs_off]))]
-        return found
+def _score(layout: Layout, statistics: Statistics, row: pa.Table, replies: pa.Table) -> list:
+    tokens = _CountedTokens(row, replies, layout, statistics)
+    (weights,) = _replies_about(replies, _WEIGHTS) or [np.empty(0)]
+    places, bounds = np.flatnonzero(tokens.predicted), tokens.bounds - np.arange(len(tokens.bounds))
+    counts = tokens.seen[1][places]
+    add_one = np.log10((counts + 1.0) / (statistics.tokens + statistics.vocabulary + 1))
+    katz = tokens.log_probabilities(layout.order, places, weights)
+    return [tokens.block.doc_ids, np.diff(bounds), *[row_sums(part, bounds) for part in (counts > 0, add_one, katz)]]
 
 
 def score_documents(documents: DataFrame, model: KatzModel, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -262,16 +285,6 @@ def score_documents(documents: DataFrame, model: KatzModel, block_bytes: int = B
         tokens = _CountedTokens(row, replies, layout, statistics)
         return shards.parcels(tokens.block.number, layout.shards, tokens.weighted)
 
-    def score(row: pa.Table, replies: pa.Table) -> list:
-        tokens = _CountedTokens(row, replies, layout, statistics)
-        (weights,) = _replies_about(replies, _WEIGHTS) or [np.empty(0)]
-        places, bounds = np.flatnonzero(tokens.predicted), tokens.bounds - np.arange(len(tokens.bounds))
-        counts = tokens.seen[1][places]
-        add_one = np.log10((counts + 1.0) / (statistics.tokens + statistics.vocabulary + 1))
-        katz = tokens.log_probabilities(layout.order, places, weights)
-        sums = [row_sums(part, bounds) for part in (counts > 0, add_one, katz)]
-        return [tokens.block.doc_ids, np.diff(bounds), *sums]
-
     blocks = word_blocks(documents, block_bytes)
     counts = [
         stored(shards.look_up(_count_parcels(blocks, layout, order, False), table))
@@ -279,7 +292,14 @@ def score_documents(documents: DataFrame, model: KatzModel, block_bytes: int = B
     ]
     asked = map_cogroups(blocks, _labelled(counts), "block", ask_weights, shards.PARCELS)
     weights = stored(shards.look_up(asked, model.weights))
-    return map_cogroups(blocks, _labelled([weights, *counts], _WEIGHTS), "block", score, _SCORES)
+    replies = _labelled([weights, *counts], _WEIGHTS)
+    return map_cogroups(blocks, replies, "block", partial(_score, layout, statistics), _SCORES)
+
+
+def score_training_documents(model: KatzModel) -> DataFrame:
+    """``score_documents`` for the rows that the model learned from, whose counts were looked up in fitting it."""
+    replies = _labelled([shards.replies_of(table) for table in model.counts])
+    return map_cogroups(model.training, replies, "block", partial(_score, model.layout, model.statistics), _SCORES)
 
 
 def trigram_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -287,6 +307,7 @@ def trigram_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     documents, held_out = read_corpus_table(spark, data_dir, "documents"), fold_of(7) == 2
     model = fit_katz(documents.where(~held_out))
     train_tokens = F.lit(model.statistics.tokens).cast("long").alias("train_tokens")
-    return score_documents(documents, model).select(
+    scores = score_training_documents(model).union(score_documents(documents.where(held_out), model))
+    return scores.select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
     )

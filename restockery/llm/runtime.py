@@ -121,15 +121,19 @@ def stored_result(step: Callable[..., DataFrame], *arguments) -> DataFrame:
         return callers_scope.run(stored, step(*arguments))
 
 
-def stored_by(rows: DataFrame, key: str) -> DataFrame:
-    """``stored`` for large binary rows, bucketed by ``key`` so that grouping by it never shuffles them again."""
-    spark, name = rows.sparkSession, f"restockery_scratch_{uuid.uuid4().hex}"
+def stored_by(key: str, *parts: DataFrame) -> DataFrame:
+    """``stored`` for large binary rows, bucketed by ``key`` so that grouping by it never shuffles them again.
+
+    The ``parts`` are computed one after another, so their shuffles are never on disk together.
+    """
+    spark, name = parts[0].sparkSession, f"restockery_scratch_{uuid.uuid4().hex}"
     buckets = min(int(spark.conf.get("spark.sql.shuffle.partitions")), _MOST_BUCKETS)
     path = qualified(spark, f"{scratch_folder(spark, 'buckets')}/rows")
-    with default_settings(spark, _FREE_SHUFFLES):
-        rows.write.bucketBy(buckets, key).saveAsTable(name, format="parquet", path=path, **_LARGE_ROWS)
     try:
+        with default_settings(spark, _FREE_SHUFFLES):
+            for rows in parts:
+                rows.write.bucketBy(buckets, key).saveAsTable(name, "parquet", "append", path=path, **_LARGE_ROWS)
         return spark.table(name)
     finally:
         # The table is external: its files stay, and the DataFrame remembers their layout.
-        spark.sql(f"DROP TABLE {name}")
+        spark.sql(f"DROP TABLE IF EXISTS {name}")

@@ -61,12 +61,17 @@ def shard_count(spark: SparkSession, keys: int) -> int:
     return max(2, spark.sparkContext.defaultParallelism, -(-keys // _KEYS_PER_SHARD))
 
 
+def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
+    """The shards hold equal ranges of keys, so ascending keys have ascending shards."""
+    return (keys // np.uint64(-(-(2**64) // shards))).view(np.int64)
+
+
 def parcels(block: int, shards: int, keys: np.ndarray, *values: np.ndarray) -> list:
     """The columns of ``PARCELS`` that take a block's ascending distinct ``keys`` and their values to the shards."""
-    shard = keys // np.uint64(-(-(2**64) // shards))
+    shard = shard_of(keys, shards)
     cuts = [*np.flatnonzero(run_heads(shard)), len(keys)]
     payloads = [pack_entries(*[column[first:end] for column in (keys, *values)]) for first, end in zip(cuts, cuts[1:])]
-    return [shard[cuts[:-1]].view(np.int64), [block] * len(payloads), payloads]
+    return [shard[cuts[:-1]], [block] * len(payloads), payloads]
 
 
 def open_parcels(received: pa.Table) -> tuple[list[np.ndarray], np.ndarray]:
