@@ -7,8 +7,9 @@ See Katz, "Estimation of Probabilities from Sparse Data", IEEE Trans. ASSP 1987.
                weight(h) * P(w | h')                             otherwise
 
 ``weight(h)`` hands exactly the withheld mass to the unseen words, so every context sums to one. What the
-single words withhold is the probability of an unknown word. No n-gram is pruned: counts and weights lie in
-sharded tables that grow with the corpus, and only a few totals reach the application.
+single words withhold is shared evenly by the unknown words, taken to be one more than the known ones; given
+all of it, gibberish would score better than prose. No n-gram is pruned: counts and weights lie in sharded
+tables that grow with the corpus, and only a few totals reach the application.
 """
 
 from collections.abc import Iterator
@@ -211,8 +212,9 @@ def _statistics(counts: list[DataFrame], n_docs: int, n_words: int, most_discoun
     # Each order has one n-gram made of start marks only.
     spectra[:, min(n_docs, shards.SPECTRUM_LIMIT)] -= n_docs > 0
     withheld = np.array([good_turing(spectrum, most_discounted) for spectrum in spectra])
-    unknown = (withheld[0] @ spectra[0, : most_discounted + 2] + RESERVE) / (n_docs + n_words + RESERVE)
-    return Statistics(n_docs + n_words, int(spectra[0].sum()), withheld, unknown)
+    tokens, vocabulary = n_docs + n_words, int(spectra[0].sum())
+    left_over = (withheld[0] @ spectra[0, : most_discounted + 2] + RESERVE) / (tokens + RESERVE)
+    return Statistics(tokens, vocabulary, withheld, left_over / (vocabulary + 1))
 
 
 def _backoff_weights(blocks: DataFrame, counts: list[DataFrame], layout: Layout, statistics: Statistics) -> DataFrame:

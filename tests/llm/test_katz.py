@@ -9,7 +9,7 @@ from functools import cache
 import pytest
 
 from restockery.llm.katz import RESERVE, fit_katz, score_documents, trigram_scores
-from tests.llm.corpus import by_id, documents, lower_words, sample, table
+from tests.llm.corpus import by_id, documents, lower_words, prose, sample, table
 
 START, END = " ", "\n"
 
@@ -24,7 +24,7 @@ class Textbook:
         self.spectra = defaultdict(Counter)
         for context, words in self.followers.items():
             self.spectra[len(context)].update(words.values())
-        self.weight = cache(self.weight)
+        self.weight, self.unknown_words = cache(self.weight), len(self.followers[()]) + 1
 
     def grams(self, text):
         tokens = [START] * (self.order - 1) + lower_words(text) + [END]
@@ -47,7 +47,7 @@ class Textbook:
     def probability(self, context, word):
         if count := self.followers.get(context, {}).get(word):
             return self.discount(context, count) * count / (self.totals[context] + RESERVE)
-        return self.weight(context) * (self.probability(context[1:], word) if context else 1)
+        return self.weight(context) * (self.probability(context[1:], word) if context else 1 / self.unknown_words)
 
     def scores(self, text):
         grams, words = self.grams(text), self.followers[()]
@@ -68,7 +68,7 @@ def test_odd_rows_match_the_normalised_textbook_model(spark, order):
     scored = [*training[:20], "ALWAYS w1 É é", "</s> <s>", "\t", *[zipf_text(rng, size) for size in (1, 5, 30_000)]]
     textbook = Textbook(training, order)
     for context in [("always",), (START,) * (order - 1), ("w1",) * (order - 1), ("never",), ()]:
-        words = [*textbook.followers[()], "unknown"]
+        words = [*textbook.followers[()], *["unknown"] * textbook.unknown_words]
         assert sum(textbook.probability(context, word) for word in words) == pytest.approx(1)
 
     model = fit_katz(table(spark, "documents", [(None, text) for text in training]), order, block_bytes=4000)
@@ -78,6 +78,13 @@ def test_odd_rows_match_the_normalised_textbook_model(spark, order):
     assert [row[1:] for row in found] == [textbook.scores(dict(rows)[row.doc_id]) for row in found]
 
 
+def test_gibberish_scores_below_new_text_of_known_words(spark):
+    rng = random.Random(1)
+    model = fit_katz(documents(spark, [zipf_text(rng, 50) for _ in range(100)]), order=2)
+    found = by_id(score_documents(documents(spark, [zipf_text(rng, 100), prose(1, 100)]), model))
+    assert found[1].n_known == 1 and found[1].score < 1.5 * found[0].score
+
+
 def test_empty_tables(spark):
     model = fit_katz(documents(spark, []), order=2)
     assert score_documents(documents(spark, [None]), model).first()[1:] == (1, 0, 0, 0)
