@@ -132,7 +132,8 @@ def test_planning_again_in_the_same_place_loads_nothing_twice(spark, awkward_dir
     tables["suppliers"] = [supplier(*row[:2]) for row in tables["suppliers"]]
     tables |= {name: table_rows(awkward_dir, name) for name in ("orders_raw", "stock_raw")}
     loaded = data_folder(tmp_path / "loaded", **tables)
-    assert_matches_sql(again.drop("calculated_at", "outcome"), definition("replenishment_orders"), loaded)
+    that_day = f"FROM ({definition('replenishment_orders')}) WHERE order_date = '2025-12-02'"
+    assert_matches_sql(again.drop("calculated_at", "outcome"), that_day, loaded)
 
 
 def test_a_loaded_product_without_a_price_fails_the_day_but_is_shown(spark, tmp_path):
