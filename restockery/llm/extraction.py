@@ -23,6 +23,7 @@ _MENU_LINK_SHARE = 0.6
 # These elements hold the article, whatever they are called, if they have a headline and this share of the text.
 _WRAPPERS = ("article", "div", "form", "section", "table", "td")
 _WRAPPER_SHARE = 0.2
+_PAGE = ("html", "body")
 _ARTICLE_WORDS = ("article", "entry", "post", "story")
 
 
@@ -84,18 +85,15 @@ def _best_home(lines: list[Line], homes: dict[Element, Element], content: list[i
         weights.setdefault(article, max(weights.values()))
     after_headlines = [place for place in content if headlines and place > headlines[-1]]
     headed = {home_of[place] for place in headlines + after_headlines[:1]}
-    landmarks = {home: (home.tag == "article") + (home in headed) for home in weights}
+    landmarks = {home: (home.tag in ("article", "main")) + (home in headed) for home in weights}
     return max(weights, key=lambda home: weights[home] * _LANDMARK_WEIGHT ** landmarks[home])
 
 
-def _unwrapped_region(lines: list[Line], at_home: list[bool], content: list[int]) -> tuple[int, int]:
-    """Where nothing but the page holds the content: from its first to its last line, and the prose next to those."""
-    is_prose = [own and line.element.tag in PROSE for own, line in zip(at_home, lines)]
-    own = [place for place in content if is_prose[place]] or [place for place in content if at_home[place]]
-    first, end = own[0], own[-1] + 1
-    while first > 0 and is_prose[first - 1]:
+def _widened(first: int, end: int, joins: list[bool]) -> tuple[int, int]:
+    """A range of lines, grown on both sides over those for which ``joins`` holds."""
+    while first > 0 and joins[first - 1]:
         first -= 1
-    while end < len(lines) and is_prose[end]:
+    while end < len(joins) and joins[end]:
         end += 1
     return first, end
 
@@ -112,13 +110,24 @@ def _region(lines: list[Line], elements: list[Element], content: list[int], read
     homes = _homes(elements)
     headlines = [place for place, line in enumerate(lines) if line.element.tag == "h1" and readable[place]]
     best = _best_home(lines, homes, content, headlines)
-    if best.tag in ("html", "body"):
-        first, end = _unwrapped_region(lines, [homes[line.element] is best for line in lines], content)
+
+    def prose_of(home: Element) -> list[bool]:
+        return [line.element.tag in PROSE and homes[line.element] is home for line in lines]
+
+    if best.tag in _PAGE:
+        is_prose, own = prose_of(best), [place for place in content if homes[lines[place].element] is best]
+        own = [place for place in own if is_prose[place]] or own
+        first, end = _widened(own[0], own[-1] + 1, is_prose)
+    elif best.tag == "article":
+        first, end = best.first, best.end
     else:
         kind = (best.parent, best.tag, best.classes)
-        repeats = best.tag == "section" or (best.classes and best.tag != "article")
+        repeats = best.tag == "section" or best.classes
         alike = [other for other in elements if (other.parent, other.tag, other.classes) == kind] if repeats else [best]
         first, end = alike[0].first, alike[-1].end
+        # Under a headline of its parent, the region is a part of the article, and the paragraphs around it too.
+        if best.parent.tag not in _PAGE and any(best.parent.first <= place < first for place in headlines[-1:]):
+            first, end = _widened(first, end, prose_of(best.parent))
     has_headline = any(first <= place < end for place in headlines)
     above = [place for place in headlines if (best.parent or best).first <= place < first and not has_headline]
     region = [place for place in range(first, end) if readable[place]]

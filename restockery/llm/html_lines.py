@@ -32,7 +32,7 @@ ENDS_OPEN = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td",
 ENDS_OPEN["tr"] = {"td", "th", "tr"}
 
 _BLOCKS = PROSE | TABLE_PARTS | LAYOUT
-_NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_NAME_WORDS = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -65,7 +65,7 @@ def _is_furniture(tag: str, attributes: dict[str, str]) -> bool:
     if not attributes or tag in ("html", "body", "main"):
         return False
     names = _NAME_WORDS.findall(f"{attributes.get('class', '')} {attributes.get('id', '')}")
-    return not FURNITURE_WORDS.isdisjoint(map(str.lower, names))
+    return not FURNITURE_WORDS.isdisjoint(name.lower().rstrip("0123456789") for name in names)
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:

@@ -30,6 +30,8 @@ LAYOUTS = {
     "named header": f'<div class="post"><div class="post-header">{TITLE}</div>{BODY}</div>',
     "headline outside": f"<div>{LINKS}</div><div>{TITLE}<div>{BODY}</div></div><div>{NOTE}</div>",
     "sections": f"<div>{TITLE}<section>{BODY.replace('Short.</p>', 'Short.</p></section><section>')}</section>",
+    "lead and close": f"<div>{TITLE}<p>{BLOCKS[1]}<div class='x7ad3'><p>{'<p>'.join(BLOCKS[2:5])}</div><p>{BLOCKS[5]}",
+    "long part": f"<div>{TITLE}<div><p>{'<p>'.join(BLOCKS[1:5])}</div><p>{BLOCKS[5]}</p><div>{NOTE}</div></div>",
     "table": f"<table><tr><td>{LINKS}<td>{TITLE}{'<br><br>'.join(BLOCKS[1:])}<tr><td>{NOTE}</table>",
     "flat": f"<body>{LINKS}{TITLE}{BODY.replace('</p>', '')}{LINKS}<div>{NOTE}</div>",
     "form around all": f"<form><div>{LINKS}</div><div>{TITLE}{BODY}<form>{NOTE}<input></form></div></form>",
