@@ -13,6 +13,7 @@ from restockery.llm.runtime import map_batches, stored
 from restockery.llm.weighted_sampling import common_weight
 from restockery.operators.components import connected_components
 from restockery.operators.frames import skew_join
+from restockery.session import default_settings
 
 # A text's total weight, the part that it shares with any other text, and that part as a sparse vector.
 VECTORS = "doc_id long, weight double, shared double, buckets array<long>, shingles binary, weights binary"
@@ -23,6 +24,8 @@ ROUNDING = 1e-9
 _PAIRS_PER_MEMBER = 32
 _MEMBERS_PER_SALT = 256
 _TEXTS_PER_TASK = 10_000
+# A pair carries two vectors, and an executor holds several copies of every batch outside its heap.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 
 class Linker:
@@ -54,7 +57,8 @@ class Linker:
                 return self._merged(self._verified(self._open_pairs(members)), components)
 
     def _store(self, rows: DataFrame) -> DataFrame:
-        return stored(rows.coalesce(self.tasks))
+        with default_settings(rows.sparkSession, _SMALL_BATCHES):
+            return stored(rows.coalesce(self.tasks))
 
     def _merged(self, measured: DataFrame, components: DataFrame | None) -> DataFrame:
         links = measured.where(F.col("similarity") >= self.threshold).select("doc_id", "other")
