@@ -74,7 +74,8 @@ def test_every_line_is_counted_by_the_hour_or_set_aside(spark, tmp_path):
 
 
 def test_arriving_files_land_exactly_once(spark, tmp_path):
-    result, folder = run_in_shuffled_parts(spark, tmp_path, stream_ingest_orders, ["order_files"], (Lake, "publish"))
+    last_write = (Lake, "publish_orders")
+    result, folder = run_in_shuffled_parts(spark, tmp_path, stream_ingest_orders, ["order_files"], last_write)
     files = list(brute_force.landed_order_files(folder))
     assert rows_of(result) == bag(*[(day, store, *record) for day, store, _, records in files for record in records])
     rejected = Lake(spark, folder, f"{tmp_path}/work/lake").rejected_files.read()
