@@ -95,7 +95,7 @@ def daily_run(
 ) -> DataFrame:
     """Run the whole daily job in a scratch folder and return its one report row."""
     report, _ = _rehearse(spark, data_dir, run_date, mode)
-    return report_frame(spark, [report]).drop("stock_rows")
+    return report_frame(spark, [report]).drop("stock_rows", "stock_checksum")
 
 
 def process_day(spark: SparkSession, data_dir: str, run_date: date = date(2025, 12, 2)) -> DataFrame:

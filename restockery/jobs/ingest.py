@@ -134,7 +134,7 @@ def _stock_totals(lands: Column) -> list[Column]:
 def _store_snapshots(lake: Lake, accepted: DataFrame, rows: DataFrame, days: list[date]) -> None:
     """Make ``rows`` all that the lake holds of the ``accepted`` files. A day on which nothing differs is left alone."""
     stored = lake.landed_stock.read(days)
-    if lake.landed_stock.stamps().keys() & days:
+    if lake.landed_stock.days().intersection(days):
         earlier = conform(stored.join(accepted, "file_path", "left_semi"), LANDED_STOCK)
         days = days_in(rows.union(earlier).groupBy(*rows.columns).count().where("count = 1"), "snapshot_date")
     if days:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from restockery.jobs.ingest import land_deliveries
-from restockery.jobs.processing import Failures, Volume, lake_volumes, process_days, unplanned_days
+from restockery.jobs.processing import Failures, Volume, lake_volumes, process_days, recorded_reports, unplanned_days
 from restockery.plans.inputs import PlanningInputs
 from restockery.policy import DEFAULT_POLICY, Policy
 from restockery.sinks.results import Results
@@ -46,21 +46,16 @@ def apply_late_files(
 ) -> DataFrame:
     """Land the files for days up to ``through``, plan the days that changed again, and return the changed lines.
 
-    Only the days of these files are read. They are noted before anything lands, together with the state of
-    their stock, so that a run after a stop takes them up even if it is given other files.
+    Only the days of these files are read. They are noted before anything lands, so that a run after a stop
+    takes them up even if it is given other files.
     """
-    late = deliveries.between(last=through)
-    (version, unfinished), stamps = results.late_days.latest(), lake.landed_stock.stamps()
-    noted = {day.isoformat(): stamps.get(day) for day in late.days()} | unfinished
-    results.late_days.write(version + 1, noted)
+    late, (version, unfinished) = deliveries.between(last=through), results.late_days.latest()
+    touched = {*late.days(), *map(date.fromisoformat, unfinished.get("days", []))}
+    results.late_days.write(version + 1, {"days": sorted(map(str, touched))})
     land_deliveries(lake, late)
-
-    # A corrected stock file may leave the number of rows as it was.
-    touched, stamps = [date.fromisoformat(day) for day in noted], lake.landed_stock.stamps()
-    recounted = [day for day in touched if stamps.get(day) != noted[day.isoformat()]]
-    landed = {*lake.landed_orders.days(touched), *(stamps.keys() & touched), *recounted}
-    volumes = lake_volumes(lake.planning_inputs(landed))
-    days = unplanned_days(results, volumes) | {day: volumes.get(day, Volume()) for day in recounted}
+    # A day whose files were all refused is not planned for the first time here.
+    known = {*lake.landed_orders.days(touched), *lake.landed_stock.days(), *recorded_reports(results)}
+    days = unplanned_days(results, lake_volumes(lake.planning_inputs(touched & known)))
 
     before = results.supplier_orders.read(days)
     if days:

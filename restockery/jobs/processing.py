@@ -50,10 +50,11 @@ class Failures(Enum):
 
 
 class Volume(NamedTuple):
-    """How many rows the lake holds for a day."""
+    """How many rows the lake holds for a day, and a checksum of the stock among them."""
 
     lake_lines: int = 0
     stock_rows: int = 0
+    stock_checksum: int = 0
 
 
 @dataclass(frozen=True)
@@ -64,6 +65,7 @@ class DayReport:
     outcome: Outcome
     lake_lines: int
     stock_rows: int
+    stock_checksum: int
     audit_rows: int = 0
     order_lines: int = 0
     supplier_count: int = 0
@@ -71,6 +73,10 @@ class DayReport:
     total_value: Decimal = Decimal("0.00")
     files_written: int = 0
 
+    @property
+    def volume(self) -> Volume:
+        return Volume(self.lake_lines, self.stock_rows, self.stock_checksum)
+
 
 def report_frame(spark: SparkSession, reports: Collection[DayReport]) -> DataFrame:
     """Day reports as rows of ``day_outcomes``."""
@@ -86,16 +92,16 @@ def recorded_reports(results: Results) -> dict[date, DayReport]:
 def lake_volumes(inputs: PlanningInputs) -> dict[date, Volume]:
     """The volume of every day that has rows in ``inputs``."""
     rows = daily_volumes(inputs.orders, inputs.stock).collect()
-    return {row.business_date: Volume(row.order_lines, row.stock_rows) for row in rows}
+    return {row.business_date: Volume(row.order_lines, row.stock_rows, row.stock_checksum) for row in rows}
 
 
 def unplanned_days(results: Results, volumes: Mapping[date, Volume], retry_failed: bool = False) -> dict[date, Volume]:
-    """The days in ``volumes`` that were never run, or that have gained rows since they last were.
+    """The days in ``volumes`` that were never run, or whose rows have changed since they last were.
 
     Comparing volumes also finds the days of a job that stopped between landing and planning.
     """
     planned = {
-        day: Volume(report.lake_lines, report.stock_rows)
+        day: report.volume
         for day, report in recorded_reports(results).items()
         if not (retry_failed and report.outcome.failed)
     }
@@ -172,7 +178,7 @@ def _with_results_left(results: Results, reports: list[DayReport]) -> list[DayRe
     """The reports, with each failed day counting what an earlier run has left stored for it."""
     before = recorded_reports(results) if any(report.outcome.failed for report in reports) else {}
     return [
-        replace(before[new.run_date], outcome=new.outcome, lake_lines=new.lake_lines, stock_rows=new.stock_rows)
+        replace(before[new.run_date], outcome=new.outcome, **new.volume._asdict())
         if new.outcome.failed and new.run_date in before
         else new
         for new in reports
@@ -203,7 +209,7 @@ def process_days(
         reports = assess_days(plan, inputs, volumes, failures)
         passed = {report.run_date for report in reports if not report.outcome.failed}
         restated = passed if failures == Failures.KEEP else set(volumes)
-        issued = restated if issue_files else restated & results.issued_orders.stamps().keys()
+        issued = restated if issue_files else restated & results.issued_orders.days()
         if restated:
             stored = plan if failures == Failures.STORE else on_days(plan, "order_date", passed)
             _restate(results, stored, restated, issued, run_at)

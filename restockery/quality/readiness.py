@@ -8,12 +8,20 @@ from restockery.sources.tables import read_tables
 
 
 def daily_volumes(orders: DataFrame, stock: DataFrame) -> DataFrame:
-    """``order_lines`` and ``stock_rows`` per real ``business_date``, read from the date columns alone."""
-    days = orders.selectExpr("order_date AS day", "true AS is_order").union(stock.selectExpr("snapshot_date", "false"))
-    counts = days.groupBy("day").agg(
-        F.count_if("is_order").alias("order_lines"), F.count_if(~F.col("is_order")).alias("stock_rows")
+    """``order_lines``, ``stock_rows`` and ``stock_checksum`` per real ``business_date``.
+
+    Order lines are only ever added, so their count tells whether a day has changed. A corrected stock file
+    may keep its number of rows, which is what the checksum is for.
+    """
+    row_hash = F.hash(F.to_json(F.struct("warehouse_id", "sku_id", "available_stock", "reserved_stock")))
+    lines = orders.selectExpr("order_date AS day", "true AS is_order", "0 AS row_hash")
+    counts = lines.union(stock.select("snapshot_date", F.lit(False), row_hash)).groupBy("day")
+    counts = counts.agg(
+        F.count_if("is_order").alias("order_lines"),
+        F.count_if(~F.col("is_order")).alias("stock_rows"),
+        F.sum("row_hash").alias("stock_checksum"),
     )
-    return with_real_date(counts, "business_date", F.col("day")).select("business_date", "order_lines", "stock_rows")
+    return with_real_date(counts, "business_date", F.col("day")).select("business_date", *counts.columns[1:])
 
 
 def input_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,6 +30,5 @@ def input_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, data_dir, "orders_raw", "stock_raw", "products", "suppliers", "product_supplier"
     )
     master = {"product_count": products, "supplier_count": suppliers, "primary_links": links.where("is_primary")}
-    return daily_volumes(orders, stock).withColumns(
-        {name: rows.agg(F.count("*")).scalar() for name, rows in master.items()}
-    )
+    sizes = {name: rows.agg(F.count("*")).scalar() for name, rows in master.items()}
+    return daily_volumes(orders, stock).drop("stock_checksum").withColumns(sizes)

@@ -109,6 +109,7 @@ DAY_OUTCOMES = schema_of(
     outcome=TEXT,
     lake_lines=LONG,
     stock_rows=LONG,
+    stock_checksum=LONG,
     audit_rows=LONG,
     order_lines=LONG,
     supplier_count=LONG,

@@ -51,9 +51,9 @@ class KeyedTable:
         """Whether anything, even an empty result, was ever stored."""
         return self._latest_index()[0] > 0
 
-    def stamps(self) -> dict[date, str]:
-        """For each day with rows, a text that changes whenever that day is written."""
-        return {date.fromisoformat(day): writes[-1] for day, writes in self._latest_index()[1].items()}
+    def days(self) -> set[date]:
+        """The days for which rows are stored."""
+        return set(map(date.fromisoformat, self._latest_index()[1]))
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The current rows, of all days or only of ``days``. Later changes do not affect the DataFrame."""
