@@ -33,6 +33,9 @@ ENDS_OPEN["tr"] = {"td", "th", "tr"}
 
 _BLOCKS = PROSE | TABLE_PARTS | LAYOUT
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
+# Class names that tell what an element comes with, or what an article is about, rather than what it is.
+_COMPANION_CLASS = re.compile(r"(?<!\S)(?:has|no|with|without)[-_]\S*")
+_TOPIC_CLASS = re.compile(r"(?<!\S)(?:category|tag)-\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -59,12 +62,21 @@ class Line:
     element: Element
 
 
+def _own_names(tag: str, attributes: dict[str, str]) -> str:
+    """The classes and the id, as far as they say what the element is."""
+    classes, name = _COMPANION_CLASS.sub("", attributes.get("class", "")), attributes.get("id", "")
+    if tag == "article":
+        classes = _TOPIC_CLASS.sub("", classes)
+    # The id of a heading is mostly made from its wording, as in "side-effects".
+    return classes if tag in HEADINGS and name not in FURNITURE_WORDS else f"{classes} {name}"
+
+
 def _is_furniture(tag: str, attributes: dict[str, str]) -> bool:
     if tag in FURNITURE_TAGS or attributes.get("role") in FURNITURE_ROLES:
         return True
     if not attributes or tag in ("html", "body", "main"):
         return False
-    names = _NAME_WORDS.findall(f"{attributes.get('class', '')} {attributes.get('id', '')}")
+    names = _NAME_WORDS.findall(_own_names(tag, attributes))
     return not FURNITURE_WORDS.isdisjoint(name.lower().rstrip("0123456789") for name in names)
 
 
@@ -112,7 +124,9 @@ class _LineReader(HTMLParser):
             self.end_element()
         attributes = {name: value or "" for name, value in attrs}
         self.in_link |= tag == "a" and "href" in attributes
-        furniture = _is_furniture(tag, attributes)
+        # In a listing, a span of the class "comment" only colours the code.
+        highlights = tag == "span" and self.open_tags["pre"] > 0
+        furniture = not highlights and _is_furniture(tag, attributes)
         # Furniture in the middle of a line cannot be dropped with a line of its own.
         unseen = self.current.unseen or tag in UNSEEN or _is_hidden(attributes) or (furniture and not is_block)
         if is_block or unseen:

@@ -48,6 +48,21 @@ def test_text_is_decoded_and_white_space_is_joined():
     assert main_text(page) == "a &amp; bcé d"
 
 
+@pytest.mark.parametrize("opening", ['<article class="tag-social category-ads">', '<div class="post has-comments">'])
+def test_topics_and_companions_do_not_make_an_article_furniture(opening):
+    assert main_text(f"<nav>{LINKS}</nav>{opening}{BODY}").split("\n") == BLOCKS[1:]
+
+
+def test_a_heading_is_not_judged_by_an_id_made_from_its_wording():
+    page = f'<article>{TITLE}<h2 id="side-effects">Side effects</h2>{BODY}<h2 id="comments">Comments</h2></article>'
+    assert main_text(page).split("\n") == [BLOCKS[0], "Side effects", *BLOCKS[1:]]
+
+
+def test_a_listing_keeps_its_comments_but_not_its_button():
+    listing = '<pre><button>Copy</button><code>x = 1 <span class="token comment"># one</span></code></pre>'
+    assert main_text(f"<article>{TITLE}{BODY}{listing}</article>").split("\n") == [*BLOCKS, "x = 1 # one"]
+
+
 def test_smoothing_and_clustering_bridge_a_short_line():
     ratios = np.array([0, 0, 0, 0, 5, 5, 1, 5, 5, 0, 0, 0, 3, 0, 0.0])
     assert np.flatnonzero(upper_cluster(gaussian_smooth(ratios, 1))).tolist() == [4, 5, 6, 7, 8]
