@@ -3,7 +3,8 @@
 See Angelopoulos et al., "Learn then Test", 2021. A third of the labels proposes a cutoff for each rule.
 The rest is the holdout, on which each stratum tests those cutoffs, loosened by one common factor after
 another, with exact binomial bounds. The tests of a stratum form a fixed sequence from loose to strict,
-and the strata share the chance of error by Bonferroni's rule.
+and the strata share the chance of error by Bonferroni's rule. Those too small ever to pass a test take no
+share; see Tarone, "A Modified Bonferroni Method for Discrete Data", Biometrics 1990.
 """
 
 from collections.abc import Mapping
@@ -135,7 +136,9 @@ def certify_cutoffs(holdout: DataFrame, cutoffs: Mapping[str, float], risk: floa
     severities = holdout.where("good").select("stratum", _severity(cutoffs).alias("severity"))
     exceeded = F.size(F.filter(F.lit(LADDER), lambda factor: F.col("severity") > factor))
     histogram = stored(severities.groupBy("stratum", exceeded.alias("exceeded")).count())
-    error_each = error / max(1, histogram.select("stratum").distinct().count())
+    # The chance of seeing no failure at all is the strongest evidence that a stratum of its size can give.
+    strongest = histogram.groupBy("stratum").agg(F.pow(F.lit(1 - risk), F.sum("count")).alias("chance"))
+    error_each = error / max(1, strongest.where(F.col("chance") <= error).count())
 
     def test_in_sequence(steps):
         exceeded, counts = steps["exceeded"].to_numpy(), steps["count"].to_numpy()

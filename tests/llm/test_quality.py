@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from restockery.llm.quality import binomial_upper_bound, judge_quality, quality_verdicts
+from restockery.llm.quality import binomial_upper_bound, certify_cutoffs, judge_quality, quality_verdicts
 from tests.llm.corpus import by_id, documents, prose, sample, table, words_of
 
 
@@ -59,6 +59,15 @@ def test_a_stratum_whose_good_texts_look_bad_gets_looser_cutoffs(spark):
     assert factors["code"] > 2 * factors["prose"] and factors["rare"] is None and kept("rare", 0) == 1
 
 
+@pytest.mark.parametrize("other_sizes, certified", [([1] * 50 + [58], {"main"}), ([59], set()), ([72], {"0"})])
+def test_only_strata_large_enough_to_pass_share_the_error(spark, other_sizes, certified):
+    # Without a failure, a risk of 5% is proven by 59 examples at an error of 5%, and by 72 at half that error.
+    sizes = {"main": 60, **{str(number): size for number, size in enumerate(other_sizes)}}
+    rows = [(name, True, 0, 100) for name, size in sizes.items() for _ in range(size)]
+    holdout = spark.createDataFrame(rows, "stratum string, good boolean, n_symbols long, word_chars long")
+    assert {row.stratum for row in certify_cutoffs(holdout, {"symbols": 0.1}, 0.05, 0.05).collect()} == certified
+
+
 def test_the_sample(spark, small_dir):
     found = by_id(quality_verdicts(spark, small_dir))
     assert {key: row[1:7] for key, row in found.items()} == {
