@@ -5,6 +5,10 @@
 3. A text with too much weight in shingles of its own cannot reach the threshold with any other, and is done.
 4. The others are sketched by consistent weighted sampling, and the bands of the sketches are buckets.
 5. Members of a bucket are verified by exact weighted Jaccard, and the links joined into classes (``linking``).
+
+A large group of near copies makes its own shingles frequent, so that IDF counts the common text for little and
+each edit for much. Steps 3 to 5 are therefore also taken with the counts alone as weights, which no other text
+can change. The links of both weightings make up the classes.
 """
 
 import numpy as np
@@ -22,6 +26,9 @@ from restockery.llm.weighted_sampling import band_keys, weighted_minhash
 from restockery.llm.words import window_hashes, words_left
 from restockery.operators.frames import skew_join
 
+# Counts come first: they settle the large groups, in which TF-IDF would leave many pairs to verify.
+_WEIGHTINGS = ("tf", "tf-idf")
+
 
 def _one_row_each(documents: DataFrame, ids: DataFrame) -> DataFrame:
     """For each of ``ids``, one of the rows that have it: the first by the hash of the text."""
@@ -52,7 +59,7 @@ def _shingles(block: WordBlock, size: int) -> tuple[np.ndarray, np.ndarray, np.n
 
 
 def _sketch(texts: DataFrame, threshold: float, shingle_words: int, bands: int, rows: int) -> DataFrame:
-    """The texts that could have a near duplicate: their ``weight``, the part ``shared`` with others, and its vector."""
+    """The ``VECTORS`` of the texts that could have a near duplicate under each ``weighting``."""
     blocks = word_blocks(texts)
     n_texts, n_words = block_totals(blocks)
     n_shards = shards.shard_count(texts.sparkSession, n_texts + n_words)
@@ -67,19 +74,21 @@ def _sketch(texts: DataFrame, threshold: float, shingle_words: int, bands: int,
         block = WordBlock.open(row)
         shingles, codes, counts, bounds = _shingles(block, shingle_words)
         holders = shards.open_replies(replies)[0][codes]
-        weights = (counts * (1 + np.log((1 + n_texts) / (1 + holders)))).astype(np.float32)
-        weight, shared = (row_sums(part.astype(float), bounds) for part in (weights, weights * (holders > 1)))
+        idf = 1 + np.log((1 + n_texts) / (1 + holders))
         sketched = []
-        for text in np.flatnonzero(shared >= (threshold - ROUNDING) * weight):
-            own = slice(bounds[text], bounds[text + 1])
-            vector = shingles[codes[own]], weights[own]
-            buckets = band_keys(weighted_minhash(*vector, bands * rows), bands)
-            common = [part[holders[own] > 1].tobytes() for part in vector]
-            sketched.append((block.doc_ids[text].as_py(), weight[text], shared[text], buckets, *common))
+        for weighting, factors in zip(_WEIGHTINGS, (1, idf)):
+            weights = (counts * factors).astype(np.float32)
+            weight, shared = (row_sums(part.astype(float), bounds) for part in (weights, weights * (holders > 1)))
+            for text in np.flatnonzero(shared >= (threshold - ROUNDING) * weight):
+                own = slice(bounds[text], bounds[text + 1])
+                vector = shingles[codes[own]], weights[own]
+                buckets = band_keys(weighted_minhash(*vector, bands * rows), bands)
+                common = [part[holders[own] > 1].tobytes() for part in vector]
+                sketched.append((weighting, block.doc_ids[text].as_py(), weight[text], shared[text], buckets, *common))
         return [list(column) for column in zip(*sketched)]
 
     frequencies = stored(shards.replies_of(shards.tally(map_batches(blocks, count, shards.PARCELS))))
-    return map_cogroups(blocks, frequencies, "block", sketch, VECTORS)
+    return map_cogroups(blocks, frequencies, "block", sketch, f"weighting string, {VECTORS}")
 
 
 def near_duplicate_classes(
@@ -87,9 +96,9 @@ def near_duplicate_classes(
 ) -> DataFrame:
     """Each ``doc_id`` with its ``class_id``, the smallest id linked to it directly or not, and whether it is ``kept``.
 
-    Two texts are linked if the weighted Jaccard of their shingles is at least ``threshold``. With the
-    default bands, a pair at 0.8 shares no bucket once in 20,000 times and a pair at 0.85 once in two
-    million. Words are compared with A to Z in lower case.
+    Two texts are linked if the weighted Jaccard of their shingles is at least ``threshold``, by TF-IDF or by
+    counts. With the default bands, a pair at 0.8 shares no bucket once in 20,000 times and a pair at 0.85
+    once in two million. Words are compared with A to Z in lower case.
 
     A text shorter than a shingle is one shingle, so null, empty and blank texts form one class. Rows
     without an id are left out, and rows that share an id count once, by the text whose hash is
@@ -97,7 +106,10 @@ def near_duplicate_classes(
     """
     copies = stored_result(_originals, documents)
     texts = _one_row_each(documents.select("doc_id", "text"), copies.where("doc_id = original").select("original"))
-    components = Linker(stored_result(_sketch, texts, threshold, shingle_words, bands, rows), threshold).components()
+    vectors, components = stored_result(_sketch, texts, threshold, shingle_words, bands, rows), None
+    for weighting in _WEIGHTINGS:
+        linker = Linker(vectors.where(F.col("weighting") == weighting).drop("weighting"), threshold)
+        components = stored_result(linker.components, components)
     class_id = F.coalesce("component", "original")
     classed = copies.join(components, F.col("original") == F.col("node"), "left")
     return classed.select("doc_id", class_id.alias("class_id"), (class_id == F.col("doc_id")).alias("kept"))

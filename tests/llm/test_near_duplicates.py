@@ -8,6 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from restockery.llm.linking import Linker
 from restockery.llm.near_duplicates import drop_near_duplicates, duplicate_classes, near_duplicate_classes
 from restockery.llm.weighted_sampling import weighted_minhash
 from tests.llm.corpus import by_id, documents, lower_words, prose, sample, table
@@ -21,14 +22,15 @@ def brute_force(texts):
     }
     holders = Counter(shingle for own in counts.values() for shingle in own)
     idf = {shingle: 1 + math.log((1 + len(counts)) / (1 + count)) for shingle, count in holders.items()}
-    totals = {text: sum(count * idf[shingle] for shingle, count in own.items()) for text, own in counts.items()}
     shared = {text: {shingle for shingle in own if holders[shingle] > 1} for text, own in counts.items()}
     classes = {text or "": place for place, text in reversed(list(enumerate(texts)))}
-    for one, other in combinations(counts, 2):
-        common = sum(min(counts[one][key], counts[other][key]) * idf[key] for key in shared[one] & shared[other])
-        if common / (totals[one] + totals[other] - common) >= 0.8:
-            low, high = sorted([classes[one], classes[other]])
-            classes = {text: low if found == high else found for text, found in classes.items()}
+    for factor in (idf, dict.fromkeys(idf, 1)):
+        totals = {text: sum(count * factor[shingle] for shingle, count in own.items()) for text, own in counts.items()}
+        for one, other in combinations(counts, 2):
+            common = sum(min(counts[one][key], counts[other][key]) * factor[key] for key in shared[one] & shared[other])
+            if common / (totals[one] + totals[other] - common) >= 0.8:
+                low, high = sorted([classes[one], classes[other]])
+                classes = {text: low if found == high else found for text, found in classes.items()}
     return [classes[text or ""] for text in texts]
 
 
@@ -59,6 +61,36 @@ def test_families_chains_and_odd_texts_match_brute_force(spark):
     assert [found[key][1:] for key in range(len(texts))] == [(low, low == key) for key, low in enumerate(expected)]
 
 
+def test_near_copies_are_found_however_large_their_group(spark):
+    words = prose(1, 200).split()
+
+    def variant(number, places):
+        return " ".join(f"edit{number}" if place in places else word for place, word in enumerate(words))
+
+    # Four edits leave a similarity of 0.81 to the original, and five one of 0.77.
+    near = [variant(number, {20, 60, 100, 140}) for number in range(100)]
+    texts = [" ".join(words), *near, variant(100, {20, 60, 100, 140, 180}), prose(2, 200)]
+    found = by_id(near_duplicate_classes(documents(spark, texts)))
+    assert [found[key].class_id for key in range(len(texts))] == [0] * 101 + [101, 102]
+
+
+def test_texts_that_lack_different_parts_of_an_original_are_not_all_verified(spark, monkeypatch):
+    opened, open_pairs = [], Linker._open_pairs
+
+    def counted(linker, members):
+        pairs = open_pairs(linker, members)
+        opened.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(Linker, "_open_pairs", counted)
+    rng, words = random.Random(5), prose(1, 300).split()
+    gaps = [set(rng.sample(range(6, 294, 6), 8)) for _ in range(60)]
+    texts = [" ".join(word for place, word in enumerate(words) if place not in gap) for gap in [set(), *gaps]]
+    found = by_id(near_duplicate_classes(documents(spark, texts)))
+    assert [found[key].class_id for key in range(len(texts))] == brute_force(texts)
+    assert sum(opened) < len(texts)
+
+
 def test_one_row_of_each_class_stays_whatever_the_ids(spark):
     text = prose(1, 50)
     rows = table(spark, "documents", [(None, text), (5, text), (5, text), (6, text), (7, "b"), (7, "a"), (8, "a")])
