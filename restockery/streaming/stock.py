@@ -11,9 +11,9 @@ from restockery.operators.frames import days_in, stack
 from restockery.operators.stock import complete_counts, greatest_count, with_free_stock
 from restockery.schemas import DATE, INT, LONG, TEXT, schema_of
 from restockery.sinks.keyed_table import KeyedTable
-from restockery.sources.tables import stream_table
-from restockery.storage import scratch_folder
-from restockery.streaming.runner import catch_up, on_each_update
+from restockery.sources.tables import stream_table, table_path
+from restockery.storage import scratch_folder, size_of
+from restockery.streaming.runner import catch_up, catch_up_in_bounded_tasks, on_each_update
 
 _SKU_DAY = ["sku_id", "business_date"]
 
@@ -92,6 +92,8 @@ def stream_shortage_alerts(spark: SparkSession, data_dir: str, work_dir: str | N
     """Stream orders and stock together, and return the alerts that neither later stock nor returns have closed."""
     work_dir = work_dir or scratch_folder(spark, "stream")
     positions, alerts = positions_table(spark, f"{work_dir}/positions"), alerts_table(spark, f"{work_dir}/alerts")
-    orders, stock = (stream_table(spark, data_dir, name) for name in ("orders_raw", "stock_raw"))
-    catch_up(spark, track_shortages(orders, stock, positions, alerts), f"{work_dir}/checkpoint")
+    sources = ("orders_raw", "stock_raw")
+    orders, stock = (stream_table(spark, data_dir, name) for name in sources)
+    size = sum(size_of(spark, table_path(data_dir, name)) for name in sources)
+    catch_up_in_bounded_tasks(spark, track_shortages(orders, stock, positions, alerts), f"{work_dir}/checkpoint", size)
     return alerts.read()
