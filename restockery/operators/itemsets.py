@@ -1,39 +1,53 @@
 """Exact frequent pairs and triples of items, level by level, on rows of numbers. No basket is ever gathered.
 
-Listing the pairs of a basket is quadratic in its size, so each frequent item first sets aside its largest
-baskets, half as many as a frequent set needs. As all items rank the baskets alike, a pair loses at most
+The sets of a small basket are listed and counted in one go, and never stored.
+
+Listing the pairs of a basket is quadratic in its size, so each frequent item first sets aside the largest of its
+large baskets, up to half as many as a frequent set needs. As all items rank the baskets alike, a pair loses at most
 that many by it, and a frequent pair still shows up often in the rest: the prefix filter of Bayardo, Ma and
 Srikant, "Scaling Up All Pairs Similarity Search", WWW 2007. A huge basket, such as a till that never
 changes its order id, is set aside by all its items, and is only asked whether it holds a candidate.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from restockery.operators.frames import skew_join, stack
 from restockery.operators.ranking import running_totals, top_per_group
-from restockery.session import side_by_side
-from restockery.storage import materialize
+from restockery.session import bounded_tasks, side_by_side
+from restockery.storage import materialize, source_bytes
 
 # The members of a set, from the rarest item to the most common.
 _PAIR = ["first", "second"]
 _TRIPLE = [*_PAIR, "third"]
 _ITEMS_PER_TASK = 256
+_SMALL_BASKET = 16
 
 
 def _numbered(lines: DataFrame, min_baskets: int) -> tuple[DataFrame, DataFrame, int]:
     """Rows of ``basket`` number, its ``size`` and a frequent item's ``rank``; those items; and the basket count."""
-    # Sorting by the basket is much faster when its key starts with a number.
-    members = materialize(lines.select(F.hash("basket").alias("hash"), "basket", "item").distinct())
-    sizes = members.groupBy("hash", "basket").agg(F.count("*").alias("size"))
+    # The baskets' long keys are shuffled this once. Sorting by them is much faster when they start with a number.
+    distinct = lines.select("basket", "item").repartition("basket").distinct()
+    whole = Window.partitionBy("hash", "basket")
+    members = materialize(
+        distinct.withColumns({"hash": F.hash("basket"), "row": F.monotonically_increasing_id()})
+        .withColumns({"number": F.min("row").over(whole), "size": F.count("*").over(whole)})
+        .selectExpr("number AS basket", "size", "item", "row = number AS opens")
+    )
     frequent = members.groupBy("item").agg(F.count("*").alias("baskets")).where(F.col("baskets") >= min_baskets)
-    baskets, items = side_by_side(
+    order = [F.asc("baskets"), F.asc("item")]
+    basket_count, items = side_by_side(
         lines.sparkSession,
-        lambda: materialize(sizes.withColumn("number", F.monotonically_increasing_id())),
-        lambda: materialize(running_totals(frequent, [], [F.asc("baskets"), F.asc("item")], rank=F.lit(1))),
+        members.where("opens").count,
+        lambda: materialize(running_totals(frequent, [], order, rank=F.lit(1))),
     )
-    held = members.join(items, "item").join(baskets.where("size > 1"), ["hash", "basket"])
-    return materialize(held.selectExpr("number AS basket", "size", "rank")), items, baskets.count()
+    held = members.where("size > 1").join(items, "item")
+    return materialize(held.select("basket", "size", "rank")), items, basket_count
+
+
+def _pairs_of_small(small: DataFrame) -> DataFrame:
+    """From rows of ``basket`` and ``rank``, each basket with every pair of its items. Both sides share one shuffle."""
+    return small.toDF("basket", "first").join(small.toDF("basket", "second"), "basket").where("first < second")
 
 
 def _pairs_within(held: DataFrame) -> DataFrame:
@@ -50,21 +64,21 @@ def _holding(sets: DataFrame, held: DataFrame, member: str) -> DataFrame:
     return sets.join(held.withColumnRenamed("rank", member), ["basket", member], "left_semi")
 
 
-def _baskets_of_candidate_pairs(held: DataFrame, min_baskets: int) -> DataFrame:
-    """Every ``basket`` of every pair that can be frequent."""
+def _frequent_pairs(small: DataFrame, large: DataFrame, min_baskets: int) -> tuple[DataFrame, DataFrame]:
+    """The frequent pairs with their ``count``, and each of them with every large ``basket`` that holds it."""
     spared = min_baskets // 2
-    largest = top_per_group(held, ["rank"], [F.desc("size"), F.asc("basket")], spared, "place")
+    largest = top_per_group(large, ["rank"], [F.desc("size"), F.asc("basket")], spared, "place")
     aside = materialize(largest.select("basket", "rank"))
-    rest = held.join(aside, ["basket", "rank"], "left_anti")
-    listed = materialize(_pairs_within(rest))
-    candidates = materialize(listed.groupBy(*_PAIR).count().where(F.col("count") >= min_baskets - spared).drop("count"))
-    return stack(
-        [
-            listed.join(candidates, _PAIR, "left_semi"),
-            _holding(candidates.join(aside.toDF("basket", "first"), "first"), held, "second"),
-            _holding(candidates.join(aside.toDF("basket", "second"), "second"), rest, "first"),
-        ]
-    )
+    rest = materialize(large.join(aside, ["basket", "rank"], "left_anti"))
+    listed = stack([_pairs_of_small(small), _pairs_within(rest)]).groupBy(*_PAIR).count()
+    counted = materialize(listed.where(F.col("count") >= min_baskets - spared))
+    candidates = counted.select(*_PAIR)
+    by_first = _holding(candidates.join(aside.toDF("basket", "first"), "first"), large, "second")
+    by_second = _holding(candidates.join(aside.toDF("basket", "second"), "second"), rest, "first")
+    unlisted = materialize(stack([by_first, by_second]))
+    totals = stack([counted, unlisted.groupBy(*_PAIR).count()]).groupBy(*_PAIR).agg(F.sum("count").alias("count"))
+    pairs = materialize(totals.where(F.col("count") >= min_baskets))
+    return pairs, stack([_pairs_within(rest), unlisted]).join(pairs, _PAIR, "left_semi")
 
 
 def _candidate_triples(pairs: DataFrame) -> DataFrame:
@@ -78,20 +92,37 @@ def _candidate_triples(pairs: DataFrame) -> DataFrame:
     return paths.join(steps.toDF("first", "third"), ["first", "third"], "left_semi")
 
 
+def _frequent_triples(
+    pairs: DataFrame, together: DataFrame, small: DataFrame, large: DataFrame, min_baskets: int
+) -> DataFrame:
+    """The frequent triples with their ``count``. One is looked for only in the baskets that hold its two rarer members.
+
+    A small basket offers its own further items as the third, and a large one is asked for those of the candidates.
+    """
+    candidates = materialize(_candidate_triples(pairs))
+    openings = materialize(candidates.select(*_PAIR).distinct())
+    members = materialize(candidates.select(F.explode(F.array(*_TRIPLE)).alias("rank")).distinct())
+    held = small.join(members, "rank", "left_semi").select("basket", "rank")
+    opened = _pairs_of_small(held).join(openings, _PAIR, "left_semi")
+    in_small = opened.join(held.toDF("basket", "third"), "basket").where("second < third")
+    in_large = _holding(skew_join(together, candidates, _PAIR), large, "third")
+    return materialize(stack([in_small, in_large]).groupBy(*_TRIPLE).count().where(F.col("count") >= min_baskets))
+
+
 def frequent_sets(lines: DataFrame, min_baskets: int) -> DataFrame:
     """The sets of two or three items found together in at least ``min_baskets`` baskets.
 
     ``lines`` has a ``basket`` and an ``item`` and may repeat them. The result has the members ``a``,
     ``b`` and ``c`` in ascending order, ``c`` null for a pair, with ``basket_count`` and ``lift``.
     """
-    held, items, basket_count = _numbered(lines, min_baskets)
-    together = materialize(_baskets_of_candidate_pairs(held, min_baskets))
-    is_frequent = F.col("count") >= min_baskets
-    pairs = materialize(together.groupBy(*_PAIR).count().where(is_frequent))
-    # A triple is looked for only in the baskets that hold its two rarer members.
-    triples = _holding(skew_join(together, _candidate_triples(pairs), _PAIR), held, "third").groupBy(*_TRIPLE).count()
-
-    sets = stack([pairs, triples.where(is_frequent)]).withColumn("rank", F.explode(F.array_compact(F.array(*_TRIPLE))))
+    with bounded_tasks(lines.sparkSession, source_bytes(lines)):
+        held, items, basket_count = _numbered(lines, min_baskets)
+        is_small = F.col("size") <= _SMALL_BASKET
+        small, large = held.where(is_small).select("basket", "rank"), materialize(held.where(~is_small))
+        pairs, together = _frequent_pairs(small, large, min_baskets)
+        triples = _frequent_triples(pairs, together, small, large, min_baskets)
+
+    sets = stack([pairs, triples]).withColumn("rank", F.explode(F.array_compact(F.array(*_TRIPLE))))
     named = sets.join(items, "rank").groupBy(*_TRIPLE, "count")
     members, expected_share = F.sort_array(F.collect_list("item")), F.product(F.col("baskets") / basket_count)
     return named.agg(members.alias("members"), expected_share.alias("expected_share")).select(

@@ -4,6 +4,9 @@ import pytest
 
 from restockery import session
 from restockery.definitions import definition
+from restockery.operators import itemsets
+from restockery.reports.sales import frequent_sku_sets
+from restockery.storage import materialize
 from restockery.streaming.stock import stream_shortage_alerts
 from tests import support
 from tests.support import assert_matches_sql, count, data_folder, line, settings
@@ -57,3 +60,12 @@ def test_alerts_resume_from_state_that_was_spread_and_closed(spark, crowded_dir,
     support.add_rows(crowded_dir, "orders_raw", [line(sku, -2, day) for sku, day in SKU_DAYS])
     alerts = stream_shortage_alerts(spark, crowded_dir, str(tmp_path / "work"))
     assert_matches_sql(alerts, definition("stream_shortage_alerts"), crowded_dir)
+
+
+def test_the_pairs_of_small_baskets_are_counted_without_being_stored(spark, tmp_path, monkeypatch):
+    steps = []
+    monkeypatch.setattr(itemsets, "materialize", lambda rows: steps.append(materialize(rows)) or steps[-1])
+    lines = [line(f"SKU{(order + place) % 20}", order=f"O{order}") for order in range(400) for place in range(10)]
+    folder = data_folder(tmp_path, orders_raw=lines)
+    assert_matches_sql(frequent_sku_sets(spark, folder), definition("frequent_sku_sets"), folder)
+    assert max(stored.count() for stored in steps) <= len(lines)
