@@ -12,10 +12,11 @@ from restockery.functions.aggregates import total
 from restockery.jobs.ingest import land_orders
 from restockery.operators.cleaning import dated_orders, store_lines
 from restockery.schemas import DATE, INT, TEXT, schema_of
+from restockery.session import task_count
 from restockery.sinks.append_table import AppendTable
 from restockery.sources.lake import Lake
 from restockery.sources.tables import stream_table
-from restockery.storage import scratch_folder, scratch_scope
+from restockery.storage import scratch_folder, scratch_scope, source_bytes
 from restockery.streaming.runner import catch_up
 
 _DATED_LINES = schema_of(order_date=DATE, store_id=TEXT, order_id=TEXT, sku_id=TEXT, quantity=INT, order_timestamp=TEXT)
@@ -37,14 +38,16 @@ def distinct_lines_table(spark: SparkSession, path: str) -> AppendTable:
 
 
 def drop_copies(orders: DataFrame, table: AppendTable) -> DataStreamWriter:
-    """A job that stores each line with a day, store and SKU once. Lines equal in all six columns are copies."""
+    """A job that stores each line with a day, store and SKU once. Lines equal in all six columns are copies.
+
+    A batch is cut into as many ranges as its size calls for, in the table's own order. That one shuffle brings
+    copies together, leaves a task no more than fits its memory, and gives it few days and so few files to write.
+    """
+    order = list(dict.fromkeys([table.day_column, *table.cluster_by, *_DATED_LINES.names]))
 
     def store(batch: DataFrame, _batch_id: int) -> None:
-        lines = batch.distinct().persist()
-        try:
-            table.append_new(lines, key=_DATED_LINES.names)
-        finally:
-            lines.unpersist()
+        ranges = batch.repartitionByRange(task_count(batch.sparkSession, source_bytes(batch)), *order)
+        table.append_new(ranges.distinct(), key=_DATED_LINES.names)
 
     return store_lines(orders).writeStream.foreachBatch(store)
 

@@ -7,6 +7,7 @@ from restockery.definitions import definition
 from restockery.operators import itemsets
 from restockery.reports.sales import frequent_sku_sets
 from restockery.storage import materialize
+from restockery.streaming.orders import stream_dedup_orders
 from restockery.streaming.stock import stream_shortage_alerts
 from tests import support
 from tests.support import assert_matches_sql, count, data_folder, line, settings
@@ -69,3 +70,10 @@ def test_the_pairs_of_small_baskets_are_counted_without_being_stored(spark, tmp_
     folder = data_folder(tmp_path, orders_raw=lines)
     assert_matches_sql(frequent_sku_sets(spark, folder), definition("frequent_sku_sets"), folder)
     assert max(stored.count() for stored in steps) <= len(lines)
+
+
+def test_a_backlog_of_lines_is_spread_by_its_size_and_makes_few_files(spark, crowded_dir, tmp_path):
+    assert_is_spread(spark, stream_dedup_orders, crowded_dir)
+    with settings(spark, shuffle__partitions="10"):
+        stream_dedup_orders(spark, crowded_dir, str(tmp_path / "work"))
+    assert len(support.data_files(tmp_path / "work")) <= 12
