@@ -11,7 +11,9 @@ from restockery.jobs.receiving import is_due, line_states
 from restockery.operators.demand import daily_totals
 from restockery.operators.frames import stack, with_real_date
 from restockery.operators.stock import warehouse_stock
+from restockery.session import bounded_tasks
 from restockery.sources.tables import read_tables
+from restockery.storage import materialize, source_bytes
 
 
 def score_suppliers(lines: DataFrame, suppliers: DataFrame, run_date: date) -> DataFrame:
@@ -43,7 +45,8 @@ def reconcile_stock(stock: DataFrame, receipts: DataFrame, orders: DataFrame, pr
 
     A count is full if every warehouse that ever counts the SKU does so that day. It follows the day's
     receipts and precedes its demand. All three are reduced to days first and then share one timeline per
-    SKU, on which running totals do the work of range joins.
+    SKU, on which running totals do the work of range joins. The timelines have about as many rows as the input,
+    so the result is computed here, in tasks of bounded size.
     """
     booked = receipts.where("quantity > 0").select("receipt_id", "sku_id", "received_date", "quantity").distinct()
     arrivals = booked.groupBy("sku_id", "received_date").agg(F.sum("quantity").alias("received"))
@@ -79,11 +82,13 @@ def reconcile_stock(stock: DataFrame, receipts: DataFrame, orders: DataFrame, pr
         "demand_so_far - opening.demand_so_far AS demand",
     )
     units = F.expr("closing_stock - opening_stock - received + demand")
-    return balances.join(products, "sku_id", "left").select(
+    valued = balances.join(products, "sku_id", "left").select(
         *balances.columns,
         units.alias("unexplained_units"),
         line_value(F.col("unit_price"), units).alias("unexplained_value"),
     )
+    with bounded_tasks(stock.sparkSession, source_bytes(valued)):
+        return materialize(valued)
 
 
 def supplier_fill_rate(spark: SparkSession, data_dir: str, run_date: date = date(2025, 12, 2)) -> DataFrame:

@@ -5,6 +5,7 @@ import pytest
 from restockery import session
 from restockery.definitions import definition
 from restockery.operators import itemsets
+from restockery.reports.receipts import stock_reconciliation
 from restockery.reports.sales import frequent_sku_sets
 from restockery.storage import materialize
 from restockery.streaming.orders import stream_dedup_orders
@@ -77,3 +78,7 @@ def test_a_backlog_of_lines_is_spread_by_its_size_and_makes_few_files(spark, cro
     with settings(spark, shuffle__partitions="10"):
         stream_dedup_orders(spark, crowded_dir, str(tmp_path / "work"))
     assert len(support.data_files(tmp_path / "work")) <= 12
+
+
+def test_timelines_are_spread_by_the_size_of_the_input(spark, crowded_dir):
+    assert_is_spread(spark, stock_reconciliation, crowded_dir)
