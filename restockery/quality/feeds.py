@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from restockery.functions.aggregates import total
 from restockery.functions.text import real_date, real_time
 from restockery.schemas import ORDERS_RAW
+from restockery.session import bounded_tasks
 from restockery.sources.tables import read_tables
+from restockery.storage import materialize, source_bytes
 
 
 def score_stores(orders: DataFrame, products: DataFrame) -> DataFrame:
@@ -14,6 +16,7 @@ def score_stores(orders: DataFrame, products: DataFrame) -> DataFrame:
 
     Lines are reduced twice before they meet the product master, first to distinct lines and then
     to one row per store and SKU, so neither a flood of copies nor a giant store weighs on one task.
+    Nearly all lines are distinct, so the scores are computed here, in tasks of bounded size.
     """
     copies, days_late = F.col("count"), F.datediff("day", F.col("time").cast("date"))
     faults = {
@@ -34,7 +37,7 @@ def score_stores(orders: DataFrame, products: DataFrame) -> DataFrame:
             F.max(days_late).alias("days_late"),
         )
     )
-    return (
+    scores = (
         per_sku.join(products.select("sku_id", F.lit(True).alias("known")), "sku_id", "left")
         .groupBy("store_id")
         .agg(
@@ -45,6 +48,8 @@ def score_stores(orders: DataFrame, products: DataFrame) -> DataFrame:
             F.greatest(F.max("days_late"), F.lit(0)).alias("max_days_late"),
         )
     )
+    with bounded_tasks(orders.sparkSession, source_bytes(scores)):
+        return materialize(scores)
 
 
 def match_unknown_skus(orders: DataFrame, products: DataFrame) -> DataFrame:

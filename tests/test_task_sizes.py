@@ -5,6 +5,7 @@ import pytest
 from restockery import session
 from restockery.definitions import definition
 from restockery.operators import itemsets
+from restockery.quality.feeds import store_feed_quality
 from restockery.reports.receipts import stock_reconciliation
 from restockery.reports.sales import frequent_sku_sets
 from restockery.storage import materialize
@@ -82,3 +83,7 @@ def test_a_backlog_of_lines_is_spread_by_its_size_and_makes_few_files(spark, cro
 
 def test_timelines_are_spread_by_the_size_of_the_input(spark, crowded_dir):
     assert_is_spread(spark, stock_reconciliation, crowded_dir)
+
+
+def test_scored_lines_are_spread_by_the_size_of_the_input(spark, crowded_dir):
+    assert_is_spread(spark, store_feed_quality, crowded_dir)
