@@ -88,3 +88,21 @@ def test_a_very_long_file_is_joined_by_many_tasks_and_stays_in_order(spark, tmp_
         assert write_named_files(pieces, str(tmp_path)) == 21
     expected = "".join(f"{number}é" for number in range(59_999, 0, -1) if number % 3)
     assert (tmp_path / "long").read_text("utf-8") == expected
+
+
+def test_whole_files_reach_a_worker_a_few_megabytes_at_a_time(spark, tmp_path, monkeypatch):
+    pieces = spark.range(200).selectExpr("concat('file', id) AS file_path", "0 AS position", "repeat('x', 1e5) AS text")
+    map_in_arrow = type(pieces).mapInArrow
+
+    def watched(rows, step, schema):
+        def small(batch):
+            if batch.nbytes > 4 << 20:
+                raise MemoryError(f"A batch of {batch.nbytes} bytes")
+            return batch
+
+        return map_in_arrow(rows, lambda batches: step(map(small, batches)), schema)
+
+    monkeypatch.setattr(type(pieces), "mapInArrow", watched)
+    with settings(spark, shuffle__partitions="1"):
+        assert write_named_files(pieces, str(tmp_path)) == 200
+    assert [path.stat().st_size for path in tmp_path.iterdir()] == [100_000] * 200
