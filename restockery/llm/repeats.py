@@ -153,8 +153,11 @@ def remove_repeats(
     return cut.select("carried.*", "spans", "kept_bytes", "kept_text")
 
 
-def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in repeated strings of 400 bytes, and the SHA-256 of the rest."""
+def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns of ``repeated_passages``, and then the ``text`` that is left of each document.
+
+    The counts and the digest are of bytes, while the text also lacks any character that a cut went through.
+    """
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
     return remove_repeats(read_corpus_table(spark, data_dir, "documents")).select(
         "doc_id",
@@ -162,4 +165,10 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         removed.alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        F.col("kept_text").alias("text"),
     )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in repeated strings of 400 bytes, and the SHA-256 of the rest."""
+    return texts_without_repeats(spark, data_dir).drop("text")
