@@ -8,6 +8,8 @@ One index of a whole corpus fits no machine, so the corpus is sharded without pa
    indexes its share and streams it through the index (``run_length_index``).
 4. An anchor with too much text for one shard, as in a passage that many documents quote, is split by
    running the same steps on its segments with a longer anchor. The longest is the whole window.
+
+The same steps find repeated passages of so many words, with words for symbols in place of bytes.
 """
 
 from collections.abc import Iterator
@@ -15,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from restockery.llm.arrays import bytes_of, run_heads, true_runs
@@ -23,20 +25,23 @@ from restockery.llm.run_length_index import RunLengthIndex
 from restockery.llm.runtime import map_batches, map_texts, stored, stored_result, text_slices
 from restockery.llm.segments import cut_segments
 from restockery.llm.tables import read_corpus_table, row_key
+from restockery.llm.words import placed_words
 from restockery.operators.frames import skew_join
 
+type Span = tuple[int, int]
+
 SHARD_BYTES = 2**18
 
-_SEGMENTS = "key binary, copies long, start int, size int, anchor long, recurs boolean, digest binary"
+_SEGMENTS = "key binary, copies long, position int, start int, size int, anchor long, recurs boolean, digest binary"
 # From one anchor length to the next, the windows that share an anchor become this many times fewer.
 _NARROWING = 20
 
 
-def _shared_segments(texts: DataFrame, window: int, anchor_length: int) -> DataFrame:
+def _shared_segments(texts: DataFrame, window: int, anchor_length: int, by_words: bool) -> DataFrame:
     """The segments of rows of ``key``, ``copies`` and ``text`` whose anchor occurs more than once."""
 
     def cut(batch: pa.RecordBatch) -> list:
-        columns = cut_segments(batch["text"], window, anchor_length)
+        columns = cut_segments(batch["text"], window, anchor_length, by_words)
         return columns and [batch["key"].take(columns[0]), batch["copies"].take(columns[0]), *columns[1:]]
 
     segments = stored(map_texts(texts, cut, _SEGMENTS))
@@ -46,10 +51,10 @@ def _shared_segments(texts: DataFrame, window: int, anchor_length: int) -> DataF
 
 def _distinct_contents(segments: DataFrame, texts: DataFrame, shard_bytes: int) -> DataFrame:
     """Each distinct segment as a text keyed by its digest, with its ``anchor`` and whether that is ``crowded``."""
-    distinct = segments.groupBy("anchor", "digest", "size").agg(
-        F.sum("copies").alias("copies"), F.min(F.struct("key", "start")).alias("place")
+    distinct = segments.groupBy("anchor", "digest").agg(
+        F.sum("copies").alias("copies"), F.min(F.struct("key", "start", "size")).alias("place")
     )
-    loads = distinct.groupBy("anchor").agg(F.sum("size").alias("load")).where(F.col("load") > shard_bytes)
+    loads = distinct.groupBy("anchor").agg(F.sum("place.size").alias("load")).where(F.col("load") > shard_bytes)
     wanted = skew_join(distinct, loads, "anchor", "left").select("*", "place.*")
     return (
         texts.select("key", "text")
@@ -78,12 +83,15 @@ def _shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.
     yield from waiting
 
 
-def _search(contents: DataFrame, window: int, shard_bytes: int) -> DataFrame:
+def _search(contents: DataFrame, window: int, shard_bytes: int, by_words: bool) -> DataFrame:
     """Per ``key``, the ranges from ``first`` up to ``end`` of the positions at which a repeated window starts."""
 
     def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for shard in _shards(batches, shard_bytes):
             data, bounds = bytes_of(shard["text"])
+            if by_words:
+                words = placed_words(data, bounds)
+                data, bounds = words.strings.dictionary_encode().indices.to_numpy(), words.bounds
             index = RunLengthIndex.build(data, bounds, shard["copies"].to_numpy())
             firsts, ends = true_runs(index.matching_statistics() >= window)
             rows = np.searchsorted(bounds, firsts, side="right") - 1
@@ -93,44 +101,75 @@ def _search(contents: DataFrame, window: int, shard_bytes: int) -> DataFrame:
     return map_batches(dealt, stream, "key binary, first int, end int")
 
 
-def _repeated_windows(texts: DataFrame, window: int, sharing: int, shard_bytes: int) -> DataFrame:
+def _repeated_windows(texts: DataFrame, window: int, sharing: int, shard_bytes: int, by_words: bool) -> DataFrame:
     """Per ``key``, the ``firsts`` and ``ends`` of the maximal ranges of positions that start a repeated window.
 
     Up to ``sharing`` consecutive windows share an anchor.
     """
-    segments = stored_result(_shared_segments, texts, window, window - sharing + 1)
+    segments = stored_result(_shared_segments, texts, window, window - sharing + 1, by_words)
     contents = stored(_distinct_contents(segments, texts, shard_bytes))
     crowded = F.col("crowded") & F.lit(sharing > 1)
-    found = _search(contents.where(~crowded).drop("crowded"), window, shard_bytes)
+    found = _search(contents.where(~crowded).drop("crowded"), window, shard_bytes, by_words)
     if not contents.where(crowded).isEmpty():
         fewer = max(1, sharing // _NARROWING)
-        closer = stored_result(_repeated_windows, contents.where(crowded), window, fewer, shard_bytes)
+        closer = stored_result(_repeated_windows, contents.where(crowded), window, fewer, shard_bytes, by_words)
         found = found.union(closer.select("key", F.inline(F.arrays_zip("firsts", "ends"))))
 
     placed = segments.join(found.withColumnRenamed("key", "digest"), "digest")
-    firsts, ends = (F.sort_array(F.collect_set(F.col("start") + F.col(edge))) for edge in ("first", "end"))
+    firsts, ends = (F.sort_array(F.collect_set(F.col("position") + F.col(edge))) for edge in ("first", "end"))
     # The ranges are disjoint, so an edge that both ends one and begins the next is no edge of their union.
     merged = F.array_except(firsts, ends).alias("firsts"), F.array_except(ends, firsts).alias("ends")
     return placed.groupBy("key").agg(*merged)
 
 
-def _cut_out(batch: pa.RecordBatch, window: int) -> list:
-    kept_bytes, kept_texts, spans = [], [], []
-    for text, firsts, ends in zip(*(batch[name].to_pylist() for name in ("text", "firsts", "ends"))):
-        removed = []
-        for first, end in zip(firsts or [], ends or []):
-            start = removed.pop()[0] if removed and removed[-1][1] >= first else first
-            removed.append((start, end + window - 1))
-        edges = [0, *(edge for span in removed for edge in span), len(text)]
-        parts = [text[start:end] for start, end in zip(edges[::2], edges[1::2])]
-        kept_bytes.append(b"".join(parts))
-        kept_texts.append("".join(part.decode(errors="ignore") for part in parts))
-        spans.append(removed)
-    return [batch["carried"], spans, kept_bytes, kept_texts]
+def _merged(spans: list[Span]) -> list[Span]:
+    merged = []
+    for start, end in sorted(spans):
+        if merged and merged[-1][1] >= start:
+            merged[-1] = merged[-1][0], max(merged[-1][1], end)
+        else:
+            merged.append((start, end))
+    return merged
+
+
+def _covered(repeats: pa.Array, window: int) -> list[list[Span]]:
+    """Per text, the span that the windows of each of its ranges cover."""
+    ranges = (zip(found["firsts"], found["ends"]) if found else () for found in repeats.to_pylist())
+    return [[(first, end + window - 1) for first, end in own] for own in ranges]
+
+
+def _parts_outside(text: bytes, spans: list[Span]) -> list[bytes]:
+    edges = [0, *(edge for span in spans for edge in span), len(text)]
+    return [text[start:end] for start, end in zip(edges[::2], edges[1::2])]
+
+
+def _decoded(parts: list[bytes]) -> str:
+    return "".join(part.decode(errors="ignore") for part in parts)
+
+
+def _cut_out(batch: pa.RecordBatch, min_bytes: int, min_words: int | None) -> list:
+    texts, spans = batch["text"].to_pylist(), list(map(_merged, _covered(batch["byte_repeats"], min_bytes)))
+    kept = list(map(_parts_outside, texts, spans))
+    columns = [batch["carried"], spans, [b"".join(parts) for parts in kept], [_decoded(parts) for parts in kept]]
+    if min_words is None:
+        return columns
+
+    data, bounds = bytes_of(batch["text"])
+    words, counts, shorter_texts = placed_words(data, bounds), [], []
+    for row, passages in enumerate(_covered(batch["word_repeats"], min_words)):
+        starts, ends = words.starts[words.bounds[row] :], words.ends[words.bounds[row] :]
+        in_bytes = [(starts[first] - bounds[row], ends[end - 1] - bounds[row]) for first, end in passages]
+        counts.append(sum(end - first for first, end in _merged(passages)))
+        shorter_texts.append(_decoded(_parts_outside(texts[row], _merged(spans[row] + in_bytes))))
+    return [*columns, counts, shorter_texts]
 
 
 def remove_repeats(
-    documents: DataFrame, min_bytes: int = 400, carry: tuple[str, ...] = ("doc_id",), shard_bytes: int = SHARD_BYTES
+    documents: DataFrame,
+    min_bytes: int = 400,
+    carry: tuple[str, ...] = ("doc_id",),
+    shard_bytes: int = SHARD_BYTES,
+    min_words: int | None = None,
 ) -> DataFrame:
     """Remove every byte that lies in a string of ``min_bytes`` which also starts somewhere else in the input.
 
@@ -139,36 +178,56 @@ def remove_repeats(
     occurrences go, including overlapping ones and those within one text; no match crosses from one text into
     the next. A null text is empty. Rows with null or shared ids are texts like any other, so a repeated row
     repeats its text. Other columns are ignored.
+
+    With ``min_words``, repeated passages of so many words are found too, by the same rules, however few bytes
+    they take and whatever white space parts their words. The columns above stay the same, and two follow:
+    ``n_passage_words``, the input's words in such passages, and ``text_without_passages``, which lacks both
+    these passages and the ``spans``.
     """
     if not 2 <= min_bytes <= shard_bytes <= SHARD_BYTES:
         raise ValueError(f"Expected 2 <= min_bytes <= shard_bytes <= {SHARD_BYTES}.")
+    if min_words is not None and not 2 <= min_words <= shard_bytes:
+        raise ValueError("Expected 2 <= min_words <= shard_bytes.")
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text")
     texts = documents.select(row_key().alias("key"), F.lit(1).alias("copies"), text, F.struct(*carry).alias("carried"))
-    sharing = min_bytes - min_bytes // 4
-    repeated = stored_result(_repeated_windows, texts.drop("carried"), min_bytes, sharing, shard_bytes)
 
+    def repeats(name: str, window: int, by_words: bool) -> DataFrame:
+        sharing = window - window // 4
+        found = stored_result(_repeated_windows, texts.drop("carried"), window, sharing, shard_bytes, by_words)
+        return found.select("key", F.struct("firsts", "ends").alias(name))
+
+    marked = texts.join(repeats("byte_repeats", min_bytes, by_words=False), "key", "left")
     carried = texts.schema["carried"].dataType.simpleString()
     schema = f"carried {carried}, spans array<struct<start: long, end: long>>, kept_bytes binary, kept_text string"
-    cut = map_texts(texts.join(repeated, "key", "left"), lambda batch: _cut_out(batch, min_bytes), schema)
-    return cut.select("carried.*", "spans", "kept_bytes", "kept_text")
-
+    if min_words is not None:
+        marked = marked.join(repeats("word_repeats", min_words, by_words=True), "key", "left")
+        schema += ", n_passage_words long, text_without_passages string"
+    cut = map_texts(marked, lambda batch: _cut_out(batch, min_bytes, min_words), schema)
+    return cut.select("carried.*", *cut.columns[1:])
 
-def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The columns of ``repeated_passages``, and then the ``text`` that is left of each document.
 
-    The counts and the digest are of bytes, while the text also lacks any character that a cut went through.
-    """
+def _removal_summary() -> list[Column]:
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
-    return remove_repeats(read_corpus_table(spark, data_dir, "documents")).select(
-        "doc_id",
+    return [
         (F.length("kept_bytes") + removed).alias("n_bytes"),
         removed.alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
-        F.col("kept_text").alias("text"),
-    )
+    ]
+
+
+def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns of ``repeated_passages``, the ``text`` that is left, and what repeats over more than 50 words.
+
+    The counts and the digest are of bytes, while the text also lacks any character that a cut went through.
+    Fifty-one words often take less than 400 bytes, so ``n_passage_words`` counts the words in such repeats,
+    and ``text_without_passages`` is the text with them cut out as well.
+    """
+    cut = remove_repeats(read_corpus_table(spark, data_dir, "documents"), min_words=51)
+    text = F.col("kept_text").alias("text")
+    return cut.select("doc_id", *_removal_summary(), text, "n_passage_words", "text_without_passages")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies in repeated strings of 400 bytes, and the SHA-256 of the rest."""
-    return texts_without_repeats(spark, data_dir).drop("text")
+    return remove_repeats(read_corpus_table(spark, data_dir, "documents")).select("doc_id", *_removal_summary())

@@ -73,10 +73,11 @@ class RunLengthIndex:
 
     @classmethod
     def build(cls, data: np.ndarray, bounds: np.ndarray, copies: np.ndarray) -> "RunLengthIndex":
-        """Index a ragged array of bytes in which each text stands for so many ``copies`` of itself."""
+        """Index a ragged array of bytes or word codes in which each text stands for so many ``copies`` of itself."""
         if len(data) + len(bounds) > MOST_SYMBOLS:
             raise ValueError(f"A shard holds at most {MOST_SYMBOLS} symbols.")
-        alphabet = (np.cumsum(np.bincount(data, minlength=256) > 0) + _SEPARATOR).astype(np.uint16)
+        kind = np.uint16 if data.itemsize == 1 else np.uint32
+        alphabet = (np.cumsum(np.bincount(data, minlength=256) > 0) + _SEPARATOR).astype(kind)
         symbols = np.append(np.insert(alphabet[data], bounds[1:], _SEPARATOR), np.uint16(0))
         width = int(alphabet[-1]).bit_length()
         depth, prefixes = 2 * _BITS // width, np.zeros(len(symbols), np.int64)
@@ -105,7 +106,7 @@ class RunLengthIndex:
         return cls(run_bounds, targets, shared[places], shared[1:][places], end_rows, bounds)
 
     def matching_statistics(self) -> np.ndarray:
-        """For every byte, the length of the longest string from there on that also starts somewhere else.
+        """For every symbol, the length of the longest string from there on that also starts somewhere else.
 
         All texts are streamed at once, from their ends to their beginnings, by LF steps. The longest match
         is with the suffix in the row above or below. It grows by one while that neighbour is in the same

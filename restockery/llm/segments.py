@@ -2,7 +2,8 @@
 
 A window's anchor is the least hash among its substrings of a fixed length; see Schleimer, Wilkerson and
 Aiken, "Winnowing", SIGMOD 2003. It depends on nothing outside the window. A segment is a stretch of
-windows with one anchor, so every window of a text lies in exactly one segment.
+windows with one anchor, so every window of a text lies in exactly one segment. Windows and anchors are
+measured in symbols, which are either bytes or words.
 """
 
 from collections.abc import Iterator
@@ -11,14 +12,15 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from restockery.llm.arrays import GOLDEN, bytes_of, eight_bytes, enumerate_rows, run_heads
+from restockery.llm.arrays import GOLDEN, bytes_of, eight_bytes, enumerate_rows, hash_strings, run_heads
+from restockery.llm.words import placed_words
 
 _WINDOWS_PER_STEP = 2**16
 
 
 def _substring_hashes(data: np.ndarray, length: int) -> np.ndarray:
-    """The hash of the ``length`` bytes from every position that has so many, by doubling the length hashed."""
-    width = 8 if length >= 8 else 1
+    """The hash of the ``length`` symbols from every position that has so many, by doubling the length hashed."""
+    width = 8 if length >= 8 and data.itemsize == 1 else 1
     hashes = (eight_bytes(data)[: len(data) - 7] if width == 8 else data.astype(np.uint64)) * GOLDEN
     while width < length:
         step = min(width, length - width)
@@ -49,13 +51,18 @@ def _anchor_runs(data: np.ndarray, window: int, anchor_length: int) -> Iterator[
         yield first + changes, anchors, np.searchsorted(low, anchors, side="right") - np.searchsorted(low, anchors) > 1
 
 
-def cut_segments(texts: pa.Array, window: int, anchor_length: int) -> list:
-    """The columns of all segments: the text's row, ``start``, ``size``, ``anchor``, ``recurs`` and ``digest``.
+def cut_segments(texts: pa.Array, window: int, anchor_length: int, by_words: bool = False) -> list:
+    """The columns of all segments: row, ``position``, ``start``, ``size``, ``anchor``, ``recurs`` and ``digest``.
 
+    ``start`` and ``size`` count bytes. The ``position`` in the text and the ``digest`` are of symbols.
     ``recurs`` is true whenever the anchor stands twice in the segment, which may then match itself. A
     segment is shorter than two windows, and a text shorter than one has none.
     """
-    data, bounds = bytes_of(texts)
+    data, text_bounds = bytes_of(texts)
+    bounds = text_bounds
+    if by_words:
+        words = placed_words(data, text_bounds)
+        data, bounds = hash_strings(words.strings), words.bounds
     if len(data) < window:
         return []
     changes, anchors, recurs = map(np.concatenate, zip(*_anchor_runs(data, window, anchor_length)))
@@ -70,4 +77,8 @@ def cut_segments(texts: pa.Array, window: int, anchor_length: int) -> list:
     change, content = np.searchsorted(changes, starts, side="right") - 1, memoryview(data)
     extents = zip(starts.tolist(), (starts + sizes).tolist())
     digests = [xxhash.xxh3_128_digest(content[start:end]) for start, end in extents]
-    return [rows[run], starts - bounds[rows[run]], sizes, anchors[change].view(np.int64), recurs[change], digests]
+    rows = rows[run]
+    positions = starts - bounds[rows]
+    if by_words:
+        starts, sizes = words.starts[starts], words.ends[starts + sizes - 1] - words.starts[starts]
+    return [rows, positions, starts - text_bounds[rows], sizes, anchors[change].view(np.int64), recurs[change], digests]

@@ -17,6 +17,15 @@ class CodedWords(NamedTuple):
     bounds: np.ndarray
 
 
+class PlacedWords(NamedTuple):
+    """All words in text order as ``strings``, with the byte at which each starts and the one after its end."""
+
+    strings: pa.Array
+    starts: np.ndarray
+    ends: np.ndarray
+    bounds: np.ndarray
+
+
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All words in text order, and the bounds of each text among them."""
     parts = pc.ascii_split_whitespace(texts)
@@ -27,6 +36,18 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words.filter(filled), bounds - np.searchsorted(np.flatnonzero(~filled), bounds)
 
 
+def placed_words(data: np.ndarray, bounds: np.ndarray) -> PlacedWords:
+    """The words in a ragged array of bytes, which need not be valid UTF-8."""
+    inside = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+    continued = np.zeros(len(data) + 1, bool)
+    continued[1:-1] = inside[:-1] & inside[1:]
+    continued[bounds] = False
+    starts, ends = np.flatnonzero(inside & ~continued[:-1]), np.flatnonzero(inside & ~continued[1:]) + 1
+    buffers = [None, pa.py_buffer(bounds_of(ends - starts)), pa.py_buffer(data[inside])]
+    strings = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers)
+    return PlacedWords(strings, starts, ends, np.searchsorted(starts, bounds))
+
+
 def coded_words(texts: pa.Array) -> CodedWords:
     """The words as they are written."""
     words, bounds = split_words(texts)

@@ -1,6 +1,7 @@
 """Repeat removal, compared with counting every window."""
 
 import hashlib
+import re
 from collections import Counter
 
 import numpy as np
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 
 from restockery.llm.arrays import bytes_of, true_runs
 from restockery.llm.run_length_index import RunLengthIndex
-from restockery.llm.repeats import remove_repeats, repeated_passages
+from restockery.llm.repeats import remove_repeats, repeated_passages, texts_without_repeats
 from tests.llm.corpus import by_id, documents, prose, sample, table
 
 
@@ -26,6 +27,20 @@ def brute_force(texts, window):
         yield list(zip(*true_runs(covered))), np.frombuffer(text, np.uint8)[~covered].tobytes()
 
 
+def brute_force_passages(texts, min_bytes, min_words):
+    """The number of words in repeated passages of each text, and what neither kind of repeat covers."""
+    encoded = [(text or "").encode() for text in texts]
+    windows = [list(zip(*(words[skip:] for skip in range(min_words)))) for words in map(bytes.split, encoded)]
+    counts = Counter(found for own in windows for found in own)
+    for text, own, (spans, _) in zip(encoded, windows, brute_force(texts, min_bytes)):
+        words, kept = list(re.finditer(rb"\S+", text)), np.ones(len(text), bool)
+        firsts = [first for first, found in enumerate(own) if counts[found] > 1]
+        for start, end in spans + [(words[first].start(), words[first + min_words - 1].end()) for first in firsts]:
+            kept[start:end] = False
+        left = "".join(text[start:end].decode(errors="ignore") for start, end in zip(*true_runs(kept)))
+        yield len({first + skip for first in firsts for skip in range(min_words)}), left
+
+
 def index_of(texts, copies):
     return RunLengthIndex.build(*bytes_of(pa.array(texts, pa.binary())), np.array(copies))
 
@@ -48,6 +63,12 @@ def test_the_index_does_not_grow_with_repetition():
     assert len(index_of([text] * 50, [1] * 50).targets) <= len(index_of([text], [1]).targets) + 3
 
 
+def test_the_index_tells_apart_more_words_than_fit_two_bytes():
+    codes = np.append(np.arange(70_000), [7, 8, 9]).astype(np.int32)
+    lengths = RunLengthIndex.build(codes, np.array([0, 70_000, 70_003]), np.array([1, 1])).matching_statistics()
+    assert lengths.tolist() == [0] * 7 + [3, 2, 1] + [0] * 69_990 + [3, 2, 1]
+
+
 def test_repeats_of_every_kind_match_brute_force(spark):
     passage, border = prose("passage", 20), prose("border", 20)[:60]
     texts = [
@@ -64,6 +85,37 @@ def test_repeats_of_every_kind_match_brute_force(spark):
     assert [found[key].kept_text for key in (0, 4, 5, 9, 14)] == ["", "a" * 60, "", "12", ""]
 
 
+def test_passages_of_every_kind_match_brute_force(spark):
+    passage, letters = prose("passage", 30).split(), "a b c d e f g h i j k l"
+    texts = [
+        *[None, "", " \n ", "x " * 12, "y " * 13, "u v w " * 200, prose(1, 90), prose(1, 90), "z" * 900],
+        *[f"1 {letters} 2", "\t" + letters.replace(" ", " \r\n"), f"{letters}m", letters[:11], letters[12:]],
+        *[f"é{prose(2, 40, 'dd')}ä", f"©{prose(2, 40, 'dd')}ü", f"{prose(3, 15)} and {prose(3, 15)}"],
+        *[prose(4, 12), prose(4, 12).replace(" ", "  "), prose(4, 12).replace(" ", "\xa0")],
+        *[" ".join(letter * 300 for letter in "abcdefghijklm") + ending for ending in (" 3", " 4")],
+        *[prose(7, 12), prose(8, 12), f"{prose(7, 12)}\n{prose(8, 12)}"],
+        " ".join([prose(5, 70_000), *passage, prose(6, 100)]),
+        # So many quotes of one passage overfill the small shards, which forces longer anchors.
+        *[(" " * (1 + n % 3)).join([prose(n, 6), *passage[n % 5 :], prose(-n, 6)]) for n in range(10, 90)],
+    ]
+    found = by_id(remove_repeats(documents(spark, texts), shard_bytes=600, min_words=12))
+    passages = {key: (row.n_passage_words, row.text_without_passages) for key, row in found.items()}
+    assert passages == dict(enumerate(brute_force_passages(texts, 400, 12)))
+    assert [passages[key] for key in (3, 4, 9, 11)] == [(0, texts[3]), (13, " "), (12, "1  2"), (0, texts[11])]
+    by_bytes = {key: ([*map(tuple, row.spans)], row.kept_bytes) for key, row in found.items()}
+    assert by_bytes == dict(enumerate(brute_force(texts, 400)))
+
+
+def test_passages_of_over_fifty_words_are_found_however_few_bytes_they_take(spark, tmp_path):
+    long, short, twice = (" ".join(f"{letter}{n}" for n in range(size)) for letter, size in zip("xyz", (51, 50, 51)))
+    rows = [(1, f"a {long} b"), (None, f"c {long} d"), (1, f"e {short} f"), (2, f"g {short} h"), (3, twice), (3, twice)]
+    table(spark, "documents", rows).write.parquet(str(tmp_path / "documents.parquet"))
+    found = texts_without_repeats(spark, str(tmp_path))
+    left = [(51, "a  b"), (51, "c  d"), (0, rows[2][1]), (0, rows[3][1]), (51, ""), (51, "")]
+    shown = found.select("doc_id", "text", "n_passage_words", "text_without_passages").collect()
+    assert Counter(map(tuple, shown)) == Counter((*row, *rest) for row, rest in zip(rows, left))
+
+
 def test_rows_are_told_apart_by_their_text_when_ids_are_not(spark):
     twice, once, other = prose(1, 80), prose(2, 80), prose(3, 80)
     rows = table(spark, "documents", [(1, twice), (1, twice), (1, once), (None, other), (None, None)])
